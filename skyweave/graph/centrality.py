@@ -1,0 +1,97 @@
+"""PageRank and betweenness."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyweave.graph.edges import vertices
+from skyweave.operators.iteration import iterate
+from skyweave.operators.joins import lookup
+from skyweave.operators.rows import stack, top
+from skyweave.sources.scratch import materialize, snapshot
+
+_STEPS_PER_SNAPSHOT = 6
+
+
+def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``id`` and ``score`` for all of ``ids``, each within the relative ``tolerance``. Parallel edges count.
+
+    Dead ends jump like everyone else, so scores are proportional to the solution of
+    ``visits = 1 + damping * inflow`` and no step needs a global sum. If a step changes no value by more
+    than e, every value is within the fraction e of its limit; scaling the sum to 1 at most doubles that.
+    """
+    counts = edges.groupBy("src", "dst").count()
+    totals = counts.groupBy("src").agg(F.expr("sum(count) AS total"))
+    moves = materialize(lookup(counts, totals, "src").selectExpr("src", "dst", f"{damping}D * count / total AS share"))
+
+    def flow(state: DataFrame) -> DataFrame:
+        inflow = moves.join(state.selectExpr("id AS src", "visits"), "src")
+        parts = [ids.selectExpr("id", "1D AS visits"), inflow.selectExpr("dst AS id", "visits * share AS visits")]
+        return stack(parts).groupBy("id").agg(F.expr("sum(visits) AS visits"))
+
+    def advance(state: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_SNAPSHOT - 1):
+            state = flow(state)
+        state = materialize(state)
+        return flow(state).join(state.selectExpr("id", "visits AS before"), "id")
+
+    start = ids.selectExpr("id", f"{1 / (1 - damping)}D AS visits")
+    settled = iterate(start, advance, f"abs(visits - before) > {tolerance / (2 + tolerance)}D")
+    return settled.select("id", (F.col("visits") / settled.selectExpr("sum(visits)").scalar()).alias("score"))
+
+
+def betweenness(edges: DataFrame, sources: int = 400) -> DataFrame:
+    """``id`` and ``betweenness``: the estimated share of shortest paths between others that pass through it.
+
+    Paths are counted exactly from a hash-drawn set of ``sources`` (Brandes and Pich, 2007), all in the
+    same joins. The error depends on that number, not on the graph; with no more vertices it is zero.
+    """
+    edges = materialize(edges)
+    everyone = snapshot(vertices(edges), size="count(*)")
+    size = everyone.metrics["size"]
+    drawn = materialize(top(everyone.rows, [F.xxhash64("id")], sources))
+    levels = _count_shortest_paths(drawn, edges)
+    shares = [everyone.rows.selectExpr("id", "0D AS dependency"), *_dependencies(levels, edges)]
+    return (
+        stack(shares)
+        .groupBy("id")
+        .agg(F.expr("sum(dependency) AS total"))
+        .join(drawn.selectExpr("id", "1 AS drawn"), "id", "left")
+        .selectExpr(
+            "id",
+            f"least(total / greatest(({min(sources, size)} - coalesce(drawn, 0)) * {size - 2}D, 1), 1) AS betweenness",
+        )
+    )
+
+
+def _count_shortest_paths(sources: DataFrame, edges: DataFrame) -> list[DataFrame]:
+    """For each distance from 0 up: ``source``, the ``id`` at that distance, and its shortest ``paths``."""
+    levels = [sources.selectExpr("id AS source", "id", "1D AS paths")]
+    while True:
+        reached = (
+            edges.join(levels[-1].withColumnRenamed("id", "src"), "src")
+            .groupBy("source", F.expr("dst AS id"))
+            .agg(F.expr("sum(paths) AS paths"))
+        )
+        level = snapshot(reached.join(stack(levels), ["source", "id"], "left_anti"), size="count(*)")
+        if not level.metrics["size"]:
+            return levels
+        levels.append(level.rows)
+
+
+def _dependencies(levels: list[DataFrame], edges: DataFrame) -> list[DataFrame]:
+    """From the farthest level inwards, how many targets each source reaches through each ``id``."""
+    found = []
+    beyond = levels[-1].selectExpr("*", "0D AS dependency")
+    for level in reversed(levels[1:-1]):
+        owed = (
+            edges.join(beyond.selectExpr("source", "id AS dst", "(1 + dependency) / paths AS per_path"), "dst")
+            .groupBy("source", F.expr("src AS id"))
+            .agg(F.expr("sum(per_path) AS per_path"))
+        )
+        beyond = materialize(
+            level.join(owed, ["source", "id"], "left").selectExpr(
+                "source", "id", "paths", "paths * coalesce(per_path, 0) AS dependency"
+            )
+        )
+        found.append(beyond.select("id", "dependency"))
+    return found

@@ -1,0 +1,56 @@
+"""Folders on any file system that Spark can write to, and numbered versions of their content."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+_COMPLETE_MARKER = "_COMPLETE"
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``location``, and the fully qualified path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(path)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its scheme."""
+    return hadoop_path(spark, location)[1].toString()
+
+
+@dataclass(frozen=True)
+class Versions:
+    """Numbered subfolders of ``root``, each of which counts only once it is marked complete.
+
+    A job writes a new version beside the old ones and marks it last. Readers therefore never see half of
+    a write, and a job that stops midway leaves the previous version in force.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v{version:010d}"
+
+    def complete(self) -> list[int]:
+        """The versions that are marked complete, oldest first."""
+        file_system, pattern = hadoop_path(self.spark, f"{self.root}/v*/{_COMPLETE_MARKER}")
+        markers = file_system.globStatus(pattern) or []
+        return sorted(int(marker.getPath().getParent().getName()[1:]) for marker in markers)
+
+    def current_path(self) -> str | None:
+        """The folder of the newest complete version, if there is one."""
+        versions = self.complete()
+        return self.path(versions[-1]) if versions else None
+
+    @contextmanager
+    def writing(self, version: int | None = None) -> Iterator[str]:
+        """Give the folder of ``version``, by default the next one, and mark it if the block succeeds."""
+        path = self.path(max(self.complete(), default=0) + 1 if version is None else version)
+        yield path
+        file_system, marker = hadoop_path(self.spark, f"{path}/{_COMPLETE_MARKER}")
+        file_system.create(marker, True).close()

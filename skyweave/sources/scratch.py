@@ -1,0 +1,77 @@
+"""Intermediate results in the cluster's shared folder, ``spark.checkpoint.dir``.
+
+A snapshot is a Parquet copy of a DataFrame. It cuts lineage and outlives any executor, as a checkpoint
+does. Unlike a checkpoint it can be read by column and has a true size, from which Spark picks its joins.
+"""
+
+import logging
+import tempfile
+import uuid
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from skyweave.sources.files import hadoop_path
+
+log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyweave-"))
+    return context.getCheckpointDir()
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/skyweave/{label}-{uuid.uuid4().hex}"
+
+
+def new_output_folder(spark: SparkSession, label: str) -> str:
+    """A fresh place for the output of a job whose caller named none. It is kept after the run."""
+    folder = _new_path(spark, label)
+    log.info("Writing %s to %s", label, folder)
+    return folder
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Written rows, and the aggregates that were measured while writing them."""
+
+    rows: DataFrame
+    metrics: dict[str, Any]
+    _path: str
+
+    def discard(self) -> None:
+        """Free the space early; ``rows`` must not be used afterwards."""
+        file_system, path = hadoop_path(self.rows.sparkSession, self._path)
+        file_system.delete(path, True)
+
+
+def snapshot(rows: DataFrame, **metrics: str) -> Snapshot:
+    """Write ``rows`` to a new folder that lasts until the application ends.
+
+    ``metrics`` names SQL aggregates to evaluate in the same pass, which saves a job per iteration.
+    """
+    spark = rows.sparkSession
+    location = _new_path(spark, "snapshot")
+    observation = Observation()
+    if metrics:
+        rows = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+    rows.write.parquet(location)
+    file_system, path = hadoop_path(spark, location)
+    file_system.deleteOnExit(path)
+    written = spark.read.schema(rows.schema).parquet(location)
+    return Snapshot(written, observation.get if metrics else {}, location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for several later readers."""
+    return snapshot(rows).rows
