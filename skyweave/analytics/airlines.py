@@ -4,73 +4,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
+from skyweave.functions.aggregates import leader
 from skyweave.model import ROUTE_IDS
+from skyweave.operators.joins import lookup
 from skyweave.operators.rows import top
 from skyweave.sources.datasets import Network
 
+_LABELS = ["airline_name", "iata_code", "active"]
+_ROUTE_KINDS = ("home_domestic", "home_international", "foreign_domestic", "foreign_international", "unknown")
+_ROUTE_KIND = """CASE
+    WHEN country_name IS NULL OR source_iso_code IS NULL OR destination_iso_code IS NULL THEN 'unknown'
+    WHEN source_iso_code = iso_code AND destination_iso_code = iso_code THEN 'home_domestic'
+    WHEN source_iso_code = iso_code OR destination_iso_code = iso_code THEN 'home_international'
+    WHEN source_iso_code = destination_iso_code THEN 'foreign_domestic'
+    ELSE 'foreign_international'
+END"""
+
 
 def airline_reach(network: Network, limit: int | None = 20) -> DataFrame:
     """Airlines by the countries at either end of their routes.
 
     Rows are told apart by their labels and route total, so look-alike airlines add up their countries.
     """
-    ends = network.routes.selectExpr("airline_id", views.EITHER_END)
+    ends = network.routes.select("airline_id", views.either_end())
     reach = (
-        ends.join(views.coded_airports(network), "airport_id", "left")
+        lookup(ends, views.coded_airports(network), "airport_id", "left")
         .groupBy("airline_id")
-        .agg(F.expr("count(DISTINCT iso_code) AS countries"), F.expr("count(*) DIV 2 AS total_routes"))
+        .agg(F.count_distinct("iso_code").alias("countries"), F.expr("count(*) DIV 2").alias("total_routes"))
         .where("countries > 0")
     )
-    labels = ["airline_name", "iata_code", "active"]
     merged = (
         reach.join(network.airlines, "airline_id")
-        .groupBy(*labels, "total_routes")
-        .agg(F.expr("sum(countries) AS countries_served"))
-        .selectExpr(*labels, "countries_served", "total_routes")
+        .groupBy(*_LABELS, "total_routes")
+        .agg(F.sum("countries").alias("countries_served"))
+        .select(*_LABELS, "countries_served", "total_routes")
     )
-    return top(merged, [F.desc("countries_served"), F.desc("total_routes"), *labels], limit)
+    return top(merged, [F.desc("countries_served"), F.desc("total_routes"), *_LABELS], limit)
 
 
 def airline_network_profile(network: Network) -> DataFrame:
-    """Each airline's routes, airports and base: the airport that most of its routes touch."""
-    touches = (
+    """Each airline's routes, airports and base: the airport that most of its routes touch, a loop only once."""
+    ends = F.array("source_airport_id", F.nullif("destination_airport_id", "source_airport_id"))
+    profiles = (
         network.routes.dropna(subset=ROUTE_IDS)
-        .selectExpr(
-            "airline_id",
-            "posexplode(array(source_airport_id, nullif(destination_airport_id, source_airport_id))) AS (side, id)",
+        .select("airline_id", F.posexplode(ends).alias("side", "airport_id"))
+        .where("airport_id IS NOT NULL")
+        .groupBy("airline_id", "airport_id")
+        .agg(F.count("*").alias("touching"), F.count_if(F.col("side") == 0).alias("leaving"))
+        .groupBy("airline_id")
+        .agg(
+            F.sum("leaving").alias("route_count"),
+            F.count("*").alias("airport_count"),
+            leader("airport_id", "touching").alias("base_airport_id"),
+            (F.max("touching") / F.sum("leaving")).alias("base_share"),
         )
-        .where("id IS NOT NULL")
-        .groupBy("airline_id", "id")
-        .agg(F.expr("count(*) AS touching"), F.expr("count_if(side = 0) AS leaving"))
-    )
-    profiles = touches.groupBy("airline_id").agg(
-        F.expr("sum(leaving) AS route_count"),
-        F.expr("count(*) AS airport_count"),
-        F.expr("min(struct(-touching, id)).id AS base_airport_id"),
-        F.expr("max(touching) / sum(leaving) AS base_share"),
     )
-    airlines = network.airlines.selectExpr("airline_id", "airline_name")
+    airlines = network.airlines.select("airline_id", "airline_name")
     return airlines.join(profiles, "airline_id", "left").fillna(0, ["route_count", "airport_count"])
 
 
 def airline_home_share(network: Network) -> DataFrame:
     """Each airline's routes, split by where their ends lie relative to its own country."""
-    kinds = ("home_domestic", "home_international", "foreign_domestic", "foreign_international", "unknown")
-    kind = """CASE
-        WHEN home IS NULL OR source_iso_code IS NULL OR destination_iso_code IS NULL THEN 'unknown'
-        WHEN source_iso_code = home AND destination_iso_code = home THEN 'home_domestic'
-        WHEN source_iso_code = home OR destination_iso_code = home THEN 'home_international'
-        WHEN source_iso_code = destination_iso_code THEN 'foreign_domestic'
-        ELSE 'foreign_international'
-    END"""
-    homes = network.countries.selectExpr("iso_code", "iso_code AS home")
-    airlines = network.airlines.join(homes, "iso_code", "left").selectExpr("airline_id", "home")
+    routes = lookup(network.routes, network.airlines.select("airline_id", "iso_code"), "airline_id")
+    located = views.with_ends(routes, views.airport_countries(network), "left")
     return (
-        views.with_ends(network.routes.join(airlines, "airline_id"), views.airport_countries(network), "left")
-        .selectExpr("airline_id", f"{kind} AS kind")
+        views.with_country_name(located, network)
+        .withColumn("kind", F.expr(_ROUTE_KIND))
         .groupBy("airline_id")
         .agg(
-            *(F.expr(f"count_if(kind = '{name}') AS {name}_routes") for name in kinds),
-            F.expr("count(*) AS total_routes"),
+            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_routes") for kind in _ROUTE_KINDS),
+            F.count("*").alias("total_routes"),
         )
     )

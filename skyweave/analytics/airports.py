@@ -4,50 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.operators.rows import top
+from skyweave.operators.joins import flag_known
+from skyweave.operators.rows import count_by, split_rows, top
 from skyweave.operators.spatial import nearest_point, pairs_within
 from skyweave.sources.datasets import Network
+from skyweave.storage.scratch import materialize
 
 _TRAFFIC = ["outgoing_routes", "incoming_routes", "total_routes"]
 
 
 def busiest_airports(network: Network, limit: int | None = 20) -> DataFrame:
     """Airports by route rows in and out; parallel routes each count, and a loop counts twice."""
-    airports = (
-        network.airports.join(views.airport_traffic(network.routes), "airport_id", "left")
-        .join(network.countries, "iso_code", "left")
-        .fillna(0, _TRAFFIC)
-    )
-    busiest = top(airports, [F.desc("total_routes"), "airport_id"], limit)
-    return busiest.selectExpr("airport_name", "iata_code", "city", "country_name", *_TRAFFIC)
+    airports = network.airports.join(views.airport_traffic(network.routes), "airport_id", "left").fillna(0, _TRAFFIC)
+    busiest = top(views.with_country_name(airports, network), [F.desc("total_routes"), "airport_id"], limit)
+    return busiest.select("airport_name", "iata_code", "city", "country_name", *_TRAFFIC)
 
 
 def airport_code_lookup(network: Network) -> DataFrame:
     """The airport that each code resolves to, and the routes of the namesakes that it hides."""
-    outgoing = network.routes.groupBy(F.expr("source_airport_id AS airport_id")).agg(F.expr("count(*) AS routes"))
+    outgoing = count_by(network.routes, ["source_airport_id"], "routes").toDF("airport_id", "routes")
+    own_routes = F.max_by("routes", "airport_id")
     return (
         network.airports.where("iata_code IS NOT NULL")
         .join(outgoing, "airport_id", "left")
         .fillna(0, ["routes"])
         .groupBy("iata_code")
         .agg(
-            F.expr("max(airport_id) AS airport_id"),
-            F.expr("count(*) AS airport_count"),
-            F.expr("max_by(routes, airport_id) AS outgoing_routes"),
-            F.expr("sum(routes) - max_by(routes, airport_id) AS hidden_routes"),
+            F.max("airport_id").alias("airport_id"),
+            F.count("*").alias("airport_count"),
+            own_routes.alias("outgoing_routes"),
+            (F.sum("routes") - own_routes).alias("hidden_routes"),
         )
     )
 
 
 def duplicate_airports(network: Network, within_km: float = 2.0) -> DataFrame:
     """Pairs of airports with the same name, ignoring case, at nearly the same place."""
-    points = views.placed(network.airports, "lower(airport_name) AS name")
+    points = views.placed(network.airports, F.lower("airport_name").alias("name"))
     return pairs_within(points, "airport_id", ["name"], within_km)
 
 
 def nearest_served_airport(network: Network) -> DataFrame:
     """For each placed airport without outgoing routes, the nearest one that has some."""
-    sources = network.routes.selectExpr("source_airport_id AS airport_id").distinct()
-    places = views.placed(network.airports)
-    unserved, served = (places.join(sources, "airport_id", how) for how in ("left_anti", "left_semi"))
+    sources = network.routes.select("source_airport_id")
+    airports = materialize(flag_known(views.placed(network.airports), "airport_id", sources, "served"))
+    served, unserved = split_rows(airports, F.col("served"))
     return nearest_point(unserved, served, "airport_id")

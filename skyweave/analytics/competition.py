@@ -4,77 +4,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
+from skyweave.functions.aggregates import leader, only_value
+from skyweave.model import ROUTE_ENDS
 from skyweave.operators.hubs import pick_hubs, with_hub_bits
 from skyweave.operators.joins import in_role, lookup
-from skyweave.operators.rows import keep_first, top_per_group
+from skyweave.operators.rows import count_by, keep_first, top_per_group
 from skyweave.sources.datasets import Network
-from skyweave.sources.scratch import materialize, snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
 _MARKET = ["airport_id", "other_airport_id"]
 
 
 def _market_routes(network: Network) -> DataFrame:
-    return network.routes.where(views.NOT_A_LOOP).selectExpr(
-        "least(source_airport_id, destination_airport_id) AS airport_id",
-        "greatest(source_airport_id, destination_airport_id) AS other_airport_id",
-        "source_airport_id < destination_airport_id AS outbound",
+    return views.without_loops(network.routes).select(
+        F.least(*ROUTE_ENDS).alias("airport_id"),
+        F.greatest(*ROUTE_ENDS).alias("other_airport_id"),
+        F.expr("source_airport_id < destination_airport_id").alias("outbound"),
         "airline_id",
     )
 
 
 def airport_pair_competition(network: Network) -> DataFrame:
     """Routes and airlines per market, the operator where there is only one, and whether it is flown both ways."""
-    active = network.airlines.where("active = 'Y'").selectExpr("airline_id", "true AS is_active")
-    return (
+    services = (
         _market_routes(network)
         .groupBy(*_MARKET, "airline_id")
-        .agg(F.expr("count(*) AS routes"), F.expr("count_if(outbound) AS outbound_routes"))
-        .join(active, "airline_id", "left")
+        .agg(F.count("*").alias("routes"), F.count_if("outbound").alias("outbound_routes"))
+    )
+    active = network.airlines.where("active = 'Y'").select("airline_id", "active")
+    return (
+        lookup(services, active, "airline_id", "left")
         .groupBy(*_MARKET)
         .agg(
-            F.expr("sum(routes) AS route_count"),
-            F.expr("count(airline_id) AS airline_count"),
-            F.expr("count(is_active) AS active_airline_count"),
-            F.expr("if(count(airline_id) = 1, max(airline_id), NULL) AS sole_airline_id"),
-            F.expr("sum(outbound_routes) NOT IN (0, sum(routes)) AS both_ways"),
+            F.sum("routes").alias("route_count"),
+            F.count("airline_id").alias("airline_count"),
+            F.count("active").alias("active_airline_count"),
+            only_value("airline_id").alias("sole_airline_id"),
+            F.expr("sum(outbound_routes) NOT IN (0, sum(routes))").alias("both_ways"),
         )
     )
 
 
 def airport_concentration(network: Network) -> DataFrame:
     """Each airport's leading airline, and the Herfindahl index of its outgoing routes."""
+    departures = network.routes.selectExpr("source_airport_id AS airport_id", "airline_id").dropna()
+    total = F.sum("routes")
     return (
-        network.routes.selectExpr("source_airport_id AS airport_id", "airline_id")
-        .dropna()
-        .groupBy("airport_id", "airline_id")
-        .agg(F.expr("count(*) AS routes"))
+        count_by(departures, ["airport_id", "airline_id"], "routes")
         .groupBy("airport_id")
         .agg(
-            F.expr("sum(routes) AS route_count"),
-            F.expr("count(*) AS airline_count"),
-            F.expr("min(struct(-routes, airline_id)).airline_id AS top_airline_id"),
-            F.expr("max(routes) / sum(routes) AS top_share"),
-            F.expr("sum(pow(routes, 2)) / pow(sum(routes), 2) AS concentration"),
+            total.alias("route_count"),
+            F.count("*").alias("airline_count"),
+            leader("airline_id", "routes").alias("top_airline_id"),
+            (F.max("routes") / total).alias("top_share"),
+            (F.sum(F.pow("routes", 2)) / F.pow(total, 2)).alias("concentration"),
         )
     )
 
 
 def airline_closest_rival(network: Network) -> DataFrame:
     """For each airline, the one that shares most markets with it. Crowded markets count through hub masks."""
-    flown = snapshot(_market_routes(network).drop("outbound").dropna().distinct(), size="count(*)")
-    hubs = pick_hubs(flown.rows.groupBy(*_MARKET).count(), _MARKET, "pow(count, 2)", flown.metrics["size"])
-    markets = flown.rows.join(hubs, _MARKET, "left")
+    flown = snapshot(_market_routes(network).drop("outbound").dropna().distinct())
+    hubs = pick_hubs(count_by(flown.rows, _MARKET, "airlines"), _MARKET, F.pow("airlines", 2), flown.size)
+    markets = flown.rows.join(hubs, _MARKET, "left").fillna(0, ["hub_bit"])
     airlines = materialize(
-        markets.groupBy("airline_id").agg(
-            F.expr("count(*) AS market_count"), F.expr("coalesce(bit_or(hub_bit), 0) AS mask")
-        )
+        markets.groupBy("airline_id").agg(F.count("*").alias("market_count"), F.bit_or("hub_bit").alias("mask"))
     )
-    candidates = _rivals_in_ordinary_markets(markets.where("hub_bit IS NULL"), airlines).unionByName(
+    candidates = _rivals_in_ordinary_markets(markets.where("hub_bit = 0"), airlines).unionByName(
         _rivals_in_hub_markets(airlines)
     )
     closest = keep_first(candidates, ["airline_id"], [F.desc("shared_markets"), "rival_airline_id"])
     return (
-        airlines.join(closest.join(in_role(airlines, "rival"), "rival_airline_id"), "airline_id", "left")
+        airlines.join(lookup(closest, in_role(airlines, "rival"), "rival_airline_id"), "airline_id", "left")
         .fillna(0, ["shared_markets", "rival_market_count"])
         .selectExpr(
             "airline_id",
@@ -88,12 +89,12 @@ def airline_closest_rival(network: Network) -> DataFrame:
 
 def _rivals_in_ordinary_markets(markets: DataFrame, airlines: DataFrame) -> DataFrame:
     """Airlines that meet in an ordinary market, with all the markets that they share, hubs included."""
-    members = markets.join(airlines, "airline_id").selectExpr(*_MARKET, "airline_id", "mask")
+    members = lookup(markets, airlines, "airline_id").select(*_MARKET, "airline_id", "mask")
     return (
         members.join(members.toDF(*_MARKET, "rival_airline_id", "rival_mask"), _MARKET)
         .where("airline_id < rival_airline_id")
         .groupBy("airline_id", "rival_airline_id")
-        .agg(F.expr("count(*) + max(bit_count(mask & rival_mask)) AS shared_markets"))
+        .agg(F.expr("count(*) + max(bit_count(mask & rival_mask))").alias("shared_markets"))
         .selectExpr(
             "stack(2, airline_id, rival_airline_id, rival_airline_id, airline_id) AS (airline_id, rival_airline_id)",
             "shared_markets",
@@ -104,16 +105,14 @@ def _rivals_in_ordinary_markets(markets: DataFrame, airlines: DataFrame) -> Data
 def _rivals_in_hub_markets(airlines: DataFrame) -> DataFrame:
     """Each airline's best rival by hub markets alone.
 
-    Ties go to the smallest id, so two airlines can speak for all with their mask, and two rivals per mask
-    are enough: the second stands in where the first is the airline itself.
+    Ties go to the smallest id, so two airlines can speak for all with their mask, and two rivals per mask are enough:
+    the second stands in where the first is the airline itself.
     """
-    masked = airlines.where("mask <> 0").selectExpr("airline_id", "mask")
+    masked = airlines.where("mask <> 0").select("airline_id", "mask")
     delegates = in_role(top_per_group(masked, ["mask"], ["airline_id"], 2, "rank"), "rival")
-    meetings = (
-        with_hub_bits(masked.select("mask").distinct(), "mask")
-        .join(with_hub_bits(delegates, "rival_mask"), "hub_bit")
-        .groupBy("mask", "rival_airline_id")
-        .agg(F.expr("count(*) AS shared_markets"))
+    meetings = lookup(
+        with_hub_bits(masked.select("mask").distinct(), "mask"), with_hub_bits(delegates, "rival_mask"), "hub_bit"
     )
-    best = top_per_group(meetings, ["mask"], [F.desc("shared_markets"), "rival_airline_id"], 2, "rank")
+    shared = count_by(meetings, ["mask", "rival_airline_id"], "shared_markets")
+    best = top_per_group(shared, ["mask"], [F.desc("shared_markets"), "rival_airline_id"], 2, "rank")
     return lookup(masked, best, "mask").where("airline_id <> rival_airline_id").drop("mask", "rank")

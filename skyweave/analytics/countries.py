@@ -1,20 +1,20 @@
 """Reports by country and by pair of countries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
 from skyweave.functions.numbers import percentage
-from skyweave.operators.joins import in_role
-from skyweave.operators.rows import top, top_per_group
+from skyweave.model import ROUTE_ENDS
+from skyweave.operators.joins import lookup
+from skyweave.operators.rows import count_by, stack, top, top_per_group
 from skyweave.sources.datasets import Network
 
 _PAIR = ["source_iso_code", "destination_iso_code"]
 _PAIR_NAMES = ["source_country", "destination_country"]
-_PAIR_VARIETY = (
-    "count(DISTINCT airline_id) AS number_of_airlines",
-    "count(DISTINCT source_airport_id, destination_airport_id) AS airport_pairs",
-)
+# The levels of the rollup, by how many of its places they leave out.
+_PLACES = ["iso_code", "city", "airport_id"]
+_GRAINS = ["airport", "city", "country", "world"]
 
 
 def country_coverage(network: Network, limit: int | None = 20, distinct_ids: bool = False) -> DataFrame:
@@ -22,26 +22,27 @@ def country_coverage(network: Network, limit: int | None = 20, distinct_ids: boo
 
     Airports and airlines are stacked, since joining both to their country would multiply them.
     """
-    active = network.airlines.where("active = 'Y'").selectExpr("iso_code", "airline_id")
-    members = network.airports.selectExpr("iso_code", "airport_id").unionByName(active, allowMissingColumns=True)
-    quantifier = "DISTINCT" if distinct_ids else "ALL"
-    counts = members.groupBy("iso_code").agg(
-        F.expr(f"count({quantifier} airport_id) AS number_of_airports"),
-        F.expr(f"count({quantifier} airline_id) AS active_airlines"),
+    active = network.airlines.where("active = 'Y'")
+    count = F.count_distinct if distinct_ids else F.count
+    counts = (
+        stack([network.airports.select("iso_code", "airport_id"), active.select("iso_code", "airline_id")])
+        .groupBy("iso_code")
+        .agg(count("airport_id").alias("number_of_airports"), count("airline_id").alias("active_airlines"))
     )
     coverage = network.countries.join(counts, "iso_code", "left").drop("iso_code").fillna(0)
     return top(coverage, [F.desc("number_of_airports"), F.desc("active_airlines"), "country_name"], limit)
 
 
 def international_share(network: Network, limit: int | None = 20) -> DataFrame:
-    """A route counts if both ends have a country code; only the source's must be a known country."""
+    """Countries by international departures. Both ends need a country code, but only the source's must be known."""
+    domestic = F.col("source_iso_code") == F.col("destination_iso_code")
     counts = (
         views.with_ends(network.routes, views.coded_airports(network))
-        .groupBy(F.expr("source_iso_code AS iso_code"))
+        .groupBy(F.col("source_iso_code").alias("iso_code"))
         .agg(
-            F.expr("count(*) AS total_outgoing_routes"),
-            F.expr("count_if(source_iso_code = destination_iso_code) AS domestic_routes"),
-            F.expr("count_if(source_iso_code <> destination_iso_code) AS international_routes"),
+            F.count("*").alias("total_outgoing_routes"),
+            F.count_if(domestic).alias("domestic_routes"),
+            F.count_if(~domestic).alias("international_routes"),
         )
         .withColumn("international_route_percentage", percentage("international_routes", "total_outgoing_routes"))
     )
@@ -49,91 +50,70 @@ def international_share(network: Network, limit: int | None = 20) -> DataFrame:
     return top(shares, [F.desc("international_routes"), "country_name"], limit)
 
 
-def international_routes(network: Network) -> DataFrame:
-    """The routes between two different known countries, with both codes."""
-    located = views.with_ends(network.routes, views.airport_countries(network))
-    return located.where("source_iso_code <> destination_iso_code")
-
-
-def _rank_pairs(pairs: DataFrame, limit: int | None) -> DataFrame:
-    return top(pairs, [F.desc("route_count"), *_PAIR_NAMES], limit)
-
-
-def _with_country_names(pairs: DataFrame, network: Network) -> DataFrame:
-    names = network.countries.selectExpr("iso_code", "country_name AS country")
-    for role in ("destination", "source"):
-        pairs = in_role(names, role).join(pairs, f"{role}_iso_code")
-    return pairs
-
-
 def country_pairs(network: Network, limit: int | None = 30) -> DataFrame:
     """Routes, distinct airlines and distinct airport pairs per ordered pair of countries, in one pass."""
-    counts = international_routes(network).groupBy(*_PAIR).agg(
-        F.expr("count(*) AS route_count"), *map(F.expr, _PAIR_VARIETY)
-    )
-    return _rank_pairs(_with_country_names(counts, network).drop(*_PAIR), limit)
+    counts = views.international_routes(network).groupBy(*_PAIR).agg(F.count("*").alias("route_count"), *_variety())
+    named = views.with_end_countries(counts, network)
+    return _rank_pairs(named.select(*_PAIR_NAMES, *counts.drop(*_PAIR).columns), limit)
 
 
 def country_pairs_staged(network: Network, limit: int | None = 30) -> DataFrame:
     """The same report in two passes: rank by plain counts, then count distinct values for the winners only.
 
-    It reads the routes twice but shuffles just the winners' routes, which pays where shuffles are dear.
+    It reads the routes twice but deduplicates just the winners' routes, which pays where shuffles are dear.
     """
-    routes = international_routes(network)
-    counts = routes.groupBy(*_PAIR).agg(F.expr("count(*) AS route_count"))
-    winners = _rank_pairs(_with_country_names(counts, network), limit)
-    variety = routes.join(winners, _PAIR).groupBy(*_PAIR_NAMES, "route_count").agg(*map(F.expr, _PAIR_VARIETY))
-    return _rank_pairs(variety, limit)
+    routes = views.international_routes(network)
+    winners = _rank_pairs(views.with_end_countries(count_by(routes, _PAIR, "route_count"), network), limit)
+    return _rank_pairs(lookup(routes, winners, _PAIR).groupBy(*_PAIR_NAMES, "route_count").agg(*_variety()), limit)
+
+
+def _variety() -> list[Column]:
+    return [
+        F.count_distinct("airline_id").alias("number_of_airlines"),
+        F.count_distinct(*ROUTE_ENDS).alias("airport_pairs"),
+    ]
+
+
+def _rank_pairs(pairs: DataFrame, limit: int | None) -> DataFrame:
+    return top(pairs, [F.desc("route_count"), *_PAIR_NAMES], limit)
 
 
 def top_airports_per_country(network: Network, limit: int = 3) -> DataFrame:
+    """Each known country's busiest airports, ties to the smallest id, with their share of its airports' routes."""
     busy = network.airports.join(views.airport_traffic(network.routes), "airport_id")
-    totals = busy.groupBy("iso_code").agg(F.expr("sum(total_routes) AS country_routes"))
-    leaders = top_per_group(
-        busy.selectExpr("iso_code", "airport_id", "airport_name", "total_routes"),
-        ["iso_code"],
-        [F.desc("total_routes"), "airport_id"],
-        limit,
+    totals = busy.groupBy("iso_code").agg(F.sum("total_routes").alias("country_routes"))
+    leaders = top_per_group(busy, ["iso_code"], [F.desc("total_routes"), "airport_id"], limit, "airport_rank")
+    return lookup(leaders.join(totals, "iso_code"), network.countries, "iso_code").selectExpr(
+        "country_name",
         "airport_rank",
-    )
-    return (
-        leaders.join(totals, "iso_code")
-        .join(network.countries, "iso_code")
-        .selectExpr(
-            "country_name",
-            "airport_rank",
-            "airport_id",
-            "airport_name",
-            "total_routes",
-            "total_routes / country_routes AS country_share",
-        )
+        "airport_id",
+        "airport_name",
+        "total_routes",
+        "total_routes / country_routes AS country_share",
     )
 
 
 def route_rollup(network: Network) -> DataFrame:
     """Outgoing routes, airlines and destinations by airport, city, country and world.
 
-    Routes are first reduced to each airport's distinct airlines and destinations; only those are copied
-    to the four levels.
+    Routes are first reduced to each airport's distinct airlines and destinations; only those are copied to the four
+    levels.
     """
-    partners = (
-        network.routes.selectExpr(
-            "source_airport_id AS airport_id",
-            "stack(2, true, airline_id, false, destination_airport_id) AS (is_airline, partner_id)",
-        )
-        .groupBy("airport_id", "is_airline", "partner_id")
-        .count()
+    partner = ["is_airline", "partner_id"]
+    mentions = network.routes.selectExpr(
+        "source_airport_id AS airport_id",
+        "stack(2, true, airline_id, false, destination_airport_id) AS (is_airline, partner_id)",
     )
-    places, partner = ["iso_code", "city", "airport_id"], ["is_airline", "partner_id"]
-    levels = [[*partner, *places[:depth]] for depth in range(len(places) + 1)]
+    partners = count_by(mentions, ["airport_id", *partner], "routes")
+    levels = [[*partner, *_PLACES[:depth]] for depth in range(len(_GRAINS))]
     return (
-        partners.join(network.airports.selectExpr(*places), "airport_id")
-        .groupingSets(levels, *partner, *places)
-        .agg(F.expr("bit_count(grouping_id()) AS height"), F.expr("sum(count) AS routes"))
-        .groupBy(F.expr("array('airport', 'city', 'country', 'world')[height] AS grain"), *places)
+        lookup(partners, network.airports.select(*_PLACES), "airport_id")
+        .groupingSets(levels, *partner, *_PLACES)
+        .agg(F.lit(_GRAINS)[F.bit_count(F.grouping_id())].alias("grain"), F.sum("routes").alias("routes"))
+        .groupBy("grain", *_PLACES)
         .agg(
-            F.expr("sum(if(is_airline, routes, 0)) AS route_count"),
-            F.expr("count_if(is_airline AND partner_id IS NOT NULL) AS airline_count"),
-            F.expr("count_if(NOT is_airline AND partner_id IS NOT NULL) AS destination_count"),
+            F.expr("sum(if(is_airline, routes, 0))").alias("route_count"),
+            F.expr("count(partner_id) FILTER (WHERE is_airline)").alias("airline_count"),
+            F.expr("count(partner_id) FILTER (WHERE NOT is_airline)").alias("destination_count"),
         )
     )

@@ -1,46 +1,45 @@
 """Cheap forms of exact reports, built on fixed-size sketches that merge before every shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.analytics.countries import international_routes
 from skyweave.graph.two_hop import estimate_reach
+from skyweave.model import ROUTE_ENDS
 from skyweave.sources.datasets import Network
 
+_QUANTILES = {"p50_km": 0.5, "p90_km": 0.9, "p99_km": 0.99}
+
 
 def approx_country_pairs(network: Network, precision: int = 13) -> DataFrame:
     """Distinct counts from HyperLogLog sketches of ``2 ** precision`` registers; 13 gives about 1% error."""
 
-    def estimate(value: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({value}, {precision}))"
+    def estimate(value: Column | str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, precision))
 
     return (
-        international_routes(network)
+        views.international_routes(network)
         .groupBy("source_iso_code", "destination_iso_code")
         .agg(
-            F.expr("count(*) AS route_count"),
-            F.expr(f"{estimate('airline_id')} AS approx_airlines"),
-            F.expr(f"{estimate('xxhash64(source_airport_id, destination_airport_id)')} AS approx_airport_pairs"),
+            F.count("*").alias("route_count"),
+            estimate("airline_id").alias("approx_airlines"),
+            estimate(F.xxhash64(*ROUTE_ENDS)).alias("approx_airport_pairs"),
         )
     )
 
 
 def approx_distance_quantiles(network: Network, accuracy: int = 1000) -> DataFrame:
     """Route-length quantiles per source country, each off by at most ``1 / accuracy`` in rank."""
+    lengths = F.percentile_approx("distance_km", list(_QUANTILES.values()), accuracy)
     quantiles = (
         views.with_distance(network.routes, views.placed(network.airports, "iso_code"))
-        .groupBy(F.expr("source_iso_code AS iso_code"))
-        .agg(
-            F.expr("count(*) AS route_count"),
-            F.expr(f"percentile_approx(distance_km, array(0.5, 0.9, 0.99), {accuracy}) AS km"),
-        )
-    )
-    return views.in_known_country(quantiles, network).selectExpr(
-        "iso_code", "route_count", "km[0] AS p50_km", "km[1] AS p90_km", "km[2] AS p99_km"
+        .groupBy(F.col("source_iso_code").alias("iso_code"))
+        .agg(F.count("*").alias("route_count"), *(lengths[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )
+    return views.in_known_country(quantiles, network)
 
 
 def approx_two_stop_reach(network: Network, precision: int = 11) -> DataFrame:
-    reach = estimate_reach(views.links(network.routes, network.airports), hops=3, precision=precision)
+    """Airports within one, two and three links of each airport; a ``precision`` of 11 gives about 2% error."""
+    reach = estimate_reach(views.links(network), hops=3, precision=precision)
     return reach.toDF("airport_id", "direct_destinations", "within_one_stop", "within_two_stops")

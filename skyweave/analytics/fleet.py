@@ -1,55 +1,55 @@
-"""Reports on the aircraft types that routes are flown with."""
+"""Reports on the aircraft types that routes are flown with.
+
+A route lists each type at most once, so joins on ``route_id`` have no hot key and share one partitioning.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.rows import top_per_group
+from skyweave.operators.joins import lookup
+from skyweave.operators.rows import count_by, top_per_group
 from skyweave.sources.datasets import Network
 
 
+def known_equipment(network: Network) -> DataFrame:
+    """The equipment rows that name a known aircraft type."""
+    return lookup(network.route_equipment, network.planes, "plane_iata_code", "left_semi")
+
+
 def aircraft_usage(network: Network) -> DataFrame:
     """Routes, airlines and airports per aircraft type, and the routes that list no other type."""
     equipment = network.route_equipment
-    type_counts = equipment.groupBy("route_id").agg(F.expr("count(*) = 1 AS sole_type"))
-    uses = equipment.join(network.routes.join(type_counts, "route_id"), "route_id").selectExpr(
-        "plane_iata_code",
-        "sole_type",
-        "stack(3, true, airline_id, false, source_airport_id, false, destination_airport_id) AS (is_airline, id)",
-    )
+    uses = equipment.join(count_by(equipment, ["route_id"], "types"), "route_id").join(network.routes, "route_id")
     usage = (
-        uses.groupBy("plane_iata_code", "is_airline", "id")
-        .agg(F.expr("count_if(is_airline) AS routes"), F.expr("count_if(is_airline AND sole_type) AS sole"))
+        uses.selectExpr(
+            "plane_iata_code",
+            "types = 1 AS sole_type",
+            "stack(3, true, airline_id, false, source_airport_id, false, destination_airport_id) AS (is_airline, id)",
+        )
+        .groupBy("plane_iata_code", "is_airline", "id")
+        .agg(F.count("*").alias("routes"), F.count_if("sole_type").alias("sole"))
         .groupBy("plane_iata_code")
         .agg(
-            F.expr("sum(routes) AS route_count"),
-            F.expr("count_if(is_airline AND id IS NOT NULL) AS airline_count"),
-            F.expr("count_if(NOT is_airline AND id IS NOT NULL) AS airport_count"),
-            F.expr("sum(sole) AS sole_type_routes"),
+            F.expr("sum(routes) FILTER (WHERE is_airline)").alias("route_count"),
+            F.expr("count(id) FILTER (WHERE is_airline)").alias("airline_count"),
+            F.expr("count(id) FILTER (WHERE NOT is_airline)").alias("airport_count"),
+            F.expr("sum(sole) FILTER (WHERE is_airline)").alias("sole_type_routes"),
         )
     )
     return network.planes.drop("plane_icao_code").join(usage, "plane_iata_code", "left").fillna(0)
 
 
-def known_equipment(network: Network) -> DataFrame:
-    """The equipment rows that name a known aircraft type."""
-    return network.route_equipment.join(network.planes, "plane_iata_code", "left_semi")
-
-
 def airline_fleet_mix(network: Network, limit: int = 3) -> DataFrame:
     """Each airline's most used types. A route counts for all its types, so shares may add up to over 1."""
     uses = known_equipment(network).join(network.routes.where("airline_id IS NOT NULL"), "route_id")
-    equipped = uses.groupBy("airline_id").agg(F.expr("count(DISTINCT route_id) AS equipped_routes"))
-    types = uses.groupBy("airline_id", "plane_iata_code").agg(F.expr("count(*) AS route_count"))
+    equipped = uses.groupBy("airline_id").agg(F.count_distinct("route_id").alias("equipped_routes"))
+    types = count_by(uses, ["airline_id", "plane_iata_code"], "route_count")
     leaders = top_per_group(types, ["airline_id"], [F.desc("route_count"), "plane_iata_code"], limit, "type_rank")
-    return (
-        leaders.join(equipped, "airline_id")
-        .join(network.planes, "plane_iata_code")
-        .selectExpr(
-            "airline_id",
-            "type_rank",
-            "plane_iata_code",
-            "plane_name",
-            "route_count",
-            "route_count / equipped_routes AS route_share",
-        )
+    return lookup(leaders.join(equipped, "airline_id"), network.planes, "plane_iata_code").selectExpr(
+        "airline_id",
+        "type_rank",
+        "plane_iata_code",
+        "plane_name",
+        "route_count",
+        "route_count / equipped_routes AS route_share",
     )

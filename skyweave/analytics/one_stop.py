@@ -1,55 +1,45 @@
 """Where does one connection take a traveller from a chosen airport?
 
-Every form reduces the first leg to distinct stopovers before it meets the routes again, so parallel routes
-never multiply and the work stays linear even if the start is the largest hub.
+Every form reduces the first leg to distinct stopovers before it meets the routes again, so parallel routes never
+multiply and the work stays linear even if the start is the largest hub. From an ordinary airport the stopovers are few
+enough to broadcast, and the routes are only scanned.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.analytics.views import is_airport
-from skyweave.functions.geo import km_between
-from skyweave.operators.joins import lookup
-from skyweave.operators.rows import keep_first, top, top_per_group
+from skyweave.functions.aggregates import only_value
+from skyweave.functions.geo import km_between, km_to
+from skyweave.operators.joins import in_role, lookup, not_in, with_true_size
+from skyweave.operators.rows import count_by, keep_first, top, top_per_group
 from skyweave.sources.datasets import Network
 
 # Destinations are reported by what a reader sees, so airports that look alike merge into one row.
 LABELS = ["reachable_airport", "airport_name", "city", "country_name"]
 
 
-def _legs(network: Network) -> DataFrame:
-    return network.routes.selectExpr("source_airport_id AS src", "destination_airport_id AS dst")
+def direct_destinations(network: Network, start: Column) -> DataFrame:
+    """The distinct ``dst`` of the routes from the airport id ``start``, null and unknown ones included."""
+    return with_true_size(views.as_legs(network.routes).where(F.col("src") == start).select("dst").distinct())
 
 
-def _count_stopovers(paths: DataFrame, network: Network, *keys: str) -> DataFrame:
-    """Label second legs from ``src`` to ``dst`` by their destination, and count distinct stopovers."""
-    destinations = network.airports.join(network.countries, "iso_code", "left").selectExpr(
-        "airport_id AS dst", "iata_code AS reachable_airport", "airport_name", "city", "country_name"
-    )
-    labelled = paths.join(destinations, "dst")
-    return labelled.groupBy(*keys, *LABELS).agg(F.expr("count(DISTINCT src) AS possible_stopovers"))
-
+def second_legs(network: Network, start: Column) -> DataFrame:
+    """The routes, as legs, from a direct destination of ``start`` to a place that is neither that nor the start.
 
-def _to_new_places(legs: DataFrame, first_legs: DataFrame, start: int | None) -> DataFrame:
-    """The legs that end neither at the start nor where one of its own ``first_legs`` ends."""
-    return lookup(legs.where(f"NOT ({is_airport('dst', start)})"), first_legs, "dst", "left_anti")
+    A route from the start with a null destination might be a direct flight to anywhere. Nothing can then be shown to
+    need a connection, and there are no such legs.
+    """
+    direct = direct_destinations(network, start)
+    legs = views.as_legs(network.routes).where(F.col("dst") != start)
+    return not_in(lookup(legs, direct.toDF("src"), "src", "left_semi"), "dst", direct)
 
 
 def one_stop_destinations(network: Network, start_iata: str, limit: int | None = 50) -> DataFrame:
-    """Airports that need exactly one connection, ranked by their number of possible stopovers.
-
-    A route from the start with a null destination might be a direct flight to anywhere. Nothing can then
-    be shown to need a connection, and the answer is empty, as with SQL's ``NOT IN``.
-    """
-    start = views.start_airport(network.airports, start_iata)
-    legs = _legs(network)
-    direct = legs.where(is_airport("src", start)).select("dst").distinct()
-    all_direct_known = ~direct.where("dst IS NULL").exists()
-    onward = lookup(legs, direct.where(all_direct_known).toDF("src"), "src", "left_semi")
-    counts = _count_stopovers(_to_new_places(onward, direct, start), network)
+    """Airports that need exactly one connection, ranked by their number of possible stopovers."""
+    counts = _count_stopovers(second_legs(network, views.start_airport(network.airports, start_iata)), network)
     return top(counts, [F.desc("possible_stopovers"), *LABELS], limit)
 
 
@@ -58,37 +48,52 @@ def one_stop_destinations_set(network: Network, start_codes: Sequence[str], limi
 
     Their direct destinations are pooled, a path may not return to its own start, and null ends are ignored.
     """
-    starts = network.airports.where(F.col("iata_code").isin(*start_codes))
-    legs = _legs(network).where("dst IS NOT NULL")
-    # A stopover leads back to "its own start" only if just one start reaches it.
-    direct = (
-        legs.join(starts.selectExpr("iata_code AS start_iata", "airport_id AS src"), "src")
+    starts = network.airports.where(F.col("iata_code").isin(*map(views.start_code, start_codes)))
+    legs = views.as_legs(network.routes).where("dst IS NOT NULL")
+    # A stopover leads back to a path's own start only if just one start reaches it.
+    direct = with_true_size(
+        lookup(legs, with_true_size(starts.selectExpr("iata_code AS start_iata", "airport_id AS src")), "src")
         .groupBy("start_iata", "dst")
-        .agg(F.expr("if(min(src) = max(src), min(src), NULL) AS only_start"))
+        .agg(only_value("src").alias("only_start"))
     )
-    onward = lookup(legs, direct.withColumnRenamed("dst", "src"), "src").where("NOT dst <=> only_start")
-    counts = _count_stopovers(lookup(onward, direct, ["start_iata", "dst"], "left_anti"), network, "start_iata")
+    onward = lookup(legs, direct.withColumnRenamed("dst", "src"), "src").where("dst IS DISTINCT FROM only_start")
+    counts = _count_stopovers(lookup(onward, direct, ["dst", "start_iata"], "left_anti"), network, "start_iata")
     if limit is None:
         return counts
     return top_per_group(counts, ["start_iata"], [F.desc("possible_stopovers"), *LABELS], limit, "rank").drop("rank")
 
 
+def _count_stopovers(legs: DataFrame, network: Network, *keys: str) -> DataFrame:
+    """Label second legs by their destination, and count the distinct stopovers that they leave from."""
+    destinations = network.airports.selectExpr(
+        "airport_id AS dst", "iata_code AS reachable_airport", "airport_name", "city", "iso_code"
+    )
+    labelled = views.with_country_name(lookup(legs, destinations, "dst"), network)
+    return labelled.groupBy(*keys, *LABELS).agg(F.count_distinct("src").alias("possible_stopovers"))
+
+
 def one_stop_best_connection(network: Network, start_iata: str) -> DataFrame:
     """For each destination that needs a connection, the stopover of the shortest trip between placed airports."""
     start = views.start_airport(network.airports, start_iata)
     places = views.placed(network.airports)
-    legs = views.with_distance(network.routes.where(views.NOT_A_LOOP), places).withColumnsRenamed(views.LEG_ENDS)
-    first_legs = (
-        legs.where(is_airport("src", start))
+    departures = views.without_loops(network.routes).where(F.col("source_airport_id") == start)
+    stopovers = with_true_size(
+        views.with_distance(departures, places)
         .selectExpr(
-            "dst", "distance_km AS first_km", "source_latitude AS start_latitude", "source_longitude AS start_longitude"
+            "destination_airport_id AS src",
+            "destination_latitude AS latitude",
+            "destination_longitude AS longitude",
+            "source_latitude AS start_latitude",
+            "source_longitude AS start_longitude",
+            "distance_km AS first_km",
         )
         .distinct()
     )
-    trips = lookup(_to_new_places(legs, first_legs, start), first_legs.withColumnRenamed("dst", "src"), "src").select(
-        F.expr("dst AS destination_airport_id"),
-        F.expr("src AS stopover_airport_id"),
-        F.expr("first_km + distance_km AS total_km"),
+    onward = _onward(views.as_legs(network.routes), stopovers, start).withColumnRenamed("dst", "destination_airport_id")
+    trips = lookup(onward, in_role(places, "destination"), "destination_airport_id").select(
+        "destination_airport_id",
+        F.col("src").alias("stopover_airport_id"),
+        (F.col("first_km") + km_to("destination")).alias("total_km"),
         km_between("start", "destination").alias("straight_km"),
     )
     return keep_first(trips, ["destination_airport_id"], ["total_km", "stopover_airport_id"])
@@ -97,18 +102,26 @@ def one_stop_best_connection(network: Network, start_iata: str) -> DataFrame:
 def one_stop_same_airline(network: Network, start_iata: str) -> DataFrame:
     """Itineraries per one-stop destination, and those on one airline. They are multiplied, never listed."""
     start = views.start_airport(network.airports, start_iata)
-    legs = views.flights(network.routes, network.airports).selectExpr("src", "dst", "airline_id")
-    first_legs = legs.where(is_airport("src", start))
-    by_stopover = first_legs.groupBy("dst").agg(F.expr("count(*) AS arrivals"))
-    by_airline = first_legs.groupBy(F.expr("dst AS src"), "airline_id").agg(F.expr("count(*) AS own_arrivals"))
-    onward = lookup(_to_new_places(legs, by_stopover, start), by_stopover.withColumnRenamed("dst", "src"), "src")
-    return (
-        lookup(onward, by_airline, ["src", "airline_id"], "left")
-        .groupBy(F.expr("dst AS destination_airport_id"))
+    known = network.airports.selectExpr("airport_id AS dst")
+    legs = views.as_legs(views.without_loops(network.routes))
+    first_legs = lookup(legs.where(F.col("src") == start), known, "dst", "left_semi")
+    arrivals = first_legs.selectExpr("dst AS src", "airline_id")
+    by_airline = with_true_size(count_by(arrivals, ["src", "airline_id"], "own_arrivals"))
+    stopovers = by_airline.groupBy("src").agg(F.sum("own_arrivals").alias("arrivals"))
+    itineraries = (
+        lookup(_onward(legs, stopovers, start), by_airline, ["src", "airline_id"], "left")
+        .groupBy("dst")
         .agg(
-            F.expr("sum(arrivals) AS itineraries"),
-            F.expr("count(DISTINCT src) AS possible_stopovers"),
-            F.expr("coalesce(sum(own_arrivals), 0) AS same_airline_itineraries"),
-            F.expr("count(DISTINCT if(own_arrivals > 0, airline_id, NULL)) AS through_airlines"),
+            F.sum("arrivals").alias("itineraries"),
+            F.count_distinct("src").alias("possible_stopovers"),
+            F.zeroifnull(F.sum("own_arrivals")).alias("same_airline_itineraries"),
+            F.count_distinct(F.when(F.isnotnull("own_arrivals"), F.col("airline_id"))).alias("through_airlines"),
         )
     )
+    return itineraries.join(known, "dst", "left_semi").withColumnRenamed("dst", "destination_airport_id")
+
+
+def _onward(legs: DataFrame, stopovers: DataFrame, start: Column) -> DataFrame:
+    """The legs from one of ``stopovers``, with its columns, to a place that is neither a stopover nor the start."""
+    leaving = lookup(legs.where(F.col("dst") != start), stopovers, "src")
+    return lookup(leaving, stopovers.selectExpr("src AS dst"), "dst", "left_anti")

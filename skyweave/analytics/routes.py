@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from skyweave.analytics import views
 from skyweave.model import ROUTE_ENDS, ROUTE_IDS
 from skyweave.operators.joins import lookup
-from skyweave.operators.rows import top
+from skyweave.operators.rows import count_by, top
 from skyweave.sources.datasets import Network
 
 
 def route_listing(network: Network, limit: int | None = 10) -> DataFrame:
     """Routes whose airline and airports are all known, in readable form and alphabetical order."""
-    routes = network.routes.join(network.airlines.selectExpr("airline_id", "airline_name"), "airline_id")
-    listing = views.with_ends(routes, network.airports).selectExpr(
+    routes = lookup(network.routes, network.airlines.select("airline_id", "airline_name"), "airline_id")
+    listing = views.with_ends(routes, network.airports.select("airport_id", "iata_code", "city")).selectExpr(
         "airline_name AS airline",
         "source_iata_code AS from_iata",
         "destination_iata_code AS to_iata",
@@ -25,19 +25,20 @@ def route_listing(network: Network, limit: int | None = 10) -> DataFrame:
 
 def route_facts(network: Network) -> DataFrame:
     """Every route with its airline, airports, countries, length and aircraft; what is unknown is null."""
-    airports = views.with_position(network.airports).join(network.countries, "iso_code", "left")
     aircraft = network.route_equipment.groupBy("route_id").agg(
-        F.expr("array_join(sort_array(collect_list(plane_iata_code)), ' ') AS aircraft")
+        F.array_join(F.sort_array(F.collect_list("plane_iata_code")), " ").alias("aircraft")
     )
-    routes = network.routes.join(aircraft, "route_id", "left").join(network.airlines, "airline_id", "left")
-    return views.with_distance(routes, airports, "left").selectExpr(
+    routes = network.routes.join(aircraft, "route_id", "left")
+    routes = lookup(routes, network.airlines.select("airline_id", "airline_name"), "airline_id", "left")
+    routes = views.with_distance(routes, views.with_position(network.airports, "iata_code", "iso_code"), "left")
+    return views.with_end_countries(routes, network, "left").selectExpr(
         "route_id",
         "airline_name",
         "source_iata_code AS from_iata",
         "destination_iata_code AS to_iata",
-        "source_country_name AS source_country",
-        "destination_country_name AS destination_country",
-        "source_country_name <> destination_country_name AS is_international",
+        "source_country",
+        "destination_country",
+        "source_country <> destination_country AS is_international",
         "distance_km",
         "aircraft",
     )
@@ -46,9 +47,7 @@ def route_facts(network: Network) -> DataFrame:
 def routes_without_return(network: Network) -> DataFrame:
     """Routes that their airline does not fly back, with the number of other airlines that do."""
     routes = network.routes.dropna(subset=ROUTE_IDS)
-    returns = routes.selectExpr("airline_id", *reversed(ROUTE_ENDS)).toDF(*ROUTE_IDS).distinct()
-    carriers = returns.groupBy(*ROUTE_ENDS).agg(F.expr("count(*) AS return_airlines"))
+    returns = routes.select("airline_id", *reversed(ROUTE_ENDS)).toDF(*ROUTE_IDS).distinct()
     one_way = lookup(routes, returns, ROUTE_IDS, "left_anti")
-    return lookup(one_way, carriers, ROUTE_ENDS, "left").selectExpr(
-        "route_id", *ROUTE_IDS, "coalesce(return_airlines, 0) AS return_airlines"
-    )
+    counted = lookup(one_way, count_by(returns, ROUTE_ENDS, "return_airlines"), ROUTE_ENDS, "left")
+    return counted.select("route_id", *ROUTE_IDS, "return_airlines").fillna(0)

@@ -1,83 +1,108 @@
 """Derived tables that many reports and graph jobs start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.geo import km_between
-from skyweave.operators.joins import in_role
+from skyweave.model import AIRPORT, ROUTE_ENDS
+from skyweave.operators.joins import in_role, lookup
 from skyweave.sources.datasets import Network
 
 DEFAULT_START = "LHR"
 DEFAULT_STARTS = (DEFAULT_START, "JFK", "CDG", "DXB")
 
-NOT_A_LOOP = "source_airport_id <> destination_airport_id"
-EITHER_END = "explode(array(source_airport_id, destination_airport_id)) AS airport_id"
-LEG_ENDS = {"source_airport_id": "src", "destination_airport_id": "dst"}
 _PLACED = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 
-def with_position(airports: DataFrame) -> DataFrame:
-    """Coordinates as doubles, both null unless they are a real place on Earth."""
-    return airports.withColumns(
-        {axis: F.expr(f"if({_PLACED}, double({axis}), NULL)") for axis in ("latitude", "longitude")}
-    )
+def either_end() -> Column:
+    """Two rows per route: its source and its destination, as ``airport_id``."""
+    return F.explode(F.array(*ROUTE_ENDS)).alias("airport_id")
 
 
-def placed(airports: DataFrame, *columns: str) -> DataFrame:
-    """Id, coordinates and ``columns`` of the airports that have a real position."""
-    return airports.where(_PLACED).selectExpr(
-        "airport_id", "double(latitude) AS latitude", "double(longitude) AS longitude", *columns
-    )
+def without_loops(routes: DataFrame) -> DataFrame:
+    """The routes whose two ends are given and differ."""
+    return routes.where("source_airport_id <> destination_airport_id")
+
+
+def as_legs(routes: DataFrame) -> DataFrame:
+    """The routes with their ends named ``src`` and ``dst``, as graph code expects."""
+    return routes.withColumnsRenamed({"source_airport_id": "src", "destination_airport_id": "dst"})
+
+
+def with_position(airports: DataFrame, *columns: str) -> DataFrame:
+    """Id, coordinates and ``columns`` of all airports. The coordinates are null unless they are a place on Earth."""
+    position = (F.when(F.expr(_PLACED), F.col(axis).cast("double")).alias(axis) for axis in ("latitude", "longitude"))
+    return airports.select("airport_id", *position, *columns)
+
+
+def placed(airports: DataFrame, *columns: Column | str) -> DataFrame:
+    """Id, coordinates and ``columns`` of just the airports whose coordinates are a place on Earth."""
+    position = (F.col(axis).cast("double") for axis in ("latitude", "longitude"))
+    return airports.where(_PLACED).select("airport_id", *position, *columns)
 
 
 def in_known_country(rows: DataFrame, network: Network) -> DataFrame:
     """The rows whose ``iso_code`` is exactly that of a country."""
-    return rows.join(network.countries, "iso_code", "left_semi")
+    return lookup(rows, network.countries, "iso_code", "left_semi")
+
+
+def with_country_name(rows: DataFrame, network: Network) -> DataFrame:
+    """Add the ``country_name`` of each row's ``iso_code``, null where that is no country's."""
+    return lookup(rows, network.countries, "iso_code", "left")
 
 
 def airport_countries(network: Network) -> DataFrame:
     """``airport_id`` and ``iso_code`` of the airports that lie in a known country."""
-    return in_known_country(network.airports, network).selectExpr("airport_id", "iso_code")
+    return in_known_country(network.airports, network).select("airport_id", "iso_code")
 
 
 def coded_airports(network: Network) -> DataFrame:
     """``airport_id`` and ``iso_code`` of the airports that have a country code, known or not."""
-    return network.airports.where("rtrim(iso_code) <> ''").selectExpr("airport_id", "iso_code")
+    return network.airports.where("rtrim(iso_code) <> ''").select("airport_id", "iso_code")
 
 
-def with_ends(routes: DataFrame, airports: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``airports`` to both ends of each route, its columns prefixed ``source_`` and ``destination_``."""
+def with_ends(routes: DataFrame, table: DataFrame, how: str = "inner", key: str = "airport_id") -> DataFrame:
+    """Join ``table`` to both ends of each route by ``key``, its columns prefixed ``source_`` and ``destination_``."""
     for role in ("source", "destination"):
-        routes = routes.join(in_role(airports, role), f"{role}_airport_id", how)
+        routes = lookup(routes, in_role(table, role), f"{role}_{key}", how)
     return routes
 
 
-def with_distance(routes: DataFrame, placed_airports: DataFrame, how: str = "inner") -> DataFrame:
+def with_distance(routes: DataFrame, positions: DataFrame, how: str = "inner") -> DataFrame:
     """``with_ends`` for airports that have coordinates, plus ``distance_km`` between the two."""
-    return with_ends(routes, placed_airports, how).withColumn("distance_km", km_between("source", "destination"))
+    return with_ends(routes, positions, how).withColumn("distance_km", km_between("source", "destination"))
+
+
+def with_end_countries(routes: DataFrame, network: Network, how: str = "inner") -> DataFrame:
+    """Add the names ``source_country`` and ``destination_country`` to rows that have both country codes."""
+    return with_ends(routes, network.countries.withColumnRenamed("country_name", "country"), how, "iso_code")
 
 
-def flights(routes: DataFrame, airports: DataFrame) -> DataFrame:
-    """The routes between two different ones of ``airports``, with their ends named ``src`` and ``dst``."""
-    known = with_ends(routes.where(NOT_A_LOOP), airports.selectExpr("airport_id"), "left_semi")
-    return known.withColumnsRenamed(LEG_ENDS)
+def international_routes(network: Network) -> DataFrame:
+    """The routes between two different known countries, with both codes."""
+    return with_ends(network.routes, airport_countries(network)).where("source_iso_code <> destination_iso_code")
 
 
-def links(routes: DataFrame, airports: DataFrame) -> DataFrame:
+def flights(network: Network) -> DataFrame:
+    """The routes between two different known airports, as legs."""
+    return as_legs(with_ends(without_loops(network.routes), network.airports.select("airport_id")))
+
+
+def links(network: Network) -> DataFrame:
     """The network as a directed graph: each ``src`` and ``dst`` once, however many routes join them."""
-    return flights(routes, airports).selectExpr("src", "dst").distinct()
+    return flights(network).select("src", "dst").distinct()
 
 
 def airport_traffic(routes: DataFrame) -> DataFrame:
     """Outgoing, incoming and total routes per airport id, in one pass that also works on a stream."""
-    ends = routes.selectExpr("posexplode(array(source_airport_id, destination_airport_id)) AS (side, airport_id)")
     return (
-        ends.where("airport_id IS NOT NULL")
+        routes.select(F.posexplode(F.array(*ROUTE_ENDS)).alias("side", "airport_id"))
+        .where("airport_id IS NOT NULL")
         .groupBy("airport_id")
         .agg(
-            F.expr("count_if(side = 0) AS outgoing_routes"),
-            F.expr("count_if(side = 1) AS incoming_routes"),
-            F.expr("count(*) AS total_routes"),
+            F.count_if(F.col("side") == 0).alias("outgoing_routes"),
+            F.count_if(F.col("side") == 1).alias("incoming_routes"),
+            F.count("*").alias("total_routes"),
         )
     )
 
@@ -87,14 +112,16 @@ def for_every_airport(network: Network, counts: DataFrame) -> DataFrame:
     return network.airports.select("airport_id").join(counts, "airport_id", "left").fillna(0)
 
 
-def start_airport(airports: DataFrame, iata_code: str) -> int | None:
-    """The id of the airport with this code: the largest if codes collide, ``None`` if there is none.
+def start_code(typed: str) -> str:
+    """A code as someone typed it, in the form that the airport table holds: upper case, and no longer than fits."""
+    return typed.upper()[: AIRPORT.column("iata_code").size]
+
 
-    It is looked up first, so that later filters on it are constants that reach the file scans.
-    """
-    return airports.where(F.col("iata_code") == iata_code).selectExpr("max(airport_id)").first()[0]
+def resolve_code(airports: DataFrame, iata_code: str) -> DataFrame:
+    """One row with the ``airport_id`` of this code: the largest if codes collide, null if there is none."""
+    return airports.where(F.col("iata_code") == start_code(iata_code)).agg(F.max("airport_id").alias("airport_id"))
 
 
-def is_airport(column: str, airport_id: int | None) -> str:
-    """SQL that is true where ``column`` holds this id, and nowhere for ``None``."""
-    return "false" if airport_id is None else f"{column} = {airport_id}"
+def start_airport(airports: DataFrame, iata_code: str) -> Column:
+    """``resolve_code`` as a constant, so that filters on it reach the file scans. As null it matches no row."""
+    return F.lit(resolve_code(airports, iata_code).first().airport_id)

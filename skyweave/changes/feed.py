@@ -5,34 +5,26 @@ from pyspark.sql import functions as F
 
 from skyweave.model import ROUTE_VALUES
 from skyweave.operators.ordering import with_next_time
-from skyweave.operators.rows import Split, keep_first, split_rows
+from skyweave.operators.rows import Split, keep_first, split_rows, stack
 
-EVENT_COLUMNS = ["route_id", "changed_at", "change_id", "change_kind", *ROUTE_VALUES]
+CHANGE_KINDS = ("add", "amend", "drop")
 
 
 def split_changes(changes: DataFrame) -> Split:
     """Accept the changes that name a route, a time and a known kind. Streams work too."""
-    return split_rows(
-        changes, "route_id IS NOT NULL AND changed_at IS NOT NULL AND change_kind IN ('add', 'amend', 'drop')"
-    )
-
-
-def as_first_events(routes: DataFrame) -> DataFrame:
-    """Loaded routes as additions without id or time, which sort before every real change."""
-    return routes.selectExpr(
-        "route_id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "'add' AS change_kind", *ROUTE_VALUES
-    )
+    usable = F.isnotnull("route_id") & F.isnotnull("changed_at") & F.col("change_kind").isin(*CHANGE_KINDS)
+    return split_rows(changes, usable)
 
 
 def route_history(routes: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every route, valid from its change (null if loaded) to the next (null if current).
 
-    Of a route's changes at the same moment the greatest id counts, which also disposes of redeliveries.
+    Of a route's changes at the same moment the greatest id counts, which also disposes of redeliveries. Loaded routes,
+    the bulk of the rows, are never sorted: they need only the time of their first change.
     """
-    events = as_first_events(routes).unionByName(split_changes(changes).accepted.selectExpr(*EVENT_COLUMNS))
-    counting = keep_first(events, ["route_id", "changed_at"], [F.desc("change_id")])
-    return (
-        with_next_time(counting, ["route_id"], "changed_at", "valid_to")
-        .where("change_kind <> 'drop'")
-        .selectExpr("route_id", "changed_at AS valid_from", "valid_to", *ROUTE_VALUES)
-    )
+    usable = split_changes(changes).accepted.withColumnRenamed("changed_at", "valid_from")
+    counting = keep_first(usable, ["route_id", "valid_from"], [F.desc("change_id")])
+    changed = with_next_time(counting, ["route_id"], "valid_from", "valid_to").where("change_kind <> 'drop'")
+    first_changes = usable.groupBy("route_id").agg(F.min("valid_from").alias("valid_to"))
+    loaded = routes.join(first_changes, "route_id", "left")
+    return stack([changed, loaded]).select("route_id", "valid_from", "valid_to", *ROUTE_VALUES)

@@ -4,50 +4,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.cleaning.dimensions import clean_airports
-from skyweave.cleaning.routes import REPEAT_KEY, split_routes
-from skyweave.model import AIRPORT, ROUTE_IDS, ROUTE_VALUES
+from skyweave.cleaning.routes import drop_repeats, valid_lines
+from skyweave.model import AIRPORT, ROUTE_IDS
 from skyweave.operators.fields import empty_to_null, to_table_types
-from skyweave.operators.rows import Split, split_rows, stack_labelled
-from skyweave.quality.constraints import row_fits_sql
+from skyweave.operators.rows import Split, split_rows, stack
+from skyweave.quality.constraints import row_fits
 from skyweave.sources.datasets import Network, Release
-from skyweave.sources.scratch import materialize
+from skyweave.storage.scratch import materialize
 
 
 def route_release_diff(network: Network, release: Release) -> DataFrame:
     """Airline routes whose number of rows or fewest stops differ. Route ids do not carry over, so are unused."""
-    sides = {
-        "old": network.routes.dropna(subset=ROUTE_IDS).selectExpr(*ROUTE_VALUES),
-        "new": split_routes(release).accepted.selectExpr(*REPEAT_KEY).distinct().selectExpr(*ROUTE_VALUES),
-    }
-    difference = "CASE WHEN old_routes = 0 THEN 'added' WHEN new_routes = 0 THEN 'removed' ELSE 'changed' END"
+    old = network.routes.dropna(subset=ROUTE_IDS).selectExpr(*ROUTE_IDS, "true AS is_old", "bigint(stops) AS old_stops")
+    new = drop_repeats(valid_lines(release)).selectExpr(*ROUTE_IDS, "true AS is_new", "stops AS new_stops")
+    difference = F.expr("CASE WHEN old_routes = 0 THEN 'added' WHEN new_routes = 0 THEN 'removed' ELSE 'changed' END")
     return (
-        stack_labelled("side", sides)
+        stack([old, new])
         .groupBy(*ROUTE_IDS)
         .agg(
-            *(F.expr(f"count_if(side = '{side}') AS {side}_routes") for side in sides),
-            *(F.expr(f"min(if(side = '{side}', stops, NULL)) AS {side}_stops") for side in sides),
+            F.count("is_old").alias("old_routes"),
+            F.count("is_new").alias("new_routes"),
+            F.min("old_stops").alias("old_stops"),
+            F.min("new_stops").alias("new_stops"),
         )
-        .where("old_routes <> new_routes OR NOT old_stops <=> new_stops")
-        .selectExpr(*ROUTE_IDS, f"{difference} AS difference", "old_routes", "new_routes", "old_stops", "new_stops")
+        .where("old_routes <> new_routes OR old_stops IS DISTINCT FROM new_stops")
+        .select(*ROUTE_IDS, difference.alias("difference"), "old_routes", "new_routes", "old_stops", "new_stops")
     )
 
 
 def incoming_airports(release: Release) -> Split:
     """The release's clean airports in the table's types, and those that lack a name or do not fit."""
-    fitting, misfits = split_rows(materialize(empty_to_null(clean_airports(release))), row_fits_sql(AIRPORT))
+    fitting, misfits = split_rows(materialize(empty_to_null(clean_airports(release))), row_fits(AIRPORT))
     return Split(to_table_types(fitting, AIRPORT), misfits)
 
 
 def merge_rows(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Replace current rows whole by incoming ones with their ``key``, keep the rest, and add ``outcome``."""
-    values = ", ".join(column for column in current.columns if column != key)
-    outcome = """CASE
-        WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'retained'
-        WHEN old <=> new THEN 'unchanged' ELSE 'updated'
-    END"""
+    values = F.struct(*current.drop(key).columns)
+    old, new = F.col("old"), F.col("new")
+    outcome = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retained")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
+    )
     return (
-        current.selectExpr(key, f"struct({values}) AS old")
-        .join(incoming.selectExpr(key, f"struct({values}) AS new"), key, "full")
-        .selectExpr(key, "coalesce(new, old) AS merged", f"{outcome} AS outcome")
-        .selectExpr(key, "merged.*", "outcome")
+        current.select(key, values.alias("old"))
+        .join(incoming.select(key, values.alias("new")), key, "full")
+        .select(key, F.coalesce(new, old).alias("merged"), outcome.alias("outcome"))
+        .select(key, "merged.*", "outcome")
     )

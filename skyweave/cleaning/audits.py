@@ -2,43 +2,48 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.cleaning.release import clean_release
-from skyweave.cleaning.routes import KNOWN_FLAGS, REPEAT_KEY, flag_known_ids, route_parents
-from skyweave.model import LAYOUTS, RAW_AIRPORTS, RAW_ROUTES, RawLayout
-from skyweave.operators.concurrency import concurrently
+from skyweave.cleaning.release import dry_run
+from skyweave.cleaning.routes import KNOWN_FLAGS, REPEAT_KEY, flag_known_ids
+from skyweave.functions.aggregates import null_count
+from skyweave.model import LAYOUTS, RAW_ROUTES, ROUTE_IDS, RawLayout
+from skyweave.operators.concurrency import run_for_each
 from skyweave.operators.fields import null_missing, parse_fields
-from skyweave.operators.rows import null_count_sql, stack_labelled
+from skyweave.operators.rows import count_by, stack_labelled
 from skyweave.sources.datasets import Release
-from skyweave.sources.scratch import materialize
+from skyweave.storage.scratch import materialize
 
 
-def airport_type_counts(release: Release) -> DataFrame:
-    types = null_missing(release.lines(RAW_AIRPORTS).select("type"), release.missing_tokens)
-    return types.groupBy("type").agg(F.expr("count(*) AS row_count")).orderBy(F.desc("row_count"), "type")
+def value_counts(release: Release, layout: RawLayout, field: str) -> DataFrame:
+    """How often each value of a field occurs as written, most frequent first. Missing values form one null row."""
+    values = null_missing(release.lines(layout).select(field), release.missing_tokens)
+    return count_by(values, [field], "row_count").orderBy(F.desc("row_count"), field)
 
 
 def field_profile(release: Release) -> DataFrame:
-    """For every field of every file: lines, missing values, characters and the first value. One scan each."""
+    """For every field of every file: lines, missing values, characters and the first value. One scan per file."""
 
     def profile(layout: RawLayout) -> DataFrame:
-        fields = ", ".join(
-            f"""struct(
-                '{name}' AS column_name,
-                count(*) AS row_count,
-                count(*) - count({name}) AS missing_count,
-                coalesce(sum(length({name})), 0) AS total_chars,
-                min_by({name}, line_no) FILTER (WHERE {name} IS NOT NULL) AS first_value
-            )"""
-            for name in layout.field_names
-        )
-        return null_missing(release.lines(layout), release.missing_tokens).selectExpr(f"inline(array({fields}))")
+        lines = null_missing(release.lines(layout), release.missing_tokens)
+        return lines.select(F.inline(F.array(*map(_profile_field, layout.field_names))))
 
     return stack_labelled("file_name", {layout.file_name: profile(layout) for layout in LAYOUTS})
 
 
+def _profile_field(field: str) -> Column:
+    return F.expr(
+        f"""struct(
+            '{field}' AS column_name,
+            count(*) AS row_count,
+            count(*) - count({field}) AS missing_count,
+            coalesce(sum(length({field})), 0) AS total_chars,
+            min_by({field}, line_no) FILTER (WHERE {field} IS NOT NULL) AS first_value
+        )"""
+    )
+
+
 def reconciliation(release: Release) -> DataFrame:
     """Account for every line of every file as unusable, an exact repeat, a differing repeat or kept."""
     return stack_labelled("file_name", {layout.file_name: _reconcile(release, layout) for layout in LAYOUTS})
@@ -46,60 +51,65 @@ def reconciliation(release: Release) -> DataFrame:
 
 def _reconcile(release: Release, layout: RawLayout) -> DataFrame:
     """Identical lines are counted first; the variant with the earliest line is the one that is kept."""
-    stored = {f"stored_{name}": F.expr(name) for name in layout.field_names}
-    lines = parse_fields(release.lines(layout).withColumns(stored), layout, release.missing_tokens)
+    key = REPEAT_KEY if layout is RAW_ROUTES else layout.key
+    as_written = release.lines(layout).withColumns({f"written_{name}": F.col(name) for name in key})
+    lines = parse_fields(as_written, layout.pick(key), release.missing_tokens)
     if layout is RAW_ROUTES:
-        lines, key, usable = flag_known_ids(lines, *route_parents(release)), REPEAT_KEY, "faults = 0"
+        lines = flag_known_ids(lines, release).withColumn("usable", F.col("faults") == 0)
     else:
-        key, usable = layout.key, " AND ".join(f"{column} IS NOT NULL" for column in layout.key)
-    variants = lines.groupBy(F.expr(f"{usable} AS usable"), *key, *stored).agg(
-        F.expr("count(*) AS copies"), F.expr("min(line_no) AS first_line_no")
-    )
-    keys = variants.groupBy("usable", *key).agg(
-        F.expr("sum(copies) AS lines"), F.expr("min_by(copies, first_line_no) AS like_first")
-    )
-    return keys.selectExpr(
-        "coalesce(sum(lines), 0) AS raw_rows",
-        "coalesce(sum(lines) FILTER (WHERE NOT usable), 0) AS unusable_rows",
-        "coalesce(sum(like_first - 1) FILTER (WHERE usable), 0) AS exact_repeats",
-        "coalesce(sum(lines - like_first) FILTER (WHERE usable), 0) AS differing_repeats",
-        "count_if(usable) AS kept_rows",
+        lines = lines.withColumn("usable", F.isnotnull(*key))
+    return (
+        lines.groupBy("usable", *as_written.drop("line_no").columns)
+        .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line_no"))
+        .groupBy("usable", *key)
+        .agg(F.sum("copies").alias("lines"), F.min_by("copies", "first_line_no").alias("like_first"))
+        .selectExpr(
+            "coalesce(sum(lines), 0) AS raw_rows",
+            "coalesce(sum(lines) FILTER (WHERE NOT usable), 0) AS unusable_rows",
+            "coalesce(sum(like_first - 1) FILTER (WHERE usable), 0) AS exact_repeats",
+            "coalesce(sum(lines - like_first) FILTER (WHERE usable), 0) AS differing_repeats",
+            "count_if(usable) AS kept_rows",
+        )
     )
 
 
 def rejection_reasons(release: Release) -> DataFrame:
-    """The faulty ids of rejected lines, each with the lines that it affects and that it alone rejects."""
-    ids = ", ".join(f"'{column}', {column}, {flag}" for column, flag in KNOWN_FLAGS.items())
+    """The faulty ids of rejected lines, each with the lines that it affects and those that it alone rejects."""
+    ids = (
+        F.struct(F.lit(column).alias("column_name"), F.col(column).alias("bad_id"), F.col(flag).alias("known"))
+        for column, flag in KNOWN_FLAGS.items()
+    )
     return (
-        flag_known_ids(release.parsed(RAW_ROUTES), *route_parents(release))
+        flag_known_ids(release.parsed(RAW_ROUTES, *ROUTE_IDS), release)
         .where("faults > 0")
-        .selectExpr("line_no", "faults", f"stack({len(KNOWN_FLAGS)}, {ids}) AS (column_name, bad_id, known)")
+        .select("line_no", "faults", F.inline(F.array(*ids)))
         .where("NOT known")
         .groupBy("column_name", "bad_id")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count_if(faults = 1) AS sole_fault_count"),
-            F.expr("min(line_no) AS first_line_no"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("faults") == 1).alias("sole_fault_count"),
+            F.min("line_no").alias("first_line_no"),
         )
     )
 
 
-def compare_cleanings(spark: SparkSession, releases: Mapping[str, Release]) -> DataFrame:
+def compare_cleanings(releases: Mapping[str, Release]) -> DataFrame:
     """Clean each named release, and set ``<name>_rows`` and ``<name>_nulls`` of the ten outputs side by side."""
 
     def measure(name: str) -> DataFrame:
         sizes = {
-            output: rows.selectExpr("count(*) AS rows", f"{null_count_sql(rows.columns)} AS nulls")
-            for output, rows in clean_release(spark, releases[name]).outputs().items()
+            output: rows.agg(F.count("*").alias("rows"), null_count(rows.columns).alias("nulls"))
+            for output, rows in dry_run(releases[name]).outputs.items()
         }
         return materialize(stack_labelled("output_name", sizes))
 
+    spark = next(iter(releases.values())).spark
     query_names = {layout.file_name: f"clean_{layout.file_name}" for layout in LAYOUTS}
     return (
-        stack_labelled("release", concurrently(spark, measure, releases))
+        stack_labelled("release", run_for_each(spark, measure, releases))
         .replace(query_names, subset="output_name")
         .groupBy("output_name")
         .pivot("release", list(releases))
-        .agg(F.expr("max(rows) AS rows"), F.expr("max(nulls) AS nulls"))
+        .agg(F.max("rows").alias("rows"), F.max("nulls").alias("nulls"))
         .select("output_name", *(f"{name}_{size}" for size in ("rows", "nulls") for name in releases))
     )

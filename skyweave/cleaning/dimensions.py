@@ -10,9 +10,9 @@ from skyweave.operators.rows import keep_first
 from skyweave.sources.datasets import Release
 
 
-def first_lines(release: Release, layout: RawLayout) -> DataFrame:
-    """The earliest parsed line of every readable key. Later lines never fill its gaps."""
-    return keep_first(release.parsed(layout).dropna(subset=layout.key), layout.key, ["line_no"])
+def first_lines(release: Release, layout: RawLayout, *fields: str) -> DataFrame:
+    """The parsed ``fields`` of the earliest line of every readable key. Later lines never fill its gaps."""
+    return keep_first(release.parsed(layout, *fields).dropna(subset=layout.key), layout.key, ["line_no"])
 
 
 def with_iso_code(lines: DataFrame, release: Release) -> DataFrame:
@@ -22,38 +22,54 @@ def with_iso_code(lines: DataFrame, release: Release) -> DataFrame:
     """
     codes = (
         first_lines(release, RAW_COUNTRIES)
-        .groupBy(F.expr("name AS country_name"))
-        .agg(F.expr("min_by(iso_code, line_no) AS iso_code"))
+        .groupBy(F.col("name").alias("country_name"))
+        .agg(F.min_by("iso_code", "line_no").alias("iso_code"))
     )
     return lookup(lines, codes, "country_name", "left")
 
 
 def clean_countries(release: Release) -> DataFrame:
+    """The country table. Two codes may still share a name; the load rules catch that."""
     return to_table_columns(first_lines(release, RAW_COUNTRIES), RAW_COUNTRIES)
 
 
 def clean_planes(release: Release) -> DataFrame:
+    """The aircraft type table. Codes that look like numbers stay text."""
     return to_table_columns(first_lines(release, RAW_PLANES), RAW_PLANES)
 
 
 def clean_airports(release: Release) -> DataFrame:
+    """The airport table. An airport whose country does not resolve stays, with a null code."""
     return to_table_columns(with_iso_code(first_lines(release, RAW_AIRPORTS), release), RAW_AIRPORTS)
 
 
 def clean_airlines(release: Release) -> DataFrame:
+    """The airline table. An airline whose country does not resolve stays, with a null code."""
     return to_table_columns(with_iso_code(first_lines(release, RAW_AIRLINES), release), RAW_AIRLINES)
 
 
-def lines_without_country(release: Release, layout: RawLayout) -> DataFrame:
-    """Every line whose country does not resolve, also those that cleaning drops for their id."""
-    return with_iso_code(release.parsed(layout), release).where("iso_code IS NULL")
+def clean_dimensions(release: Release) -> dict[str, DataFrame]:
+    """All four tables by file name."""
+    return {
+        "countries": clean_countries(release),
+        "planes": clean_planes(release),
+        "airports": clean_airports(release),
+        "airlines": clean_airlines(release),
+    }
 
 
 def unmatched_airport_countries(release: Release) -> DataFrame:
-    lines = lines_without_country(release, RAW_AIRPORTS)
-    return lines.selectExpr("airport_id", "name AS airport_name", "city", "country_name").distinct()
+    """The review table of airports without a country code."""
+    unmatched = _without_country(release, RAW_AIRPORTS, "airport_id", "name", "city", "country_name")
+    return unmatched.withColumnRenamed("name", "airport_name")
 
 
 def unmatched_airline_countries(release: Release) -> DataFrame:
-    lines = lines_without_country(release, RAW_AIRLINES)
-    return lines.selectExpr("airline_id", "name AS airline_name", "country_name").distinct()
+    """The review table of airlines without a country code."""
+    unmatched = _without_country(release, RAW_AIRLINES, "airline_id", "name", "country_name")
+    return unmatched.withColumnRenamed("name", "airline_name")
+
+
+def _without_country(release: Release, layout: RawLayout, *fields: str) -> DataFrame:
+    """The distinct ``fields`` of every line whose country does not resolve, also those dropped for their id."""
+    return with_iso_code(release.parsed(layout, *fields), release).where("iso_code IS NULL").select(*fields).distinct()

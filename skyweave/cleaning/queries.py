@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.cleaning import audits, dimensions, repairs, routes
-from skyweave.model import DEFAULT_MISSING_TOKENS, STRICT_MISSING_TOKENS
+from skyweave.model import DEFAULT_MISSING_TOKENS, RAW_AIRPORTS, STRICT_MISSING_TOKENS
 from skyweave.sources.csv import write_headed
 from skyweave.sources.datasets import Release, csv_path
-from skyweave.sources.scratch import materialize, new_output_folder
+from skyweave.storage.scratch import materialize, new_output_folder
 
 
 def _set_aside(rows: DataFrame, name: str, review_dir: str | None) -> None:
@@ -40,9 +40,9 @@ def clean_routes(spark: SparkSession, data_dir: str, review_dir: str | None = No
 
     The other lines are set aside as CSV in ``review_dir``, by default a new shared folder.
     """
-    lines = routes.split_routes(Release.from_parquet(spark, data_dir))
-    _set_aside(lines.rejected, "rejected_routes", review_dir)
-    return routes.number_routes(lines.accepted).drop("equipment")
+    valid, rejected = routes.split_routes(Release.from_parquet(spark, data_dir))
+    _set_aside(rejected, "rejected_routes", review_dir)
+    return routes.number_routes(valid).drop("equipment")
 
 
 def route_equipment(spark: SparkSession, data_dir: str, review_dir: str | None = None) -> DataFrame:
@@ -51,9 +51,9 @@ def route_equipment(spark: SparkSession, data_dir: str, review_dir: str | None =
     Unknown codes are set aside as CSV in ``review_dir``, by default a new shared folder.
     """
     release = Release.from_parquet(spark, data_dir)
-    codes = routes.split_equipment(materialize(routes.kept_routes(release)), release)
-    _set_aside(codes.rejected, "unmatched_equipment_codes", review_dir)
-    return codes.accepted
+    known, unknown = routes.split_codes(materialize(routes.equipment_codes(routes.kept_routes(release), release)))
+    _set_aside(unknown, "unmatched_equipment_codes", review_dir)
+    return known
 
 
 def unmatched_airport_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def unmatched_airline_countries(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route line whose airline id or either airport id is missing or unknown."""
-    return routes.split_routes(Release.from_parquet(spark, data_dir)).rejected.drop("line_no")
+    return routes.rejected_routes(Release.from_parquet(spark, data_dir))
 
 
 def unmatched_equipment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in the equipment lists of kept routes that name no known aircraft type."""
     release = Release.from_parquet(spark, data_dir)
-    return routes.split_equipment(routes.kept_routes(release), release).rejected
+    return routes.split_codes(routes.equipment_codes(routes.kept_routes(release), release)).rejected
 
 
 def equipment_preview(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:
@@ -89,7 +89,7 @@ def multi_equipment_example(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each raw airport type occurs, which is what is lost when cleaning drops the field."""
-    return audits.airport_type_counts(Release.from_parquet(spark, data_dir))
+    return audits.value_counts(Release.from_parquet(spark, data_dir), RAW_AIRPORTS, "type")
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def null_token_impact(
     """Rows and nulls of the ten cleaning outputs under two lists of tokens: the cost of reading NA as null."""
     settings = {"default": default_tokens, "strict": strict_tokens}
     releases = {name: Release.from_parquet(spark, data_dir, tokens) for name, tokens in settings.items()}
-    return audits.compare_cleanings(spark, releases)
+    return audits.compare_cleanings(releases)
 
 
 def route_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

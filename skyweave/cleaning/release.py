@@ -1,61 +1,83 @@
 """Clean a whole release at once, sharing the work between its ten outputs."""
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from skyweave.cleaning import dimensions, routes
-from skyweave.model import ROUTE_ENDS, TABLES
-from skyweave.operators.concurrency import concurrently
+from skyweave.model import ROUTE
+from skyweave.operators.concurrency import materialize_all, run_together
 from skyweave.operators.fields import empty_to_null
 from skyweave.sources.datasets import Network, Release
-from skyweave.sources.scratch import materialize
+from skyweave.storage.scratch import materialize
 
 
 class CleanedRelease(NamedTuple):
-    """Six clean tables, not yet checked or cast to their declared types, and four review tables."""
+    """Six clean tables, not yet checked or cast to their declared types, and four review tables, by file name."""
 
-    network: Network
+    tables: dict[str, DataFrame]
     review: dict[str, DataFrame]
 
+    @property
+    def network(self) -> Network:
+        """The six clean tables as a network."""
+        return Network.of(**self.tables)
+
+    @property
     def outputs(self) -> dict[str, DataFrame]:
-        """All ten tables by file name."""
-        return {table.file_name: self.network.table(table) for table in TABLES} | self.review
-
-
-def clean_release(spark: SparkSession, release: Release) -> CleanedRelease:
-    """Clean every file. The five main tables are computed now, as each has several readers."""
-    cleaners = {
-        "routes": routes.kept_routes,
-        "airports": dimensions.clean_airports,
-        "airlines": dimensions.clean_airlines,
-        "countries": dimensions.clean_countries,
-        "planes": dimensions.clean_planes,
-    }
-    tables = concurrently(spark, lambda name: materialize(cleaners[name](release)), cleaners)
-    kept = tables.pop("routes")
-    equipment = routes.split_equipment(kept, release)
-    return CleanedRelease(
-        Network.of(**tables, routes=kept.drop("equipment"), route_equipment=equipment.accepted),
-        {
-            "unmatched_airport_countries": dimensions.unmatched_airport_countries(release),
-            "unmatched_airline_countries": dimensions.unmatched_airline_countries(release),
-            "rejected_routes": routes.split_routes(release).rejected.drop("line_no"),
-            "unmatched_equipment_codes": equipment.rejected,
-        },
-    )
+        """All ten tables."""
+        return self.tables | self.review
+
+
+class _CleanedRoutes(NamedTuple):
+    kept: DataFrame
+    rejected: DataFrame
+    codes: DataFrame
+
+
+def clean_release(release: Release) -> CleanedRelease:
+    """Clean every file. The six tables are computed now, since each is about to be checked and written."""
 
+    def clean_routes() -> _CleanedRoutes:
+        valid, rejected = routes.split_routes(release)
+        kept = materialize(routes.number_routes(valid))
+        return _CleanedRoutes(kept, rejected, materialize(routes.equipment_codes(kept, release)))
 
-def connection_network(spark: SparkSession, release: Release) -> Network:
+    clean_others = partial(materialize_all, release.spark, dimensions.clean_dimensions(release))
+    return _assemble(release, *run_together(release.spark, clean_routes, clean_others))
+
+
+def dry_run(release: Release) -> CleanedRelease:
+    """The same outputs for counting: lazy, and with each route's line number standing in for its id."""
+    valid, rejected = routes.split_routes(release)
+    kept = valid.withColumnRenamed("first_line_no", "route_id")
+    cleaned = _CleanedRoutes(kept, rejected, routes.equipment_codes(kept, release))
+    return _assemble(release, cleaned, dimensions.clean_dimensions(release))
+
+
+def connection_network(release: Release) -> Network:
     """Just what questions about connections need: countries, airports and the two ends of valid routes.
 
     Such questions ignore route ids and parallel routes, so the routes are neither deduplicated nor numbered.
     """
+    airports = dimensions.clean_airports(release).select("airport_id", "airport_name", "city", "iso_code", "iata_code")
     tables = {
-        "routes": routes.split_routes(release).accepted.selectExpr(*ROUTE_ENDS),
-        "airports": dimensions.clean_airports(release).selectExpr(
-            "airport_id", "airport_name", "city", "iso_code", "iata_code"
-        ),
-        "countries": dimensions.clean_countries(release),
+        "routes": routes.valid_lines(release).select("source_airport_id", "destination_airport_id"),
+        "airports": empty_to_null(airports),
+        "countries": empty_to_null(dimensions.clean_countries(release)),
     }
-    return Network.of(**concurrently(spark, lambda name: materialize(empty_to_null(tables[name])), tables))
+    return Network.of(**materialize_all(release.spark, tables))
+
+
+def _assemble(release: Release, cleaned: _CleanedRoutes, others: dict[str, DataFrame]) -> CleanedRelease:
+    bridge, unknown_codes = routes.split_codes(cleaned.codes)
+    return CleanedRelease(
+        tables={**others, "routes": cleaned.kept.select(*ROUTE.column_names), "route_equipment": bridge},
+        review={
+            "unmatched_airport_countries": dimensions.unmatched_airport_countries(release),
+            "unmatched_airline_countries": dimensions.unmatched_airline_countries(release),
+            "rejected_routes": cleaned.rejected.drop("line_no"),
+            "unmatched_equipment_codes": unknown_codes,
+        },
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.cleaning.dimensions import clean_countries, first_lines
-from skyweave.cleaning.routes import flag_known_ids, route_parents
-from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_ROUTES
+from skyweave.cleaning.routes import flag_known_ids
+from skyweave.functions.aggregates import only_value
+from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_ROUTES, RawLayout
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack_labelled
 from skyweave.operators.similarity import join_within_edits
@@ -13,89 +14,70 @@ from skyweave.sources.datasets import Release
 
 # Each role has an id and a text code in a route line, and its owner in one of the other files.
 _ROLES = {"airline": RAW_AIRLINES, "source_airport": RAW_AIRPORTS, "destination_airport": RAW_AIRPORTS}
-_ENDS = ("source", "destination")
 
 
 def route_code_mismatches(release: Release) -> DataFrame:
     """Codes in route lines that are neither the IATA nor the ICAO code of what their id points to."""
-    owners = stack_labelled(
-        "owner_file",
-        {
-            layout.file_name: first_lines(release, layout).selectExpr(
-                f"{layout.key[0]} AS referenced_id", "iata_code", "icao_code"
-            )
-            for layout in (RAW_AIRLINES, RAW_AIRPORTS)
-        },
-    )
-    roles = ", ".join(f"'{role}', '{layout.file_name}', {role}_id, {role}_code" for role, layout in _ROLES.items())
-    mentions = release.parsed(RAW_ROUTES).selectExpr(
-        "line_no", f"stack({len(_ROLES)}, {roles}) AS (field, owner_file, referenced_id, route_code)"
-    )
-    return (
-        lookup(mentions.where("route_code <> ''"), owners, ["owner_file", "referenced_id"])
-        .where("NOT (route_code <=> iata_code OR route_code <=> icao_code)")
-        .select("line_no", "field", "referenced_id", "route_code", "iata_code", "icao_code")
-    )
+
+    def mismatches(role: str, layout: RawLayout) -> DataFrame:
+        mentions = release.parsed(RAW_ROUTES, f"{role}_id", f"{role}_code")
+        owners = first_lines(release, layout, *layout.key, "iata_code", "icao_code").drop("line_no")
+        compared = lookup(
+            mentions.toDF("line_no", "referenced_id", "route_code"),
+            owners.toDF("referenced_id", "iata_code", "icao_code"),
+            "referenced_id",
+        )
+        return compared.where("route_code NOT IN ('', coalesce(iata_code, ''), coalesce(icao_code, ''))")
+
+    found = stack_labelled("field", {role: mismatches(role, layout) for role, layout in _ROLES.items()})
+    return found.select("line_no", "field", "referenced_id", "route_code", "iata_code", "icao_code")
 
 
 def recover_airport_ids(release: Release) -> DataFrame:
     """Fill null airport ids from their codes, where the airline's valid lines use the code for one id only."""
-    ends = ", ".join(
-        f"'{end}', {end}_airport_code, {end}_airport_id, {other}_airport_id"
-        for end, other in zip(_ENDS, reversed(_ENDS))
-    )
-    mentions = (
-        flag_known_ids(release.parsed(RAW_ROUTES), *route_parents(release))
-        .selectExpr("line_no", "airline_id", "faults", f"stack(2, {ends}) AS (side, code, airport_id, other_id)")
-        .where("code <> ''")
-    )
+    lines = flag_known_ids(release.parsed(RAW_ROUTES), release)
     resolved = (
-        mentions.where("faults = 0")
-        .groupBy("airline_id", "code")
-        .agg(F.expr("min(airport_id) AS resolved_id"), F.expr("max(airport_id) AS highest_id"))
-        .where("resolved_id = highest_id")
-    )
-    return (
-        lookup(mentions.where("airport_id IS NULL"), resolved, ["airline_id", "code"], "left")
-        .groupBy("line_no", "airline_id", "faults")
-        .agg(
-            *(
-                F.expr(f"coalesce(max(if(side = '{end}', resolved_id, NULL)), max(other_id)) AS {end}_airport_id")
-                for end in _ENDS
-            ),
-            F.expr("if(count(*) = 2, 'both', max(side)) AS filled"),
-            F.expr("count(resolved_id) AS mended"),
+        lines.where("faults = 0")
+        .selectExpr(
+            "airline_id",
+            """stack(2, source_airport_code, source_airport_id, destination_airport_code, destination_airport_id)
+               AS (code, airport_id)""",
         )
-        .where("mended = faults")
-        .drop("mended", "faults")
+        .where("code <> ''")
+        .groupBy("airline_id", "code")
+        .agg(only_value("airport_id"))
     )
+    # Null airport ids must be a line's only faults.
+    null_ends = F.isnull("source_airport_id").cast("int") + F.isnull("destination_airport_id").cast("int")
+    proposals = lines.where(F.col("faults").between(1, null_ends))
+    for end in ("source", "destination"):
+        on = ["airline_id", f"{end}_airport_code"]
+        proposals = lookup(proposals, resolved.toDF(*on, f"proposed_{end}"), on, "left")
+    return proposals.selectExpr(
+        "line_no",
+        "airline_id",
+        "coalesce(source_airport_id, proposed_source) AS source_airport_id",
+        "coalesce(destination_airport_id, proposed_destination) AS destination_airport_id",
+        "CASE WHEN faults = 2 THEN 'both' WHEN source_airport_id_known THEN 'destination' ELSE 'source' END AS filled",
+    ).dropna()
 
 
 def suggest_country_matches(release: Release, max_edits: int = 2) -> DataFrame:
     """Unmatched country names with their line counts and, ignoring case, the nearest known name."""
     countries = clean_countries(release).where("country_name <> ''")
-    mentions = stack_labelled(
-        "file_name",
-        {layout.file_name: release.parsed(layout).select("country_name") for layout in (RAW_AIRPORTS, RAW_AIRLINES)},
-    )
+    mentions = {
+        "airport_lines": release.parsed(RAW_AIRPORTS, "country_name"),
+        "airline_lines": release.parsed(RAW_AIRLINES, "country_name"),
+    }
     unmatched = (
-        mentions.where("country_name <> ''")
+        stack_labelled("origin", mentions)
+        .where("country_name <> ''")
         .groupBy("country_name")
-        .agg(
-            F.expr("count_if(file_name = 'airports') AS airport_lines"),
-            F.expr("count_if(file_name = 'airlines') AS airline_lines"),
-        )
+        .agg(*(F.count_if(F.col("origin") == origin).alias(origin) for origin in mentions))
         .join(countries, "country_name", "left_anti")
     )
-    close = join_within_edits(
-        unmatched.selectExpr("country_name", "lower(country_name) AS spelling"),
-        "spelling",
-        countries.selectExpr(
-            "iso_code AS suggested_iso_code", "country_name AS suggested_name", "lower(country_name) AS known"
-        ),
-        "known",
-        max_edits,
-        "edit_distance",
-    )
+    spellings = unmatched.select("country_name", F.lower("country_name").alias("spelling"))
+    known = countries.toDF("suggested_iso_code", "suggested_name").withColumn("known", F.lower("suggested_name"))
+    close = join_within_edits(spellings, "spelling", known, "known", max_edits, "edit_distance")
     closest = keep_first(close, ["country_name"], ["edit_distance", "suggested_iso_code"])
     return unmatched.join(closest.drop("spelling", "known"), "country_name", "left")

@@ -3,73 +3,115 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.functions.text import words
+from skyweave.functions.text import as_codes
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_PLANES, RAW_ROUTES, ROUTE_IDS, ROUTE_VALUES
+from skyweave.operators.fields import parse_fields
 from skyweave.operators.joins import flag_known
 from skyweave.operators.ordering import number_rows
 from skyweave.operators.rows import Split, split_rows, top
 from skyweave.sources.datasets import Release
+from skyweave.storage.scratch import materialize
 
 # Lines that agree in these are one route. The equipment text counts as written: "744 777" is not "777 744".
 REPEAT_KEY = [*ROUTE_VALUES, "equipment"]
 KNOWN_FLAGS = {column: f"{column}_known" for column in ROUTE_IDS}
+# These fields play no part in cleaning, and are kept only on rejected lines.
+REVIEW_FIELDS = [name for name in RAW_ROUTES.field_names if name not in REPEAT_KEY]
 
 
-def flag_known_ids(lines: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """Add the ``KNOWN_FLAGS`` to parsed route lines, and ``faults``, the number of them that are false.
+def flag_known_ids(lines: DataFrame, release: Release) -> DataFrame:
+    """Add the ``KNOWN_FLAGS`` to route lines with parsed ids, and ``faults``, the number of them that are false.
 
-    Filter on ``faults`` where possible: a filter on one flag is pushed below the parsing and repeats it.
+    Cleaning keeps every readable airline and airport id, so their raw lines are enough to tell. Text codes never
+    stand in for ids.
     """
-    airline_ids, airport_ids = airlines.select("airline_id"), airports.select("airport_id")
+    airline_ids = release.parsed(RAW_AIRLINES, "airline_id").drop("line_no")
+    airport_ids = release.parsed(RAW_AIRPORTS, "airport_id").drop("line_no")
     for column, keys in zip(ROUTE_IDS, (airline_ids, airport_ids, airport_ids)):
         lines = flag_known(lines, column, keys, KNOWN_FLAGS[column])
-    return lines.withColumn("faults", F.expr(" + ".join(f"int(NOT {flag})" for flag in KNOWN_FLAGS.values())))
+    return lines.withColumn("faults", sum((~F.col(flag)).cast("int") for flag in KNOWN_FLAGS.values()))
 
 
-def validate_routes(lines: DataFrame, airlines: DataFrame, airports: DataFrame) -> Split:
-    """Accept the parsed lines whose airline and both airports exist. Text codes never stand in for ids."""
-    return split_rows(flag_known_ids(lines, airlines, airports), "faults = 0").select(*lines.columns)
+def valid_lines(release: Release) -> DataFrame:
+    """``line_no`` and the ``REPEAT_KEY`` of the route lines whose airline and both airports exist."""
+    lines = release.parsed(RAW_ROUTES, *REPEAT_KEY)
+    return flag_known_ids(lines, release).where("faults = 0").select(*lines.columns)
 
 
-def route_parents(release: Release) -> tuple[DataFrame, DataFrame]:
-    """The airlines and airports of the release. Cleaning keeps every readable id, so raw lines will do."""
-    return release.parsed(RAW_AIRLINES), release.parsed(RAW_AIRPORTS)
+def sift_lines(raw_lines: DataFrame, release: Release) -> DataFrame:
+    """Validate raw route lines and merge repeats in one pass, for jobs that need both sides of ``split_sifted``.
+
+    A rejected line is grouped by its own line number too, so it stays a row of its own.
+    """
+    flagged = flag_known_ids(parse_fields(raw_lines, RAW_ROUTES.pick(REPEAT_KEY), release.missing_tokens), release)
+    rejected = F.when(F.col("faults") > 0, F.struct("line_no", *REVIEW_FIELDS))
+    return flagged.groupBy(*REPEAT_KEY, rejected.alias("rejected")).agg(
+        F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
+    )
+
+
+def split_sifted(sifted: DataFrame, release: Release) -> Split:
+    """The distinct valid routes with ``first_line_no`` and ``line_count``, and every rejected line, parsed."""
+    valid, rejected = split_rows(sifted, F.isnull("rejected"))
+    lines = rejected.select(*REPEAT_KEY, "rejected.*").select("line_no", *RAW_ROUTES.field_names)
+    return Split(valid.drop("rejected"), parse_fields(lines, RAW_ROUTES.pick(REVIEW_FIELDS), release.missing_tokens))
 
 
 def split_routes(release: Release) -> Split:
-    """The valid and the rejected route lines of the release."""
-    return validate_routes(release.parsed(RAW_ROUTES), *route_parents(release))
+    """``split_sifted`` for the whole release, computed now and once."""
+    return split_sifted(materialize(sift_lines(release.lines(RAW_ROUTES), release)), release)
+
+
+def rejected_routes(release: Release) -> DataFrame:
+    """Just the rejected side of ``split_routes``, which needs no shuffle of its own."""
+    return flag_known_ids(release.parsed(RAW_ROUTES), release).where("faults > 0").select(*RAW_ROUTES.field_names)
+
 
+def number_routes(distinct_routes: DataFrame) -> DataFrame:
+    """Give routes a ``route_id`` from 1 to N, in the order of their ``first_line_no``."""
+    return number_rows(distinct_routes, "first_line_no", "route_id").select("route_id", *REPEAT_KEY)
 
-def number_routes(valid_lines: DataFrame) -> DataFrame:
-    """Keep the first line of each route, and give those a ``route_id`` from 1 to N in file order."""
-    first = valid_lines.groupBy(*REPEAT_KEY).agg(F.expr("min(line_no) AS line_no"))
-    return number_rows(first, "line_no", "route_id").drop("line_no")
+
+def drop_repeats(lines: DataFrame) -> DataFrame:
+    """Each distinct route among parsed ``lines``, with its ``first_line_no``."""
+    return lines.groupBy(*REPEAT_KEY).agg(F.min("line_no").alias("first_line_no"))
 
 
 def kept_routes(release: Release) -> DataFrame:
     """The numbered routes of the release, still with their ``equipment`` text."""
-    return number_routes(split_routes(release).accepted)
+    return number_routes(drop_repeats(valid_lines(release)))
 
 
-def split_equipment(routes: DataFrame, release: Release) -> Split:
-    """One row per route and distinct code in its list, accepted if the release knows that aircraft type.
+def equipment_codes(routes: DataFrame, release: Release, *columns: str) -> DataFrame:
+    """``route_id``, ``columns`` and each distinct ``plane_iata_code`` of its list, and whether the type is ``known``.
 
-    A list of only white space is worth a look, so it is set aside with a null code.
+    A list of only white space is worth a look, so it gives one unknown null code.
     """
-    codes = routes.where("equipment IS NOT NULL").withColumn(
-        "plane_iata_code", F.explode_outer(F.array_distinct(words("upper(equipment)")))
-    )
-    flagged = flag_known(codes, "plane_iata_code", release.parsed(RAW_PLANES).select("iata_code"), "known")
-    return split_rows(flagged, "known").select("route_id", "plane_iata_code")
+    listed = routes.where("equipment IS NOT NULL")
+    codes = listed.withColumn("plane_iata_code", F.explode_outer(F.array_distinct(as_codes("equipment"))))
+    flagged = flag_known(codes, "plane_iata_code", release.parsed(RAW_PLANES, "iata_code").drop("line_no"), "known")
+    return flagged.select("route_id", *columns, "plane_iata_code", "known")
+
+
+def split_codes(codes: DataFrame) -> Split:
+    """The bridge table between routes and aircraft types, and the review table of unknown codes."""
+    known, unknown = split_rows(codes, F.col("known"))
+    return Split(known.drop("known"), unknown.drop("known"))
 
 
 def equipment_preview(release: Release, limit: int | None = 10) -> DataFrame:
-    listed = kept_routes(release).select("route_id", "equipment").dropna()
-    return top(listed, ["route_id"], limit)
+    """The first numbered routes whose equipment is not missing."""
+    return top(kept_routes(release).select("route_id", "equipment").dropna(), ["route_id"], limit)
 
 
 def multi_equipment_example(release: Release) -> DataFrame:
-    several = kept_routes(release).where("contains(equipment, ' ')").select("route_id", "equipment")
-    example = top(several, ["route_id"], 1)
-    return example.join(split_equipment(example, release).accepted, "route_id")
+    """The bridge rows of the first route whose equipment text has a space.
+
+    That route's id is the number of distinct routes up to its line, so the later ones need not be numbered.
+    """
+    lines = valid_lines(release)
+    example_line = lines.where(F.col("equipment").contains(" ")).agg(F.min("line_no")).first()[0]
+    example = drop_repeats(lines.where(F.col("line_no") <= example_line)).agg(
+        F.count("*").alias("route_id"), F.max_by("equipment", "first_line_no").alias("equipment")
+    )
+    return split_codes(equipment_codes(example, release, "equipment")).accepted

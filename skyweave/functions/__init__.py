@@ -1 +1,4 @@
-"""Column expressions. Each takes column names and compiles to built-in Spark functions."""
+"""Column expressions. Each takes column names and compiles to built-in Spark functions; there are no UDFs.
+
+The larger ones are written in SQL, which is parsed in one call where the Column API needs one for every operator.
+"""

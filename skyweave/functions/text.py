@@ -6,12 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The code points with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    chr(code_point)
-    for code_point in (
-        *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-        0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-    )
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
 )
 
 
@@ -47,6 +44,6 @@ def as_code(column: str) -> Column:
     return F.upper(as_text(column))
 
 
-def words(column: str) -> Column:
-    """The pieces between runs of white space, none of them empty."""
-    return F.expr(f"regexp_extract_all({column}, '[^{WHITE_SPACE}]+', 0)")
+def as_codes(column: str) -> Column:
+    """The upper-cased pieces between runs of white space, none of them empty."""
+    return F.regexp_extract_all(F.upper(column), F.lit(f"[^{WHITE_SPACE}]+"), 0)

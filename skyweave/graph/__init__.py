@@ -1,5 +1,5 @@
 """Graph algorithms as joins and aggregations. Edges have columns ``src`` and ``dst``, vertices ``id``.
 
-No step gathers a vertex's neighbours in one place: messages to a hub are combined on the map side, and
-the joins that send its own messages are of the shape that Spark splits when it is skewed.
+No step gathers a vertex's neighbours in one place: messages to a hub are combined on the map side, and the joins that
+send its own messages are of the shape that Spark splits when it is skewed.
 """

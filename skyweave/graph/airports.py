@@ -1,75 +1,83 @@
 """The graph algorithms applied to a route network. Loops and routes with an unknown end are no edges."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.graph import centrality, components, paths
+from skyweave.graph import components, paths
+from skyweave.graph.betweenness import betweenness
 from skyweave.graph.communities import communities
 from skyweave.graph.cores import core_numbers
 from skyweave.graph.cut_vertices import cut_vertices
-from skyweave.graph.edges import follow
+from skyweave.graph.edges import follow, self_labelled
+from skyweave.graph.pagerank import pagerank
+from skyweave.model import ROUTE_ENDS
 from skyweave.sources.datasets import Network
 
 
-def _flights(network: Network) -> DataFrame:
-    return views.flights(network.routes, network.airports).selectExpr("src", "dst")
-
-
-def _airport_ids(network: Network) -> DataFrame:
-    return network.airports.selectExpr("airport_id AS id")
-
-
-def _start(network: Network, start_iata: str) -> DataFrame:
-    return _airport_ids(network).where(views.is_airport("id", views.start_airport(network.airports, start_iata)))
-
-
-def _group_every_airport(network: Network, labels: DataFrame) -> DataFrame:
-    """Airports that ``labels`` does not mention are groups of their own."""
-    return components.name_groups(follow(_airport_ids(network).selectExpr("id", "id AS label"), labels))
-
-
 def fewest_legs(network: Network, start_iata: str) -> DataFrame:
-    hops = paths.fewest_hops(_start(network, start_iata), _flights(network).distinct())
+    """Each reachable airport with its fewest legs, and the smallest id that comes before it on such a trip."""
+    hops = paths.fewest_hops(_start(network, start_iata), views.links(network))
     return hops.toDF("airport_id", "legs", "previous_airport_id")
 
 
 def shortest_distance(network: Network, start_iata: str) -> DataFrame:
-    pairs = network.routes.where(views.NOT_A_LOOP).selectExpr(*views.LEG_ENDS).distinct()
-    legs = views.with_distance(pairs, views.placed(network.airports)).withColumnsRenamed(views.LEG_ENDS)
+    """Each airport that routes between placed airports reach, with the least great-circle distance flown."""
+    pairs = views.without_loops(network.routes).select(*ROUTE_ENDS).distinct()
+    legs = views.as_legs(views.with_distance(pairs, views.placed(network.airports)))
     edges = legs.selectExpr("src", "dst", "distance_km AS length")
     return paths.shortest_lengths(_start(network, start_iata), edges).toDF("airport_id", "total_km")
 
 
 def network_components(network: Network) -> DataFrame:
-    groups = _group_every_airport(network, components.connected_components(_flights(network)))
+    """Every airport with the smallest id and the size of its connected network."""
+    groups = _group_every_airport(network, components.connected_components(views.flights(network)))
     return groups.toDF("airport_id", "component_id", "component_size")
 
 
 def round_trip_groups(network: Network) -> DataFrame:
-    groups = _group_every_airport(network, components.strong_components(_flights(network).distinct()))
+    """Every airport with the smallest id and the number of the airports that it can fly to and back from."""
+    groups = _group_every_airport(network, components.strong_components(views.links(network)))
     return groups.toDF("airport_id", "group_id", "group_size")
 
 
 def airport_pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    scores = centrality.pagerank(_airport_ids(network), _flights(network), damping, tolerance)
-    return scores.toDF("airport_id", "score")
+    """Every airport's PageRank, where each route is as likely to be taken as any other from the same airport."""
+    return pagerank(_airport_ids(network), views.flights(network), damping, tolerance).toDF("airport_id", "score")
 
 
-def approx_betweenness(network: Network, sources: int = 400) -> DataFrame:
-    return centrality.betweenness(_flights(network).distinct(), sources).toDF("airport_id", "betweenness")
+def approx_betweenness(network: Network, pairs: int | None = None) -> DataFrame:
+    """Each linked airport's estimated betweenness. More ``pairs`` make it more exact."""
+    return betweenness(views.links(network), pairs).toDF("airport_id", "betweenness")
 
 
 def network_core(network: Network) -> DataFrame:
-    cores = core_numbers(_flights(network))
+    """Every airport's neighbours, and the largest k for which it is among airports that all have k of each other."""
+    cores = core_numbers(views.flights(network))
     return views.for_every_airport(
         network, cores.selectExpr("id AS airport_id", "degree AS neighbour_count", "int(core) AS core_number")
     )
 
 
 def critical_airports(network: Network) -> DataFrame:
-    return cut_vertices(_flights(network)).toDF("airport_id", "pieces", "stranded_airports")
+    """The airports whose closure splits their network, with the pieces and the airports outside the largest."""
+    return cut_vertices(views.flights(network)).toDF("airport_id", "pieces", "stranded_airports")
 
 
 def route_communities(network: Network) -> DataFrame:
-    groups = components.name_groups(communities(_flights(network)))
+    """Each airport that has a neighbour, with the smallest id and the size of its community."""
+    groups = components.name_groups(communities(views.flights(network)))
     return groups.toDF("airport_id", "neighbour_count", "community_id", "community_size")
+
+
+def _airport_ids(network: Network) -> DataFrame:
+    return network.airports.select(F.col("airport_id").alias("id"))
+
+
+def _start(network: Network, start_iata: str) -> DataFrame:
+    return views.resolve_code(network.airports, start_iata).dropna().toDF("id")
+
+
+def _group_every_airport(network: Network, labels: DataFrame) -> DataFrame:
+    """Airports that ``labels`` does not mention are groups of their own."""
+    return components.name_groups(follow(self_labelled(_airport_ids(network)), labels))

@@ -1,26 +1,27 @@
 """Communities of high modularity, by a synchronous form of the Louvain method (Blondel et al., 2008)."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.functions.draws import uniform_draw
 from skyweave.graph.edges import follow, neighbours, relabel
 from skyweave.operators.joins import lookup
-from skyweave.sources.scratch import materialize, snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
-# If all vertices moved at once, neighbours would swap communities for ever. This share moves per sweep.
-_MOVING_PERCENT = 75
+# If all vertices moved at once, neighbours would swap communities for ever. This share moves in each sweep.
+_MOVING_SHARE = 0.75
+# The size of the noise that decides between equal gains.
+_TIE_NOISE = 1e-9
 
 
 def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.02) -> DataFrame:
     """``id``, ``degree`` and community ``label`` of every vertex with a neighbour, ignoring direction.
 
-    A level is a few ``sweeps`` in which vertices join the neighbouring community that gains most. Its
-    communities are then the vertices of a much smaller graph, until a level gains under ``min_gain``.
+    A level is a few ``sweeps`` in which vertices join the neighbouring community that gains most. Its communities are
+    then the vertices of a much smaller graph, until a level gains under ``min_gain``.
     """
-    first = snapshot(neighbours(edges).selectExpr("*", "1L AS weight"), total="count(*)")
-    graph, total = first.rows, max(first.metrics["total"], 1)
+    first = snapshot(neighbours(edges).withColumn("weight", F.lit(1).cast("bigint")))
+    graph, total = first.rows, max(first.size, 1)
     nodes, modularity = _weigh(graph, total)
     degrees = nodes.select("id", "degree")
     levels = [nodes.select("id", "label")]
@@ -28,40 +29,39 @@ def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.02) -> Da
         for sweep in range(sweeps):
             nodes = materialize(_move(nodes, graph, total, seed=len(levels) * sweeps + sweep))
         labels = nodes.select("id", "label")
-        graph = materialize(relabel(graph, labels).groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
+        graph = materialize(relabel(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes, reached = _weigh(graph, total)
         if reached > modularity:
             levels.append(labels)
         if reached < modularity + min_gain:
-            return degrees.join(reduce(lambda later, earlier: follow(earlier, later), reversed(levels)), "id")
+            return degrees.join(follow(*levels), "id")
         modularity = reached
 
 
 def _weigh(graph: DataFrame, total: int) -> tuple[DataFrame, float]:
     """Each vertex as a community of its own, and the modularity of that division."""
-    nodes = graph.groupBy(F.expr("src AS id"), F.expr("src AS label")).agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+    nodes = graph.groupBy(F.col("src").alias("id"), F.col("src").alias("label")).agg(
+        F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0))").alias("inside")
     )
-    weighed = snapshot(nodes, modularity=f"coalesce(sum(inside / {total} - pow(degree / {total}, 2)), 0)")
-    return weighed.rows.drop("inside"), weighed.metrics["modularity"]
+    weighed = snapshot(nodes, modularity=F.sum(F.col("inside") / total - (F.col("degree") / total) ** 2))
+    return weighed.rows.drop("inside"), weighed.metrics["modularity"] or 0.0
 
 
 def _move(nodes: DataFrame, graph: DataFrame, total: int, seed: int) -> DataFrame:
     """One sweep. A vertex offers its own community to itself, so that staying competes with every move."""
-    volumes = nodes.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-    offers = graph.where("src <> dst").join(nodes.selectExpr("id AS src", "label"), "src")
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    to_movers = graph.where((F.col("src") != F.col("dst")) & (uniform_draw("dst", F.lit(seed)) < _MOVING_SHARE))
     options = (
-        offers.selectExpr("dst AS id", "label", "weight")
+        lookup(to_movers, nodes.selectExpr("id AS src", "label"), "src")
+        .selectExpr("dst AS id", "label", "weight")
         .unionByName(nodes.selectExpr("id", "label", "0 AS weight"))
         .groupBy("id", "label")
-        .agg(F.expr("sum(weight) AS weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    gain = f"weight - degree / {total} * (volume - if(label = own, degree, 0))"
-    moving = f"pmod(xxhash64(id, {seed}), 100) < {_MOVING_PERCENT}"
+    expected = F.col("degree") / total * F.expr("volume - if(label = own, degree, 0)")
+    gain = F.col("weight") - expected + _TIE_NOISE * uniform_draw("label")
     return (
-        lookup(options, volumes, "label")
-        .join(nodes.selectExpr("id", "degree", "label AS own"), "id")
-        .where(f"label = own OR {moving}")
+        lookup(lookup(options, volumes, "label"), nodes.selectExpr("id", "degree", "label AS own"), "id")
         .groupBy("id", "degree")
-        .agg(F.expr(f"max_by(label, struct({gain}, label = own, xxhash64(label))) AS label"))
+        .agg(F.max_by("label", gain).alias("label"))
     )

@@ -1,66 +1,62 @@
 """Connected and strongly connected components. A ``label`` is the id of some member of the component."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import both_directions, follow, relabel, undirected, vertices, with_both_ends
+from skyweave.graph.edges import both_directions, follow, relabel, self_labelled, undirected, vertices, with_both_ends
 from skyweave.graph.paths import spread_minimum
 from skyweave.operators.joins import lookup
-from skyweave.sources.scratch import materialize, snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``label`` of every vertex with a neighbour, ignoring direction.
 
-    Each pass merges every vertex into the one with the lowest hash among itself and its neighbours. The
-    graph shrinks as it goes, and hashing makes the passes logarithmic in number even on a long chain.
+    Each pass merges every vertex into the one with the lowest hash among itself and its neighbours. The graph shrinks
+    as it goes, and hashing makes the passes logarithmic in number even on a long chain.
     """
+    lowest = F.expr("if(xxhash64(src) < min(xxhash64(dst)), src, min_by(dst, xxhash64(dst)))")
     merges = []
-    remaining = snapshot(undirected(edges), size="count(*)")
-    while not merges or remaining.metrics["size"]:
-        lowest = "if(xxhash64(src) < min(xxhash64(dst)), src, min_by(dst, xxhash64(dst))) AS label"
-        merged = both_directions(remaining.rows).groupBy("src").agg(F.expr(lowest))
-        merges.append(merged.withColumnRenamed("src", "id").hint("rebalance"))
-        remaining = snapshot(undirected(relabel(remaining.rows, merges[-1])), size="count(*)")
-    return reduce(lambda later, earlier: follow(earlier, later), reversed(merges))
+    remaining = snapshot(undirected(edges))
+    while remaining.size or not merges:
+        merges.append(both_directions(remaining.rows).groupBy("src").agg(lowest).toDF("id", "label"))
+        remaining = snapshot(undirected(relabel(remaining.rows, merges[-1])))
+    return follow(*merges)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``label`` of every vertex of distinct directed edges, grouped by mutual reachability.
 
-    Two-way edges, the bulk of a route network, are contracted first. In what remains each vertex learns
-    the lowest hash upstream and downstream of it. If the two agree, it is on a cycle with that vertex.
-    Otherwise its component lies among those that learned the same two, and the search repeats there.
+    Two-way edges, the bulk of a route network, are contracted first. In what remains each vertex learns the lowest
+    hash upstream and downstream of it. If the two agree, it is on a cycle with that vertex. Otherwise its component
+    lies among those that learned the same two, and the search repeats there.
     """
     edges = materialize(edges)
     two_way = edges.where("src < dst").join(edges.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    labels = materialize(follow(vertices(edges).selectExpr("id", "id AS label"), connected_components(two_way)))
-    remaining = snapshot(relabel(edges, labels).where("src <> dst").distinct(), size="count(*)")
-    while remaining.metrics["size"]:
-        extremes = materialize(_lowest_up_and_downstream(remaining.rows))
-        labels = follow(labels, extremes.where("up = down").selectExpr("id", "up AS label"))
+    labellings = [materialize(follow(self_labelled(vertices(edges)), connected_components(two_way)))]
+    remaining = snapshot(relabel(edges, labellings[0]).where("src <> dst").distinct())
+    while remaining.size:
+        extremes = _lowest_up_and_downstream(remaining.rows)
+        labellings.append(extremes.where("up = down").selectExpr("id", "up AS label"))
         undecided = with_both_ends(remaining.rows, extremes.where("up <> down"))
-        alike = undecided.where("src_up = dst_up AND src_down = dst_down").select("src", "dst")
-        remaining = snapshot(alike, size="count(*)")
-    return labels
+        remaining = snapshot(undecided.where("src_up = dst_up AND src_down = dst_down").select("src", "dst"))
+    return follow(*labellings)
 
 
 def _lowest_up_and_downstream(edges: DataFrame) -> DataFrame:
-    lanes = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)")
     own = vertices(edges).selectExpr(
         "explode(array(true, false)) AS forward", "id", "struct(xxhash64(id) AS hash, id) AS label"
     )
+    forward, lowest = F.col("forward"), F.col("label.id")
     return (
-        spread_minimum(own, lanes, "label", ["forward"])
+        spread_minimum(own, both_directions(edges), F.col("label"), ["forward"])
         .groupBy("id")
-        .agg(F.expr("max(if(forward, label.id, NULL)) AS up"), F.expr("max(if(forward, NULL, label.id)) AS down"))
+        .agg(F.max(F.when(forward, lowest)).alias("up"), F.max(F.when(~forward, lowest)).alias("down"))
     )
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
-    """``id`` with the ``smallest_id`` and the ``size`` of the group that shares its ``label``."""
+    """Replace ``label`` by the ``smallest_id`` and the ``size`` of the group that shares it."""
     labels = materialize(labels)
-    groups = labels.groupBy("label").agg(F.expr("min(id) AS smallest_id"), F.expr("count(*) AS size"))
+    groups = labels.groupBy("label").agg(F.min("id").alias("smallest_id"), F.count("*").alias("size"))
     return lookup(labels, groups, "label").drop("label")

@@ -1,35 +1,48 @@
-"""Core numbers by repeated h-indexes (Montresor et al., "Distributed k-core decomposition", 2013)."""
+"""Core numbers by falling upper bounds (after Montresor et al., "Distributed k-core decomposition", 2013)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import neighbours
-from skyweave.operators.iteration import iterate
-from skyweave.sources.scratch import materialize
+from skyweave.graph.edges import inbox, neighbours
+from skyweave.operators.iteration import iterate, repeated
+from skyweave.operators.joins import is_small, lookup
+from skyweave.operators.rows import count_by
+from skyweave.storage.scratch import materialize
 
-_STEPS_PER_SNAPSHOT = 4
+_STEPS_PER_SNAPSHOT = 6
+# The fractions of its last stored bound at which a vertex counts its neighbours. They are dense near 1, since most
+# steps lower a bound only a little.
+_PROBES = (1.0, 0.98, 0.95, 0.9, 0.85, 0.75, 0.6, 0.45, 0.3, 0.15, 0.05, 0.0)
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``id``, ``degree`` and ``core`` of every vertex with a neighbour, ignoring direction.
 
-    Estimates start at the degree and fall to the largest k that k neighbours still reach. Where none
-    falls any more, they are the core numbers.
+    Bounds start at the degree. A bound k holds only while k neighbours have bounds of at least k, and falls otherwise,
+    never below the core number. Where none falls any more, they are the core numbers.
     """
     adjacent = materialize(neighbours(edges))
-    degrees = materialize(adjacent.groupBy(F.expr("src AS id")).agg(F.expr("count(*) AS degree")))
-
-    def h_index(estimates: DataFrame) -> DataFrame:
-        histogram = adjacent.join(estimates.selectExpr("id AS src", "core"), "src").groupBy("dst", "core").count()
-        reached = histogram.selectExpr(
-            "dst AS id", "least(core, sum(count) OVER (PARTITION BY dst ORDER BY core DESC)) AS core"
-        )
-        return reached.groupBy("id").agg(F.expr("max(core) AS core"))
+    outcome = F.count("*").alias("degree"), _next_bound().alias("core")
 
     def lower(state: DataFrame) -> DataFrame:
-        estimates = state
-        for _ in range(_STEPS_PER_SNAPSHOT):
-            estimates = h_index(estimates)
-        return state.selectExpr("id", "degree", "core AS before").join(estimates, "id")
+        anchored = lookup(adjacent, state.selectExpr("id AS dst", "core AS before"), "dst")
+        if is_small(adjacent):
+            anchored = F.broadcast(anchored)
+
+        def step(bounds: DataFrame) -> DataFrame:
+            return inbox(bounds.select("id", "core"), anchored).groupBy("id", "before").agg(*outcome)
+
+        return repeated(step, _STEPS_PER_SNAPSHOT)(state)
+
+    degrees = count_by(adjacent, ["src"], "core").withColumnRenamed("src", "id")
+    return iterate(degrees, lower, F.col("core") < F.col("before")).drop("before")
 
-    return iterate(degrees.selectExpr("*", "degree AS core"), lower, "core < before").drop("before")
+
+def _next_bound() -> Column:
+    """An upper bound on the largest k that k neighbours reach, from a few counters in place of a sorted list.
+
+    If k lies between two probes, it exceeds neither the upper one less 1, nor the neighbours that reach the lower one.
+    """
+    probes = [F.floor(F.col("before") * fraction) for fraction in _PROBES]
+    ceilings = [F.col("before"), *(probe - 1 for probe in probes)]
+    return F.greatest(*(F.least(F.count_if(F.col("core") >= low), high) for low, high in zip(probes, ceilings)))

@@ -1,39 +1,38 @@
 """Vertices whose removal disconnects others, without a depth-first search (Tarjan and Vishkin, 1985).
 
-In a spanning forest each vertex stands for the edge to its parent. Tree edges that share a cycle form a
-block. Removing a vertex cuts off the subtrees under each block that does not continue above it.
+In a spanning forest each vertex stands for the edge to its parent. Tree edges that share a cycle form a block. Removing
+a vertex cuts off the subtrees under each block that does not continue above it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.graph.components import connected_components
-from skyweave.graph.edges import follow, neighbours, undirected, with_both_ends
+from skyweave.graph.edges import follow, neighbours, self_labelled, undirected, with_both_ends
 from skyweave.graph.paths import spread_minimum
-from skyweave.operators.concurrency import concurrently
+from skyweave.operators.concurrency import run_together
 from skyweave.operators.iteration import iterate
+from skyweave.operators.joins import lookup
 from skyweave.operators.rows import stack
-from skyweave.sources.scratch import materialize, snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
 
 def cut_vertices(edges: DataFrame) -> DataFrame:
     """``id``, the ``pieces`` that its component falls into, and the vertices ``stranded`` off the largest."""
     adjacent = materialize(neighbours(edges))
     forest = _breadth_first_forest(adjacent)
-    parts = {"blocks": lambda: _blocks(adjacent, forest), "sizes": lambda: _subtree_sizes(forest)}
-    found = concurrently(edges.sparkSession, lambda part: parts[part](), parts)
-    tree = materialize(forest.join(found["blocks"], "id").join(found["sizes"], "id"))
-
+    blocks, sizes = run_together(edges.sparkSession, lambda: _blocks(adjacent, forest), lambda: _subtree_sizes(forest))
+    tree = materialize(forest.join(blocks, "id").join(sizes, "id"))
     below = (
-        tree.join(tree.selectExpr("id AS parent", "label AS parent_label"), "parent")
+        lookup(tree, tree.selectExpr("id AS parent", "label AS parent_label"), "parent")
         .where("label <> parent_label")
         .groupBy("root", "parent", "label")
-        .agg(F.expr("sum(size) AS size"))
+        .agg(F.sum("size").alias("size"))
         .groupBy("root", "parent")
-        .agg(F.expr("count(*) AS branches"), F.expr("sum(size) AS cut_off"), F.expr("max(size) AS largest"))
+        .agg(F.count("*").alias("branches"), F.sum("size").alias("cut_off"), F.max("size").alias("largest"))
     )
     return (
-        below.join(tree.where("parent IS NULL").selectExpr("root", "size - 1 AS others"), "root")
+        lookup(below, tree.where("parent IS NULL").selectExpr("root", "size - 1 AS others"), "root")
         .selectExpr(
             "parent AS id",
             "branches + int(others > cut_off) AS pieces",
@@ -45,22 +44,20 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
 
 def _breadth_first_forest(adjacent: DataFrame) -> DataFrame:
     """``id``, ``root``, ``depth`` and ``parent``. Trees grow from the busiest vertex, which keeps them low."""
-    own_tree = adjacent.groupBy("src").agg(
-        F.expr("struct(-count(*) AS rank, src AS root, 0 AS depth, bigint(NULL) AS parent) AS label")
-    )
-    offer = "struct(label.rank AS rank, label.root AS root, label.depth + 1 AS depth, src AS parent)"
-    return spread_minimum(own_tree.withColumnRenamed("src", "id"), adjacent, offer).select("id", "label.*").drop("rank")
+    own_tree = F.expr("struct(-count(*) AS rank, src AS root, 0 AS depth, bigint(NULL) AS parent)")
+    offer = F.expr("struct(label.rank AS rank, label.root AS root, label.depth + 1 AS depth, src AS parent)")
+    grown = spread_minimum(adjacent.groupBy("src").agg(own_tree).toDF("id", "label"), adjacent, offer)
+    return grown.select("id", "label.*").drop("rank")
 
 
 def _blocks(adjacent: DataFrame, forest: DataFrame) -> DataFrame:
     """``id`` and the ``label`` of its parent edge's block.
 
-    Each edge outside the forest closes a cycle. Its two ends climb until they meet, tying together the
-    tree edges that they pass. Climbs that reach the same pair go on as one.
+    Each edge outside the forest closes a cycle. Its two ends climb until they meet, tying together the tree edges that
+    they pass. Climbs that reach the same pair go on as one.
     """
-    climbers = with_both_ends(adjacent.where("src < dst"), forest).where(
-        "NOT src_parent <=> dst AND NOT dst_parent <=> src"
-    )
+    outside_forest = "src_parent IS DISTINCT FROM dst AND dst_parent IS DISTINCT FROM src"
+    climbers = with_both_ends(adjacent.where("src < dst"), forest).where(outside_forest)
     ties = [climbers.select("src", "dst")]
     while True:
         moved = climbers.selectExpr(
@@ -69,9 +66,9 @@ def _blocks(adjacent: DataFrame, forest: DataFrame) -> DataFrame:
             "if(src_depth >= dst_depth, src_parent, src) AS src",
             "if(dst_depth >= src_depth, dst_parent, dst) AS dst",
         )
-        step = snapshot(moved.where("src <> dst"), size="count(*)")
-        if not step.metrics["size"]:
-            return follow(forest.selectExpr("id", "id AS label"), connected_components(stack(ties)))
+        step = snapshot(moved.where("src <> dst"))
+        if not step.size:
+            return follow(self_labelled(forest), connected_components(stack(ties)))
         ties.append(step.rows.selectExpr("stack(2, from_src, src, from_dst, dst) AS (src, dst)"))
         climbers = with_both_ends(undirected(step.rows), forest)
 
@@ -81,13 +78,13 @@ def _subtree_sizes(forest: DataFrame) -> DataFrame:
 
     def double(state: DataFrame) -> DataFrame:
         linked = state.where("ancestor IS NOT NULL")
-        jumps = linked.join(linked.selectExpr("id AS ancestor", "ancestor AS next"), "ancestor")
+        jumps = lookup(linked, linked.selectExpr("id AS ancestor", "ancestor AS next"), "ancestor")
         messages = [
-            state.selectExpr("id", "size", "NULL AS ancestor"),
-            linked.selectExpr("ancestor AS id", "size", "NULL AS ancestor"),
-            jumps.selectExpr("id", "0 AS size", "next AS ancestor"),
+            state.select("id", "size"),
+            linked.selectExpr("ancestor AS id", "size"),
+            jumps.selectExpr("id", "next AS ancestor"),
         ]
-        return stack(messages).groupBy("id").agg(F.expr("sum(size) AS size"), F.expr("max(ancestor) AS ancestor"))
+        return stack(messages).groupBy("id").agg(F.sum("size").alias("size"), F.max("ancestor").alias("ancestor"))
 
     start = forest.selectExpr("id", "1L AS size", "parent AS ancestor")
-    return iterate(start, double, "ancestor IS NOT NULL").drop("ancestor")
+    return iterate(start, double, F.isnotnull("ancestor")).drop("ancestor")

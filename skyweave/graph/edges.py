@@ -1,11 +1,18 @@
-"""Small reshapings of an edge table."""
+"""Reshapings of an edge table, and the join that sends vertex states along it."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyweave.operators.joins import lookup
+from skyweave.operators.rows import stack
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge and its reverse."""
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    """Each edge, with ``forward`` true, and its reverse, with ``forward`` false."""
+    return edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, forward)")
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -15,11 +22,27 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 def neighbours(edges: DataFrame) -> DataFrame:
     """Each vertex, as ``src``, with each of its distinct neighbours in either direction."""
-    return both_directions(undirected(edges))
+    return both_directions(undirected(edges)).drop("forward")
 
 
 def vertices(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("explode(array(src, dst)) AS id").distinct()
+    """The ``id`` of each vertex at either end of an edge."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
+def with_loops(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add an edge from each of ``ids`` to itself, with their other columns."""
+    return stack([edges, ids.withColumns({"src": F.col("id"), "dst": F.col("id")}).drop("id")])
+
+
+def inbox(state: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each vertex's ``state`` once per edge, under the ``id`` of the receiver.
+
+    Through a loop a vertex gets its ``own`` state. A step then reads its input just once, so several steps can be
+    chained without the plan doubling each time. ``keys`` separate independent graphs that run together.
+    """
+    sent = lookup(state.withColumnRenamed("id", "src"), edges, ["src", *keys])
+    return sent.selectExpr("*", "dst AS id", "src = dst AS own")
 
 
 def at_end(values: DataFrame, end: str) -> DataFrame:
@@ -28,16 +51,26 @@ def at_end(values: DataFrame, end: str) -> DataFrame:
 
 
 def with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
-    return edges.join(at_end(values, "src"), "src").join(at_end(values, "dst"), "dst")
+    """The edges whose ends both have ``values``, with those prefixed ``src_`` and ``dst_``."""
+    return lookup(lookup(edges, at_end(values, "src"), "src"), at_end(values, "dst"), "dst")
+
+
+def self_labelled(ids: DataFrame) -> DataFrame:
+    """Each ``id`` with itself as ``label``."""
+    return ids.selectExpr("id", "id AS label")
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends by their ``label``, which every vertex must have. Other columns pass through."""
-    others = [column for column in edges.columns if column not in ("src", "dst")]
+    others = edges.drop("src", "dst").columns
     return with_both_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst", *others)
 
 
-def follow(labels: DataFrame, relabelled: DataFrame) -> DataFrame:
-    """Replace each ``label`` by the one that ``relabelled`` gives it, where it gives one."""
-    renamed = relabelled.selectExpr("id AS label", "label AS next_label")
-    return labels.join(renamed, "label", "left").selectExpr("id", "coalesce(next_label, label) AS label")
+def follow(*labellings: DataFrame) -> DataFrame:
+    """The first labelling, with each ``label`` replaced by the one that the next gives it, if any, and so on."""
+
+    def apply(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        relabelled = lookup(earlier, later.selectExpr("id AS label", "label AS next_label"), "label", "left")
+        return relabelled.selectExpr("id", "coalesce(next_label, label) AS label")
+
+    return reduce(apply, reversed(labellings))

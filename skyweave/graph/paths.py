@@ -2,43 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.iteration import iterate
-from skyweave.sources.scratch import materialize
+from skyweave.graph.edges import inbox, with_loops
+from skyweave.operators.iteration import iterate, repeated
+from skyweave.storage.scratch import materialize
 
+_STEPS_PER_SNAPSHOT = 6
 
-def spread_minimum(labels: DataFrame, edges: DataFrame, offer: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Give each reachable vertex the smallest ``label`` that any path offers it.
 
-    ``offer`` is SQL over the sender's ``label`` and the edge's columns. Only vertices that improved in
-    the last step send again. ``keys`` separate independent graphs that run together. ``edges`` is read
-    once per step, so it should be a stored table.
+def spread_minimum(labels: DataFrame, edges: DataFrame, offer: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Give each reachable vertex the smallest ``label`` that any path from one of ``labels`` offers it.
+
+    ``offer`` is an expression over the sender's ``label`` and the edge's columns. Only vertices that improved in the
+    last step make offers. ``keys`` separate independent graphs that run together.
     """
     vertex = [*keys, "id"]
+    ids = labels.select(*vertex).union(edges.select(*keys, "dst")).distinct()
+    looped = materialize(with_loops(edges, ids))
+    held = F.when(F.col("own"), F.col("label"))
+    best = F.min(held.otherwise(offer))
+    outcome = best.alias("label"), (~best.eqNullSafe(F.min(held))).alias("improved")
 
     def relax(state: DataFrame) -> DataFrame:
-        senders = state.where("improved").selectExpr(*keys, "id AS src", "label")
-        offers = edges.join(senders, [*keys, "src"]).selectExpr(*keys, "dst AS id", f"{offer} AS label")
-        return (
-            state.selectExpr(*vertex, "label", "label AS held")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy(*vertex)
-            .agg(F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(held) AS improved"))
-        )
+        return inbox(state, looped, keys).where("own OR improved").groupBy(*vertex).agg(*outcome)
 
-    return iterate(labels.selectExpr(*vertex, "label", "true AS improved"), relax, "improved").drop("improved")
+    start = labels.select(*vertex, "label", F.lit(True).alias("improved"))
+    return iterate(start, repeated(relax, _STEPS_PER_SNAPSHOT), F.col("improved")).drop("improved")
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``id``, ``hops`` and ``previous``: the smallest vertex before it on a shortest path from ``starts``."""
     labels = starts.selectExpr("id", "struct(0 AS hops, bigint(NULL) AS previous) AS label")
-    offer = "struct(label.hops + 1 AS hops, src AS previous)"
-    return spread_minimum(labels, materialize(edges), offer).select("id", "label.*")
+    offer = F.expr("struct(label.hops + 1 AS hops, src AS previous)")
+    return spread_minimum(labels, edges, offer).select("id", "label.*")
 
 
 def shortest_lengths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``id`` and ``length``: the smallest sum of the edges' non-negative ``length`` from ``starts``."""
-    labels = starts.selectExpr("id", "0D AS label")
-    return spread_minimum(labels, materialize(edges), "label + length").withColumnRenamed("label", "length")
+    lengths = spread_minimum(starts.withColumn("label", F.lit(0.0)), edges, F.col("label") + F.col("length"))
+    return lengths.withColumnRenamed("label", "length")

@@ -1,5 +1,5 @@
 """Models that fill gaps in the data or point at oddities.
 
-Where a true value is known, rows whose id is divisible by five are held out of training and predicted
-too, so that every run shows how far it can be trusted.
+Where a true value is known, rows whose id is divisible by five are held out of training and predicted too, so that
+every run shows how far it can be trusted.
 """

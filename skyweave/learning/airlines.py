@@ -1,100 +1,88 @@
 """Whether an airline still flies, and where it might fly next."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.learning.holdout import held_out_sql
+from skyweave.learning.holdout import held_out
 from skyweave.operators.joins import lookup
-from skyweave.operators.ordering import rank_by_count
-from skyweave.operators.rows import top_per_group
+from skyweave.operators.ordering import rank_by_count, with_numbers_up_to
+from skyweave.operators.rows import count_by, top_per_group
 from skyweave.sources.datasets import Network
-from skyweave.sources.scratch import materialize, snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
 _OPTIONAL_FIELDS = ("iata_code", "icao_code", "callsign", "alias", "iso_code")
 _WORLD = "world"
 
 
 def predict_airline_active(network: Network) -> DataFrame:
-    """Logistic regression on how many routes an airline has and which of its fields are filled in.
-
-    Airlines with equal features train as one weighted row, so the solver iterates over a tiny table.
-    """
+    """Logistic regression on how many routes an airline has and which of its fields are filled in."""
     features = [
-        "double(route_count > 0)",
-        "log1p(route_count)",
-        *(f"double(coalesce(trim({field}), '') <> '')" for field in _OPTIONAL_FIELDS),
+        (F.col("route_count") > 0).cast("double"),
+        F.log1p("route_count"),
+        *(F.when(F.trim(field) != "", 1.0).otherwise(0.0) for field in _OPTIONAL_FIELDS),
     ]
-    counts = network.routes.groupBy("airline_id").agg(F.expr("count(*) AS route_count"))
+    subset = F.when(F.isnull("label"), "unlabelled").when(held_out("airline_id"), "held_out").otherwise("train")
     airlines = (
-        network.airlines.join(counts, "airline_id", "left")
+        network.airlines.join(count_by(network.routes, ["airline_id"], "route_count"), "airline_id", "left")
         .fillna(0, ["route_count"])
-        .selectExpr(
-            "airline_id",
-            "CASE active WHEN 'Y' THEN 1D WHEN 'N' THEN 0D END AS label",
-            f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {held_out_sql('airline_id')} THEN 'held_out' "
-            "ELSE 'train' END AS subset",
-            "route_count",
-            f"array({', '.join(features)}) AS inputs",
-        )
-    )
-    training = snapshot(
-        airlines.where("subset = 'train'").groupBy("inputs", "label").count(), lowest="min(label)", highest="max(label)"
+        .withColumn("label", F.expr("CASE active WHEN 'Y' THEN 1D WHEN 'N' THEN 0D END"))
+        .withColumn("subset", subset)
     )
-    if training.metrics["lowest"] == training.metrics["highest"]:
-        scored = airlines.withColumn("active_probability", F.lit(training.metrics["lowest"]).cast("double"))
-    else:
-        vector = array_to_vector(F.col("inputs"))
-        solver = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
-        model = solver.fit(training.rows.withColumn("features", vector))
-        scored = model.transform(airlines.withColumn("features", vector)).withColumn(
-            "active_probability", vector_to_array(F.col("probability"))[1]
-        )
-    return scored.selectExpr("airline_id", "subset", "route_count", "active_probability")
+    probability = _fit_logistic(airlines.where("subset = 'train'"), features)
+    return airlines.select("airline_id", "subset", "route_count", probability.alias("active_probability"))
+
+
+def _fit_logistic(training: DataFrame, features: list[Column]) -> Column:
+    """The probability that ``label`` is 1, as an expression over ``features``; null without training rows.
+
+    Rows with equal features train as one weighted row, so the solver iterates over a tiny table.
+    """
+    examples = count_by(training.withColumn("inputs", F.array(*features)), ["inputs", "label"], "weight")
+    stored = snapshot(examples, lowest=F.min("label"), highest=F.max("label"))
+    if stored.metrics["lowest"] == stored.metrics["highest"]:
+        return F.lit(stored.metrics["lowest"]).cast("double")
+    solver = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+    model = solver.fit(stored.rows.withColumn("features", array_to_vector(F.col("inputs"))))
+    margin = sum(feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-(margin + model.intercept)))
 
 
 def recommend_airports(network: Network, limit: int = 10, world_weight: float = 10.0) -> DataFrame:
     """The airports that each airline is most likely to serve next.
 
-    The model is a mixture. An airline picks a country as often as it already has, or the whole world as if
-    it had ``world_weight`` airports there, and then an airport by how many airlines serve it. An airline
-    with k airports in an area needs that area's top ``k + limit`` only, so the ranking is exact without
-    scoring every airport for every airline.
+    The model is a mixture. An airline picks a country as often as it already has, or the whole world as if it had
+    ``world_weight`` airports there, and then an airport by how many airlines serve it. An airline with k airports in
+    an area needs that area's top ``k + limit`` only, so the ranking is exact without scoring every airport for every
+    airline.
     """
-    pairs = network.routes.selectExpr("airline_id", views.EITHER_END).distinct()
-    served = snapshot(
-        pairs.where(f"NOT {held_out_sql('airline_id', 'airport_id')}")
-        .join(network.airlines, "airline_id", "left_semi")
-        .join(network.airports, "airport_id")
-        .selectExpr("airline_id", "airport_id", "concat('country ', coalesce(iso_code, '')) AS country"),
-        size="count(*)",
-    )
-    by_area = served.rows.selectExpr("airline_id", "airport_id", f"explode(array(country, '{_WORLD}')) AS area")
-    popularity = materialize(by_area.groupBy("area", "airport_id").agg(F.expr("count(*) AS airlines")))
-    presence = lookup(
-        by_area.groupBy("airline_id", "area").agg(F.expr("count(*) AS own")),
-        popularity.groupBy("area").agg(F.expr("sum(airlines) AS area_total"), F.expr("count(*) AS area_size")),
-        "area",
-    ).selectExpr(
+    served = snapshot(_training_pairs(network))
+    areas = F.array(F.concat_ws(" ", F.lit("country"), "iso_code"), F.lit(_WORLD))
+    by_area = served.rows.withColumn("area", F.explode(areas))
+    popularity = materialize(count_by(by_area, ["area", "airport_id"], "airlines"))
+    area_sizes = popularity.groupBy("area").agg(F.sum("airlines").alias("area_total"), F.count("*").alias("area_size"))
+    local_pull = F.when(F.col("area") == _WORLD, 0.0).otherwise(F.col("own") / F.col("area_total"))
+    presence = lookup(count_by(by_area, ["airline_id", "area"], "own"), area_sizes, "area").select(
         "airline_id",
         "area",
-        f"if(area = '{_WORLD}', 0, own / area_total) + {world_weight / max(served.metrics['size'], 1)}D AS pull",
-        f"least(own + {limit}, area_size) AS depth",
+        (local_pull + world_weight / max(served.size, 1)).alias("pull"),
+        F.least(F.col("own") + limit, "area_size").alias("depth"),
     )
+    ranked = rank_by_count(popularity, ["area"], "airlines", "airport_id", "rank")
     candidates = (
-        _with_ranks_up_to(presence, "depth", "rank")
-        .join(rank_by_count(popularity, ["area"], "airlines", "airport_id", "rank"), ["area", "rank"])
-        .join(served.rows, ["airline_id", "airport_id"], "left_anti")
+        lookup(with_numbers_up_to(presence, "depth", "rank"), ranked, ["rank", "area"])
         .groupBy("airline_id", "airport_id")
-        .agg(F.expr("max(pull * airlines) AS score"))
+        .agg(F.max(F.col("pull") * F.col("airlines")).alias("score"))
+        .join(served.rows, ["airline_id", "airport_id"], "left_anti")
     )
     best = top_per_group(candidates, ["airline_id"], [F.desc("score"), "airport_id"], limit, "choice")
-    return best.selectExpr("airline_id", "choice", "airport_id")
+    return best.select("airline_id", "choice", "airport_id")
 
 
-def _with_ranks_up_to(rows: DataFrame, last: str, name: str, page: int = 4096) -> DataFrame:
-    """One row for each number from 1 to ``last``, made in pages so that no array grows with the data."""
-    pages = rows.selectExpr("*", f"explode(sequence(1, {last}, {page})) AS _first")
-    return pages.selectExpr(*rows.columns, f"explode(sequence(_first, least(_first + {page - 1}, {last}))) AS {name}")
+def _training_pairs(network: Network) -> DataFrame:
+    """Each known airline with each known airport that it serves, and that airport's country, unless held out."""
+    pairs = network.routes.select("airline_id", views.either_end()).where(~held_out("airline_id", "airport_id"))
+    known = lookup(pairs.distinct(), network.airlines.select("airline_id"), "airline_id")
+    return lookup(known, network.airports.select("airport_id", "iso_code"), "airport_id")

@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.functions.geo import great_circle_km, unit_vector
+from skyweave.functions.geo import km_to, to_degrees, unit_vector
+from skyweave.functions.text import blank_to_null
 from skyweave.learning.backoff import back_off
-from skyweave.learning.holdout import held_out_sql
+from skyweave.learning.holdout import held_out
+from skyweave.operators.joins import flag_known, lookup
+from skyweave.operators.rows import count_by, split_rows
 from skyweave.operators.spatial import nearest_point
 from skyweave.sources.datasets import Network
-from skyweave.sources.scratch import snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
-_HELD_OUT = held_out_sql("airport_id")
+_TIME_ZONE_CONTEXTS = [["iso_code", "strip"], ["iso_code"], ["strip", "belt"], ["solar_hour"]]
+# Clustering stops once no centre moves by more than this cosine distance, which is about 300 m.
+_SETTLED = 1e-9
 
 
 def predict_airport_country(network: Network) -> DataFrame:
     """A nearest-neighbour classifier: borders have any shape, and the closest airport traces them best."""
-    labels = views.airport_countries(network).withColumnRenamed("iso_code", "known_iso_code")
-    airports = views.placed(network.airports).join(labels, "airport_id", "left")
-    training = airports.where(f"known_iso_code IS NOT NULL AND NOT {_HELD_OUT}")
-    asked = airports.where(f"known_iso_code IS NULL OR {_HELD_OUT}")
-    answers = training.selectExpr("airport_id AS nearest_airport_id", "known_iso_code AS predicted_iso_code")
-    return (
-        asked.join(nearest_point(asked, training, "airport_id"), "airport_id")
-        .join(answers, "nearest_airport_id", "left")
-        .selectExpr("airport_id", "known_iso_code", "predicted_iso_code")
+    places = views.placed(network.airports, "iso_code")
+    flagged = flag_known(places, "iso_code", network.countries.select("iso_code"), "labelled")
+    training, asked = split_rows(materialize(flagged), F.col("labelled") & ~held_out("airport_id"))
+    neighbours = asked.join(nearest_point(asked, training, "airport_id"), "airport_id")
+    answers = training.selectExpr("airport_id AS nearest_airport_id", "iso_code AS predicted_iso_code")
+    return lookup(neighbours, answers, "nearest_airport_id", "left").select(
+        "airport_id", F.when(F.col("labelled"), F.col("iso_code")).alias("known_iso_code"), "predicted_iso_code"
     )
 
 
@@ -36,49 +39,42 @@ def predict_timezone_offset(network: Network) -> DataFrame:
     """The median offset of the nearest context: a strip of the country, the country, the area, the meridian."""
 
     def median_offset(training: DataFrame, context: Sequence[str]) -> DataFrame:
-        counts = training.groupBy(*context, "known_offset").count()
-        return counts.groupBy(*context).agg(F.expr("percentile(double(known_offset), 0.5, count) AS guess"))
+        # The column's type allows under 20,000 offsets, which bounds what an exact median has to hold.
+        counts = count_by(training, [*context, "known_offset"], "airports")
+        median = F.percentile(F.col("known_offset").cast("double"), 0.5, F.col("airports"))
+        return counts.groupBy(*context).agg(median.alias("guess"))
 
     airports = views.placed(
         network.airports,
-        "if(rtrim(iso_code) = '', NULL, iso_code) AS iso_code",
-        "timezone_offset AS known_offset",
+        blank_to_null("iso_code").alias("iso_code"),
+        F.col("timezone_offset").alias("known_offset"),
+    ).selectExpr(
+        "*",
         "floor(longitude / 2.5) AS strip",
         "floor(latitude / 5) AS belt",
-        "round(longitude / 15) AS solar_hour",
+        "floor(longitude / 15 + 0.5) AS solar_hour",
     )
-    predicted = back_off(
-        airports.where(f"known_offset IS NULL OR {_HELD_OUT}"),
-        airports.where(f"known_offset IS NOT NULL AND NOT {_HELD_OUT}"),
-        [["iso_code", "strip"], ["iso_code"], ["strip", "belt"], ["solar_hour"]],
-        median_offset,
-        "predicted_offset",
-    )
-    return predicted.selectExpr("airport_id", "known_offset", "predicted_offset")
+    training, asked = split_rows(airports, F.isnotnull("known_offset") & ~held_out("airport_id"))
+    predicted = back_off(asked, training, _TIME_ZONE_CONTEXTS, median_offset, "predicted_offset")
+    return predicted.select("airport_id", "known_offset", "predicted_offset")
 
 
 def cluster_airports(network: Network, regions: int = 50, seed: int = 1) -> DataFrame:
     """Spherical k-means on unit vectors, where the nearest centre by cosine is the nearest by great circle."""
-    airports = (
-        views.placed(network.airports)
-        .withColumns(unit_vector())
-        .withColumn("features", array_to_vector(F.array("x", "y", "z")))
-    )
-    positions = snapshot(airports.groupBy("features").count(), size="count(*)")
-    if positions.metrics["size"]:
-        model = KMeans(k=regions, distanceMeasure="cosine", weightCol="count", maxIter=50, tol=1e-3, seed=seed).fit(
-            positions.rows
-        )
-        assigned, centres = model.transform(airports), [centre.tolist() for centre in model.clusterCenters()]
+    direction = array_to_vector(F.array(*unit_vector().values()))
+    airports = views.placed(network.airports).withColumn("features", direction)
+    positions = snapshot(count_by(airports, ["latitude", "longitude"], "airports"))
+    if positions.size:
+        trainer = KMeans(k=regions, distanceMeasure="cosine", weightCol="airports", maxIter=30, tol=_SETTLED, seed=seed)
+        model = trainer.fit(positions.rows.withColumn("features", direction))
+        assigned, centres = model.transform(airports), [to_degrees(*centre) for centre in model.clusterCenters()]
     else:
-        assigned, centres = airports.withColumn("prediction", F.lit(0)), [[1.0, 0.0, 0.0]]
-    return (
-        assigned.withColumn("centre", F.lit(centres)[F.col("prediction")])
-        .selectExpr(
-            "*",
-            "degrees(atan2(centre[2], hypot(centre[0], centre[1]))) AS centre_latitude",
-            "degrees(atan2(centre[1], centre[0])) AS centre_longitude",
-        )
-        .withColumn("distance_km", great_circle_km("latitude", "longitude", "centre_latitude", "centre_longitude"))
-        .selectExpr("airport_id", "prediction AS region_id", "centre_latitude", "centre_longitude", "distance_km")
+        assigned, centres = airports.withColumn("prediction", F.lit(0)), [(0.0, 0.0)]
+    latitudes, longitudes = (F.lit(list(values))[F.col("prediction")] for values in zip(*centres))
+    return assigned.withColumns({"centre_latitude": latitudes, "centre_longitude": longitudes}).select(
+        "airport_id",
+        F.col("prediction").alias("region_id"),
+        "centre_latitude",
+        "centre_longitude",
+        km_to("centre").alias("distance_km"),
     )

@@ -1,9 +1,11 @@
 """The split into training and held-out rows. It depends on ids alone, so it is the same in every run."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _FOLDS = 5
 
 
-def held_out_sql(*ids: str) -> str:
-    """SQL that is true where the sum of ``ids`` is divisible by five. The sum cannot overflow."""
-    remainders = " + ".join(f"pmod({column}, {_FOLDS})" for column in ids)
-    return f"(({remainders}) % {_FOLDS} = 0)"
+def held_out(*ids: str) -> Column:
+    """Whether the sum of ``ids`` is divisible by five. Adding remainders keeps it from overflowing."""
+    return sum(F.col(column) % _FOLDS for column in ids) % _FOLDS == 0

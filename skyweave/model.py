@@ -4,6 +4,7 @@ Readers, cleaning and every constraint check work from these declarations, so a
 foreign key is stated once, here.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -31,13 +32,16 @@ class TableSpec:
 
     @property
     def column_names(self) -> list[str]:
+        """The columns in the order in which files hold them."""
         return [column.name for column in self.columns]
 
     @property
     def schema(self) -> str:
+        """The columns and their types as a DDL string."""
         return ", ".join(f"{column.name} {column.sql_type}" for column in self.columns)
 
     def column(self, name: str) -> ColumnSpec:
+        """The column with this name."""
         return self.columns[self.column_names.index(name)]
 
 
@@ -146,10 +150,12 @@ class ForeignKey:
 
     @property
     def parent_column(self) -> str:
+        """The parent's primary key."""
         return self.parent.primary_key[0]
 
     @property
     def label(self) -> str:
+        """The relationship as reports show it."""
         return f"{self.child.file_name}.{self.column} -> {self.parent.file_name}.{self.parent_column}"
 
 
@@ -193,16 +199,23 @@ class RawLayout:
 
     @property
     def file_name(self) -> str:
+        """The name of the raw file, without extension."""
         return self.table.file_name
 
     @property
     def dataset(self) -> str:
+        """The name of the file's lines as a table in a Parquet data folder."""
         return f"raw_{self.file_name}"
 
     @property
     def field_names(self) -> list[str]:
+        """The fields in the order in which a line holds them."""
         return [field.name for field in self.fields]
 
+    def pick(self, names: Iterable[str]) -> list[RawField]:
+        """The fields with these names."""
+        return [self.fields[self.field_names.index(name)] for name in names]
+
     @property
     def targets(self) -> dict[str, ColumnSpec]:
         """The table column behind each field that is loaded."""
@@ -288,6 +301,6 @@ STRICT_MISSING_TOKENS = ("", "\\N")
 # Those, plus the spellings that spreadsheets and pandas take for missing. "NA" is also a country code.
 DEFAULT_MISSING_TOKENS = (
     *STRICT_MISSING_TOKENS,
-    "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan",
-    "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+    *("NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan"),
+    *("<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
 )

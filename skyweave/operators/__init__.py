@@ -1 +1 @@
-"""DataFrame operators that know nothing about aviation and stay balanced when one key is hot."""
+"""General DataFrame operators. They take column names, and stay balanced when one key holds most of the rows."""

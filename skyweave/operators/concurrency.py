@@ -1,20 +1,32 @@
 """Submit independent Spark actions side by side, so that small tables do not queue behind large ones."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from skyweave.storage.scratch import materialize
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """The result of ``action`` for each item. All actions end before the first failure is raised."""
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The result of each action, in order. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
+def run_for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """The result of ``action`` for each item, all run together."""
+    actions = {item: partial(action, item) for item in items}
+    return dict(zip(actions, run_together(spark, *actions.values())))
+
+
+def materialize_all(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize all of the named frames together."""
+    return run_for_each(spark, lambda name: materialize(frames[name]), frames)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyweave.functions.numbers import as_integer, as_number
 from skyweave.functions.text import as_code, as_text, missing_to_null
-from skyweave.model import Kind, RawLayout, TableSpec
+from skyweave.model import Kind, RawField, RawLayout, TableSpec
 
 _READERS = {Kind.TEXT: as_text, Kind.CODE: as_code, Kind.INTEGER: as_integer, Kind.NUMBER: as_number}
 
@@ -23,18 +23,22 @@ def empty_to_null(rows: DataFrame) -> DataFrame:
     return null_missing(rows, [""])
 
 
-def parse_fields(lines: DataFrame, layout: RawLayout, tokens: Sequence[str]) -> DataFrame:
-    """Read each field of the layout as its kind says. Other columns pass through; streams work too."""
-    values = {field.name: _READERS[field.kind](field.name) for field in layout.fields if field.kind in _READERS}
-    return null_missing(lines, tokens, layout.field_names).withColumns(values)
+def parse_fields(lines: DataFrame, fields: Sequence[RawField], tokens: Sequence[str]) -> DataFrame:
+    """Read each of ``fields`` as its kind says, missing ``tokens`` as null. Other columns pass through."""
+    present = null_missing(lines, tokens, [field.name for field in fields])
+    return present.withColumns({field.name: read(field.name) for field in fields if (read := _READERS.get(field.kind))})
+
+
+def to_table_names(lines: DataFrame, layout: RawLayout) -> DataFrame:
+    """Rename the fields that are loaded after the columns that they fill."""
+    return lines.withColumnsRenamed({field: column.name for field, column in layout.targets.items()})
 
 
 def to_table_columns(lines: DataFrame, layout: RawLayout) -> DataFrame:
     """Give parsed fields their table names and keep just the table's columns, in its order."""
-    names = {field: column.name for field, column in layout.targets.items()}
-    return lines.withColumnsRenamed(names).selectExpr(*layout.table.column_names)
+    return to_table_names(lines, layout).selectExpr(*layout.table.column_names)
 
 
 def to_table_types(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Cast to the declared types, halves away from zero. Check first that the values fit."""
-    return rows.selectExpr(*(f"cast({c.name} AS {c.sql_type}) AS {c.name}" for c in table.columns))
+    return rows.selectExpr(*(f"cast({column.name} AS {column.sql_type})" for column in table.columns))

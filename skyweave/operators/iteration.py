@@ -2,20 +2,34 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from skyweave.sources.scratch import snapshot
+from skyweave.storage.scratch import snapshot
 
+Step = Callable[[DataFrame], DataFrame]
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: str) -> DataFrame:
+
+def repeated(step: Step, times: int) -> Step:
+    """Several steps as one plan, in which they share their shuffles of any table that does not change."""
+
+    def steps(state: DataFrame) -> DataFrame:
+        for _ in range(times):
+            state = step(state)
+        return state
+
+    return steps
+
+
+def iterate(state: DataFrame, step: Step, unfinished: Column) -> DataFrame:
     """Apply ``step`` until no row meets the condition ``unfinished``, and return the last state.
 
-    Each state is a snapshot in the shared folder, so plans stay short and a lost executor costs part of
-    one step. The condition is counted while writing, and a state is removed once the next one is safe.
+    Each state is a snapshot in the shared folder, so plans stay short and a lost executor costs part of one step.
+    The condition is counted while writing, and a state is removed once the next one is safe.
     """
     previous = None
     while True:
-        current = snapshot(step(state), unfinished=f"count_if({unfinished})")
+        current = snapshot(step(state), unfinished=F.count_if(unfinished))
         if previous:
             previous.discard()
         if not current.metrics["unfinished"]:

@@ -1,28 +1,57 @@
-"""Joins of many rows, possibly crowded onto one key, to a table derived by grouping.
-
-Nothing here forces a broadcast. Spark broadcasts a side whose size is under its threshold, and shuffles
-otherwise.
-"""
+"""Joins that stay fast when one key, such as a hub airport, holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyweave.storage.scratch import materialize
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the estimated size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def with_true_size(table: DataFrame) -> DataFrame:
+    """Materialize a table that is probably far smaller than its estimate, unless even the estimate is small.
+
+    Spark estimates a filter or an aggregate to be as large as its input. Stored, the table has its real size, which
+    may spare the other side of a ``lookup`` its shuffle.
+    """
+    return table if is_small(table) else materialize(table)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregated ``table`` in such a way that a hot key is split over many tasks.
+    """Join ``rows`` to ``table`` without ever pinning all rows of a hot key to one task.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A table that
-    was just grouped by the join key needs no shuffle, which would pin all rows of a hub to one task.
-    Rebalancing the (smaller) table restores that shuffle and gives Spark its exact size.
+    A small table is broadcast. Otherwise both sides are shuffled, and adaptive execution splits a hot key's
+    partition. It does that only for shuffles that serve the join alone, and not also an aggregate or another join on
+    the same key. Joining on a second copy of the key changes no result, but gives the join shuffles of its own.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    left, right = (side.withColumn("_key_copy", F.col(keys[0])) for side in (rows, table))
+    return left.join(right, [*keys, "_key_copy"], how).drop("_key_copy")
 
 
 def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``column`` occurs in the one-column frame ``keys``. Null never does."""
-    known = keys.distinct().toDF(column).selectExpr(column, f"true AS {flag}")
-    return lookup(rows, known, column, "left").selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
+    known = keys.distinct().toDF(column).withColumn(flag, F.lit(True))
+    return lookup(rows, known, column, "left").fillna({flag: False})
+
+
+def not_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose non-null ``column`` is surely absent from the one-column frame ``keys``.
+
+    As with SQL's ``NOT IN``, a null among the keys might be anything, and leaves no row. Spark's own ``NOT IN``
+    broadcasts the keys however many they are; this does not.
+    """
+    keys = keys.toDF(column)
+    absent = lookup(rows.dropna(subset=[column]), keys, column, "left_anti")
+    return absent.where(~keys.where(F.isnull(column)).exists())
 
 
 def in_role(table: DataFrame, role: str) -> DataFrame:
@@ -38,3 +67,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return rows.repartition(partitions, *keys)
+
+
+def fan_out(rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` that gives many rows for each one. Where the join needs no shuffle, it ``spread``s first."""
+    return lookup(spread(rows, *spread_by) if is_small(table) else rows, table, on)

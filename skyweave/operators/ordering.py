@@ -1,74 +1,80 @@
-"""Order-dependent columns, computed without sorting a whole table or a hot key in one task."""
+"""Order-dependent columns, computed without sorting a whole table or a hot key in one task.
+
+Each function cuts the order into slices, works inside the slices in parallel, and links them through a much smaller
+table with one row per slice.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skyweave.operators.rows import count_by
 
-# How many bits of the 64-bit position each level of ranges drops: rows, then ranges, then ranges of those.
-_ROW_BITS = 16
-_RANGE_BITS = 24
-_SIGN_BIT = "shiftleft(1L, 63)"
+# A range spans 2**15 positions and a region 2**24 ranges, which leaves at most 2**25 regions in a bigint.
+_RANGE_BITS = 15
+_REGION_BITS = 24
 _TIE_SALTS = 256
+_HOUR_SECONDS = 3600
+_BEFORE_ALL_HOURS = -(2**62)
 
 
-def _preceding(sizes: DataFrame, key: str, parent: str, name: str) -> DataFrame:
-    """For each range, the rows in the earlier ranges of the same parent range."""
-    return sizes.selectExpr(key, f"sum(size) OVER (PARTITION BY {parent} ORDER BY {key}) - size AS {name}")
+def _rows_before(partition: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
+    """For a slice of ``_size`` rows, the rows in the earlier slices of its partition."""
+    return F.sum("_size").over(Window.partitionBy(*partition).orderBy(*order)) - F.col("_size")
 
 
 def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
     """Number rows 1 to N by the unique bigint ``position``, in a new first column ``name``.
 
-    Rows are ranked inside fixed ranges of 2**16 positions, and each range is offset by the sizes of those
-    before it, summed in two further levels. Since positions are unique, no window holds more than 2**24
-    entries however they are spaced. Nothing is sampled, so a retried task assigns the same numbers.
+    Rows are ranked inside fixed ranges of positions, and each range is offset by the sizes of those before it, summed
+    in two further levels. Since positions are unique, every window is bounded however they are spaced. Nothing is
+    sampled, so a retried task assigns the same numbers.
     """
-    region, world = f"_range >> {_RANGE_BITS}", f"_region >> {_RANGE_BITS}"
-    ranged = rows.selectExpr("*", f"({position} ^ {_SIGN_BIT}) >>> {_ROW_BITS} AS _range")
-    range_sizes = ranged.groupBy("_range").count().selectExpr("_range", f"{region} AS _region", "count AS size")
-    region_sizes = range_sizes.groupBy("_region").sum("size").toDF("_region", "size")
+    ranged = rows.withColumn("_range", F.shiftright(position, _RANGE_BITS))
+    ranges = count_by(ranged, ["_range"], "_size").withColumn("_region", F.shiftright("_range", _REGION_BITS))
+    regions = ranges.groupBy("_region").agg(F.sum("_size").alias("_size"))
     offsets = (
-        _preceding(range_sizes, "_range", "_region", "in_region")
-        .selectExpr("*", f"{region} AS _region")
-        .join(_preceding(region_sizes, "_region", world, "before_region"), "_region")
-        .selectExpr("_range", "before_region + in_region AS _offset")
+        ranges.withColumn("_in_region", _rows_before(["_region"], ["_range"]))
+        .join(regions.select("_region", _rows_before([], ["_region"]).alias("_before_region")), "_region")
+        .selectExpr("_range", "_before_region + _in_region AS _offset")
     )
-    number = f"_offset + row_number() OVER (PARTITION BY _range ORDER BY {position})"
-    return ranged.join(offsets, "_range").selectExpr(f"{number} AS {name}", *rows.columns)
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(position))
+    return ranged.join(offsets, "_range").select(number.alias(name), *rows.columns)
 
 
 def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add ``name``, the next later ``time`` of the same key; times are unique per key, and null is earliest.
+    """Add ``name``, the next later ``time`` of the same key. Times are unique per key, and null is earliest.
 
-    A key's rows are ordered within each hour separately. The last row of an hour takes the first time of
-    the key's next busy hour, so a key with a huge history is spread over as many tasks as it has hours.
+    A key's rows are ordered within each hour separately. The last row of an hour takes the first time of the key's
+    next busy hour, so a key with a huge history is spread over as many tasks as it has hours.
     """
-    key = ", ".join(keys)
-    hourly = rows.selectExpr("*", f"coalesce(floor(unix_seconds({time}) / 3600), {_SIGN_BIT}) AS _hour")
+    hour = F.coalesce(F.floor(F.unix_seconds(time) / _HOUR_SECONDS), F.lit(_BEFORE_ALL_HOURS))
+    hourly = rows.withColumn("_hour", hour)
     later = (
         hourly.groupBy(*keys, "_hour")
-        .agg({time: "min"})
-        .toDF(*keys, "_hour", "first")
-        .selectExpr(*keys, "_hour", f"lead(first) OVER (PARTITION BY {key} ORDER BY _hour) AS _later")
+        .agg(F.min(time).alias("_first"))
+        .withColumn("_later", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_hour")))
     )
-    within = f"lead({time}) OVER (PARTITION BY {key}, _hour ORDER BY {time})"
-    return hourly.join(later, [*keys, "_hour"]).selectExpr(*rows.columns, f"coalesce({within}, _later) AS {name}")
+    within = F.lead(time).over(Window.partitionBy(*keys, "_hour").orderBy(time))
+    return hourly.join(later, [*keys, "_hour"]).select(*rows.columns, F.coalesce(within, "_later").alias(name))
 
 
 def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, id_column: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by descending ``count``; ties fall in a fixed but arbitrary order.
 
-    Rows are ranked within their count and a salt, behind the running size of the earlier such slices.
-    Counts that add up to n take fewer than ``sqrt(2n)`` values, so even a huge group has few slices.
+    Rows are ranked within their count and a salt, behind the running size of the earlier such slices. Counts that add
+    up to n take fewer than ``sqrt(2n)`` values, so even a huge group has few slices.
     """
-    key = ", ".join(keys)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({id_column}), {_TIE_SALTS}) AS _salt")
-    slice_columns = [*keys, count, "_salt"]
-    offsets = (
-        salted.groupBy(*slice_columns)
-        .agg({"*": "count"})
-        .toDF(*slice_columns, "_size")
-        .selectExpr(*slice_columns, f"sum(_size) OVER (PARTITION BY {key} ORDER BY {count} DESC, _salt) - _size AS _offset")
-    )
-    number = f"_offset + row_number() OVER (PARTITION BY {', '.join(slice_columns)} ORDER BY {id_column})"
-    return salted.join(offsets, slice_columns).selectExpr(*rows.columns, f"{number} AS {name}")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(id_column), _TIE_SALTS))
+    slice_key = [*keys, count, "_salt"]
+    offsets = count_by(salted, slice_key, "_size").withColumn("_offset", _rows_before(keys, [F.desc(count), "_salt"]))
+    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*slice_key).orderBy(id_column))
+    return salted.join(offsets, slice_key).select(*rows.columns, number.alias(name))
+
+
+def with_numbers_up_to(rows: DataFrame, last: str, name: str, page: int = 4096) -> DataFrame:
+    """One row for each number from 1 to the column ``last``, made in pages so that no array grows with the data."""
+    first = F.col("_first")
+    pages = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(page))))
+    return pages.withColumn(name, F.explode(F.sequence(first, F.least(first + (page - 1), last)))).drop("_first")

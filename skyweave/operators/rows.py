@@ -1,4 +1,4 @@
-"""Splitting, stacking and ranking of rows."""
+"""Splitting, stacking, counting and ranking of rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,8 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyweave.functions.text import sql_literal
-
 Order = Sequence[Column | str]
 
 
@@ -18,28 +16,25 @@ class Split(NamedTuple):
     accepted: DataFrame
     rejected: DataFrame
 
-    def select(self, *columns: str) -> "Split":
-        return Split(self.accepted.selectExpr(*columns), self.rejected.selectExpr(*columns))
-
 
-def split_rows(rows: DataFrame, condition: str) -> Split:
+def split_rows(rows: DataFrame, condition: Column) -> Split:
     """Send every row to exactly one side; a condition that is null rejects the row."""
-    return Split(rows.where(condition), rows.where(f"({condition}) IS NOT TRUE"))
+    return Split(rows.where(condition), rows.where(~condition.eqNullSafe(True)))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+    """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all frames, with each frame's name in a new first column."""
-    return stack(frame.selectExpr(f"{sql_literal(name)} AS {label}", "*") for name, frame in frames.items())
+    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def null_count_sql(columns: Sequence[str]) -> str:
-    """SQL for the number of nulls in all of ``columns`` over a group."""
-    return " + ".join(f"count_if({column} IS NULL)" for column in columns)
+def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each combination of ``keys``, nulls included, with its number of rows in the column ``name``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def top(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
@@ -48,14 +43,20 @@ def top(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
     return ordered if limit is None else ordered.limit(limit)
 
 
+def indexed_top(rows: DataFrame, order: Order, limit: int, index: str) -> DataFrame:
+    """The first ``limit`` rows, each with a different ``index`` from 0 up. Only those few meet in one task."""
+    chosen = top(rows, order, limit).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("chosen"))
+    return chosen.select(F.posexplode("chosen").alias(index, "row")).select(index, "row.*")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every map task before the shuffle, so a group of any size reaches its
-    reducer as at most ``limit`` rows per task.
+    Spark applies the limit in every map task before the shuffle, so a group of any size reaches its reducer as at
+    most ``limit`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(f"{rank} <= {limit}")
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -1,36 +1,45 @@
 """An exact edit-distance join that never compares every text with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.operators.joins import lookup
+
 
 def join_within_edits(
     rows: DataFrame, text: str, targets: DataFrame, target_text: str, max_edits: int, distance: str
 ) -> DataFrame:
     """Pair rows with the targets at most ``max_edits`` edits away, and add that ``distance``.
 
-    Each target is cut into ``max_edits + 1`` segments. The edits cannot touch them all, so one segment
-    stands unchanged in the other text, at most ``max_edits`` places from where it was (Li et al.,
-    "Pass-Join", 2011). That makes it an equi-join. A pair comes once for each way in which it matches.
+    Each target is cut into ``max_edits + 1`` segments. The edits cannot touch them all, so one segment stands unchanged
+    in the other text, at most ``max_edits`` places from where it was (Li et al., "Pass-Join", 2011). That makes it an
+    equi-join. A pair comes once for each way in which it matches.
     """
-    segments = max_edits + 1
-    start, end = f"_length * _segment DIV {segments}", f"_length * (_segment + 1) DIV {segments}"
-
-    def with_pieces(frame: DataFrame, column: str, shift: str) -> DataFrame:
-        numbered = frame.withColumn("_segment", F.expr(f"explode(sequence(0, {max_edits}))"))
-        inside = numbered.where(f"{start} + {shift} >= 0 AND {end} + {shift} <= length({column})")
-        return inside.withColumn("_piece", F.expr(f"substr({column}, {start} + {shift} + 1, {end} - {start})"))
-
-    index = with_pieces(targets.withColumn("_length", F.length(target_text)), target_text, "0")
+    in_place = targets.withColumns({"_length": F.length(target_text), "_shift": F.lit(0)})
     guesses = (
-        rows.withColumn("_growth", F.expr(f"explode(sequence(-{max_edits}, {max_edits}))"))
-        .withColumn("_shift", F.expr(f"explode(sequence(-{max_edits}, {max_edits}))"))
-        .where(f"abs(_shift) + abs(_growth - _shift) <= {max_edits}")
-        .withColumn("_length", F.expr(f"length({text}) - _growth"))
+        rows.withColumn("_growth", _each_between(-max_edits, max_edits))
+        .withColumn("_shift", _each_between(-max_edits, max_edits))
+        .where(F.expr("abs(_shift) + abs(_growth - _shift)") <= max_edits)
+        .withColumn("_length", F.length(text) - F.col("_growth"))
     )
+    index = _with_pieces(in_place, target_text, max_edits + 1).drop("_shift")
     return (
-        with_pieces(guesses, text, "_shift")
-        .join(index, ["_length", "_segment", "_piece"])
+        lookup(_with_pieces(guesses, text, max_edits + 1), index, ["_length", "_segment", "_piece"])
         .select(*rows.columns, *targets.columns, F.levenshtein(text, target_text, max_edits).alias(distance))
-        .where(f"{distance} >= 0")
+        .where(F.col(distance) >= 0)
+    )
+
+
+def _each_between(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
+def _with_pieces(rows: DataFrame, text: str, segments: int) -> DataFrame:
+    """For each ``_segment`` of a target of ``_length``, the ``_piece`` of ``text`` that lies ``_shift`` places on."""
+    length, segment = F.col("_length"), F.col("_segment")
+    start, end = (F.floor(length * boundary / segments) + F.col("_shift") for boundary in (segment, segment + 1))
+    return (
+        rows.withColumn("_segment", _each_between(0, segments - 1))
+        .where((start >= 0) & (end <= F.length(text)))
+        .withColumn("_piece", F.substr(text, start + 1, end - start))
     )

@@ -1,20 +1,22 @@
 """Exact spatial joins on a sphere, as equi-joins on grid cells.
 
-Inputs have an id column and ``latitude`` and ``longitude`` as doubles. The grid divides the cube around
-the unit sphere, so it has no seam at the date line and does not pinch at the poles.
+Inputs have an id column, and ``latitude`` and ``longitude`` as doubles. The grid divides the cube around the unit
+sphere, so it has no seam at the date line and does not pinch at the poles.
 """
 
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyweave.functions.geo import EARTH_RADIUS_KM, great_circle_km, unit_vector
+from skyweave.functions.geo import EARTH_RADIUS_KM, km_to, unit_vector
+from skyweave.operators.joins import in_role, lookup
 from skyweave.operators.rows import keep_first
-from skyweave.sources.scratch import materialize, snapshot
+from skyweave.storage.scratch import materialize, snapshot
 
 _AXES = ("x", "y", "z")
+_POSITION = ("latitude", "longitude")
 # Added to every bound, so that rounding cannot exclude a true match. It is about 6 mm.
 _SLACK = 1e-9
 
@@ -23,59 +25,52 @@ _LEVELS = 10
 _LEVEL_BITS = 2
 _AXIS_BITS = _LEVELS * _LEVEL_BITS
 _LEAF_SITES = 128
-# Level n has at most 64 ** n cells, whatever the data.
+# Level n has at most 64 ** n cells whatever the data, so the first three can always be broadcast.
 _BROADCAST_LEVELS = 3
 
 
 def pairs_within(points: DataFrame, id_column: str, keys: list[str], km: float) -> DataFrame:
-    """Pairs of points with equal ``keys`` at most ``km`` apart: the smaller id, ``other_<id>``, ``distance_km``.
+    """Pairs of points with equal ``keys`` at most ``km`` apart: the smaller id, ``other_<id>`` and ``distance_km``.
 
     A point meets only the cells that its radius touches, so a key that many points share is split by place.
     """
     radius = 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2) + _SLACK
-    side = 4 * radius
-    other_id, cell = f"other_{id_column}", [f"cell_{axis}" for axis in _AXES]
+    other_id = f"other_{id_column}"
+
+    def cell(axis: str, offset: float = 0.0) -> Column:
+        return F.floor((F.col(axis) + offset) / (4 * radius))
+
     probes = located = points.withColumns(unit_vector())
     for axis in _AXES:
-        touched = f"sequence(floor(({axis} - {radius}D) / {side}D), floor(({axis} + {radius}D) / {side}D))"
-        probes = probes.selectExpr("*", f"explode({touched}) AS cell_{axis}")
-    residents = located.selectExpr(
-        *keys,
-        *(f"floor({axis} / {side}D) AS cell_{axis}" for axis in _AXES),
-        *(f"{column} AS other_{column}" for column in (id_column, "latitude", "longitude")),
+        probes = probes.withColumn(axis, F.explode(F.sequence(cell(axis, -radius), cell(axis, radius))))
+    residents = located.withColumns({axis: cell(axis) for axis in _AXES}).withColumnsRenamed(
+        {column: f"other_{column}" for column in (id_column, *_POSITION)}
     )
-    distance = great_circle_km("latitude", "longitude", "other_latitude", "other_longitude")
     return (
-        probes.join(residents, [*keys, *cell])
-        .where(f"{id_column} < {other_id}")
-        .select(id_column, other_id, distance.alias("distance_km"))
-        .where(f"distance_km <= {km}D")
+        lookup(probes, residents, [*_AXES, *keys])
+        .where(F.col(id_column) < F.col(other_id))
+        .select(id_column, other_id, km_to("other").alias("distance_km"))
+        .where(F.col("distance_km") <= km)
     )
 
 
 def nearest_point(points: DataFrame, targets: DataFrame, id_column: str) -> DataFrame:
     """Each point's id with ``nearest_<id>`` and ``distance_km`` of the closest target; ties to the smallest id.
 
-    Targets are summarised in nested cells, each with a ball around its content. A point starts with the
-    distance that its own cells guarantee, and descends only into cells whose ball could hold something
-    closer, so a dense cluster is opened only on the side that faces it. Without targets both are null.
+    Targets are summarised in nested cells, each with a ball around its content. A point starts with the distance that
+    its own cells guarantee, and descends only into cells whose ball could hold something closer, so a dense cluster
+    is opened only on the side that faces it. Without targets both columns are null.
     """
     nearest_id = f"nearest_{id_column}"
-    positions = targets.groupBy("latitude", "longitude").agg(F.expr(f"min({id_column}) AS {nearest_id}"))
-    sites = materialize(_on_grid(positions))
-    tree = snapshot(_summarise_cells(sites), crowded=f"max(level) FILTER (WHERE size > {_LEAF_SITES})")
+    sites = materialize(_on_grid(targets.groupBy(*_POSITION).agg(F.min(id_column).alias(id_column))))
+    tree = snapshot(_summarise_cells(sites), crowded=F.max(F.when(F.col("sites") > _LEAF_SITES, F.col("level"))))
     depth = min((tree.metrics["crowded"] or 0) + 1, _LEVELS)
 
-    point = [id_column, "latitude", "longitude", *_AXES]
-    search = _first_bounds(_on_grid(points), point, tree.rows)
+    search = _start_search(_on_grid(points.select(id_column, *_POSITION)), tree.rows)
     for level in range(1, depth + 1):
-        cells = tree.rows.where(f"level = {level}")
-        search = _descend(search, point, F.broadcast(cells) if level <= _BROADCAST_LEVELS else cells)
-    leaves = sites.selectExpr(
-        f"code & {_level_mask(depth)} AS entry", nearest_id, "latitude AS site_latitude", "longitude AS site_longitude"
-    )
-    distance = great_circle_km("latitude", "longitude", "site_latitude", "site_longitude")
-    found = search.join(leaves, "entry").select(id_column, nearest_id, distance.alias("distance_km"))
+        search = _descend(search, id_column, tree.rows, level)
+    leaves = in_role(sites, "nearest").withColumn("entry", _cell_at(depth, "nearest_code"))
+    found = lookup(search, leaves, "entry").select(id_column, nearest_id, km_to("nearest").alias("distance_km"))
     return points.select(id_column).join(keep_first(found, [id_column], ["distance_km", nearest_id]), id_column, "left")
 
 
@@ -83,69 +78,81 @@ def _pack(*indexes: int) -> int:
     return sum(index << (_AXIS_BITS * place) for place, index in enumerate(indexes))
 
 
-def _level_mask(level: int) -> str:
-    """The literal that reduces a grid ``code`` to the id of its cell at ``level``."""
+def _level_mask(level: int) -> int:
+    """The bits of a grid code that name its cell at ``level``."""
     kept = (1 << _AXIS_BITS) - (1 << (_AXIS_BITS - level * _LEVEL_BITS))
-    return f"{_pack(kept, kept, kept)}L"
+    return _pack(kept, kept, kept)
+
+
+def _cell_at(level: int, code: str) -> Column:
+    return F.col(code).bitwiseAND(_level_mask(level))
 
 
 def _on_grid(points: DataFrame) -> DataFrame:
     """Add the unit vector and ``code``, its three indexes in the finest grid packed into one number."""
     steps = 1 << _AXIS_BITS
-    code = " + ".join(
-        f"shiftleft(least(floor(({axis} + 1) * {steps // 2}), {steps - 1}), {_AXIS_BITS * place})"
-        for place, axis in enumerate(_AXES)
-    )
-    return points.withColumns(unit_vector()).selectExpr("*", f"{code} AS code")
+    x, y, z = (F.least(F.floor((F.col(axis) + 1) * (steps // 2)), F.lit(steps - 1)) for axis in _AXES)
+    return points.withColumns(unit_vector()).withColumn("code", x + steps * (y + steps * z))
 
 
 def _in_own_cells(points: DataFrame) -> DataFrame:
-    cells = ", ".join(f"{level}, code & {_level_mask(level)}" for level in range(1, _LEVELS + 1))
-    return points.selectExpr("*", f"stack({_LEVELS}, {cells}) AS (level, cell)")
+    """Each point once per ``level``, with its ``cell`` and the ``entry`` to it: its parent, or itself at the top."""
+    masks = F.lit([_level_mask(max(level, 1)) for level in range(_LEVELS + 1)])
+    level, code = F.col("level"), F.col("code")
+    return points.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(_LEVELS)))).withColumns(
+        {"cell": code.bitwiseAND(masks[level]), "entry": code.bitwiseAND(masks[level - 1])}
+    )
 
 
 def _summarise_cells(sites: DataFrame) -> DataFrame:
-    """Every occupied cell with its size and ball. A search enters it by its parent's id, or its own at the top."""
-    entry_masks = ", ".join(_level_mask(max(level - 1, 1)) for level in range(_LEVELS + 1))
-    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
+    """Every occupied cell with its number of ``sites``, and the centre and ``radius`` of a ball around them."""
+    diagonal = _length(*(F.max(axis) - F.min(axis) for axis in _AXES))
     return (
         _in_own_cells(sites)
-        .groupBy("level", "cell")
+        .groupBy("level", "entry", "cell")
         .agg(
-            F.expr(f"cell & array({entry_masks})[level] AS entry"),
-            F.expr("count(*) AS size"),
-            *(F.expr(f"(min({axis}) + max({axis})) / 2 AS centre_{axis}") for axis in _AXES),
-            F.expr(f"sqrt({diagonal}) / 2 + {_SLACK}D AS radius"),
+            F.count("*").alias("sites"),
+            *(((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in _AXES),
+            (diagonal / 2 + _SLACK).alias("radius"),
         )
     )
 
 
+def _length(x: Column, y: Column, z: Column) -> Column:
+    return F.sqrt(x * x + y * y + z * z)
+
+
 def _with_reach(pairs: DataFrame) -> DataFrame:
     """For a point and a cell, add the least and the greatest straight distance to anything in the cell."""
-    to_centre = "sqrt(" + " + ".join(f"({axis} - centre_{axis}) * ({axis} - centre_{axis})" for axis in _AXES) + ")"
-    return pairs.selectExpr("*", f"{to_centre} - radius AS nearest", f"{to_centre} + radius AS farthest")
+    return pairs.selectExpr(
+        "*",
+        "sqrt(pow(x - centre_x, 2) + pow(y - centre_y, 2) + pow(z - centre_z, 2)) AS to_centre",
+        "to_centre - radius AS least_reach",
+        "to_centre + radius AS greatest_reach",
+    )
 
 
-def _first_bounds(points: DataFrame, point: list[str], cells: DataFrame) -> DataFrame:
-    """Start each point at all top cells, with a ``bound`` within which it is sure to find a site."""
+def _start_search(points: DataFrame, tree: DataFrame) -> DataFrame:
+    """Start each point at every top cell, with a ``bound`` within which it is sure to find a site."""
     corners = range(0, 1 << _AXIS_BITS, 1 << (_AXIS_BITS - _LEVEL_BITS))
     top_cells = ", ".join(f"{_pack(*corner)}L" for corner in product(corners, repeat=len(_AXES)))
     return (
-        _with_reach(_in_own_cells(points).join(cells, ["level", "cell"], "left"))
-        .groupBy(*point)
-        .agg(F.expr("coalesce(min(farthest), double('infinity')) AS bound"))
-        .selectExpr("*", f"explode(array({top_cells})) AS entry")
+        _with_reach(lookup(_in_own_cells(points).drop("entry"), tree, ["cell", "level"], "left"))
+        .groupBy(*points.drop("code").columns)
+        .agg(F.coalesce(F.min("greatest_reach"), F.lit(math.inf)).alias("bound"))
+        .withColumn("entry", F.expr(f"explode(array({top_cells}))"))
     )
 
 
-def _descend(search: DataFrame, point: list[str], cells: DataFrame) -> DataFrame:
-    """Open the candidate cells, tighten each point's bound by their children and keep those within it."""
+def _descend(search: DataFrame, id_column: str, tree: DataFrame, level: int) -> DataFrame:
+    """Open the cells of ``level`` that each point may enter, tighten its bound by them and keep those within it."""
+    cells = tree.where(F.col("level") == level)
+    opened = search.join(F.broadcast(cells), "entry") if level <= _BROADCAST_LEVELS else lookup(search, cells, "entry")
+    tightest = F.least("bound", F.min("greatest_reach").over(Window.partitionBy(id_column)))
     return (
-        _with_reach(search.join(cells, "entry"))
-        .where("nearest <= bound")
-        .selectExpr(
-            *point, "cell AS entry", "nearest", f"least(bound, min(farthest) OVER (PARTITION BY {point[0]})) AS bound"
-        )
-        .where("nearest <= bound")
-        .drop("nearest")
+        _with_reach(opened)
+        .where("least_reach <= bound")
+        .withColumns({"bound": tightest, "entry": F.col("cell")})
+        .where("least_reach <= bound")
+        .selectExpr(*search.columns)
     )

@@ -1,17 +1,18 @@
 """The cleaning job: five raw files in, six clean and four review CSV outputs out."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.cleaning.release import CleanedRelease, clean_release
+from skyweave.cleaning.release import clean_release
 from skyweave.model import DEFAULT_MISSING_TOKENS
-from skyweave.operators.concurrency import concurrently
+from skyweave.operators.concurrency import run_for_each, run_together
 from skyweave.quality.constraints import foreign_key_report
 from skyweave.sources.csv import write_headed
-from skyweave.sources.datasets import Release, csv_path
+from skyweave.sources.datasets import Network, Release, csv_path
 
 log = logging.getLogger(__name__)
 
@@ -23,22 +24,26 @@ class Export(NamedTuple):
     missing_references: dict[str, int]
 
 
-def write_outputs(spark: SparkSession, cleaned: CleanedRelease, csv_dir: str) -> DataFrame:
-    """Replace the ten CSV outputs in ``csv_dir``, and describe what each one holds."""
-    outputs = cleaned.outputs()
-    written = concurrently(spark, lambda name: write_headed(outputs[name], csv_path(csv_dir, name)), outputs)
-    return spark.createDataFrame(
-        [(name, *facts) for name, facts in written.items()],
-        "file_name string, header string, row_count bigint, empty_fields bigint",
-    )
+def write_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], csv_dir: str) -> DataFrame:
+    """Replace the named CSV ``outputs`` in ``csv_dir``, and describe what each one holds."""
+    written = run_for_each(spark, lambda name: write_headed(outputs[name], csv_path(csv_dir, name)), outputs)
+    summary = [{"file_name": name, **facts._asdict()} for name, facts in written.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(summary))
 
 
 def export_cleaned_files(
     spark: SparkSession, raw_dir: str, csv_dir: str, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
 ) -> Export:
     """Clean the raw files in ``raw_dir``, write the results to ``csv_dir`` and report missing keys."""
-    cleaned = clean_release(spark, Release.from_files(spark, raw_dir, missing_tokens))
-    missing = dict(foreign_key_report(cleaned.network).collect())
+    cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens))
+    files, missing = run_together(
+        spark, lambda: write_outputs(spark, cleaned.outputs, csv_dir), lambda: _report_missing(cleaned.network)
+    )
+    return Export(files, missing)
+
+
+def _report_missing(network: Network) -> dict[str, int]:
+    missing = dict(foreign_key_report(network).collect())
     for relationship, count in missing.items():
         log.log(logging.WARNING if count else logging.INFO, "%s: %d missing", relationship, count)
-    return Export(write_outputs(spark, cleaned, csv_dir), missing)
+    return missing

@@ -8,14 +8,14 @@ from skyweave.cleaning.release import connection_network
 from skyweave.plans import upsert
 from skyweave.sources.catalog import replace_table
 from skyweave.sources.datasets import Network, Release
-from skyweave.sources.scratch import new_output_folder
+from skyweave.storage.scratch import new_output_folder
 
 
 def raw_to_one_stop(
     spark: SparkSession, data_dir: str, start_iata: str = DEFAULT_START, limit: int | None = 50
 ) -> DataFrame:
     """Clean and validate the raw release, and rank the destinations that one connection opens up in it."""
-    network = connection_network(spark, Release.from_parquet(spark, data_dir))
+    network = connection_network(Release.from_parquet(spark, data_dir))
     return one_stop.one_stop_destinations(network, start_iata, limit)
 
 

@@ -6,7 +6,7 @@ from skyweave.changes.releases import incoming_airports, merge_rows
 from skyweave.model import AIRPORT
 from skyweave.sources.csv import write_headed
 from skyweave.sources.datasets import Release, csv_path, dataset_path, read_dataset
-from skyweave.sources.files import Versions
+from skyweave.storage.files import Versions
 
 
 def upsert_airports(release: Release, loaded: DataFrame, folder: str) -> DataFrame:
@@ -19,10 +19,10 @@ def upsert_airports(release: Release, loaded: DataFrame, folder: str) -> DataFra
     versions = Versions(spark, folder)
     if versions.current_path() is None:
         with versions.writing() as path:
-            loaded.write.parquet(dataset_path(path, AIRPORT.dataset), "overwrite")
+            loaded.write.parquet(dataset_path(path, AIRPORT.dataset))
     incoming = incoming_airports(release)
     merged = merge_rows(read_dataset(spark, versions.current_path(), AIRPORT), incoming.accepted, "airport_id")
     with versions.writing() as path:
         write_headed(incoming.rejected, csv_path(path, "quarantined_airports"))
-        merged.write.parquet(dataset_path(path, AIRPORT.dataset), "overwrite")
+        merged.write.parquet(dataset_path(path, AIRPORT.dataset))
     return spark.read.schema(merged.schema).parquet(dataset_path(path, AIRPORT.dataset))

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from skyweave.cleaning.release import clean_release
 from skyweave.model import DEFAULT_MISSING_TOKENS
+from skyweave.operators.concurrency import run_together
 from skyweave.operators.fields import empty_to_null, to_table_types
 from skyweave.plans.export import write_outputs
 from skyweave.quality.constraints import check_load_rules, repair_country_codes
 from skyweave.sources.catalog import Warehouse
 from skyweave.sources.datasets import Network, Release
-from skyweave.sources.scratch import snapshot
+from skyweave.storage.scratch import snapshot
 
 log = logging.getLogger(__name__)
 
 
 def _gate(network: Network) -> tuple[DataFrame, bool]:
     """The report on the load rules, and whether all of them hold."""
-    report = snapshot(check_load_rules(network), broken="sum(broken_rows)")
+    report = snapshot(check_load_rules(network), broken=F.sum("broken_rows"))
     if report.metrics["broken"]:
         log.warning("%d rows break a load rule", report.metrics["broken"])
     return report.rows, not report.metrics["broken"]
@@ -44,10 +45,11 @@ def build_warehouse(
     Otherwise the published tables stay as they were, and the exports show what needs fixing.
     """
     spark = warehouse.spark
-    cleaned = clean_release(spark, Release.from_files(spark, raw_dir, missing_tokens))
-    write_outputs(spark, cleaned, csv_dir)
+    cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens))
     candidate = cleaned.network.transform(lambda rows, _: empty_to_null(rows))
-    report, passed = _gate(candidate)
+    (report, passed), _ = run_together(
+        spark, lambda: _gate(candidate), lambda: write_outputs(spark, cleaned.outputs, csv_dir)
+    )
     if passed:
         warehouse.replace_tables(candidate.transform(to_table_types))
     return report.drop("null_fields").withColumn("published", F.lit(passed))

@@ -2,77 +2,79 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.functions.aggregates import null_count
 from skyweave.functions.text import blank_to_null
 from skyweave.model import AIRLINE, AIRPORT, FOREIGN_KEYS, ROUTE, TABLES, ColumnSpec, ForeignKey, TableSpec
-from skyweave.operators.joins import flag_known, lookup
-from skyweave.operators.rows import null_count_sql, stack_labelled
+from skyweave.operators.joins import flag_known, lookup, with_true_size
+from skyweave.operators.rows import count_by, stack_labelled
 from skyweave.sources.datasets import Network
 
 # Route ids are made by cleaning. The other foreign keys come from the data, and are worth reporting on.
 SOURCED_FOREIGN_KEYS = tuple(key for key in FOREIGN_KEYS if key.parent is not ROUTE)
 
 
-def misfit_sql(value: str, column: ColumnSpec) -> str:
-    """SQL that is true where ``value`` exceeds the size or, once rounded, the range of ``column``."""
+def misfit(value: str, column: ColumnSpec) -> Column:
+    """Whether ``value`` exceeds the size or, once rounded, the range of ``column``. A null does not."""
     if column.size is not None:
-        return f"length({value}) > {column.size}"
-    return f"({value} IS NOT NULL AND try_cast({value} AS {column.sql_type}) IS NULL)"
+        return F.expr(f"{value} IS NOT NULL AND length({value}) > {column.size}")
+    return F.expr(f"{value} IS NOT NULL AND try_cast({value} AS {column.sql_type}) IS NULL")
 
 
-def row_fits_sql(table: TableSpec) -> str:
-    """SQL that is true where a row has all required values and each fits its column. It is never null."""
-    faults = [f"{column.name} IS NULL" for column in table.columns if column.required]
-    faults += [misfit_sql(column.name, column) for column in table.columns]
-    return f"(({' OR '.join(faults)}) IS NOT TRUE)"
+def row_fits(table: TableSpec) -> Column:
+    """Whether a row has all required values and each of its values fits its column. It is never null."""
+    lacking = [F.isnull(column.name) for column in table.columns if column.required]
+    return ~F.greatest(*lacking, *(misfit(column.name, column) for column in table.columns))
 
 
 def repair_country_codes(network: Network) -> Network:
     """An airport's or airline's country code of only spaces means that it has none."""
-    return network.transform(
-        lambda rows, table: rows.withColumn("iso_code", blank_to_null("iso_code"))
-        if table in (AIRPORT, AIRLINE)
-        else rows
-    )
+
+    def repair(rows: DataFrame, table: TableSpec) -> DataFrame:
+        return rows.withColumn("iso_code", blank_to_null("iso_code")) if table in (AIRPORT, AIRLINE) else rows
+
+    return network.transform(repair)
+
+
+def _children(network: Network, key: ForeignKey) -> DataFrame:
+    return repair_country_codes(network).table(key.child).where(F.isnotnull(key.column))
 
 
 def _parent_keys(network: Network, key: ForeignKey) -> DataFrame:
-    return network.table(key.parent).selectExpr(f"{key.parent_column} AS {key.column}")
+    return network.table(key.parent).select(F.col(key.parent_column).alias(key.column))
 
 
-def orphans(network: Network, key: ForeignKey) -> DataFrame:
-    """The child rows whose value is neither null nor a key of the parent."""
-    children = repair_country_codes(network).table(key.child).where(f"{key.column} IS NOT NULL")
-    return children.join(_parent_keys(network, key), key.column, "left_anti")
+def missing_keys(network: Network, key: ForeignKey) -> DataFrame:
+    """The distinct non-null child values that the parent lacks."""
+    values = _children(network, key).select(key.column).distinct()
+    return values.join(_parent_keys(network, key), key.column, "left_anti")
 
 
 def check_foreign_keys(network: Network, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """One row per foreign key and orphan, named by the orphan's own primary key."""
 
-    def violations(key: ForeignKey) -> DataFrame:
+    def orphans(key: ForeignKey) -> DataFrame:
         child_id, *child_code = key.child.primary_key
-        return orphans(network, key).selectExpr(
-            f"{child_id} AS child_id",
-            f"string({child_code[0] if child_code else 'NULL'}) AS child_code",
-            f"string({key.column}) AS missing_value",
+        return lookup(_children(network, key), _parent_keys(network, key), key.column, "left_anti").select(
+            F.col(child_id).alias("child_id"),
+            (F.col(*child_code) if child_code else F.lit(None)).cast("string").alias("child_code"),
+            F.col(key.column).cast("string").alias("missing_value"),
         )
 
-    return stack_labelled("constraint_name", {key.name: violations(key) for key in keys})
+    return stack_labelled("constraint_name", {key.name: orphans(key) for key in keys})
 
 
 def foreign_key_report(network: Network, keys: Sequence[ForeignKey] = SOURCED_FOREIGN_KEYS) -> DataFrame:
     """One row per foreign key, with the number of distinct values that the parent lacks."""
-    counts = {
-        key.label: orphans(network, key).selectExpr(f"count(DISTINCT {key.column}) AS missing_references")
-        for key in keys
-    }
+    counts = {key.label: count_by(missing_keys(network, key), [], "missing_references") for key in keys}
     return stack_labelled("relationship", counts)
 
 
 def row_counts(network: Network) -> DataFrame:
-    counts = {table.name: network.table(table).selectExpr("count(*) AS row_count") for table in TABLES}
+    """One row per table, also an empty one."""
+    counts = {table.name: count_by(network.table(table), [], "row_count") for table in TABLES}
     return stack_labelled("table_name", counts)
 
 
@@ -82,27 +84,27 @@ def flag_broken_rows(network: Network, table: TableSpec) -> DataFrame:
     Every holder of a repeated key is broken. A parent row counts as a parent even if it is broken itself.
     """
     rows = flagged = network.table(table)
-    faults = [f"NOT {row_fits_sql(table)}"]
+    broken = ~row_fits(table)
     for columns in (table.primary_key, *table.unique):
         holders = "_".join([*columns, "holders"])
-        repeated = rows.groupBy(*columns).agg(F.expr(f"count(*) AS {holders}")).where(f"{holders} > 1")
-        flagged = lookup(flagged, repeated, columns, "left")
-        faults.append(f"{holders} IS NOT NULL")
+        repeated = count_by(rows, columns, holders).where(F.col(holders) > 1)
+        flagged = lookup(flagged, with_true_size(repeated), columns, "left")
+        broken |= F.isnotnull(holders)
     for key in FOREIGN_KEYS:
         if key.child is table:
             flagged = flag_known(flagged, key.column, _parent_keys(network, key), key.name)
-            faults.append(f"({key.column} IS NOT NULL AND NOT {key.name})")
-    return flagged.selectExpr(*table.column_names, f"{' OR '.join(faults)} AS broken")
+            broken |= F.isnotnull(key.column) & ~F.col(key.name)
+    return flagged.select(*table.column_names, broken.alias("broken"))
 
 
 def check_load_rules(network: Network) -> DataFrame:
     """One row per table: its rows, its null fields, and its rows that break a load rule."""
-    summaries = {
-        table.name: flag_broken_rows(network, table).selectExpr(
-            "count(*) AS row_count",
-            f"{null_count_sql(table.column_names)} AS null_fields",
-            "count_if(broken) AS broken_rows",
+
+    def summary(table: TableSpec) -> DataFrame:
+        return flag_broken_rows(network, table).agg(
+            F.count("*").alias("row_count"),
+            null_count(table.column_names).alias("null_fields"),
+            F.count_if("broken").alias("broken_rows"),
         )
-        for table in TABLES
-    }
-    return stack_labelled("table_name", summaries)
+
+    return stack_labelled("table_name", {table.name: summary(table) for table in TABLES})

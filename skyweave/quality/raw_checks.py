@@ -1,14 +1,14 @@
 """Checks on every line of a raw release, before cleaning hides nulls and repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.cleaning.dimensions import clean_countries
 from skyweave.functions.text import as_text
 from skyweave.model import LAYOUTS, RAW_COUNTRIES, ColumnSpec, RawLayout
 from skyweave.operators.fields import null_missing, parse_fields
-from skyweave.operators.rows import stack_labelled
-from skyweave.quality.constraints import misfit_sql
+from skyweave.operators.rows import count_by, stack_labelled
+from skyweave.quality.constraints import misfit
 from skyweave.sources.datasets import Release
 
 
@@ -16,16 +16,16 @@ def check_primary_key(release: Release) -> DataFrame:
     """Keys that have a null part or stand on several lines."""
 
     def violations(layout: RawLayout) -> DataFrame:
-        has_null = " OR ".join(f"{column} IS NULL" for column in layout.key)
-        parts = ", ".join(f"coalesce(string({column}), '')" for column in layout.key)
+        parts = F.array(*layout.key).cast("array<string>")
+        has_null = F.exists(parts, F.isnull)
         return (
-            release.parsed(layout)
+            release.parsed(layout, *layout.key)
             .groupBy(*layout.key)
-            .agg(F.expr("count(*) AS row_count"), F.expr("min(line_no) AS first_line_no"))
-            .where(f"row_count > 1 OR {has_null}")
-            .selectExpr(
-                f"concat_ws('|', {parts}) AS key_value",
-                f"if({has_null}, 'null', 'repeated') AS problem",
+            .agg(F.count("*").alias("row_count"), F.min("line_no").alias("first_line_no"))
+            .where((F.col("row_count") > 1) | has_null)
+            .select(
+                F.array_join(parts, "|", "").alias("key_value"),
+                F.when(has_null, "null").otherwise("repeated").alias("problem"),
                 "row_count",
                 "first_line_no",
             )
@@ -39,53 +39,52 @@ def check_unique(release: Release) -> DataFrame:
     repeated = (
         release.parsed(RAW_COUNTRIES)
         .where("name <> ''")
-        .groupBy(F.expr("name AS country_name"))
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT iso_code) AS code_count"))
+        .groupBy(F.col("name").alias("country_name"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("iso_code").alias("code_count"))
         .where("row_count > 1")
     )
-    kept = clean_countries(release).groupBy("country_name").agg(F.expr("count(*) AS kept_count"))
-    return repeated.join(kept, "country_name", "left").fillna(0).selectExpr("*", "kept_count > 1 AS blocks_load")
+    kept = count_by(clean_countries(release), ["country_name"], "kept_count")
+    return repeated.join(kept, "country_name", "left").fillna(0).withColumn("blocks_load", F.col("kept_count") > 1)
 
 
 def check_not_null(release: Release) -> DataFrame:
     """For each field behind a required column, the lines on which it is missing, blank or unreadable."""
-
-    def summary(field: str, column: ColumnSpec) -> str:
-        lacking = f"coalesce({field}, '') = ''" if column.sql_type == "string" else f"{field} IS NULL"
-        return f"""struct(
-            '{field}' AS column_name,
-            count(*) AS row_count,
-            count_if({lacking}) AS null_count,
-            min(line_no) FILTER (WHERE {lacking}) AS first_line_no
-        )"""
-
     reports = {}
     for layout in LAYOUTS:
-        if summaries := [summary(field, column) for field, column in layout.targets.items() if column.required]:
-            reports[layout.file_name] = release.parsed(layout).selectExpr(f"inline(array({', '.join(summaries)}))")
+        if required := [field for field, column in layout.targets.items() if column.required]:
+            summaries = F.inline(F.array(*map(_lacking_summary, required)))
+            reports[layout.file_name] = release.parsed(layout, *required).select(summaries)
     return stack_labelled("file_name", reports)
 
 
+def _lacking_summary(field: str) -> Column:
+    lacking = F.isnull(field) | (F.length(field) == 0)
+    return F.struct(
+        F.lit(field).alias("column_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(lacking).alias("null_count"),
+        F.min(F.when(lacking, F.col("line_no"))).alias("first_line_no"),
+    )
+
+
 def check_column_types(release: Release) -> DataFrame:
     """Values that are too long for their column, unreadable as its kind of number, or beyond its range."""
 
-    def problem(field: str, column: ColumnSpec) -> str:
-        if column.sql_type == "string":
-            return f"CASE WHEN {misfit_sql(field, column)} THEN 'too_long' END"
-        return f"""CASE
-            WHEN {field} IS NULL AND {field}_text <> '' THEN 'unreadable'
-            WHEN {misfit_sql(field, column)} THEN 'out_of_range'
-        END"""
-
     def violations(layout: RawLayout) -> DataFrame:
-        present = null_missing(release.lines(layout), release.missing_tokens)
-        with_text = present.withColumns({f"{field}_text": as_text(field) for field in layout.targets})
-        problems = [f"{problem(field, column)} AS {field}" for field, column in layout.targets.items()]
+        present = null_missing(release.lines(layout), release.missing_tokens, list(layout.targets))
+        as_written = present.selectExpr("*", *(f"{field} AS written_{field}" for field in layout.targets))
         return (
-            parse_fields(with_text, layout, tokens=())
-            .selectExpr("line_no", *problems)
+            parse_fields(as_written, layout.pick(layout.targets), tokens=())
+            .select("line_no", *(_type_problem(field, column).alias(field) for field, column in layout.targets.items()))
             .unpivot("line_no", None, "column_name", "problem")
             .where("problem IS NOT NULL")
         )
 
     return stack_labelled("file_name", {layout.file_name: violations(layout) for layout in LAYOUTS})
+
+
+def _type_problem(field: str, column: ColumnSpec) -> Column:
+    if column.sql_type == "string":
+        return F.when(misfit(field, column), "too_long")
+    unreadable = F.isnull(field) & (as_text(f"written_{field}") != "")
+    return F.when(unreadable, "unreadable").when(misfit(field, column), "out_of_range")

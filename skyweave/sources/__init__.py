@@ -1 +1 @@
-"""Sources and sinks: Parquet data folders, CSV files, catalog tables and shared scratch space."""
+"""Sources and sinks: Parquet data folders, CSV files and catalog tables."""

@@ -1,7 +1,7 @@
-"""Publish tables to the Spark catalog without a moment in which they are half written.
+"""Publish tables to the Spark catalog without a moment in which one of them is half written.
 
-Data goes to a new version folder first, and the catalog is pointed at it afterwards. Old versions stay,
-for queries that are still running and for rolling back.
+Data goes to a new version folder first, and the catalog is pointed at it afterwards. Old versions stay, for queries
+that are still running and for rolling back.
 """
 
 from dataclasses import dataclass
@@ -10,25 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.functions.text import sql_literal
 from skyweave.model import TABLES, TableSpec
-from skyweave.operators.concurrency import concurrently
+from skyweave.operators.concurrency import run_for_each
 from skyweave.sources.datasets import Network, dataset_path
-from skyweave.sources.files import Versions, qualified
+from skyweave.storage.files import Versions, qualified
+
+
+class ForeignTableError(ValueError):
+    """The name to publish under belongs to a table that an earlier run cannot have made."""
+
+
+def _check_replaceable(name: str, rows: DataFrame) -> None:
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes != rows.dtypes:
+        raise ForeignTableError(f"Table {name} exists with other columns. Drop it, or publish under another name.")
 
 
 def _point_table(name: str, path: str, rows: DataFrame) -> None:
     """Make ``name`` the table of the Parquet files at ``path``, to which ``rows`` were written."""
-    spark, location = rows.sparkSession, qualified(rows.sparkSession, path)
-    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_literal(location)}", args={"name": name})
+    spark = rows.sparkSession
+    location = qualified(spark, path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {sql_literal(location)}", {"name": name})
     else:
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
         spark.catalog.createTable(name, location, "parquet", rows.schema)
 
 
 def replace_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     """Store ``rows`` under ``folder`` as the catalog table ``name``, and return that table."""
+    _check_replaceable(name, rows)
     with Versions(rows.sparkSession, folder).writing() as path:
-        rows.write.parquet(path, "overwrite")
+        rows.write.parquet(path)
     _point_table(name, path, rows)
     return rows.sparkSession.table(name)
 
@@ -43,16 +54,18 @@ class Warehouse:
 
     def replace_tables(self, network: Network) -> Network:
         """Create the database if it is missing and replace all six tables, none before all are written."""
+        names = {table: f"{self.database}.{table.name}" for table in TABLES}
+        location = sql_literal(qualified(self.spark, self.folder))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}", {"name": self.database})
         with Versions(self.spark, self.folder).writing() as data_dir:
 
             def write(table: TableSpec) -> None:
-                network.table(table).write.parquet(dataset_path(data_dir, table.dataset), "overwrite")
+                _check_replaceable(names[table], network.table(table))
+                network.table(table).write.parquet(dataset_path(data_dir, table.dataset))
 
-            concurrently(self.spark, write, TABLES)
-        location = sql_literal(qualified(self.spark, self.folder))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}", {"name": self.database})
-        for table in TABLES:
-            _point_table(f"{self.database}.{table.name}", dataset_path(data_dir, table.dataset), network.table(table))
+            run_for_each(self.spark, write, TABLES)
+        for table, name in names.items():
+            _point_table(name, dataset_path(data_dir, table.dataset), network.table(table))
         return Network.from_catalog(self.spark, self.database)
 
     def data_dir(self) -> str | None:

@@ -6,22 +6,19 @@ One record is one line, which keeps files splittable. A path may be a file or a
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyweave.functions.aggregates import null_count
 from skyweave.model import TableSpec
 from skyweave.operators.fields import empty_to_null
-from skyweave.operators.rows import null_count_sql
-from skyweave.sources.scratch import snapshot
-
-_DIALECT = {
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from skyweave.operators.joins import lookup
+from skyweave.storage.scratch import materialize, snapshot
+
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # One field and the comma after it. A quote protects commas only where it opens the field.
 _FIELD_PATTERN = '(?:"[^"]*+")*+[^,]*+,'
+_SPLIT = ["_file", "_split_start"]
 
 
 class TooManyFieldsError(ValueError):
@@ -29,6 +26,8 @@ class TooManyFieldsError(ValueError):
 
 
 class WrittenCsv(NamedTuple):
+    """What a written output holds, measured while writing it."""
+
     header: str
     row_count: int
     empty_fields: int
@@ -37,41 +36,35 @@ class WrittenCsv(NamedTuple):
 def read_headerless(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Read text ``fields`` by position, with ``line_no`` counting from 1 over the files in name order.
 
-    Short lines are filled with nulls and blank ones skipped; a long one raises ``TooManyFieldsError``.
-    The files are parsed once, now, so that line numbers cannot shift between later readers.
+    Short lines are filled with nulls and blank ones skipped; a long one raises ``TooManyFieldsError``. The files are
+    parsed once, now, so that line numbers cannot shift between later readers or retried tasks.
     """
     schema = ", ".join(f"{name} string" for name in [*fields, "_irregular_line"])
     parsed = spark.read.options(**_DIALECT).csv(path, schema, columnNameOfCorruptRecord="_irregular_line")
-    too_long = f"_irregular_line RLIKE '^(?:{_FIELD_PATTERN}){{{len(fields)}}}'"
-    lines = snapshot(
-        parsed.selectExpr(
-            *fields,
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _sequence",
-            f"if({too_long}, _irregular_line, NULL) AS _long_line",
-        ),
-        long_lines="count(_long_line)",
-        example="min(_long_line)",
+    located = parsed.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split_start",
+        "monotonically_increasing_id() AS _sequence",
     )
+    irregular = F.col("_irregular_line")
+    long_line = F.when(irregular.rlike(f"^(?:{_FIELD_PATTERN}){{{len(fields)}}}"), irregular)
+    lines = snapshot(located, long_lines=F.count(long_line), example=F.min(long_line))
     if count := lines.metrics["long_lines"]:
         raise TooManyFieldsError(
             f"{count} line(s) of {path} have more than {len(fields)} fields, such as: {lines.metrics['example']}"
         )
-    return _with_line_numbers(lines.rows).selectExpr("line_no", *fields)
+    return lookup(lines.rows, _split_shifts(lines.rows), _SPLIT).selectExpr("_sequence + _shift AS line_no", *fields)
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Sequence numbers are consecutive within a file split; shift each split behind those before it.
+def _split_shifts(lines: DataFrame) -> DataFrame:
+    """What to add to the consecutive sequence numbers of each file split, to put it behind those before it.
 
-    The running sum has one row per split, as many as the scan had pieces of work.
+    The running sum has one row per split, which is as many as the scan had pieces of work.
     """
-    shifts = (
-        lines.groupBy("_file", "_split")
-        .agg(F.expr("count(*) AS size"), F.expr("max(_sequence) AS last"))
-        .selectExpr("_file", "_split", "sum(size) OVER (ORDER BY _file, _split) - last AS _shift")
-    )
-    return lines.join(shifts, ["_file", "_split"]).selectExpr("*", "_sequence + _shift AS line_no")
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("_sequence").alias("last"))
+    shift = F.sum("size").over(Window.orderBy(*_SPLIT)) - F.col("last")
+    return materialize(splits.select(*_SPLIT, shift.alias("_shift")))
 
 
 def read_typed(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
@@ -80,10 +73,8 @@ def read_typed(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
 
 
 def write_headed(rows: DataFrame, path: str) -> WrittenCsv:
-    """Replace ``path`` by part files with a header, in which null and empty text are empty fields."""
+    """Replace the output at ``path`` by part files with a header, in which null and empty text are empty fields."""
     written = Observation()
-    measured = empty_to_null(rows).observe(
-        written, F.expr("count(*) AS row_count"), F.expr(f"{null_count_sql(rows.columns)} AS empty_fields")
-    )
-    measured.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)
+    measures = F.count("*").alias("row_count"), null_count(rows.columns).alias("empty_fields")
+    empty_to_null(rows).observe(written, *measures).write.options(**_DIALECT).csv(path, "overwrite", header=True)
     return WrittenCsv(",".join(rows.columns), **written.get)

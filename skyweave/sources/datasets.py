@@ -1,6 +1,6 @@
 """The two bundles of tables that jobs take: a raw ``Release`` and a typed ``Network``.
 
-Both open a table only when it is first used, so a job needs just the tables that it reads.
+Both open a Parquet table only when it is first used, so a data folder needs just the tables that a job reads.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyweave import model
 from skyweave.model import DEFAULT_MISSING_TOKENS, RawLayout, TableSpec
-from skyweave.operators.concurrency import concurrently
+from skyweave.operators.concurrency import run_for_each
 from skyweave.operators.fields import parse_fields
 from skyweave.sources import csv
 
@@ -33,6 +33,7 @@ def raw_path(raw_dir: str, layout: RawLayout) -> str:
 
 
 def read_dataset(spark: SparkSession, data_dir: str, spec: TableSpec | RawLayout) -> DataFrame:
+    """A table of a data folder, with its declared schema."""
     return spark.read.schema(spec.schema).parquet(dataset_path(data_dir, spec.dataset))
 
 
@@ -45,18 +46,21 @@ class Release:
     """The five raw files of one release, and the tokens that stand for a missing value in them."""
 
     def __init__(
-        self, read: Callable[[RawLayout], DataFrame], missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
+        self,
+        spark: SparkSession,
+        read: Callable[[RawLayout], DataFrame],
+        missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
     ) -> None:
+        self.spark = spark
         self.missing_tokens = missing_tokens
         self._read = cache(read)
-        self._parse = cache(lambda layout: parse_fields(self.lines(layout), layout, missing_tokens))
 
     @classmethod
     def from_parquet(
         cls, spark: SparkSession, data_dir: str, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
     ) -> Release:
         """A release that is stored as the tables ``raw_countries.parquet`` and so on."""
-        return cls(lambda layout: read_dataset(spark, data_dir, layout), missing_tokens)
+        return cls(spark, lambda layout: read_dataset(spark, data_dir, layout), missing_tokens)
 
     @classmethod
     def from_files(
@@ -67,16 +71,17 @@ class Release:
         def ingest(layout: RawLayout) -> DataFrame:
             return csv.read_headerless(spark, raw_path(raw_dir, layout), layout.field_names)
 
-        ingested = concurrently(spark, ingest, model.LAYOUTS)
-        return cls(lambda layout: ingested[layout], missing_tokens)
+        ingested = run_for_each(spark, ingest, model.LAYOUTS)
+        return cls(spark, lambda layout: ingested[layout], missing_tokens)
 
     def lines(self, layout: RawLayout) -> DataFrame:
         """``line_no`` and the fields as they stand in the file."""
         return self._read(layout)
 
-    def parsed(self, layout: RawLayout) -> DataFrame:
-        """``line_no`` and the fields read as text, codes and numbers, still under their raw names."""
-        return self._parse(layout)
+    def parsed(self, layout: RawLayout, *fields: str) -> DataFrame:
+        """``line_no`` and the named ``fields``, by default all, read as text, codes and numbers."""
+        names = fields or layout.field_names
+        return parse_fields(self.lines(layout).selectExpr("line_no", *names), layout.pick(names), self.missing_tokens)
 
 
 class Network:
@@ -106,6 +111,7 @@ class Network:
         return cls(lambda table: spark.table(f"{database}.{table.name}"))
 
     def table(self, table: TableSpec) -> DataFrame:
+        """One of the six tables, by its declaration."""
         return self._read(table)
 
     def transform(self, change: Callable[[DataFrame, TableSpec], DataFrame]) -> Network:
@@ -114,24 +120,30 @@ class Network:
 
     @property
     def countries(self) -> DataFrame:
+        """One row per country code."""
         return self.table(model.COUNTRY)
 
     @property
     def planes(self) -> DataFrame:
+        """One row per aircraft type."""
         return self.table(model.PLANE)
 
     @property
     def airports(self) -> DataFrame:
+        """One row per airport id. IATA codes may repeat."""
         return self.table(model.AIRPORT)
 
     @property
     def airlines(self) -> DataFrame:
+        """One row per airline id, active or not."""
         return self.table(model.AIRLINE)
 
     @property
     def routes(self) -> DataFrame:
+        """One row per route id: one airline, flying in one direction."""
         return self.table(model.ROUTE)
 
     @property
     def route_equipment(self) -> DataFrame:
+        """One row per route and aircraft type used on it."""
         return self.table(model.ROUTE_EQUIPMENT)

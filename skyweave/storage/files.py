@@ -8,11 +8,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE_MARKER = "_COMPLETE"
+_VERSION_DIGITS = 10
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the fully qualified path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(path)
 
@@ -26,21 +27,20 @@ def qualified(spark: SparkSession, location: str) -> str:
 class Versions:
     """Numbered subfolders of ``root``, each of which counts only once it is marked complete.
 
-    A job writes a new version beside the old ones and marks it last. Readers therefore never see half of
-    a write, and a job that stops midway leaves the previous version in force.
+    A job writes a new version beside the old ones and marks it last. Readers therefore never see half of a write,
+    and a job that stops midway leaves the previous version in force. Nothing is ever deleted here.
     """
 
     spark: SparkSession
     root: str
 
     def path(self, version: int) -> str:
-        return f"{self.root}/v{version:010d}"
+        """The folder of ``version``, whether or not it exists."""
+        return f"{self.root}/v{version:0{_VERSION_DIGITS}d}"
 
     def complete(self) -> list[int]:
         """The versions that are marked complete, oldest first."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.root}/v*/{_COMPLETE_MARKER}")
-        markers = file_system.globStatus(pattern) or []
-        return sorted(int(marker.getPath().getParent().getName()[1:]) for marker in markers)
+        return self._matching(f"/{_COMPLETE_MARKER}")
 
     def current_path(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
@@ -49,8 +49,13 @@ class Versions:
 
     @contextmanager
     def writing(self, version: int | None = None) -> Iterator[str]:
-        """Give the folder of ``version``, by default the next one, and mark it if the block succeeds."""
-        path = self.path(max(self.complete(), default=0) + 1 if version is None else version)
+        """Give the folder of ``version``, by default an unused one, and mark it if the block succeeds."""
+        path = self.path(max(self._matching(""), default=0) + 1 if version is None else version)
         yield path
         file_system, marker = hadoop_path(self.spark, f"{path}/{_COMPLETE_MARKER}")
         file_system.create(marker, True).close()
+
+    def _matching(self, suffix: str) -> list[int]:
+        file_system, pattern = hadoop_path(self.spark, f"{self.root}/v{'[0-9]' * _VERSION_DIGITS}{suffix}")
+        found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+        return sorted(int(path.removesuffix(suffix)[-_VERSION_DIGITS:]) for path in found)

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, ``spark.checkpoint.dir``.
 
-A snapshot is a Parquet copy of a DataFrame. It cuts lineage and outlives any executor, as a checkpoint
-does. Unlike a checkpoint it can be read by column and has a true size, from which Spark picks its joins.
+A snapshot is a Parquet copy of a DataFrame. It cuts lineage and outlives any executor, as a checkpoint does.
+Unlike a checkpoint it can be read by column and has a true size, from which the next joins are chosen.
 """
 
 import logging
@@ -10,10 +10,10 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyweave.sources.files import hadoop_path
+from skyweave.storage.files import hadoop_path
 
 log = logging.getLogger(__name__)
 
@@ -43,35 +43,37 @@ def new_output_folder(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Written rows, and the aggregates that were measured while writing them."""
+    """Written rows, their number, and the other aggregates that were measured while writing them."""
 
     rows: DataFrame
+    size: int
     metrics: dict[str, Any]
-    _path: str
+    _own_folder: str
 
     def discard(self) -> None:
-        """Free the space early; ``rows`` must not be used afterwards."""
-        file_system, path = hadoop_path(self.rows.sparkSession, self._path)
+        """Remove the folder that ``snapshot`` made; ``rows`` must not be used afterwards."""
+        file_system, path = hadoop_path(self.rows.sparkSession, self._own_folder)
         file_system.delete(path, True)
 
 
-def snapshot(rows: DataFrame, **metrics: str) -> Snapshot:
-    """Write ``rows`` to a new folder that lasts until the application ends.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and once, into a new folder that lasts until the application ends."""
+    return _store(rows)[0]
 
-    ``metrics`` names SQL aggregates to evaluate in the same pass, which saves a job per iteration.
-    """
-    spark = rows.sparkSession
-    location = _new_path(spark, "snapshot")
+
+def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
+    """Materialize ``rows``, and evaluate their count and the aggregates ``metrics`` in the same pass."""
     observation = Observation()
-    if metrics:
-        rows = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
-    rows.write.parquet(location)
-    file_system, path = hadoop_path(spark, location)
-    file_system.deleteOnExit(path)
-    written = spark.read.schema(rows.schema).parquet(location)
-    return Snapshot(written, observation.get if metrics else {}, location)
+    named = [metric.alias(name) for name, metric in metrics.items()]
+    stored, folder = _store(rows.observe(observation, F.count("*").alias("size"), *named))
+    measured = observation.get
+    return Snapshot(stored, measured.pop("size"), measured, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several later readers."""
-    return snapshot(rows).rows
+def _store(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = _new_path(spark, "snapshot")
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder), folder

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep written tables current.
 
-Their results do not depend on batching, order of arrival or restarts. None sets a watermark, since a
-late row must count however late it is.
+Their results do not depend on batching, order of arrival or restarts. None sets a watermark, since a late row must
+count however late it is.
 """

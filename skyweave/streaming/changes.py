@@ -3,62 +3,67 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.changes.feed import EVENT_COLUMNS, as_first_events, split_changes
+from skyweave.changes.feed import split_changes
 from skyweave.model import ROUTE_VALUES
 from skyweave.operators.rows import keep_first
-from skyweave.streaming.job import StreamJob, quarantine
+from skyweave.streaming.job import StreamJob, first_arrivals, quarantine
 from skyweave.streaming.tables import INITIAL_BATCH, RunningTable
 
-_DAY_SECONDS = 24 * 60 * 60
-_DAILY_COUNTS = {
-    "added": "change_kind = 'add'",
-    "amended": "change_kind = 'amend'",
-    "dropped": "change_kind = 'drop'",
-    "filed_late": f"unix_micros(filed_at) - unix_micros(changed_at) > {_DAY_SECONDS * 10**6}",
-}
+_EVENT_COLUMNS = ["route_id", "changed_at", "change_id", "change_kind", *ROUTE_VALUES]
+_DAY_MICROS = 24 * 60 * 60 * 10**6
+_DAILY_KEY = ["change_date", "source_airport_id"]
 
 
 def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJob:
     """Apply ``changes`` to a stored copy of ``routes``.
 
-    The table keeps each route's latest event. A drop stays in it as a marker, so that an older change
-    that arrives late cannot revive the route.
+    The table keeps each route's latest event; a loaded route is an addition without id or time. A drop stays in the
+    table as a marker, so that an older change that arrives late cannot revive the route.
     """
-
-    def latest(events: DataFrame) -> DataFrame:
-        return keep_first(events, ["route_id"], [F.desc("changed_at"), F.desc("change_id")])
+    loaded = routes.selectExpr(
+        "route_id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "'add' AS change_kind", *ROUTE_VALUES
+    )
+    table = RunningTable(changes.sparkSession, f"{folder}/routes", loaded.schema, _latest_events)
+    if not table.has(INITIAL_BATCH):
+        table.add(loaded, INITIAL_BATCH)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         usable, unusable = split_changes(batch)
         quarantine(unusable, folder, batch_id)
-        table.add(latest(usable.selectExpr(*EVENT_COLUMNS)), batch_id)
+        table.add(_latest_events(usable.select(*_EVENT_COLUMNS)), batch_id)
 
     def result() -> DataFrame:
         remaining = table.read().where("change_kind <> 'drop'")
-        return remaining.selectExpr("route_id", *ROUTE_VALUES, "change_id AS last_change_id")
+        return remaining.select("route_id", *ROUTE_VALUES, F.col("change_id").alias("last_change_id"))
 
-    loaded = as_first_events(routes)
-    table = RunningTable(changes.sparkSession, f"{folder}/routes", loaded.schema, latest)
-    if not table.has(INITIAL_BATCH):
-        table.add(loaded, INITIAL_BATCH)
     return StreamJob(changes, apply, result, folder)
 
 
+def _latest_events(events: DataFrame) -> DataFrame:
+    return keep_first(events, ["route_id"], [F.desc_nulls_last("changed_at"), F.desc("change_id")])
+
+
 def daily_changes(changes: DataFrame, folder: str) -> StreamJob:
-    """Changes by kind per UTC day and source airport. The state store remembers which ids it has counted."""
+    """Changes by kind per UTC day and source airport, whatever the session's time zone. Redeliveries count once."""
+    kind, changed = F.col("change_kind"), F.unix_micros("changed_at")
+    flags = {
+        "added": kind == "add",
+        "amended": kind == "amend",
+        "dropped": kind == "drop",
+        "filed_late": F.unix_micros("filed_at") - changed > _DAY_MICROS,
+    }
+    counted = split_changes(changes).accepted.select(
+        "change_id",
+        F.date_from_unix_date(F.floor(changed / _DAY_MICROS).cast("int")).alias("change_date"),
+        "source_airport_id",
+        *(F.when(flag, 1).otherwise(0).cast("bigint").alias(name) for name, flag in flags.items()),
+    )
 
     def merge(counts: DataFrame) -> DataFrame:
-        totals = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
-        return counts.groupBy("change_date", "source_airport_id").agg(*totals)
-
-    counted = (
-        split_changes(changes)
-        .accepted.dropDuplicates(["change_id"])
-        .selectExpr(
-            f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {_DAY_SECONDS}))) AS change_date",
-            "source_airport_id",
-            *(f"if({condition}, 1L, 0L) AS {name}" for name, condition in _DAILY_COUNTS.items()),
-        )
-    )
-    table = RunningTable(changes.sparkSession, f"{folder}/daily_changes", counted.schema, merge)
-    return StreamJob(counted, lambda batch, batch_id: table.add(merge(batch), batch_id), table.read, folder)
+        return counts.groupBy(*_DAILY_KEY).agg(*(F.sum(name).alias(name) for name in flags))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.add(merge(batch), batch_id)
+
+    table = RunningTable(changes.sparkSession, f"{folder}/daily_changes", counted.drop("change_id").schema, merge)
+    return StreamJob(first_arrivals(counted), apply, table.read, folder)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -14,9 +15,25 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file source refuses the plain path of a single file, but takes a pattern that matches just that.
+    path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. As an aggregate over the batches' times, copies
+    are merged before the shuffle.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``updates``, the idempotent ``apply`` that stores a batch of them, and the ``result``.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.analytics.views import DEFAULT_START
 from skyweave.model import CHANGES_DATASET, CHANGES_SCHEMA, RAW_ROUTES, ROUTE
 from skyweave.sources.datasets import Network, Release, dataset_path
-from skyweave.sources.scratch import new_output_folder
+from skyweave.storage.scratch import new_output_folder
 from skyweave.streaming import changes, routes
 from skyweave.streaming.job import read_stream
 

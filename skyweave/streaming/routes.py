@@ -1,89 +1,88 @@
 """Jobs on a stream of routes, raw or loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.analytics.views import is_airport
-from skyweave.cleaning.routes import REPEAT_KEY, route_parents, validate_routes
-from skyweave.model import RAW_ROUTES
-from skyweave.operators.fields import parse_fields
+from skyweave.cleaning.routes import REPEAT_KEY, sift_lines, split_sifted
+from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack
 from skyweave.sources.datasets import Release
-from skyweave.streaming.job import StreamJob, quarantine
+from skyweave.streaming.job import StreamJob, first_arrivals, quarantine
 from skyweave.streaming.tables import RunningTable
 
+_DISTINCT_ROUTES = (
+    "airline_id bigint, source_airport_id bigint, destination_airport_id bigint, stops bigint, equipment string, "
+    "first_line_no bigint, line_count bigint"
+)
+_DESTINATIONS = "dst bigint, stopovers bigint, direct boolean"
+
 
 def clean_routes(lines: DataFrame, release: Release, folder: str) -> StreamJob:
     """Validate raw route ``lines`` against the release's airlines and airports, and count each route's lines."""
+    table = RunningTable(lines.sparkSession, f"{folder}/routes", _DISTINCT_ROUTES, _merge_routes)
 
-    def merge(routes: DataFrame) -> DataFrame:
-        return routes.groupBy(*REPEAT_KEY).agg(
-            F.expr("min(first_line_no) AS first_line_no"), F.expr("sum(line_count) AS line_count")
-        )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sifted = sift_lines(batch, release).persist()
+        try:
+            valid, rejected = split_sifted(sifted, release)
+            quarantine(rejected, folder, batch_id)
+            table.add(valid, batch_id)
+        finally:
+            sifted.unpersist()
 
-    def tally(valid: DataFrame) -> DataFrame:
-        return merge(valid.selectExpr(*REPEAT_KEY, "line_no AS first_line_no", "1L AS line_count"))
+    return StreamJob(lines, apply, table.read, folder)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = validate_routes(batch, *route_parents(release))
-        quarantine(rejected, folder, batch_id)
-        table.add(tally(valid), batch_id)
 
-    parsed = parse_fields(lines, RAW_ROUTES, release.missing_tokens)
-    table = RunningTable(lines.sparkSession, f"{folder}/routes", tally(parsed).schema, merge)
-    return StreamJob(parsed, apply, table.read, folder)
+def _merge_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(*REPEAT_KEY).agg(
+        F.min("first_line_no").alias("first_line_no"), F.sum("line_count").alias("line_count")
+    )
 
 
 def airport_traffic(routes: DataFrame, airports: DataFrame, folder: str) -> StreamJob:
     """Running route counts per airport. They only grow, so an airport's largest total is its latest."""
-    counts = airports.selectExpr("airport_id", "airport_name").join(views.airport_traffic(routes), "airport_id")
-    table = RunningTable(
-        routes.sparkSession,
-        f"{folder}/traffic",
-        counts.schema,
-        lambda rows: keep_first(rows, ["airport_id"], [F.desc("total_routes")]),
-    )
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_first(rows, ["airport_id"], [F.desc("total_routes")])
+
+    counts = airports.select("airport_id", "airport_name").join(views.airport_traffic(routes), "airport_id")
+    table = RunningTable(routes.sparkSession, f"{folder}/traffic", counts.schema, latest)
     return StreamJob(counts, table.add, table.read, folder)
 
 
 def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: str) -> StreamJob:
     """The destinations that need exactly one connection, withdrawn once a direct route to them arrives.
 
-    Only links that were never seen before take part. A path is counted in the batch that brings the later
-    of its two links, so it counts once, in whichever order they come.
+    Only links that were never seen before take part. A path is counted in the batch that brings the later of its two
+    links, so it counts once, in whichever order they come.
     """
-    spark = routes.sparkSession
     start = views.start_airport(airports, start_iata)
-    links = RunningTable(spark, f"{folder}/links", "src bigint, dst bigint")
-    destinations = RunningTable(
-        spark,
-        f"{folder}/destinations",
-        "dst bigint, stopovers bigint, direct boolean",
-        _merge_destinations,
-    )
-
-    def direct(legs: DataFrame) -> DataFrame:
-        return legs.where(is_airport("src", start)).select("dst")
-
-    def paths(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
-        onward = second_legs.join(direct(first_legs).toDF("src"), "src").where(f"NOT ({is_airport('dst', start)})")
-        return onward.selectExpr("dst", "1L AS stopovers", "false AS direct")
+    known = airports.selectExpr("airport_id AS dst")
+    unseen = first_arrivals(views.as_legs(views.without_loops(routes)).select("src", "dst")).join(known, "dst")
+    links = RunningTable(routes.sparkSession, f"{folder}/links", unseen.schema)
+    destinations = RunningTable(routes.sparkSession, f"{folder}/destinations", _DESTINATIONS, _merge_destinations)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        old = links.read(before_batch=batch_id)
-        links.add(views.links(batch, airports).join(old, ["src", "dst"], "left_anti"), batch_id)
-        new = links.read_batch(batch_id)
-        became_direct = direct(new).selectExpr("dst", "0L AS stopovers", "true AS direct")
-        changes = stack([paths(new, old.unionByName(new)), paths(old, new), became_direct])
-        destinations.add(_merge_destinations(changes), batch_id)
+        links.add(batch, batch_id)
+        old, new = links.read(before_batch=batch_id), links.read_batch(batch_id)
+        became_direct = new.where(F.col("src") == start).selectExpr("dst", "0L AS stopovers", "true AS direct")
+        changes = [_paths(new, stack([old, new]), start), _paths(old, new, start), became_direct]
+        destinations.add(_merge_destinations(stack(changes)), batch_id)
 
     def result() -> DataFrame:
         indirect = destinations.read().where("NOT direct")
         return indirect.selectExpr("dst AS destination_airport_id", "stopovers AS possible_stopovers")
 
-    return StreamJob(routes, apply, result, folder)
+    return StreamJob(unseen, apply, result, folder)
+
+
+def _paths(first_legs: DataFrame, second_legs: DataFrame, start: Column) -> DataFrame:
+    """One stopover for each of ``second_legs`` that follows one of ``first_legs`` from the start."""
+    stopovers = first_legs.where(F.col("src") == start).selectExpr("dst AS src")
+    onward = lookup(second_legs.where(F.col("dst") != start), stopovers, "src")
+    return onward.selectExpr("dst", "1L AS stopovers", "false AS direct")
 
 
 def _merge_destinations(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("dst").agg(F.expr("sum(stopovers) AS stopovers"), F.expr("bool_or(direct) AS direct"))
+    return rows.groupBy("dst").agg(F.sum("stopovers").alias("stopovers"), F.bool_or("direct").alias("direct"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyweave.sources.files import Versions
+from skyweave.storage.files import Versions
 
 # The batch number of rows that are there before the stream starts.
 INITIAL_BATCH = -1
