@@ -169,6 +169,8 @@ SELECT country_name,
 FROM loaded_countries c ORDER BY 2 DESC, 3 DESC, 1 LIMIT 20
 """
 
+COUNTRY_COVERAGE_DISTINCT = COUNTRY_COVERAGE
+
 INTERNATIONAL_SHARE = f"""{WITH_NETWORK}
 SELECT country_name, total AS total_outgoing_routes, total - abroad AS domestic_routes, abroad AS international_routes,
     (((20000 * abroad + total) // (2 * total)) * 0.01)::DECIMAL(5, 2) AS international_route_percentage
@@ -185,6 +187,8 @@ SELECT source_country, destination_country, count(*) AS route_count,
 FROM crossings GROUP BY ALL ORDER BY 3 DESC, 1, 2 LIMIT 30
 """
 
+COUNTRY_PAIRS_STAGED = COUNTRY_PAIRS
+
 TOP_AIRPORTS_PER_COUNTRY = f"""{WITH_NETWORK}
 SELECT country_name,
     (row_number() OVER (PARTITION BY iso_code ORDER BY total_routes DESC, airport_id))::INT AS airport_rank,
@@ -275,7 +279,8 @@ FROM located GROUP BY ALL
 AIRCRAFT_USAGE = f"""{WITH_NETWORK},
 uses AS (
     SELECT *, unnest([src, dst]) AS airport_id
-    FROM (SELECT *, count(*) OVER (PARTITION BY route_id) AS type_count FROM loaded_equipment) JOIN legs USING (route_id)
+    FROM (SELECT *, count(*) OVER (PARTITION BY route_id) AS type_count FROM loaded_equipment)
+    JOIN legs USING (route_id)
 )
 SELECT plane_iata_code, plane_name, count(DISTINCT route_id) AS route_count,
     count(DISTINCT airline_id) AS airline_count, count(DISTINCT airport_id) AS airport_count,

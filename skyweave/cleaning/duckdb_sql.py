@@ -222,7 +222,8 @@ WHERE filled IS NOT NULL AND source_airport_id IN (SELECT airport_id FROM clean_
 # DuckDB counts edits in bytes, so each pair of names is first respelled with one byte per distinct character.
 SUGGEST_COUNTRY_MATCHES = f"""{WITH_CLEANING},
 unmatched AS (
-    SELECT country_name, count(*) FILTER (is_airport) AS airport_lines, count(*) FILTER (NOT is_airport) AS airline_lines
+    SELECT country_name,
+        count(*) FILTER (is_airport) AS airport_lines, count(*) FILTER (NOT is_airport) AS airline_lines
     FROM (
         SELECT country_name, true AS is_airport FROM parsed_airports
         UNION ALL

@@ -1,12 +1,15 @@
-"""Jobs that start from a data folder of Parquet tables."""
+"""Jobs that start from a data folder of Parquet tables. Without an ``output_dir`` they write to a new shared folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.analytics import one_stop, routes
-from skyweave.analytics.views import DEFAULT_START
-from skyweave.cleaning.release import connection_network
-from skyweave.plans import upsert
-from skyweave.sources.catalog import replace_table
+from skyweave.analytics import one_stop, routes, saved
+from skyweave.analytics.views import DEFAULT_START, DEFAULT_STARTS
+from skyweave.cleaning.release import clean_release, connection_network
+from skyweave.plans import export, upsert
+from skyweave.quality.constraints import row_counts
+from skyweave.sources.catalog import DEFAULT_DATABASE, Warehouse, replace_table
 from skyweave.sources.datasets import Network, Release
 from skyweave.storage.scratch import new_output_folder
 
@@ -15,14 +18,45 @@ def raw_to_one_stop(
     spark: SparkSession, data_dir: str, start_iata: str = DEFAULT_START, limit: int | None = 50
 ) -> DataFrame:
     """Clean and validate the raw release, and rank the destinations that one connection opens up in it."""
-    network = connection_network(Release.from_parquet(spark, data_dir))
-    return one_stop.one_stop_destinations(network, start_iata, limit)
+    return one_stop.one_stop_destinations(connection_network(Release.from_parquet(spark, data_dir)), start_iata, limit)
+
+
+def export_clean_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the raw release, write its six tables as CSV and describe the files."""
+    cleaned = clean_release(Release.from_parquet(spark, data_dir))
+    return export.write_outputs(spark, cleaned.tables, output_dir or new_output_folder(spark, "cleaned"))
+
+
+def export_review_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the raw release, write its four review tables as CSV and describe the files."""
+    cleaned = clean_release(Release.from_parquet(spark, data_dir))
+    return export.write_outputs(spark, cleaned.review, output_dir or new_output_folder(spark, "review"))
+
+
+def publish_tables(
+    spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the six tables of a catalog database by copies of the loaded ones, and count their rows."""
+    warehouse = Warehouse(spark, database, output_dir or new_output_folder(spark, "warehouse"))
+    return row_counts(warehouse.replace_tables(Network.from_parquet(spark, data_dir)))
+
+
+def publish_one_stop_function(
+    spark: SparkSession,
+    data_dir: str,
+    start_codes: Sequence[str] = DEFAULT_STARTS,
+    database: str = DEFAULT_DATABASE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the loaded tables with the one-stop question as a permanent SQL function, and call it for each code."""
+    publish_tables(spark, data_dir, database, output_dir)
+    return saved.call_saved(spark, saved.save_in_database(spark, database), start_codes)
 
 
 def route_facts(
     spark: SparkSession, data_dir: str, table: str = "route_facts", output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one wide ``table`` of routes with airline, airports, countries, length and aircraft."""
+    """Publish one wide table of routes with airline, airports, countries, length and aircraft."""
     facts = routes.route_facts(Network.from_parquet(spark, data_dir))
     return replace_table(facts, table, output_dir or new_output_folder(spark, "route-facts"))
 

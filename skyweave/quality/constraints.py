@@ -52,6 +52,12 @@ def missing_keys(network: Network, key: ForeignKey) -> DataFrame:
     return values.join(_parent_keys(network, key), key.column, "left_anti")
 
 
+def missing_key_values(network: Network, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """``missing_keys`` of all foreign keys in one list, as text."""
+    values = {key.name: missing_keys(network, key).selectExpr(f"string({key.column}) AS missing_value") for key in keys}
+    return stack_labelled("constraint_name", values)
+
+
 def check_foreign_keys(network: Network, keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
     """One row per foreign key and orphan, named by the orphan's own primary key."""
 

@@ -105,6 +105,8 @@ SELECT 'FK_route_equipment_plane', route_id, plane_iata_code, plane_iata_code
 FROM loaded_equipment ANTI JOIN loaded_planes USING (plane_iata_code)
 """
 
+MISSING_KEY_VALUES = f"SELECT DISTINCT constraint_name, missing_value FROM ({CHECK_FOREIGN_KEYS})"
+
 FOREIGN_KEY_REPORT = f"""
 SELECT relationship, count(DISTINCT missing_value) AS missing_references
 FROM (VALUES

@@ -31,6 +31,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_foreign_keys(Network.from_parquet(spark, data_dir))
 
 
+def missing_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct value that a parent table would need for one of the seven foreign keys to hold."""
+    return constraints.missing_key_values(Network.from_parquet(spark, data_dir))
+
+
 def foreign_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct keys are missing for each of the six relationships that come from the raw files."""
     return constraints.foreign_key_report(Network.from_parquet(spark, data_dir))

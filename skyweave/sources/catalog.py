@@ -14,6 +14,8 @@ from skyweave.operators.concurrency import run_for_each
 from skyweave.sources.datasets import Network, dataset_path
 from skyweave.storage.files import Versions, qualified
 
+DEFAULT_DATABASE = "skyweave"
+
 
 class ForeignTableError(ValueError):
     """The name to publish under belongs to a table that an earlier run cannot have made."""

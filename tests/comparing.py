@@ -43,7 +43,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    types = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, types))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -59,3 +60,8 @@ def _same_value(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan of a frame; once the frame has been collected, as it finally ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
