@@ -45,28 +45,28 @@ def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _define(spark: SparkSession, name: str, lifetime: str, limit: int, tables: dict[str, str]) -> str:
+def _define(spark: SparkSession, name: str, lifetime: str, limit: int, tables: dict[str, str]) -> None:
     start_code = _START_CODE.format("start_iata")
     spark.sql(_DEFINITION.format(name=name, lifetime=lifetime, start_code=start_code, limit=limit, **tables))
-    return name
 
 
-def save_in_session(
-    spark: SparkSession, network: Network, name: str = "one_stop_destinations", limit: int = 50
-) -> str:
+def save_in_session(spark: SparkSession, network: Network, name: str = "one_stop_destinations", limit: int = 50) -> str:
     """Define or replace a temporary function over any network, and return the name to call it by."""
     tables = {table.name: _identifier(f"{name}_{table.name}") for table in _TABLES}
     for table in _TABLES:
         network.table(table).createOrReplaceTempView(tables[table.name])
-    return _define(spark, _identifier(name), "TEMPORARY", limit, tables)
+    _define(spark, _identifier(name), "TEMPORARY", limit, tables)
+    return _identifier(name)
 
 
-def save_in_database(
-    spark: SparkSession, database: str, name: str = "one_stop_destinations", limit: int = 50
-) -> str:
-    """Define or replace a permanent function beside published tables, and return the name to call it by."""
+def save_in_database(spark: SparkSession, database: str, name: str = "one_stop_from", limit: int = 50) -> str:
+    """Define or replace a permanent function beside published tables, and return the name to call it by.
+
+    Spark calls a table function only by its bare name, so the caller must first make ``database`` the current one.
+    """
     tables = {table.name: f"{_identifier(database)}.{table.name}" for table in _TABLES}
-    return _define(spark, f"{_identifier(database)}.{_identifier(name)}", "", limit, tables)
+    _define(spark, f"{_identifier(database)}.{_identifier(name)}", "", limit, tables)
+    return _identifier(name)
 
 
 def call_saved(spark: SparkSession, function: str, start_codes: Sequence[str]) -> DataFrame:

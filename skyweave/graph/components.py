@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyweave.graph.edges import both_directions, follow, relabel, self_labelled, undirected, vertices, with_both_ends
 from skyweave.graph.paths import spread_minimum
 from skyweave.operators.joins import lookup
+from skyweave.operators.rows import stack
 from skyweave.storage.scratch import materialize, snapshot
 
 
@@ -33,14 +34,15 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     two_way = edges.where("src < dst").join(edges.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    labellings = [materialize(follow(self_labelled(vertices(edges)), connected_components(two_way)))]
-    remaining = snapshot(relabel(edges, labellings[0]).where("src <> dst").distinct())
+    contracted = materialize(follow(self_labelled(vertices(edges)), connected_components(two_way)))
+    remaining = snapshot(relabel(edges, contracted).where("src <> dst").distinct())
+    cycles = []
     while remaining.size:
         extremes = _lowest_up_and_downstream(remaining.rows)
-        labellings.append(extremes.where("up = down").selectExpr("id", "up AS label"))
+        cycles.append(extremes.where("up = down").selectExpr("id", "up AS label"))
         undecided = with_both_ends(remaining.rows, extremes.where("up <> down"))
         remaining = snapshot(undecided.where("src_up = dst_up AND src_down = dst_down").select("src", "dst"))
-    return follow(*labellings)
+    return follow(contracted, stack(cycles)) if cycles else contracted
 
 
 def _lowest_up_and_downstream(edges: DataFrame) -> DataFrame:

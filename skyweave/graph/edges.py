@@ -67,7 +67,10 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def follow(*labellings: DataFrame) -> DataFrame:
-    """The first labelling, with each ``label`` replaced by the one that the next gives it, if any, and so on."""
+    """The first labelling, with each ``label`` replaced by the one that the next gives it, if any, and so on.
+
+    Each labelling may only name labels of the one before it. They are joined from the last, which is the smallest.
+    """
 
     def apply(later: DataFrame, earlier: DataFrame) -> DataFrame:
         relabelled = lookup(earlier, later.selectExpr("id AS label", "label AS next_label"), "label", "left")

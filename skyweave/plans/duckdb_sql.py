@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from skyweave.analytics import duckdb_sql as analytics
 from skyweave.cleaning.duckdb_sql import CLEAN_OUTPUTS, REVIEW_OUTPUTS, WITH_CLEANING
+from skyweave.quality.duckdb_sql import ROW_COUNT_SUMMARY
 
+PUBLISH_TABLES = ROW_COUNT_SUMMARY
 ROUTE_FACTS = analytics.ROUTE_FACTS
+PUBLISH_ONE_STOP_FUNCTION = analytics.ONE_STOP_SAVED_QUERY
 
 RAW_TO_ONE_STOP = f"""{WITH_CLEANING},
 loaded_routes AS (FROM clean_routes),

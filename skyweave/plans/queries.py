@@ -9,7 +9,7 @@ from skyweave.analytics.views import DEFAULT_START, DEFAULT_STARTS
 from skyweave.cleaning.release import clean_release, connection_network
 from skyweave.plans import export, upsert
 from skyweave.quality.constraints import row_counts
-from skyweave.sources.catalog import DEFAULT_DATABASE, Warehouse, replace_table
+from skyweave.sources.catalog import DEFAULT_DATABASE, Warehouse, replace_table, using_database
 from skyweave.sources.datasets import Network, Release
 from skyweave.storage.scratch import new_output_folder
 
@@ -50,11 +50,13 @@ def publish_one_stop_function(
 ) -> DataFrame:
     """Publish the loaded tables with the one-stop question as a permanent SQL function, and call it for each code."""
     publish_tables(spark, data_dir, database, output_dir)
-    return saved.call_saved(spark, saved.save_in_database(spark, database), start_codes)
+    function = saved.save_in_database(spark, database)
+    with using_database(spark, database):
+        return saved.call_saved(spark, function, start_codes)
 
 
 def route_facts(
-    spark: SparkSession, data_dir: str, table: str = "route_facts", output_dir: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "default.route_facts", output_dir: str | None = None
 ) -> DataFrame:
     """Publish one wide table of routes with airline, airports, countries, length and aircraft."""
     facts = routes.route_facts(Network.from_parquet(spark, data_dir))

@@ -4,6 +4,8 @@ Data goes to a new version folder first, and the catalog is pointed at it afterw
 that are still running and for rolling back.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,17 @@ def replace_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+@contextmanager
+def using_database(spark: SparkSession, database: str) -> Iterator[None]:
+    """Make ``database`` the session's current one for the length of a block."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A catalog ``database`` whose six tables are stored under ``folder``. Each version is a data folder."""

@@ -98,4 +98,6 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)

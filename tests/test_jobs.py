@@ -9,7 +9,7 @@ from skyweave.cli import BAD_DATA, SUCCESS, main
 from skyweave.model import TABLES
 from skyweave.plans import queries
 from skyweave.registry import QUERIES
-from skyweave.sources.catalog import ForeignTableError, replace_table
+from skyweave.sources.catalog import ForeignTableError, replace_table, using_database
 from skyweave.storage.files import Versions
 from tests.builders import write_raw_files
 from tests.comparing import as_tuples, assert_same_rows
@@ -46,7 +46,8 @@ def test_a_build_publishes_typed_tables_and_the_saved_question(spark, built):
     assert (countries, planes) == ([("AL", "Alba, Isle of")], [("J01", 'Jet "One"', None)])
     assert (airports[0], airports[1][:5]) == (first, (2, "Bay", None, None, "BBB"))
     assert (routes, equipment) == ([(1, -1, 1, 2, 0), (2, -1, 2, 3, 0)], [(1, "J01")])
-    found = spark.sql("SELECT * FROM built.one_stop_destinations('aaa')")
+    with using_database(spark, "built"):
+        found = spark.sql("SELECT * FROM one_stop_from('aaa')")
     assert as_tuples(found) == [("CCC", "Cove", None, "Alba, Isle of", 1)]
 
 

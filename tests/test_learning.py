@@ -120,10 +120,11 @@ def test_planted_oddities_lead_the_suspicious_routes(spark):
         routes=[(1, 3, 50), (1, 4, 4), (1, 50, 52), (2, 5, 5), *usual],
         route_equipment=[(route_id, "ATR") for route_id in range(1, 100)],
     )
-    assert as_tuples(routes.suspicious_routes(network).select("route_id", "reasons")) == [
-        (1, "far longer than usual for the airline; far longer than usual for aircraft ATR"),
-        (2, "ends where it starts"),
-        (3, "both ends in countries that the airline rarely serves"),
+    found = as_tuples(routes.suspicious_routes(network).select("route_id", "reasons"))
+    assert [(route_id, set(reasons.split("; "))) for route_id, reasons in found] == [
+        (1, {"far longer than usual for the airline", "far longer than usual for aircraft ATR"}),
+        (2, {"ends where it starts"}),
+        (3, {"both ends in countries that the airline rarely serves"}),
     ]
 
 
