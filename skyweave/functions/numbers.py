@@ -3,39 +3,47 @@
 A plain cast will not do. It refuses ``12.0`` as an integer, and accepts ``1d`` and ``inf`` as doubles.
 """
 
+import re
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyweave.functions.text import stripped_sql
+from skyweave.functions.text import WHITE_SPACE, stripped_sql
 
-_DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_EXPONENT = "([eE][+-]?[0-9]++)?"
+_DECIMAL = rf"[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++){_EXPONENT}"
+_ZERO = rf"[+-]?(0++\.?0*+|\.0++){_EXPONENT}"
+_AT_MOST_19_DIGITS = rf"[+-]?[0.]*+([0-9]\.?){{1,19}}+[0.]*+{_EXPONENT}"
 _PLAIN_INTEGER = r"^-?[0-9]{1,18}\z"
-_ZERO = r"^[+-]?[0.]++([eE]|\z)"
-_AT_MOST_19_DIGITS = r"^[+-]?[0.]*+([0-9]\.?){1,19}+[0.]*+([eE]|\z)"
+_NO_FRACTION = "." + "0" * 19
+
+
+def is_decimal(text: str) -> bool:
+    """Whether a Python string is spelled as a number."""
+    return re.fullmatch(_DECIMAL, text.strip(WHITE_SPACE)) is not None
 
 
 def as_number(column: str) -> Column:
     """A decimal in ASCII digits, with optional sign, point and exponent, as a finite double."""
-    text = stripped_sql(column)
-    value = f"try_cast({text} AS double)"
-    return F.expr(f"if({text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('infinity'), {value}, NULL)")
+    value = f"try_cast({stripped_sql(column)} AS double)"
+    return F.expr(f"CASE WHEN {_spelled(column, _DECIMAL)} AND abs({value}) <= {sys.float_info.max} THEN {value} END")
 
 
 def as_integer(column: str) -> Column:
     """A number that is whole and fits 64 bits, however it is spelled (``+12``, ``12.0``, ``1e3``).
 
-    Such a number has at most 19 significant digits, so ``decimal(38,19)`` holds every candidate without
-    rounding. The range is tested first, which keeps absurd exponents away from decimal arithmetic.
+    Such a number has at most 19 significant digits, so ``decimal(38,19)`` holds every candidate without rounding. The
+    range is tested first, which keeps absurd exponents away from decimal arithmetic.
     """
     text = stripped_sql(column)
-    exact = f"try_cast({text} AS decimal(38,19))"
+    size = f"abs(try_cast({text} AS double))"
     return F.expr(
         f"""CASE
             WHEN {column} RLIKE r'{_PLAIN_INTEGER}' THEN cast({column} AS bigint)
-            WHEN {text} NOT RLIKE r'{_DECIMAL}' THEN NULL
-            WHEN {text} RLIKE r'{_ZERO}' THEN 0
-            WHEN {text} RLIKE r'{_AT_MOST_19_DIGITS}' AND abs(log10(abs(try_cast({text} AS double)))) < 20
-                THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)
+            WHEN {_spelled(column, _ZERO)} THEN 0L
+            WHEN {_spelled(column, _AT_MOST_19_DIGITS)} AND {size} >= 1 AND {size} <= 1e19
+                THEN try_cast(replace(string(try_cast({text} AS decimal(38,19))), '{_NO_FRACTION}') AS bigint)
         END"""
     )
 
@@ -43,3 +51,8 @@ def as_integer(column: str) -> Column:
 def percentage(part: str, whole: str) -> Column:
     """``100 * part / whole`` in decimal arithmetic, to two places with halves up (1 of 32 is 3.13)."""
     return F.expr(f"cast(try_divide(100.0 * {part}, {whole}) AS decimal(5,2))")
+
+
+def _spelled(column: str, pattern: str) -> str:
+    """SQL that is true where the column matches ``pattern``, but for white space at its ends."""
+    return rf"{column} RLIKE r'(?U)^\s*+{pattern}\s*+\z'"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyweave.functions.numbers import as_integer, as_number
+from skyweave.functions.numbers import as_integer, as_number, is_decimal
 from skyweave.functions.text import as_code, as_text, missing_to_null
 from skyweave.model import Kind, RawField, RawLayout, TableSpec
 
@@ -25,7 +25,9 @@ def empty_to_null(rows: DataFrame) -> DataFrame:
 
 def parse_fields(lines: DataFrame, fields: Sequence[RawField], tokens: Sequence[str]) -> DataFrame:
     """Read each of ``fields`` as its kind says, missing ``tokens`` as null. Other columns pass through."""
-    present = null_missing(lines, tokens, [field.name for field in fields])
+    # Where no token looks like a number, the number readers give null for all of them anyway.
+    exempt = () if any(map(is_decimal, tokens)) else (Kind.INTEGER, Kind.NUMBER)
+    present = null_missing(lines, tokens, [field.name for field in fields if field.kind not in exempt])
     return present.withColumns({field.name: read(field.name) for field in fields if (read := _READERS.get(field.kind))})
 
 

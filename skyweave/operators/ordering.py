@@ -32,15 +32,18 @@ def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
     sampled, so a retried task assigns the same numbers.
     """
     ranged = rows.withColumn("_range", F.shiftright(position, _RANGE_BITS))
-    ranges = count_by(ranged, ["_range"], "_size").withColumn("_region", F.shiftright("_range", _REGION_BITS))
-    regions = ranges.groupBy("_region").agg(F.sum("_size").alias("_size"))
-    offsets = (
-        ranges.withColumn("_in_region", _rows_before(["_region"], ["_range"]))
-        .join(regions.select("_region", _rows_before([], ["_region"]).alias("_before_region")), "_region")
-        .selectExpr("_range", "_before_region + _in_region AS _offset")
+    # A slice with a null range is a whole region. Regions are summed among each other, ranges within their region.
+    parent = F.when(F.isnotnull("_range"), F.col("_region"))
+    slices = (
+        ranged.withColumn("_region", F.shiftright("_range", _REGION_BITS))
+        .groupingSets([["_region", "_range"], ["_region"]], "_region", "_range")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", _rows_before([parent], ["_region", "_range"]))
     )
+    regions = slices.where("_range IS NULL").selectExpr("_region", "_before AS _before_region")
+    offsets = slices.join(regions, "_region", "left").selectExpr("_range", "_before_region + _before AS _offset")
     number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(position))
-    return ranged.join(offsets, "_range").select(number.alias(name), *rows.columns)
+    return ranged.join(offsets, "_range", "left").select(number.alias(name), *rows.columns)
 
 
 def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
@@ -57,7 +60,7 @@ def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
         .withColumn("_later", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_hour")))
     )
     within = F.lead(time).over(Window.partitionBy(*keys, "_hour").orderBy(time))
-    return hourly.join(later, [*keys, "_hour"]).select(*rows.columns, F.coalesce(within, "_later").alias(name))
+    return hourly.join(later, [*keys, "_hour"], "left").select(*rows.columns, F.coalesce(within, "_later").alias(name))
 
 
 def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, id_column: str, name: str) -> DataFrame:
@@ -70,7 +73,7 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, id_column: s
     slice_key = [*keys, count, "_salt"]
     offsets = count_by(salted, slice_key, "_size").withColumn("_offset", _rows_before(keys, [F.desc(count), "_salt"]))
     number = F.col("_offset") + F.row_number().over(Window.partitionBy(*slice_key).orderBy(id_column))
-    return salted.join(offsets, slice_key).select(*rows.columns, number.alias(name))
+    return salted.join(offsets, slice_key, "left").select(*rows.columns, number.alias(name))
 
 
 def with_numbers_up_to(rows: DataFrame, last: str, name: str, page: int = 4096) -> DataFrame:

@@ -22,6 +22,11 @@ def test_the_country_code_na_survives_only_under_strict_tokens(spark):
     assert_same_rows(dimensions.clean_countries(strict), [("AL", "Alba"), ("NA", "Nambu")])
 
 
+def test_a_token_that_looks_like_a_number_is_missing_in_number_fields_too(spark):
+    release = Release(spark, release_of(spark, airlines=[("-999",), ("-998",)]).lines, ["-999"])
+    assert_same_rows(dimensions.clean_airlines(release).select("airline_id"), [(-998,)])
+
+
 def test_later_lines_never_fill_the_gaps_of_the_first(spark):
     release = release_of(spark, planes=[("First", "007", ""), ("Second", "007 ", "B007"), ("Other", "7", "b7")])
     assert_same_rows(dimensions.clean_planes(release), [("007", "First", None), ("7", "Other", "B7")])
