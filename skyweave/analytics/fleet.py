@@ -1,6 +1,6 @@
 """Reports on the aircraft types that routes are flown with.
 
-A route lists each type at most once, so joins on ``route_id`` have no hot key and share one partitioning.
+A route lists each known type at most once, so joins on ``route_id`` have no hot key and can share one partitioning.
 """
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ def known_equipment(network: Network) -> DataFrame:
 
 def aircraft_usage(network: Network) -> DataFrame:
     """Routes, airlines and airports per aircraft type, and the routes that list no other type."""
-    equipment = network.route_equipment
-    uses = equipment.join(count_by(equipment, ["route_id"], "types"), "route_id").join(network.routes, "route_id")
+    routes = count_by(network.route_equipment, ["route_id"], "types").join(network.routes, "route_id")
+    uses = routes.join(known_equipment(network), "route_id")
     usage = (
         uses.selectExpr(
             "plane_iata_code",

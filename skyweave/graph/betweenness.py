@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.draws import weighted_draw
 from skyweave.graph.edges import both_directions, vertices
 from skyweave.operators.concurrency import run_together
-from skyweave.operators.joins import fan_out, lookup, spread
+from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.rows import count_by, indexed_top, stack
 from skyweave.storage.scratch import materialize, snapshot
 
@@ -36,7 +36,7 @@ def betweenness(edges: DataFrame, pairs: int | None = None) -> DataFrame:
     everyone, lanes = run_together(
         edges.sparkSession,
         lambda: snapshot(vertices(edges)),
-        lambda: materialize(_with_fanout(both_directions(edges), "dst", degrees)),
+        lambda: materialize(_with_fanout(both_directions(edges), "dst", degrees).repartition("src", "dst")),
     )
     if everyone.size < 3:
         return everyone.rows.withColumn("betweenness", F.lit(0.0))
@@ -90,9 +90,10 @@ def _turns(search: DataFrame) -> DataFrame:
 def _widen(search: DataFrame, lanes: DataFrame) -> DataFrame:
     """One step of all open searches. A new vertex takes the trail of one sender, drawn by its number of paths."""
     # There are two turns per pair at most, so they can always be broadcast.
-    ongoing = search.join(F.broadcast(_turns(search)), ["pair", "forward"])
-    senders = ongoing.where("moves AND fanout > 0").selectExpr("pair", "forward", "id AS src", "paths", "trail")
-    offers = fan_out(senders, lanes, ["src", "forward"], spread_by=["pair", "src"]).select(
+    turns = F.broadcast(_turns(search))
+    moving = search.where("fanout > 0").join(turns.where("moves"), ["pair", "forward"], "left_semi")
+    senders = with_true_size(moving.selectExpr("pair", "forward", "id AS src", "paths", "trail"))
+    offers = lookup(lanes, senders, ["src", "forward"]).select(
         "pair",
         "forward",
         F.col("dst").alias("id"),
@@ -101,11 +102,12 @@ def _widen(search: DataFrame, lanes: DataFrame) -> DataFrame:
         "fanout",
         weighted_draw(F.col("paths"), "pair", "src", "dst").alias("draw"),
     )
-    held = ongoing.selectExpr(
+    held = search.join(turns, ["pair", "forward"]).selectExpr(
         "pair", "forward", "id", "paths AS held_paths", "trail", "if(moves, 0, fanout) AS fanout", "-1D AS draw"
     )
     return (
-        spread(stack([offers, held]), "pair", "id")
+        stack([offers, held])
+        .repartition("pair", "id")
         .groupBy("pair", "id", "forward")
         .agg(
             F.coalesce(F.max("held_paths"), F.sum("paths")).alias("paths"),

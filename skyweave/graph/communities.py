@@ -12,13 +12,14 @@ from skyweave.storage.scratch import materialize, snapshot
 _MOVING_SHARE = 0.75
 # The size of the noise that decides between equal gains.
 _TIE_NOISE = 1e-9
+_MIN_SWEEPS = 2
 
 
 def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.02) -> DataFrame:
     """``id``, ``degree`` and community ``label`` of every vertex with a neighbour, ignoring direction.
 
     A level is a few ``sweeps`` in which vertices join the neighbouring community that gains most. Its communities are
-    then the vertices of a much smaller graph, until a level gains under ``min_gain``.
+    then the vertices of a much smaller graph, which gets one sweep less, until a level gains under ``min_gain``.
     """
     first = snapshot(neighbours(edges).withColumn("weight", F.lit(1).cast("bigint")))
     graph, total = first.rows, max(first.size, 1)
@@ -26,7 +27,7 @@ def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.02) -> Da
     degrees = nodes.select("id", "degree")
     levels = [nodes.select("id", "label")]
     while True:
-        for sweep in range(sweeps):
+        for sweep in range(max(sweeps + 1 - len(levels), _MIN_SWEEPS)):
             nodes = materialize(_move(nodes, graph, total, seed=len(levels) * sweeps + sweep))
         labels = nodes.select("id", "label")
         graph = materialize(relabel(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))

@@ -1,48 +1,53 @@
-"""Core numbers by falling upper bounds (after Montresor et al., "Distributed k-core decomposition", 2013)."""
+"""Core numbers by falling upper bounds (Montresor et al., "Distributed k-core decomposition", 2013)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import inbox, neighbours
-from skyweave.operators.iteration import iterate, repeated
-from skyweave.operators.joins import is_small, lookup
-from skyweave.operators.rows import count_by
-from skyweave.storage.scratch import materialize
+from skyweave.graph.edges import inbox, neighbours, vertices, with_both_ends, with_loops
+from skyweave.operators.iteration import Step, repeated
+from skyweave.operators.joins import is_small
+from skyweave.operators.rows import count_by, split_rows, stack
+from skyweave.storage.scratch import materialize, snapshot
 
-_STEPS_PER_SNAPSHOT = 6
-# The fractions of its last stored bound at which a vertex counts its neighbours. They are dense near 1, since most
-# steps lower a bound only a little.
-_PROBES = (1.0, 0.98, 0.95, 0.9, 0.85, 0.75, 0.6, 0.45, 0.3, 0.15, 0.05, 0.0)
+_STEPS_PER_SNAPSHOT = 8
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``id``, ``degree`` and ``core`` of every vertex with a neighbour, ignoring direction.
 
-    Bounds start at the degree. A bound k holds only while k neighbours have bounds of at least k, and falls otherwise,
-    never below the core number. Where none falls any more, they are the core numbers.
+    Bounds start at the degree and fall to the largest k that k neighbours still reach. If a step lowers no bound below
+    some floor, no later step will. The bounds up to that floor are then core numbers, and their vertices leave the
+    graph, so that the many last steps run on its small, dense centre only.
     """
-    adjacent = materialize(neighbours(edges))
-    outcome = F.count("*").alias("degree"), _next_bound().alias("core")
-
-    def lower(state: DataFrame) -> DataFrame:
-        anchored = lookup(adjacent, state.selectExpr("id AS dst", "core AS before"), "dst")
-        if is_small(adjacent):
-            anchored = F.broadcast(anchored)
-
-        def step(bounds: DataFrame) -> DataFrame:
-            return inbox(bounds.select("id", "core"), anchored).groupBy("id", "before").agg(*outcome)
-
-        return repeated(step, _STEPS_PER_SNAPSHOT)(state)
-
-    degrees = count_by(adjacent, ["src"], "core").withColumnRenamed("src", "id")
-    return iterate(degrees, lower, F.col("core") < F.col("before")).drop("before")
-
-
-def _next_bound() -> Column:
-    """An upper bound on the largest k that k neighbours reach, from a few counters in place of a sorted list.
-
-    If k lies between two probes, it exceeds neither the upper one less 1, nor the neighbours that reach the lower one.
-    """
-    probes = [F.floor(F.col("before") * fraction) for fraction in _PROBES]
-    ceilings = [F.col("before"), *(probe - 1 for probe in probes)]
-    return F.greatest(*(F.least(F.count_if(F.col("core") >= low), high) for low, high in zip(probes, ceilings)))
+    adjacent = neighbours(edges)
+    graph = materialize(with_loops(adjacent, vertices(adjacent)))
+    degrees = count_by(graph.where("src <> dst"), ["src"], "degree").withColumnRenamed("src", "id")
+    bounds, floor, settled = degrees.toDF("id", "core"), 0, []
+    while True:
+        lowered = repeated(_lowering(graph, floor), _STEPS_PER_SNAPSHOT)(bounds)
+        state = snapshot(lowered, floor=F.min(F.when(F.col("fell"), F.col("core"))))
+        floor = state.metrics["floor"]
+        if floor is None:
+            return degrees.join(stack([*settled, state.rows]), "id").drop("fell")
+        final, bounds = split_rows(state.rows, F.col("core") <= floor)
+        settled.append(final)
+        graph = materialize(with_both_ends(graph, bounds.select("id")))
+
+
+def _lowering(graph: DataFrame, floor: int) -> Step:
+    """One step. Neighbours are counted by bound first, so a hub sorts its few distinct bounds and not its edges."""
+    tallies = F.count_if(~F.col("own")).alias("holders"), F.bool_or("own").alias("own")
+    from_the_top = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    supported = F.least("core", F.sum("holders").over(from_the_top))
+    bound = F.greatest(F.max("supported"), F.lit(floor))
+    outcome = bound.alias("core"), (bound < F.max_by("core", "own")).alias("fell")
+
+    def lower(bounds: DataFrame) -> DataFrame:
+        messages = inbox(bounds, graph)
+        if is_small(graph):
+            # No hub of a small graph can overload a task, so one shuffle may serve both the counting and the sorting.
+            messages = messages.repartition(graph.sparkSession.sparkContext.defaultParallelism, "id")
+        histogram = messages.groupBy("id", "core").agg(*tallies)
+        return histogram.withColumn("supported", supported).groupBy("id").agg(*outcome)
+
+    return lower

@@ -30,7 +30,7 @@ def nonstop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def routes_without_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that have no equipment row, and so count in no fleet report."""
     network = Network.from_parquet(spark, data_dir)
-    return network.routes.join(network.route_equipment, "route_id", "left_anti")
+    return network.routes.join(network.route_equipment.select("route_id").distinct(), "route_id", "left_anti")
 
 
 def routes_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:

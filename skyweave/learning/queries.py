@@ -36,6 +36,6 @@ def predict_route_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.predict_route_aircraft(Network.from_parquet(spark, data_dir))
 
 
-def suspicious_routes(spark: SparkSession, data_dir: str, limit: int | None = 100) -> DataFrame:
+def suspicious_routes(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Routes that pass every key check yet look wrong for their airline or aircraft, with the reasons."""
     return routes.suspicious_routes(Network.from_parquet(spark, data_dir), limit)

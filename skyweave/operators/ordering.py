@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyweave.operators.joins import spread
 from skyweave.operators.rows import count_by
 
 # A range spans 2**15 positions and a region 2**24 ranges, which leaves at most 2**25 regions in a bigint.
@@ -77,7 +78,8 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, id_column: s
 
 
 def with_numbers_up_to(rows: DataFrame, last: str, name: str, page: int = 4096) -> DataFrame:
-    """One row for each number from 1 to the column ``last``, made in pages so that no array grows with the data."""
+    """One row for each number from 1 to the column ``last``, in pages so that many tasks share a long run."""
     first = F.col("_first")
     pages = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(page))))
-    return pages.withColumn(name, F.explode(F.sequence(first, F.least(first + (page - 1), last)))).drop("_first")
+    numbers = F.explode(F.sequence(first, F.least(first + (page - 1), last)))
+    return spread(pages, *pages.columns).withColumn(name, numbers).drop("_first")

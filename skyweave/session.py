@@ -22,4 +22,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("skyweave").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Unless they are set, pick partition sizes at which files of a few megabytes keep every core busy."""
+    fitted = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
+    for key, value in fitted.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
