@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.cleaning import audits, dimensions, repairs, routes
 from skyweave.model import DEFAULT_MISSING_TOKENS, RAW_AIRPORTS, STRICT_MISSING_TOKENS
-from skyweave.sources.csv import write_headed
-from skyweave.sources.datasets import Release, csv_path
+from skyweave.sources.datasets import Release, replace_export
 from skyweave.storage.scratch import materialize, new_output_folder
 
 
 def _set_aside(rows: DataFrame, name: str, review_dir: str | None) -> None:
-    write_headed(rows, csv_path(review_dir or new_output_folder(rows.sparkSession, "review"), name))
+    replace_export(rows.sparkSession, {name: rows}, review_dir or new_output_folder(rows.sparkSession, "review"))
 
 
 def clean_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from skyweave.plans.warehouse import build_warehouse, load_warehouse
 from skyweave.session import build_session
 from skyweave.sources.catalog import DEFAULT_DATABASE, ForeignTableError, Warehouse
 from skyweave.sources.csv import TooManyFieldsError
-from skyweave.storage.files import Versions
+from skyweave.storage.files import current_content
 
 log = logging.getLogger("skyweave")
 
@@ -78,9 +78,8 @@ def _finish(report: DataFrame, warehouse: Warehouse) -> int:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    data_dir = Versions(spark, args.data_dir).current_path() or args.data_dir
     options = {name: getattr(args, name) for name in registry.options_of(args.query)}
-    result = registry.QUERIES[args.query](spark, data_dir, **options)
+    result = registry.QUERIES[args.query](spark, current_content(spark, args.data_dir), **options)
     if args.save_to:
         result.write.parquet(args.save_to)
     else:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.cleaning.release import clean_release
 from skyweave.model import DEFAULT_MISSING_TOKENS
-from skyweave.operators.concurrency import run_for_each, run_together
+from skyweave.operators.concurrency import run_together
 from skyweave.quality.constraints import foreign_key_report
-from skyweave.sources.csv import write_headed
-from skyweave.sources.datasets import Network, Release, csv_path
+from skyweave.sources.datasets import Network, Release, replace_export
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,7 @@ class Export(NamedTuple):
 
 def write_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], csv_dir: str) -> DataFrame:
     """Replace the named CSV ``outputs`` in ``csv_dir``, and describe what each one holds."""
-    written = run_for_each(spark, lambda name: write_headed(outputs[name], csv_path(csv_dir, name)), outputs)
+    written = replace_export(spark, outputs, csv_dir)
     summary = [{"file_name": name, **facts._asdict()} for name, facts in written.items()]
     return spark.createDataFrame(pa.Table.from_pylist(summary))
 

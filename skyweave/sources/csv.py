@@ -73,8 +73,8 @@ def read_typed(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
 
 
 def write_headed(rows: DataFrame, path: str) -> WrittenCsv:
-    """Replace the output at ``path`` by part files with a header, in which null and empty text are empty fields."""
+    """Write a new folder of part files with a header, in which null and empty text are empty fields."""
     written = Observation()
     measures = F.count("*").alias("row_count"), null_count(rows.columns).alias("empty_fields")
-    empty_to_null(rows).observe(written, *measures).write.options(**_DIALECT).csv(path, "overwrite", header=True)
+    empty_to_null(rows).observe(written, *measures).write.options(**_DIALECT).csv(path, header=True)
     return WrittenCsv(",".join(rows.columns), **written.get)

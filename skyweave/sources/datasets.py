@@ -5,7 +5,8 @@ Both open a Parquet table only when it is first used, so a data folder needs jus
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from skyweave.model import DEFAULT_MISSING_TOKENS, RawLayout, TableSpec
 from skyweave.operators.concurrency import run_for_each
 from skyweave.operators.fields import parse_fields
 from skyweave.sources import csv
+from skyweave.storage.files import Versions, current_content
+
+log = logging.getLogger(__name__)
 
 
 def dataset_path(data_dir: str, dataset: str) -> str:
@@ -42,6 +46,13 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(model.CHANGES_SCHEMA).parquet(dataset_path(data_dir, model.CHANGES_DATASET))
 
 
+def replace_export(spark: SparkSession, outputs: Mapping[str, DataFrame], csv_dir: str) -> dict[str, csv.WrittenCsv]:
+    """Write the named ``outputs`` as the next version of ``csv_dir``, which replaces the earlier ones all at once."""
+    with Versions(spark, csv_dir).writing() as folder:
+        log.info("Writing %s to %s", ", ".join(outputs), folder)
+        return run_for_each(spark, lambda name: csv.write_headed(outputs[name], csv_path(folder, name)), outputs)
+
+
 class Release:
     """The five raw files of one release, and the tokens that stand for a missing value in them."""
 
@@ -102,8 +113,9 @@ class Network:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, csv_dir: str) -> Network:
-        """The headed files ``countries.csv`` and so on, as the cleaning job exports them."""
-        return cls(lambda table: csv.read_typed(spark, csv_path(csv_dir, table.file_name), table))
+        """The headed files ``countries.csv`` and so on, in ``csv_dir`` itself or in its current export."""
+        folder = current_content(spark, csv_dir)
+        return cls(lambda table: csv.read_typed(spark, csv_path(folder, table.file_name), table))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Network:

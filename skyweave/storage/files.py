@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can write to, and numbered versions of their content."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,35 +28,34 @@ def qualified(spark: SparkSession, location: str) -> str:
 class Versions:
     """Numbered subfolders of ``root``, each of which counts only once it is marked complete.
 
-    A job writes a new version beside the old ones and marks it last. Readers therefore never see half of a write,
-    and a job that stops midway leaves the previous version in force. Nothing is ever deleted here.
+    A job writes a new folder beside the old ones and marks it last. Readers therefore never see half of a write, and
+    a job that stops midway leaves the previous version in force. Nothing is ever overwritten or deleted.
     """
 
     spark: SparkSession
     root: str
 
-    def path(self, version: int) -> str:
-        """The folder of ``version``, whether or not it exists."""
-        return f"{self.root}/v{version:0{_VERSION_DIGITS}d}"
-
-    def complete(self) -> list[int]:
-        """The versions that are marked complete, oldest first."""
-        return self._matching(f"/{_COMPLETE_MARKER}")
+    def complete(self) -> dict[int, str]:
+        """The folder of each version that is marked complete, oldest first."""
+        file_system, pattern = hadoop_path(self.spark, f"{self.root}/v{'[0-9]' * _VERSION_DIGITS}-*/{_COMPLETE_MARKER}")
+        names = sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+        return {int(name[1 : 1 + _VERSION_DIGITS]): f"{self.root}/{name}" for name in names}
 
     def current_path(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        versions = self.complete()
-        return self.path(versions[-1]) if versions else None
+        return next(reversed(self.complete().values()), None)
 
     @contextmanager
     def writing(self, version: int | None = None) -> Iterator[str]:
-        """Give the folder of ``version``, by default an unused one, and mark it if the block succeeds."""
-        path = self.path(max(self._matching(""), default=0) + 1 if version is None else version)
+        """Give a fresh folder for ``version``, by default the next one, and mark it if the block succeeds."""
+        if version is None:
+            version = max(self.complete(), default=0) + 1
+        path = f"{self.root}/v{version:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}"
         yield path
         file_system, marker = hadoop_path(self.spark, f"{path}/{_COMPLETE_MARKER}")
-        file_system.create(marker, True).close()
+        file_system.create(marker, False).close()
+
 
-    def _matching(self, suffix: str) -> list[int]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.root}/v{'[0-9]' * _VERSION_DIGITS}{suffix}")
-        found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
-        return sorted(int(path.removesuffix(suffix)[-_VERSION_DIGITS:]) for path in found)
+def current_content(spark: SparkSession, folder: str) -> str:
+    """The current version inside ``folder``, or the folder itself if it holds no versions."""
+    return Versions(spark, folder).current_path() or folder

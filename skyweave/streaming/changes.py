@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyweave.changes.feed import split_changes
 from skyweave.model import ROUTE_VALUES
 from skyweave.operators.rows import keep_first
-from skyweave.streaming.job import StreamJob, first_arrivals, quarantine
+from skyweave.streaming.job import StreamJob, first_arrivals
 from skyweave.streaming.tables import INITIAL_BATCH, RunningTable
 
 _EVENT_COLUMNS = ["route_id", "changed_at", "change_id", "change_kind", *ROUTE_VALUES]
@@ -24,19 +24,20 @@ def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJ
         "route_id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "'add' AS change_kind", *ROUTE_VALUES
     )
     table = RunningTable(changes.sparkSession, f"{folder}/routes", loaded.schema, _latest_events)
+    quarantine = RunningTable(changes.sparkSession, f"{folder}/quarantine", changes.schema)
     if not table.has(INITIAL_BATCH):
         table.add(loaded, INITIAL_BATCH)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         usable, unusable = split_changes(batch)
-        quarantine(unusable, folder, batch_id)
+        quarantine.add(unusable, batch_id)
         table.add(_latest_events(usable.select(*_EVENT_COLUMNS)), batch_id)
 
     def result() -> DataFrame:
         remaining = table.read().where("change_kind <> 'drop'")
         return remaining.select("route_id", *ROUTE_VALUES, F.col("change_id").alias("last_change_id"))
 
-    return StreamJob(changes, apply, result, folder)
+    return StreamJob(changes, apply, result, folder, quarantine)
 
 
 def _latest_events(events: DataFrame) -> DataFrame:

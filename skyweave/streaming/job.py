@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyweave.streaming.tables import RunningTable
+
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that arrive in a folder."""
@@ -38,13 +40,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class StreamJob:
     """A stream of ``updates``, the idempotent ``apply`` that stores a batch of them, and the ``result``.
 
-    The checkpoint lies in ``folder`` beside the tables, so a job on the same folder resumes where it stopped.
+    The checkpoint lies in ``folder`` beside the tables, so a job on the same folder resumes where it stopped. A job
+    that can reject rows keeps them in its ``quarantine``.
     """
 
     updates: DataFrame
     apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     folder: str
+    quarantine: RunningTable | None = None
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Run with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime="1 minute"``."""
@@ -55,8 +59,3 @@ class StreamJob:
         """Process everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
-
-
-def quarantine(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Set a batch's bad rows aside in the table ``folder/quarantine``, once even if the batch is replayed."""
-    rows.write.parquet(f"{folder}/quarantine/batch_id={batch_id}", "overwrite")

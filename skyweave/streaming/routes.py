@@ -8,30 +8,28 @@ from skyweave.cleaning.routes import REPEAT_KEY, sift_lines, split_sifted
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack
 from skyweave.sources.datasets import Release
-from skyweave.streaming.job import StreamJob, first_arrivals, quarantine
+from skyweave.streaming.job import StreamJob, first_arrivals
 from skyweave.streaming.tables import RunningTable
 
-_DISTINCT_ROUTES = (
-    "airline_id bigint, source_airport_id bigint, destination_airport_id bigint, stops bigint, equipment string, "
-    "first_line_no bigint, line_count bigint"
-)
 _DESTINATIONS = "dst bigint, stopovers bigint, direct boolean"
 
 
 def clean_routes(lines: DataFrame, release: Release, folder: str) -> StreamJob:
     """Validate raw route ``lines`` against the release's airlines and airports, and count each route's lines."""
-    table = RunningTable(lines.sparkSession, f"{folder}/routes", _DISTINCT_ROUTES, _merge_routes)
+    shapes = split_sifted(sift_lines(lines, release), release)
+    table = RunningTable(lines.sparkSession, f"{folder}/routes", shapes.accepted.schema, _merge_routes)
+    quarantine = RunningTable(lines.sparkSession, f"{folder}/quarantine", shapes.rejected.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sifted = sift_lines(batch, release).persist()
         try:
             valid, rejected = split_sifted(sifted, release)
-            quarantine(rejected, folder, batch_id)
+            quarantine.add(rejected, batch_id)
             table.add(valid, batch_id)
         finally:
             sifted.unpersist()
 
-    return StreamJob(lines, apply, table.read, folder)
+    return StreamJob(lines, apply, table.read, folder, quarantine)
 
 
 def _merge_routes(routes: DataFrame) -> DataFrame:
@@ -64,7 +62,8 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
     destinations = RunningTable(routes.sparkSession, f"{folder}/destinations", _DESTINATIONS, _merge_destinations)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        links.add(batch, batch_id)
+        # Sorted files let later batches skip to the links from the start.
+        links.add(batch.sortWithinPartitions("src"), batch_id)
         old, new = links.read(before_batch=batch_id), links.read_batch(batch_id)
         became_direct = new.where(F.col("src") == start).selectExpr("dst", "0L AS stopovers", "true AS direct")
         changes = [_paths(new, stack([old, new]), start), _paths(old, new, start), became_direct]

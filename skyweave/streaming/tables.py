@@ -14,9 +14,9 @@ INITIAL_BATCH = -1
 class RunningTable:
     """Each batch stores only its own contribution, and reading combines them with ``merge``.
 
-    A batch therefore costs its own size, not the table's, and a replayed batch overwrites its earlier
-    attempt. ``merge`` must accept its own output: every ``compact_every`` batches it is stored as a new
-    base, which bounds what a reader has to combine. Superseded folders are left to a retention policy.
+    A batch therefore costs its own size, not the table's. ``merge`` must accept its own output: every
+    ``compact_every`` batches it is stored as a new base, which bounds what a reader has to combine. Superseded folders
+    are left to a retention policy.
     """
 
     def __init__(
@@ -27,34 +27,45 @@ class RunningTable:
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = 16,
     ) -> None:
-        self._spark, self._schema, self._merge, self._compact_every = spark, schema, merge, compact_every
+        self._spark = spark
+        self._schema = schema
+        self._merge = merge
+        self._compact_every = compact_every
         self._batches = Versions(spark, f"{folder}/batches")
         self._bases = Versions(spark, f"{folder}/compacted")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        version = batch_id - INITIAL_BATCH
+        """Store a batch's contribution, once however often the batch is replayed."""
+        if self.has(batch_id):
+            # Spark commits a stream's state only for a batch that was read to its end.
+            rows.write.format("noop").mode("append").save()
+            return
+        version = _version(batch_id)
         with self._batches.writing(version) as path:
-            rows.write.parquet(path, "overwrite")
+            rows.write.parquet(path)
         if version - max(self._bases.complete(), default=0) >= self._compact_every:
             with self._bases.writing(version) as path:
-                self.read().write.parquet(path, "overwrite")
+                self.read().write.parquet(path)
 
     def has(self, batch_id: int) -> bool:
-        return batch_id - INITIAL_BATCH in self._batches.complete()
+        """Whether the batch is stored."""
+        return _version(batch_id) in self._batches.complete()
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one batch contributed."""
-        return self._scan([self._batches.path(batch_id - INITIAL_BATCH)])
+        return self._scan([self._batches.complete()[_version(batch_id)]])
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current table, or the table as it stood before a batch."""
-
-        def visible(versions: Versions) -> list[int]:
-            return [v for v in versions.complete() if before_batch is None or v < before_batch - INITIAL_BATCH]
-
-        base = visible(self._bases)[-1:]
-        later = [version for version in visible(self._batches) if not base or version > base[0]]
-        return self._merge(self._scan([*map(self._bases.path, base), *map(self._batches.path, later)]))
+        end = float("inf") if before_batch is None else _version(before_batch)
+        bases = self._bases.complete()
+        base = max((version for version in bases if version < end), default=-1)
+        later = [path for version, path in self._batches.complete().items() if base < version < end]
+        return self._merge(self._scan([bases[base], *later] if base in bases else later))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+def _version(batch_id: int) -> int:
+    return batch_id - INITIAL_BATCH

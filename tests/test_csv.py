@@ -6,9 +6,12 @@ import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
+from skyweave import Network
 from skyweave.model import PLANE, ROUTE
 from skyweave.sources.csv import TooManyFieldsError, read_headerless, read_typed, write_headed
+from skyweave.sources.datasets import replace_export
 from tests.builders import frame, numbered, settings
 from tests.comparing import assert_same_rows
 
@@ -47,9 +50,8 @@ def test_a_line_with_too_many_fields_fails(spark, tmp_path, line):
         read_headerless(spark, str(path), ["a", "b"])
 
 
-def test_written_files_are_standard_csv_and_replace_earlier_ones(spark, tmp_path):
+def test_written_files_are_standard_csv_and_read_back_unchanged(spark, tmp_path):
     rows, path = awkward_rows(400), tmp_path / "planes.csv"
-    write_headed(frame(spark, PLANE.schema, [("old",)]), str(path))
     written = write_headed(frame(spark, PLANE.schema, [*rows, ("", "x", "")]), str(path))
     wanted = [*rows, (None, "x", None)]
     assert written == (",".join(PLANE.column_names), 401, sum(row.count(None) for row in wanted))
@@ -58,6 +60,16 @@ def test_written_files_are_standard_csv_and_replace_earlier_ones(spark, tmp_path
     assert_same_rows([tuple(value or None for value in record.values()) for record in records], wanted)
 
 
+def test_an_export_replaces_the_earlier_one_only_if_all_its_files_are_written(spark, tmp_path):
+    old, new, lost = (frame(spark, PLANE.schema, [(code, "Jet")]) for code in ("OLD", "NEW", "BAD"))
+    for planes in (old, new):
+        replace_export(spark, {"planes": planes}, str(tmp_path))
+    failing = lost.selectExpr("int(raise_error('stopped midway')) AS route_id")
+    with pytest.raises(SparkRuntimeException, match="stopped midway"):
+        replace_export(spark, {"planes": lost, "routes": failing}, str(tmp_path))
+    assert_same_rows(Network.from_csv(spark, str(tmp_path)).planes, [("NEW", "Jet", None)])
+
+
 def test_an_unreadable_value_fails_a_typed_load(spark, tmp_path):
     path = tmp_path / "routes.csv"
     path.write_text("a,b,c,d,e\n1,two,3,4,0\n")

@@ -56,7 +56,7 @@ def test_a_failed_gate_leaves_the_published_tables_alone(spark, built, tmp_path)
     raw_dir = write_raw_files(tmp_path / "raw", **{**RAW_FILES, "countries": "Twice,AA\nTwice,BB\n"})
     assert main(["build", raw_dir, f"{tmp_path}/csv", f"{built}/tables", "--database", "built"]) == BAD_DATA
     assert tables_of(spark, "built") == before
-    assert Versions(spark, f"{built}/tables").complete() == [1]
+    assert len(Versions(spark, f"{built}/tables").complete()) == 1
 
 
 def test_loading_the_exports_twice_gives_the_built_tables_once(spark, built, tmp_path):
@@ -68,8 +68,8 @@ def test_loading_the_exports_twice_gives_the_built_tables_once(spark, built, tmp
 def test_cleaning_writes_ten_outputs_and_can_keep_the_code_na(spark, tmp_path):
     raw_dir = write_raw_files(tmp_path / "raw", **RAW_FILES)
     assert main(["clean", raw_dir, f"{tmp_path}/csv", "--strict-nulls"]) == SUCCESS
-    assert len(list(tmp_path.glob("csv/*.csv"))) == 10
-    assert "NA,Nambu\n" in "".join(part.read_text() for part in tmp_path.glob("csv/countries.csv/*.csv"))
+    assert len(list(tmp_path.glob("csv/v*/*.csv"))) == 10
+    assert "NA,Nambu\n" in "".join(part.read_text() for part in tmp_path.glob("csv/v*/countries.csv/*.csv"))
 
 
 def test_a_line_with_too_many_fields_is_reported_as_bad_data(spark, tmp_path, caplog):

@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows against simple baselines."""
+"""The models, measured on held-out rows against simple baselines."""
 
 import random
 

@@ -21,9 +21,9 @@ def test_a_version_counts_only_once_its_write_succeeded(spark, tmp_path):
         Path(abandoned).mkdir()
         raise InterruptedError
     assert versions.current_path() == first
-    with versions.writing() as third:
-        assert not Path(third).exists()
-    assert versions.complete() == [1, 3]
+    with versions.writing() as retried:
+        assert not Path(retried).exists()
+    assert versions.complete() == {1: first, 2: retried}
 
 
 def test_snapshots_lie_in_the_shared_folder_and_measure_while_writing(spark):

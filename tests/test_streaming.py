@@ -45,44 +45,43 @@ class Feed:
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
             replace(interrupted, apply=apply_and_stop).catch_up()
         write_part(self._folder, self._dataset, self._rows[1::3])
-        return job().catch_up()
-
-    def quarantine(self):
-        return self._spark.read.parquet(f"{self.job_dir}/quarantine").drop("batch_id", "line_no")
+        resumed = job()
+        resumed.catch_up()
+        return resumed
 
 
 def test_clean_routes_and_their_quarantine(spark, tmp_path):
     feed = Feed(spark, tmp_path, "raw_routes")
     release = Release.from_parquet(spark, feed.data_dir)
-    result = feed.follow(lambda lines: routes.clean_routes(lines, release, feed.job_dir))
-    assert_matches_sql(result, feed.data_dir, duckdb_sql.STREAM_CLEAN_ROUTES)
-    assert_matches_sql(feed.quarantine(), feed.data_dir, REJECTED_ROUTES)
+    job = feed.follow(lambda lines: routes.clean_routes(lines, release, feed.job_dir))
+    assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_CLEAN_ROUTES)
+    assert_matches_sql(job.quarantine.read().drop("line_no"), feed.data_dir, REJECTED_ROUTES)
 
 
 def test_airport_traffic(spark, tmp_path):
     feed = Feed(spark, tmp_path, "loaded_routes")
-    result = feed.follow(lambda stream: routes.airport_traffic(stream, feed.network.airports, feed.job_dir))
-    assert_matches_sql(result, feed.data_dir, duckdb_sql.STREAM_AIRPORT_TRAFFIC)
+    job = feed.follow(lambda stream: routes.airport_traffic(stream, feed.network.airports, feed.job_dir))
+    assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_AIRPORT_TRAFFIC)
 
 
 def test_one_stop_destinations(spark, tmp_path):
     feed = Feed(spark, tmp_path, "loaded_routes")
-    result = feed.follow(lambda stream: routes.one_stop(stream, feed.network.airports, "LHR", feed.job_dir))
-    assert_matches_sql(result, feed.data_dir, duckdb_sql.STREAM_ONE_STOP)
+    job = feed.follow(lambda stream: routes.one_stop(stream, feed.network.airports, "LHR", feed.job_dir))
+    assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_ONE_STOP)
 
 
 def test_route_upserts_and_their_quarantine(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_changes")
-    result = feed.follow(lambda stream: changes.route_upserts(stream, feed.network.routes, feed.job_dir))
-    assert_matches_sql(result, feed.data_dir, duckdb_sql.STREAM_ROUTE_UPSERTS)
+    job = feed.follow(lambda stream: changes.route_upserts(stream, feed.network.routes, feed.job_dir))
+    assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_ROUTE_UPSERTS)
     unusable = f"{WITH_USABLE_CHANGES} FROM route_changes ANTI JOIN usable USING (change_id)"
-    assert_matches_sql(feed.quarantine(), feed.data_dir, unusable)
+    assert_matches_sql(job.quarantine.read(), feed.data_dir, unusable)
 
 
 def test_daily_changes(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_changes")
-    result = feed.follow(lambda stream: changes.daily_changes(stream, feed.job_dir))
-    assert_matches_sql(result, feed.data_dir, duckdb_sql.STREAM_DAILY_CHANGES)
+    job = feed.follow(lambda stream: changes.daily_changes(stream, feed.job_dir))
+    assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_DAILY_CHANGES)
 
 
 def test_a_running_table_survives_replays_across_compactions(spark, tmp_path):
