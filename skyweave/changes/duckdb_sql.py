@@ -21,6 +21,8 @@ SELECT route_id, changed_at AS valid_from,
 FROM route_events QUALIFY change_kind <> 'drop'
 """
 
+ROUTES_AS_OF = f"SELECT * EXCLUDE (valid_from, valid_to) FROM ({ROUTE_HISTORY}) WHERE valid_to IS NULL"
+
 ROUTE_RELEASE_DIFF = f"""{WITH_CLEANING},
 was AS (
     SELECT airline_id, source_airport_id, destination_airport_id, count(*) AS routes, min(stops)::BIGINT AS stops

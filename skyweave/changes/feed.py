@@ -1,5 +1,7 @@
 """The feed of added, amended and dropped routes, in which a change may come late or more than once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,21 @@ def split_changes(changes: DataFrame) -> Split:
     return split_rows(changes, usable)
 
 
+def routes_as_of(routes: DataFrame, changes: DataFrame, moment: datetime | None = None) -> DataFrame:
+    """The route table after all changes up to and including ``moment``, by default after all of them."""
+    usable = split_changes(changes).accepted
+    if moment is not None:
+        usable = usable.where(F.col("changed_at") <= moment)
+    deciding = latest_changes(usable)
+    changed = deciding.where("change_kind <> 'drop'").select(*routes.columns)
+    return stack([routes.join(deciding, "route_id", "left_anti"), changed])
+
+
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The change that decides each route: the latest, ties to the greatest id. One without a time is the oldest."""
+    return keep_first(changes, ["route_id"], [F.desc_nulls_last("changed_at"), F.desc("change_id")])
+
+
 def route_history(routes: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every route, valid from its change (null if loaded) to the next (null if current).
 

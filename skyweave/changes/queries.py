@@ -1,5 +1,7 @@
 """Change queries over a data folder that holds the loaded tables, a raw release and the change feed."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.changes import feed, releases
@@ -14,3 +16,14 @@ def route_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every route with its time of validity, to see the network as of any moment."""
     return feed.route_history(Network.from_parquet(spark, data_dir).routes, read_changes(spark, data_dir))
+
+
+def routes_as_of(spark: SparkSession, data_dir: str, moment: str | None = None) -> DataFrame:
+    """The route table as it stood at a moment, by default after the whole feed.
+
+    The ``moment`` is in ISO 8601, such as ``2025-04-01T12:00``, and in UTC unless it has an offset.
+    """
+    until = None if moment is None else datetime.fromisoformat(moment)
+    if until and not until.tzinfo:
+        until = until.replace(tzinfo=UTC)
+    return feed.routes_as_of(Network.from_parquet(spark, data_dir).routes, read_changes(spark, data_dir), until)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyweave import registry
@@ -22,12 +23,13 @@ from skyweave.storage.files import current_content
 
 log = logging.getLogger("skyweave")
 
-SUCCESS, BAD_DATA = 0, 1
+# Python exits with 1 after a crash, which may be worth a retry. These other failures are not.
+SUCCESS, BAD_ARGUMENTS, BAD_DATA = 0, 2, 3
 _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data failed a check, so that a scheduler can react."""
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         return _list_queries()
@@ -35,9 +37,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(build_session(args.master), args)
-    except (TooManyFieldsError, ForeignTableError) as error:
+    except TooManyFieldsError as error:
         log.error("%s", error)
         return BAD_DATA
+    except (AnalysisException, ForeignTableError) as error:
+        log.error("%s", error)
+        return BAD_ARGUMENTS
 
 
 def _list_queries() -> int:

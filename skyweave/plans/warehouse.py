@@ -11,9 +11,9 @@ from skyweave.model import DEFAULT_MISSING_TOKENS
 from skyweave.operators.concurrency import run_together
 from skyweave.operators.fields import empty_to_null, to_table_types
 from skyweave.plans.export import write_outputs
-from skyweave.quality.constraints import check_load_rules, repair_country_codes
+from skyweave.quality.constraints import check_load_rules, load_rule_violations, repair_country_codes
 from skyweave.sources.catalog import Warehouse
-from skyweave.sources.datasets import Network, Release
+from skyweave.sources.datasets import Network, Release, replace_export
 from skyweave.storage.scratch import snapshot
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def _gate(network: Network) -> tuple[DataFrame, bool]:
 def load_warehouse(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     """Replace the six tables by the headed files in ``csv_dir``, then check and count what was written.
 
-    Rows stay loaded if the gate fails, so that the violations can be inspected in place.
+    Rows stay loaded if the gate fails, so that ``load_rule_violations`` can list them in place.
     """
     loaded = warehouse.replace_tables(repair_country_codes(Network.from_csv(warehouse.spark, csv_dir)))
     report, passed = _gate(loaded)
@@ -42,7 +42,7 @@ def build_warehouse(
 ) -> DataFrame:
     """Clean the raw files, export them to ``csv_dir``, and publish the six tables if every load rule holds.
 
-    Otherwise the published tables stay as they were, and the exports show what needs fixing.
+    Otherwise the published tables stay as they were, and the folder ``violations`` of the warehouse lists what to fix.
     """
     spark = warehouse.spark
     cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens))
@@ -52,4 +52,6 @@ def build_warehouse(
     )
     if passed:
         warehouse.replace_tables(candidate.transform(to_table_types))
+    else:
+        replace_export(spark, {"violations": load_rule_violations(candidate)}, f"{warehouse.folder}/violations")
     return report.drop("null_fields").withColumn("published", F.lit(passed))

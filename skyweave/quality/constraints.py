@@ -25,8 +25,7 @@ def misfit(value: str, column: ColumnSpec) -> Column:
 
 def row_fits(table: TableSpec) -> Column:
     """Whether a row has all required values and each of its values fits its column. It is never null."""
-    lacking = [F.isnull(column.name) for column in table.columns if column.required]
-    return ~F.greatest(*lacking, *(misfit(column.name, column) for column in table.columns))
+    return ~_any_of(_value_faults(table))
 
 
 def repair_country_codes(network: Network) -> Network:
@@ -84,33 +83,55 @@ def row_counts(network: Network) -> DataFrame:
     return stack_labelled("table_name", counts)
 
 
-def flag_broken_rows(network: Network, table: TableSpec) -> DataFrame:
-    """The table with the column ``broken``: whether the row breaks any load rule.
+def check_load_rules(network: Network) -> DataFrame:
+    """One row per table: its rows, its null fields, and its rows that break any load rule."""
+
+    def summary(table: TableSpec) -> DataFrame:
+        rows, faults = _with_faults(network, table)
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            null_count(table.column_names).alias("null_fields"),
+            F.count_if(_any_of(faults)).alias("broken_rows"),
+        )
+
+    return stack_labelled("table_name", {table.name: summary(table) for table in TABLES})
+
+
+def load_rule_violations(network: Network) -> DataFrame:
+    """One row per row and load rule that it breaks, with the parts of its primary key joined by bars."""
 
-    Every holder of a repeated key is broken. A parent row counts as a parent even if it is broken itself.
+    def violations(table: TableSpec) -> DataFrame:
+        rows, faults = _with_faults(network, table)
+        row_key = F.array_join(F.array(*(F.col(part).cast("string") for part in table.primary_key)), "|", "")
+        broken_rules = F.array_compact(F.array(*(F.when(fault, rule) for rule, fault in faults.items())))
+        return rows.where(_any_of(faults)).select(row_key.alias("row_key"), F.explode(broken_rules).alias("rule"))
+
+    return stack_labelled("table_name", {table.name: violations(table) for table in TABLES})
+
+
+def _with_faults(network: Network, table: TableSpec) -> tuple[DataFrame, dict[str, Column]]:
+    """The table joined to what its load rules need, and for each rule by name whether a row breaks it.
+
+    Every holder of a repeated key breaks its rule. A parent row counts as a parent even if it is broken itself.
     """
-    rows = flagged = network.table(table)
-    broken = ~row_fits(table)
+    rows = joined = network.table(table)
+    faults = _value_faults(table)
     for columns in (table.primary_key, *table.unique):
         holders = "_".join([*columns, "holders"])
         repeated = count_by(rows, columns, holders).where(F.col(holders) > 1)
-        flagged = lookup(flagged, with_true_size(repeated), columns, "left")
-        broken |= F.isnotnull(holders)
+        joined = lookup(joined, with_true_size(repeated), columns, "left")
+        faults[f"{', '.join(columns)} is unique"] = F.isnotnull(holders)
     for key in FOREIGN_KEYS:
         if key.child is table:
-            flagged = flag_known(flagged, key.column, _parent_keys(network, key), key.name)
-            broken |= F.isnotnull(key.column) & ~F.col(key.name)
-    return flagged.select(*table.column_names, broken.alias("broken"))
+            joined = flag_known(joined, key.column, _parent_keys(network, key), key.name)
+            faults[key.name] = F.isnotnull(key.column) & ~F.col(key.name)
+    return joined, faults
 
 
-def check_load_rules(network: Network) -> DataFrame:
-    """One row per table: its rows, its null fields, and its rows that break a load rule."""
+def _value_faults(table: TableSpec) -> dict[str, Column]:
+    lacking = {f"{column.name} is required": F.isnull(column.name) for column in table.columns if column.required}
+    return lacking | {f"{column.name} fits its type": misfit(column.name, column) for column in table.columns}
 
-    def summary(table: TableSpec) -> DataFrame:
-        return flag_broken_rows(network, table).agg(
-            F.count("*").alias("row_count"),
-            null_count(table.column_names).alias("null_fields"),
-            F.count_if("broken").alias("broken_rows"),
-        )
 
-    return stack_labelled("table_name", {table.name: summary(table) for table in TABLES})
+def _any_of(faults: dict[str, Column]) -> Column:
+    return F.greatest(*faults.values())

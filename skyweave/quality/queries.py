@@ -31,6 +31,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_foreign_keys(Network.from_parquet(spark, data_dir))
 
 
+def load_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded row with every rule that it breaks: required values, sizes, keys and foreign keys."""
+    return constraints.load_rule_violations(constraints.repair_country_codes(Network.from_parquet(spark, data_dir)))
+
+
 def missing_key_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct value that a parent table would need for one of the seven foreign keys to hold."""
     return constraints.missing_key_values(Network.from_parquet(spark, data_dir))

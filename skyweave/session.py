@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark measures skew in compressed bytes, and the rows of one hub compress several times better than others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Beyond 2,000 partitions Spark reports only the average size of shuffle blocks, which would hide the hub.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.changes.feed import split_changes
+from skyweave.changes.feed import latest_changes, split_changes
 from skyweave.model import ROUTE_VALUES
-from skyweave.operators.rows import keep_first
 from skyweave.streaming.job import StreamJob, first_arrivals
 from skyweave.streaming.tables import INITIAL_BATCH, RunningTable
 
@@ -23,7 +22,7 @@ def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJ
     loaded = routes.selectExpr(
         "route_id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "'add' AS change_kind", *ROUTE_VALUES
     )
-    table = RunningTable(changes.sparkSession, f"{folder}/routes", loaded.schema, _latest_events)
+    table = RunningTable(changes.sparkSession, f"{folder}/routes", loaded.schema, latest_changes)
     quarantine = RunningTable(changes.sparkSession, f"{folder}/quarantine", changes.schema)
     if not table.has(INITIAL_BATCH):
         table.add(loaded, INITIAL_BATCH)
@@ -31,7 +30,7 @@ def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJ
     def apply(batch: DataFrame, batch_id: int) -> None:
         usable, unusable = split_changes(batch)
         quarantine.add(unusable, batch_id)
-        table.add(_latest_events(usable.select(*_EVENT_COLUMNS)), batch_id)
+        table.add(latest_changes(usable.select(*_EVENT_COLUMNS)), batch_id)
 
     def result() -> DataFrame:
         remaining = table.read().where("change_kind <> 'drop'")
@@ -40,10 +39,6 @@ def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJ
     return StreamJob(changes, apply, result, folder, quarantine)
 
 
-def _latest_events(events: DataFrame) -> DataFrame:
-    return keep_first(events, ["route_id"], [F.desc_nulls_last("changed_at"), F.desc("change_id")])
-
-
 def daily_changes(changes: DataFrame, folder: str) -> StreamJob:
     """Changes by kind per UTC day and source airport, whatever the session's time zone. Redeliveries count once."""
     kind, changed = F.col("change_kind"), F.unix_micros("changed_at")

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from skyweave import Network
-from skyweave.cli import BAD_DATA, SUCCESS, main
+from skyweave.cli import BAD_ARGUMENTS, BAD_DATA, SUCCESS, main
 from skyweave.model import TABLES
 from skyweave.plans import queries
 from skyweave.registry import QUERIES
@@ -51,12 +51,14 @@ def test_a_build_publishes_typed_tables_and_the_saved_question(spark, built):
     assert as_tuples(found) == [("CCC", "Cove", None, "Alba, Isle of", 1)]
 
 
-def test_a_failed_gate_leaves_the_published_tables_alone(spark, built, tmp_path):
+def test_a_failed_gate_lists_the_violations_and_leaves_the_published_tables_alone(spark, built, tmp_path):
     before = tables_of(spark, "built")
     raw_dir = write_raw_files(tmp_path / "raw", **{**RAW_FILES, "countries": "Twice,AA\nTwice,BB\n"})
     assert main(["build", raw_dir, f"{tmp_path}/csv", f"{built}/tables", "--database", "built"]) == BAD_DATA
     assert tables_of(spark, "built") == before
     assert len(Versions(spark, f"{built}/tables").complete()) == 1
+    listed = spark.read.csv(f"{built}/tables/violations/*/violations.csv", header=True)
+    assert_same_rows(listed, [("country", code, "country_name is unique") for code in ("AA", "BB")])
 
 
 def test_loading_the_exports_twice_gives_the_built_tables_once(spark, built, tmp_path):
@@ -83,6 +85,11 @@ def test_queries_run_on_a_warehouse_folder_with_their_own_options(spark, built,
     assert spark.read.parquet(f"{tmp_path}/result").first().reachable_airport == "CCC"
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, caplog):
+    assert main(["query", "clean_planes", str(tmp_path)]) == BAD_ARGUMENTS
+    assert "raw_planes.parquet" in caplog.text
+
+
 def test_every_query_is_listed_with_a_summary(capsys):
     assert main(["list"]) == SUCCESS
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]

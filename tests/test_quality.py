@@ -5,7 +5,7 @@ from tests.builders import network_of
 from tests.comparing import assert_same_rows
 
 
-def test_each_broken_row_counts_once(spark):
+def test_each_broken_row_counts_once_and_is_listed_with_all_its_rules(spark):
     network = network_of(
         spark,
         countries=[("AA", "Twice"), ("BB", "Twice"), ("CC", "Fine"), ("DD", None)],
@@ -19,6 +19,21 @@ def test_each_broken_row_counts_once(spark):
     sizes = {"country": 4, "plane": 3, "airport": 3, "airline": 1, "route": 3, "route_equipment": 3}
     broken = {"country": 3, "plane": 2, "airport": 2, "airline": 0, "route": 1, "route_equipment": 2}
     assert_same_rows(found, [(name, size, broken[name]) for name, size in sizes.items()])
+    assert_same_rows(
+        constraints.load_rule_violations(network),
+        [
+            *(("country", code, "country_name is unique") for code in ("AA", "BB")),
+            ("country", "DD", "country_name is required"),
+            *[("plane", "320", "plane_iata_code is unique")] * 2,
+            ("airport", "2", "airport_name is required"),
+            ("airport", "2", "iata_code fits its type"),
+            ("airport", "2", "FK_airport_country"),
+            ("airport", "", "airport_id is required"),
+            *(("route", "3", f"FK_route_{parent}") for parent in ("airline", "source_airport", "destination_airport")),
+            ("route_equipment", "4|320", "FK_route_equipment_route"),
+            ("route_equipment", "1|777", "FK_route_equipment_plane"),
+        ],
+    )
 
 
 def test_the_report_counts_missing_keys_and_the_check_lists_rows(spark):

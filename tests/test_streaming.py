@@ -10,7 +10,7 @@ from skyweave import Network, Release
 from skyweave.changes.duckdb_sql import WITH_USABLE_CHANGES
 from skyweave.cleaning.duckdb_sql import REJECTED_ROUTES
 from skyweave.sources.datasets import dataset_path
-from skyweave.streaming import changes, duckdb_sql, routes
+from skyweave.streaming import changes, duckdb_sql, queries, routes
 from skyweave.streaming.job import read_stream
 from skyweave.streaming.tables import RunningTable
 from tests.builders import SCHEMAS, frame, write_folder, write_part
@@ -70,6 +70,14 @@ def test_one_stop_destinations(spark, tmp_path):
     assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_ONE_STOP)
 
 
+def test_a_destination_appears_with_its_first_leg_and_is_withdrawn_by_a_direct_route(spark, tmp_path):
+    data = tmp_path / "data"
+    write_part(data, "loaded_airports", [(1, "Start", None, None, "LHR"), (2, "Stopover"), (3, "Goal")])
+    for route_id, (leg, wanted) in enumerate([((2, 3), []), ((1, 2), [(3, 1)]), ((1, 3), [])]):
+        write_part(data, "loaded_routes", [(route_id, None, *leg)])
+        assert as_tuples(queries.stream_one_stop(spark, str(data), output_dir=str(tmp_path / "job"))) == wanted
+
+
 def test_route_upserts_and_their_quarantine(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_changes")
     job = feed.follow(lambda stream: changes.route_upserts(stream, feed.network.routes, feed.job_dir))
