@@ -46,4 +46,4 @@ def as_code(column: str) -> Column:
 
 def as_codes(column: str) -> Column:
     """The upper-cased pieces between runs of white space, none of them empty."""
-    return F.regexp_extract_all(F.upper(column), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(F.upper(column), F.lit(r"(?U)\S+"), 0)

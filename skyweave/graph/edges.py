@@ -41,6 +41,8 @@ def inbox(state: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataF
     Through a loop a vertex gets its ``own`` state. A step then reads its input just once, so several steps can be
     chained without the plan doubling each time. ``keys`` separate independent graphs that run together.
     """
+    # Spark would add this filter to all chained steps but the last, which then could not share their copy of the edges.
+    edges = edges.where("dst IS NOT NULL")
     sent = lookup(state.withColumnRenamed("id", "src"), edges, ["src", *keys])
     return sent.selectExpr("*", "dst AS id", "src = dst AS own")
 
