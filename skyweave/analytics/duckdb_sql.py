@@ -8,10 +8,11 @@ from skyweave.analytics.views import DEFAULT_START, DEFAULT_STARTS
 
 def distance_km(one: str, other: str) -> str:
     """SQL for the great-circle distance between two rows of ``places``."""
-    return f"""(2 * 6371 * asin(sqrt(
+    haversine = f"""(
         pow(sin(({other}.phi - {one}.phi) / 2), 2)
         + cos({one}.phi) * cos({other}.phi) * pow(sin(({other}.theta - {one}.theta) / 2), 2)
-    ) * (1 - 1e-15)))"""
+    )"""
+    return f"(2 * 6371 * atan2(sqrt({haversine}), sqrt(abs(1 - {haversine}))))"
 
 
 # Common table expressions that many reports share. More may follow after a comma.
