@@ -26,9 +26,9 @@ def airline_reach(network: Network, limit: int | None = 20) -> DataFrame:
 
     Rows are told apart by their labels and route total, so look-alike airlines add up their countries.
     """
-    ends = network.routes.select("airline_id", views.either_end())
+    ends = network.routes.select("route_id", "airline_id", views.either_end())
     reach = (
-        lookup(ends, views.coded_airports(network), "airport_id", "left")
+        lookup(ends, views.coded_airports(network), "airport_id", "left", network.hubs)
         .groupBy("airline_id")
         .agg(F.count_distinct("iso_code").alias("countries"), F.expr("count(*) DIV 2").alias("total_routes"))
         .where("countries > 0")
@@ -65,8 +65,8 @@ def airline_network_profile(network: Network) -> DataFrame:
 
 def airline_home_share(network: Network) -> DataFrame:
     """Each airline's routes, split by where their ends lie relative to its own country."""
-    routes = lookup(network.routes, network.airlines.select("airline_id", "iso_code"), "airline_id")
-    located = views.with_ends(routes, views.airport_countries(network), "left")
+    routes = views.with_airline(network.routes, network, "iso_code")
+    located = views.with_ends(routes, views.airport_countries(network), network.hubs, "left")
     return (
         views.with_country_name(located, network)
         .withColumn("kind", F.expr(_ROUTE_KIND))

@@ -46,7 +46,7 @@ def duplicate_airports(network: Network, within_km: float = 2.0) -> DataFrame:
 
 def nearest_served_airport(network: Network) -> DataFrame:
     """For each placed airport without outgoing routes, the nearest one that has some."""
-    sources = network.routes.select("source_airport_id")
+    sources = network.routes.select("source_airport_id").distinct()
     airports = materialize(flag_known(views.placed(network.airports), "airport_id", sources, "served"))
     served, unserved = split_rows(airports, F.col("served"))
     return nearest_point(unserved, served, "airport_id")

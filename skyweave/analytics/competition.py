@@ -9,6 +9,7 @@ from skyweave.model import ROUTE_ENDS
 from skyweave.operators.hubs import pick_hubs, with_hub_bits
 from skyweave.operators.joins import in_role, lookup
 from skyweave.operators.rows import count_by, keep_first, top_per_group
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
 from skyweave.storage.scratch import materialize, snapshot
 
@@ -31,14 +32,13 @@ def airport_pair_competition(network: Network) -> DataFrame:
         .groupBy(*_MARKET, "airline_id")
         .agg(F.count("*").alias("routes"), F.count_if("outbound").alias("outbound_routes"))
     )
-    active = network.airlines.where("active = 'Y'").select("airline_id", "active")
     return (
-        lookup(services, active, "airline_id", "left")
+        views.with_airline(services, network, "active", how="left")
         .groupBy(*_MARKET)
         .agg(
             F.sum("routes").alias("route_count"),
             F.count("airline_id").alias("airline_count"),
-            F.count("active").alias("active_airline_count"),
+            F.count_if(F.col("active") == "Y").alias("active_airline_count"),
             only_value("airline_id").alias("sole_airline_id"),
             F.expr("sum(outbound_routes) NOT IN (0, sum(routes))").alias("both_ways"),
         )
@@ -70,9 +70,8 @@ def airline_closest_rival(network: Network) -> DataFrame:
     airlines = materialize(
         markets.groupBy("airline_id").agg(F.count("*").alias("market_count"), F.bit_or("hub_bit").alias("mask"))
     )
-    candidates = _rivals_in_ordinary_markets(markets.where("hub_bit = 0"), airlines).unionByName(
-        _rivals_in_hub_markets(airlines)
-    )
+    ordinary = flown.rows.join(hubs, _MARKET, "left_anti")
+    candidates = _rivals_in_ordinary_markets(ordinary, airlines).unionByName(_rivals_in_hub_markets(airlines))
     closest = keep_first(candidates, ["airline_id"], [F.desc("shared_markets"), "rival_airline_id"])
     return (
         airlines.join(lookup(closest, in_role(airlines, "rival"), "rival_airline_id"), "airline_id", "left")
@@ -89,7 +88,8 @@ def airline_closest_rival(network: Network) -> DataFrame:
 
 def _rivals_in_ordinary_markets(markets: DataFrame, airlines: DataFrame) -> DataFrame:
     """Airlines that meet in an ordinary market, with all the markets that they share, hubs included."""
-    members = lookup(markets, airlines, "airline_id").select(*_MARKET, "airline_id", "mask")
+    masked = lookup(markets, airlines, "airline_id", hot=HotKeys(markets, "airline_id"))
+    members = masked.select(*_MARKET, "airline_id", "mask")
     return (
         members.join(members.toDF(*_MARKET, "rival_airline_id", "rival_mask"), _MARKET)
         .where("airline_id < rival_airline_id")

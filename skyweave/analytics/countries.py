@@ -37,7 +37,7 @@ def international_share(network: Network, limit: int | None = 20) -> DataFrame:
     """Countries by international departures. Both ends need a country code, but only the source's must be known."""
     domestic = F.col("source_iso_code") == F.col("destination_iso_code")
     counts = (
-        views.with_ends(network.routes, views.coded_airports(network))
+        views.with_ends(network.routes, views.coded_airports(network), network.hubs)
         .groupBy(F.col("source_iso_code").alias("iso_code"))
         .agg(
             F.count("*").alias("total_outgoing_routes"),
@@ -107,7 +107,7 @@ def route_rollup(network: Network) -> DataFrame:
     partners = count_by(mentions, ["airport_id", *partner], "routes")
     levels = [[*partner, *_PLACES[:depth]] for depth in range(len(_GRAINS))]
     return (
-        lookup(partners, network.airports.select(*_PLACES), "airport_id")
+        lookup(partners, network.airports.select(*_PLACES), "airport_id", hot=network.hubs)
         .groupingSets(levels, *partner, *_PLACES)
         .agg(F.lit(_GRAINS)[F.bit_count(F.grouping_id())].alias("grain"), F.sum("routes").alias("routes"))
         .groupBy("grain", *_PLACES)

@@ -32,7 +32,7 @@ def approx_distance_quantiles(network: Network, accuracy: int = 1000) -> DataFra
     """Route-length quantiles per source country, each off by at most ``1 / accuracy`` in rank."""
     lengths = F.percentile_approx("distance_km", list(_QUANTILES.values()), accuracy)
     quantiles = (
-        views.with_distance(network.routes, views.placed(network.airports, "iso_code"))
+        views.with_distance(network.routes, views.placed(network.airports, "iso_code"), network.hubs)
         .groupBy(F.col("source_iso_code").alias("iso_code"))
         .agg(F.count("*").alias("route_count"), *(lengths[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )

@@ -15,6 +15,7 @@ from skyweave.functions.aggregates import only_value
 from skyweave.functions.geo import km_between, km_to
 from skyweave.operators.joins import in_role, lookup, not_in, with_true_size
 from skyweave.operators.rows import count_by, keep_first, top, top_per_group
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
 
 # Destinations are reported by what a reader sees, so airports that look alike merge into one row.
@@ -34,7 +35,7 @@ def second_legs(network: Network, start: Column) -> DataFrame:
     """
     direct = direct_destinations(network, start)
     legs = views.as_legs(network.routes).where(F.col("dst") != start)
-    return not_in(lookup(legs, direct.toDF("src"), "src", "left_semi"), "dst", direct)
+    return not_in(lookup(legs, direct.toDF("src"), "src", "left_semi", network.hubs), "dst", direct, network.hubs)
 
 
 def one_stop_destinations(network: Network, start_iata: str, limit: int | None = 50) -> DataFrame:
@@ -56,8 +57,9 @@ def one_stop_destinations_set(network: Network, start_codes: Sequence[str], limi
         .groupBy("start_iata", "dst")
         .agg(only_value("src").alias("only_start"))
     )
-    onward = lookup(legs, direct.withColumnRenamed("dst", "src"), "src").where("dst IS DISTINCT FROM only_start")
-    counts = _count_stopovers(lookup(onward, direct, ["dst", "start_iata"], "left_anti"), network, "start_iata")
+    onward = lookup(legs, direct.withColumnRenamed("dst", "src"), "src", hot=network.hubs)
+    indirect = lookup(onward, direct, ["dst", "start_iata"], "left_anti", network.hubs)
+    counts = _count_stopovers(indirect.where("dst IS DISTINCT FROM only_start"), network, "start_iata")
     if limit is None:
         return counts
     return top_per_group(counts, ["start_iata"], [F.desc("possible_stopovers"), *LABELS], limit, "rank").drop("rank")
@@ -68,7 +70,7 @@ def _count_stopovers(legs: DataFrame, network: Network, *keys: str) -> DataFrame
     destinations = network.airports.selectExpr(
         "airport_id AS dst", "iata_code AS reachable_airport", "airport_name", "city", "iso_code"
     )
-    labelled = views.with_country_name(lookup(legs, destinations, "dst"), network)
+    labelled = views.with_country_name(lookup(legs, destinations, "dst", hot=network.hubs), network)
     return labelled.groupBy(*keys, *LABELS).agg(F.count_distinct("src").alias("possible_stopovers"))
 
 
@@ -78,7 +80,7 @@ def one_stop_best_connection(network: Network, start_iata: str) -> DataFrame:
     places = views.placed(network.airports)
     departures = views.without_loops(network.routes).where(F.col("source_airport_id") == start)
     stopovers = with_true_size(
-        views.with_distance(departures, places)
+        views.with_distance(departures, places, network.hubs)
         .selectExpr(
             "destination_airport_id AS src",
             "destination_latitude AS latitude",
@@ -89,8 +91,8 @@ def one_stop_best_connection(network: Network, start_iata: str) -> DataFrame:
         )
         .distinct()
     )
-    onward = _onward(views.as_legs(network.routes), stopovers, start).withColumnRenamed("dst", "destination_airport_id")
-    trips = lookup(onward, in_role(places, "destination"), "destination_airport_id").select(
+    onward = _onward(network, stopovers, start).withColumnRenamed("dst", "destination_airport_id")
+    trips = lookup(onward, in_role(places, "destination"), "destination_airport_id", hot=network.hubs).select(
         "destination_airport_id",
         F.col("src").alias("stopover_airport_id"),
         (F.col("first_km") + km_to("destination")).alias("total_km"),
@@ -104,12 +106,13 @@ def one_stop_same_airline(network: Network, start_iata: str) -> DataFrame:
     start = views.start_airport(network.airports, start_iata)
     known = network.airports.selectExpr("airport_id AS dst")
     legs = views.as_legs(views.without_loops(network.routes))
-    first_legs = lookup(legs.where(F.col("src") == start), known, "dst", "left_semi")
+    first_legs = lookup(legs.where(F.col("src") == start), known, "dst", "left_semi", network.hubs)
     arrivals = first_legs.selectExpr("dst AS src", "airline_id")
-    by_airline = with_true_size(count_by(arrivals, ["src", "airline_id"], "own_arrivals"))
+    service = ["src", "airline_id"]
+    by_airline = with_true_size(count_by(arrivals, service, "own_arrivals"))
     stopovers = by_airline.groupBy("src").agg(F.sum("own_arrivals").alias("arrivals"))
     itineraries = (
-        lookup(_onward(legs, stopovers, start), by_airline, ["src", "airline_id"], "left")
+        lookup(_onward(network, stopovers, start), by_airline, service, "left", HotKeys(legs, service))
         .groupBy("dst")
         .agg(
             F.sum("arrivals").alias("itineraries"),
@@ -121,7 +124,7 @@ def one_stop_same_airline(network: Network, start_iata: str) -> DataFrame:
     return itineraries.join(known, "dst", "left_semi").withColumnRenamed("dst", "destination_airport_id")
 
 
-def _onward(legs: DataFrame, stopovers: DataFrame, start: Column) -> DataFrame:
+def _onward(network: Network, stopovers: DataFrame, start: Column) -> DataFrame:
     """The legs from one of ``stopovers``, with its columns, to a place that is neither a stopover nor the start."""
-    leaving = lookup(legs.where(F.col("dst") != start), stopovers, "src")
-    return lookup(leaving, stopovers.selectExpr("src AS dst"), "dst", "left_anti")
+    leaving = lookup(views.as_legs(network.routes).where(F.col("dst") != start), stopovers, "src", hot=network.hubs)
+    return lookup(leaving, stopovers.selectExpr("src AS dst"), "dst", "left_anti", network.hubs)

@@ -7,13 +7,15 @@ from skyweave.analytics import views
 from skyweave.model import ROUTE_ENDS, ROUTE_IDS
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import count_by, top
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
 
 
 def route_listing(network: Network, limit: int | None = 10) -> DataFrame:
     """Routes whose airline and airports are all known, in readable form and alphabetical order."""
-    routes = lookup(network.routes, network.airlines.select("airline_id", "airline_name"), "airline_id")
-    listing = views.with_ends(routes, network.airports.select("airport_id", "iata_code", "city")).selectExpr(
+    routes = views.with_airline(network.routes, network, "airline_name")
+    airports = network.airports.select("airport_id", "iata_code", "city")
+    listing = views.with_ends(routes, airports, network.hubs).selectExpr(
         "airline_name AS airline",
         "source_iata_code AS from_iata",
         "destination_iata_code AS to_iata",
@@ -28,10 +30,11 @@ def route_facts(network: Network) -> DataFrame:
     aircraft = network.route_equipment.groupBy("route_id").agg(
         F.array_join(F.sort_array(F.collect_list("plane_iata_code")), " ").alias("aircraft")
     )
-    routes = network.routes.join(aircraft, "route_id", "left")
-    routes = lookup(routes, network.airlines.select("airline_id", "airline_name"), "airline_id", "left")
-    routes = views.with_distance(routes, views.with_position(network.airports, "iata_code", "iso_code"), "left")
-    return views.with_end_countries(routes, network, "left").selectExpr(
+    equipped = network.routes.join(aircraft, "route_id", "left")
+    operated = views.with_airline(equipped, network, "airline_name", how="left")
+    airports = views.with_position(network.airports, "iata_code", "iso_code")
+    located = views.with_distance(operated, airports, network.hubs, "left")
+    return views.with_end_countries(located, network, "left").selectExpr(
         "route_id",
         "airline_name",
         "source_iata_code AS from_iata",
@@ -48,6 +51,7 @@ def routes_without_return(network: Network) -> DataFrame:
     """Routes that their airline does not fly back, with the number of other airlines that do."""
     routes = network.routes.dropna(subset=ROUTE_IDS)
     returns = routes.select("airline_id", *reversed(ROUTE_ENDS)).toDF(*ROUTE_IDS).distinct()
-    one_way = lookup(routes, returns, ROUTE_IDS, "left_anti")
-    counted = lookup(one_way, count_by(returns, ROUTE_ENDS, "return_airlines"), ROUTE_ENDS, "left")
+    one_way = lookup(routes, returns, ROUTE_IDS, "left_anti", HotKeys(routes, ROUTE_IDS))
+    carriers = count_by(returns, ROUTE_ENDS, "return_airlines")
+    counted = lookup(one_way, carriers, ROUTE_ENDS, "left", HotKeys(routes, ROUTE_ENDS))
     return counted.select("route_id", *ROUTE_IDS, "return_airlines").fillna(0)

@@ -9,6 +9,7 @@ from skyweave.operators.rows import stack
 from skyweave.sources.datasets import Network
 
 _START_CODE = "left(upper({}), 3)"
+# The start is one row. Rebalancing gives the later joins shuffles of their own, in which Spark can split a hub.
 _DEFINITION = """
 CREATE OR REPLACE {lifetime} FUNCTION {name}(start_iata STRING)
 RETURNS TABLE (
@@ -19,7 +20,7 @@ WITH start AS (
     SELECT max(airport_id) AS start_id FROM {airport} WHERE iata_code = {start_code}
 ),
 direct AS (
-    SELECT /*+ REBALANCE */ DISTINCT start_id, destination_airport_id AS airport_id
+    SELECT /*+ BROADCAST(start), REBALANCE */ DISTINCT start_id, destination_airport_id AS airport_id
     FROM {route} JOIN start ON source_airport_id = start_id
 ),
 stopover AS (

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from skyweave.functions.geo import km_between
 from skyweave.model import AIRPORT, ROUTE_ENDS
 from skyweave.operators.joins import in_role, lookup
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
 
 DEFAULT_START = "LHR"
 DEFAULT_STARTS = (DEFAULT_START, "JFK", "CDG", "DXB")
 
+_ROLES = ("source", "destination")
 _PLACED = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 
@@ -61,31 +63,40 @@ def coded_airports(network: Network) -> DataFrame:
     return network.airports.where("rtrim(iso_code) <> ''").select("airport_id", "iso_code")
 
 
-def with_ends(routes: DataFrame, table: DataFrame, how: str = "inner", key: str = "airport_id") -> DataFrame:
-    """Join ``table`` to both ends of each route by ``key``, its columns prefixed ``source_`` and ``destination_``."""
-    for role in ("source", "destination"):
-        routes = lookup(routes, in_role(table, role), f"{role}_{key}", how)
+def with_ends(routes: DataFrame, airports: DataFrame, hubs: HotKeys, how: str = "inner") -> DataFrame:
+    """Join ``airports`` to both ends of each route, their columns prefixed ``source_`` and ``destination_``."""
+    for role in _ROLES:
+        routes = lookup(routes, in_role(airports, role), f"{role}_airport_id", how, hubs)
     return routes
 
 
-def with_distance(routes: DataFrame, positions: DataFrame, how: str = "inner") -> DataFrame:
+def with_distance(routes: DataFrame, positions: DataFrame, hubs: HotKeys, how: str = "inner") -> DataFrame:
     """``with_ends`` for airports that have coordinates, plus ``distance_km`` between the two."""
-    return with_ends(routes, positions, how).withColumn("distance_km", km_between("source", "destination"))
+    return with_ends(routes, positions, hubs, how).withColumn("distance_km", km_between("source", "destination"))
 
 
 def with_end_countries(routes: DataFrame, network: Network, how: str = "inner") -> DataFrame:
     """Add the names ``source_country`` and ``destination_country`` to rows that have both country codes."""
-    return with_ends(routes, network.countries.withColumnRenamed("country_name", "country"), how, "iso_code")
+    names = network.countries.withColumnRenamed("country_name", "country")
+    for role in _ROLES:
+        routes = lookup(routes, in_role(names, role), f"{role}_iso_code", how)
+    return routes
+
+
+def with_airline(rows: DataFrame, network: Network, *columns: str, how: str = "inner") -> DataFrame:
+    """Add the named ``columns`` of each row's airline. As an inner join it keeps the rows of known airlines."""
+    return lookup(rows, network.airlines.select("airline_id", *columns), "airline_id", how, network.hubs)
 
 
 def international_routes(network: Network) -> DataFrame:
     """The routes between two different known countries, with both codes."""
-    return with_ends(network.routes, airport_countries(network)).where("source_iso_code <> destination_iso_code")
+    located = with_ends(network.routes, airport_countries(network), network.hubs)
+    return located.where("source_iso_code <> destination_iso_code")
 
 
 def flights(network: Network) -> DataFrame:
     """The routes between two different known airports, as legs."""
-    return as_legs(with_ends(without_loops(network.routes), network.airports.select("airport_id")))
+    return as_legs(with_ends(without_loops(network.routes), network.airports.select("airport_id"), network.hubs))
 
 
 def links(network: Network) -> DataFrame:

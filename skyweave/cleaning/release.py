@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skyweave.cleaning import dimensions, routes
-from skyweave.model import ROUTE
+from skyweave.model import ROUTE, ROUTE_IDS
 from skyweave.operators.concurrency import materialize_all, run_together
 from skyweave.operators.fields import empty_to_null
 from skyweave.sources.datasets import Network, Release
@@ -57,13 +57,13 @@ def dry_run(release: Release) -> CleanedRelease:
 
 
 def connection_network(release: Release) -> Network:
-    """Just what questions about connections need: countries, airports and the two ends of valid routes.
+    """Just what questions about connections need: countries, airports and the ids of valid routes.
 
-    Such questions ignore route ids and parallel routes, so the routes are neither deduplicated nor numbered.
+    Such questions ignore route ids and parallel routes, so repeats stay and line numbers stand in for the ids.
     """
     airports = dimensions.clean_airports(release).select("airport_id", "airport_name", "city", "iso_code", "iata_code")
     tables = {
-        "routes": routes.valid_lines(release).select("source_airport_id", "destination_airport_id"),
+        "routes": routes.valid_lines(release).selectExpr("line_no AS route_id", *ROUTE_IDS),
         "airports": empty_to_null(airports),
         "countries": empty_to_null(dimensions.clean_countries(release)),
     }

@@ -10,6 +10,7 @@ from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_ROUTES, RawLayout
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack_labelled
 from skyweave.operators.similarity import join_within_edits
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Release
 
 # Each role has an id and a text code in a route line, and its owner in one of the other files.
@@ -26,6 +27,7 @@ def route_code_mismatches(release: Release) -> DataFrame:
             mentions.toDF("line_no", "referenced_id", "route_code"),
             owners.toDF("referenced_id", "iata_code", "icao_code"),
             "referenced_id",
+            hot=HotKeys(mentions, f"{role}_id"),
         )
         return compared.where("route_code NOT IN ('', coalesce(iata_code, ''), coalesce(icao_code, ''))")
 

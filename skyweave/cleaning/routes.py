@@ -9,6 +9,7 @@ from skyweave.operators.fields import parse_fields
 from skyweave.operators.joins import flag_known
 from skyweave.operators.ordering import number_rows
 from skyweave.operators.rows import Split, split_rows, top
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Release
 from skyweave.storage.scratch import materialize
 
@@ -22,13 +23,11 @@ REVIEW_FIELDS = [name for name in RAW_ROUTES.field_names if name not in REPEAT_K
 def flag_known_ids(lines: DataFrame, release: Release) -> DataFrame:
     """Add the ``KNOWN_FLAGS`` to route lines with parsed ids, and ``faults``, the number of them that are false.
 
-    Cleaning keeps every readable airline and airport id, so their raw lines are enough to tell. Text codes never
-    stand in for ids.
+    Text codes never stand in for ids.
     """
-    airline_ids = release.parsed(RAW_AIRLINES, "airline_id").drop("line_no")
-    airport_ids = release.parsed(RAW_AIRPORTS, "airport_id").drop("line_no")
-    for column, keys in zip(ROUTE_IDS, (airline_ids, airport_ids, airport_ids)):
-        lines = flag_known(lines, column, keys, KNOWN_FLAGS[column])
+    hubs = HotKeys(lines, *ROUTE_IDS)
+    for column, parent in zip(ROUTE_IDS, (RAW_AIRLINES, RAW_AIRPORTS, RAW_AIRPORTS)):
+        lines = flag_known(lines, column, release.keys(parent), KNOWN_FLAGS[column], hubs)
     return lines.withColumn("faults", sum((~F.col(flag)).cast("int") for flag in KNOWN_FLAGS.values()))
 
 
@@ -89,7 +88,7 @@ def equipment_codes(routes: DataFrame, release: Release, *columns: str) -> DataF
     """
     listed = routes.where("equipment IS NOT NULL")
     codes = listed.withColumn("plane_iata_code", F.explode_outer(F.array_distinct(as_codes("equipment"))))
-    flagged = flag_known(codes, "plane_iata_code", release.parsed(RAW_PLANES, "iata_code").drop("line_no"), "known")
+    flagged = flag_known(codes, "plane_iata_code", release.keys(RAW_PLANES), "known")
     return flagged.select("route_id", *columns, "plane_iata_code", "known")
 
 

@@ -24,7 +24,7 @@ def fewest_legs(network: Network, start_iata: str) -> DataFrame:
 def shortest_distance(network: Network, start_iata: str) -> DataFrame:
     """Each airport that routes between placed airports reach, with the least great-circle distance flown."""
     pairs = views.without_loops(network.routes).select(*ROUTE_ENDS).distinct()
-    legs = views.as_legs(views.with_distance(pairs, views.placed(network.airports)))
+    legs = views.as_legs(views.with_distance(pairs, views.placed(network.airports), network.hubs))
     edges = legs.selectExpr("src", "dst", "distance_km AS length")
     return paths.shortest_lengths(_start(network, start_iata), edges).toDF("airport_id", "total_km")
 

@@ -16,6 +16,7 @@ from skyweave.graph.edges import both_directions, vertices
 from skyweave.operators.concurrency import run_together
 from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.rows import count_by, indexed_top, stack
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
 # Few vertices of a large graph have a high value, and 4,000 pairs put nearly all within 0.01. In a small graph the
@@ -32,21 +33,22 @@ def betweenness(edges: DataFrame, pairs: int | None = None) -> DataFrame:
     ``edges`` are distinct and have no loops. The standard error is at most ``0.5 / sqrt(pairs)``.
     """
     edges = materialize(edges)
+    hubs = HotKeys(edges, "src", "dst")
     degrees = count_by(both_directions(edges), ["src", "forward"], "fanout")
     everyone, lanes = run_together(
         edges.sparkSession,
         lambda: snapshot(vertices(edges)),
-        lambda: materialize(_with_fanout(both_directions(edges), "dst", degrees).repartition("src", "dst")),
+        lambda: materialize(_with_fanout(both_directions(edges), "dst", degrees, hubs).repartition("src", "dst")),
     )
     if everyone.size < 3:
         return everyone.rows.withColumn("betweenness", F.lit(0.0))
     pairs = pairs or min(max(_PAIRS_TIMES_VERTICES // everyone.size, _MIN_PAIRS), _MAX_PAIRS)
-    ends = _with_fanout(_draw_ends(everyone.rows, everyone.size, pairs), "id", degrees)
+    ends = _with_fanout(_draw_ends(everyone.rows, everyone.size, pairs), "id", degrees, hubs)
     search = snapshot(ends.withColumns({"paths": F.lit(1.0), "trail": F.array("id"), "met": F.lit(False)}))
     meetings = []
     while search.size:
         meetings.append(search.rows.where("met"))
-        search = snapshot(_widen(search.rows, lanes))
+        search = snapshot(_widen(search.rows, lanes, hubs))
     passes = count_by(_inner_vertices(stack(meetings)), ["id"], "passes")
     # Of all drawn pairs, this many are expected to have neither end at a given vertex.
     chances = pairs * (everyone.size - 2) / everyone.size
@@ -54,8 +56,9 @@ def betweenness(edges: DataFrame, pairs: int | None = None) -> DataFrame:
     return lookup(everyone.rows, passes, "id", "left").select("id", share.alias("betweenness"))
 
 
-def _with_fanout(rows: DataFrame, vertex: str, degrees: DataFrame) -> DataFrame:
-    return lookup(rows, degrees.withColumnRenamed("src", vertex), [vertex, "forward"], "left").fillna(0, ["fanout"])
+def _with_fanout(rows: DataFrame, vertex: str, degrees: DataFrame, hubs: HotKeys) -> DataFrame:
+    joined = lookup(rows, degrees.withColumnRenamed("src", vertex), [vertex, "forward"], "left", hubs)
+    return joined.fillna(0, ["fanout"])
 
 
 def _draw_ends(ids: DataFrame, size: int, pairs: int) -> DataFrame:
@@ -87,13 +90,13 @@ def _turns(search: DataFrame) -> DataFrame:
     )
 
 
-def _widen(search: DataFrame, lanes: DataFrame) -> DataFrame:
+def _widen(search: DataFrame, lanes: DataFrame, hubs: HotKeys) -> DataFrame:
     """One step of all open searches. A new vertex takes the trail of one sender, drawn by its number of paths."""
     # There are two turns per pair at most, so they can always be broadcast.
     turns = F.broadcast(_turns(search))
     moving = search.where("fanout > 0").join(turns.where("moves"), ["pair", "forward"], "left_semi")
     senders = with_true_size(moving.selectExpr("pair", "forward", "id AS src", "paths", "trail"))
-    offers = lookup(lanes, senders, ["src", "forward"]).select(
+    offers = lookup(lanes, senders, ["src", "forward"], hot=hubs).select(
         "pair",
         "forward",
         F.col("dst").alias("id"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.draws import uniform_draw
 from skyweave.graph.edges import follow, neighbours, relabel
 from skyweave.operators.joins import lookup
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
 # If all vertices moved at once, neighbours would swap communities for ever. This share moves in each sweep.
@@ -27,8 +28,9 @@ def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.02) -> Da
     degrees = nodes.select("id", "degree")
     levels = [nodes.select("id", "label")]
     while True:
+        hubs = HotKeys(graph, "src")
         for sweep in range(max(sweeps + 1 - len(levels), _MIN_SWEEPS)):
-            nodes = materialize(_move(nodes, graph, total, seed=len(levels) * sweeps + sweep))
+            nodes = materialize(_move(nodes, graph, hubs, total, seed=len(levels) * sweeps + sweep))
         labels = nodes.select("id", "label")
         graph = materialize(relabel(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes, reached = _weigh(graph, total)
@@ -48,12 +50,12 @@ def _weigh(graph: DataFrame, total: int) -> tuple[DataFrame, float]:
     return weighed.rows.drop("inside"), weighed.metrics["modularity"] or 0.0
 
 
-def _move(nodes: DataFrame, graph: DataFrame, total: int, seed: int) -> DataFrame:
+def _move(nodes: DataFrame, graph: DataFrame, hubs: HotKeys, total: int, seed: int) -> DataFrame:
     """One sweep. A vertex offers its own community to itself, so that staying competes with every move."""
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     to_movers = graph.where((F.col("src") != F.col("dst")) & (uniform_draw("dst", F.lit(seed)) < _MOVING_SHARE))
     options = (
-        lookup(to_movers, nodes.selectExpr("id AS src", "label"), "src")
+        lookup(to_movers, nodes.selectExpr("id AS src", "label"), "src", hot=hubs)
         .selectExpr("dst AS id", "label", "weight")
         .unionByName(nodes.selectExpr("id", "label", "0 AS weight"))
         .groupBy("id", "label")
@@ -61,8 +63,9 @@ def _move(nodes: DataFrame, graph: DataFrame, total: int, seed: int) -> DataFram
     )
     expected = F.col("degree") / total * F.expr("volume - if(label = own, degree, 0)")
     gain = F.col("weight") - expected + _TIE_NOISE * uniform_draw("label")
+    sized = lookup(options, volumes, "label", hot=HotKeys(nodes, "label"))
     return (
-        lookup(lookup(options, volumes, "label"), nodes.selectExpr("id", "degree", "label AS own"), "id")
+        lookup(sized, nodes.selectExpr("id", "degree", "label AS own"), "id", hot=hubs)
         .groupBy("id", "degree")
         .agg(F.max_by("label", gain).alias("label"))
     )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skyweave.graph.edges import both_directions, follow, relabel, self_labelled, undirected, vertices, with_both_ends
 from skyweave.graph.paths import spread_minimum
-from skyweave.operators.joins import lookup
+from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.rows import stack
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
 
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = snapshot(undirected(edges))
     while remaining.size or not merges:
-        merges.append(both_directions(remaining.rows).groupBy("src").agg(lowest).toDF("id", "label"))
+        merges.append(with_true_size(both_directions(remaining.rows).groupBy("src").agg(lowest).toDF("id", "label")))
         remaining = snapshot(undirected(relabel(remaining.rows, merges[-1])))
     return follow(*merges)
 
@@ -61,4 +62,4 @@ def name_groups(labels: DataFrame) -> DataFrame:
     """Replace ``label`` by the ``smallest_id`` and the ``size`` of the group that shares it."""
     labels = materialize(labels)
     groups = labels.groupBy("label").agg(F.min("id").alias("smallest_id"), F.count("*").alias("size"))
-    return lookup(labels, groups, "label").drop("label")
+    return lookup(labels, groups, "label", hot=HotKeys(labels, "label")).drop("label")

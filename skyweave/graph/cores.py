@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import inbox, neighbours, vertices, with_both_ends, with_loops
+from skyweave.graph.edges import messenger, neighbours, vertices, with_both_ends, with_loops
 from skyweave.operators.iteration import Step, repeated
 from skyweave.operators.joins import is_small
 from skyweave.operators.rows import count_by, split_rows, stack
@@ -36,6 +36,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def _lowering(graph: DataFrame, floor: int) -> Step:
     """One step. Neighbours are counted by bound first, so a hub sorts its few distinct bounds and not its edges."""
+    send = messenger(graph)
     tallies = F.count_if(~F.col("own")).alias("holders"), F.bool_or("own").alias("own")
     from_the_top = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
     supported = F.least("core", F.sum("holders").over(from_the_top))
@@ -43,7 +44,7 @@ def _lowering(graph: DataFrame, floor: int) -> Step:
     outcome = bound.alias("core"), (bound < F.max_by("core", "own")).alias("fell")
 
     def lower(bounds: DataFrame) -> DataFrame:
-        messages = inbox(bounds, graph)
+        messages = send(bounds)
         if is_small(graph):
             # No hub of a small graph can overload a task, so one shuffle may serve both the counting and the sorting.
             messages = messages.repartition(graph.sparkSession.sparkContext.defaultParallelism, "id")

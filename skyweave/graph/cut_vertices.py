@@ -14,6 +14,7 @@ from skyweave.operators.concurrency import run_together
 from skyweave.operators.iteration import iterate
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import stack
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
 
@@ -24,15 +25,16 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     blocks, sizes = run_together(edges.sparkSession, lambda: _blocks(adjacent, forest), lambda: _subtree_sizes(forest))
     tree = materialize(forest.join(blocks, "id").join(sizes, "id"))
     below = (
-        lookup(tree, tree.selectExpr("id AS parent", "label AS parent_label"), "parent")
+        lookup(tree, tree.selectExpr("id AS parent", "label AS parent_label"), "parent", hot=HotKeys(tree, "parent"))
         .where("label <> parent_label")
         .groupBy("root", "parent", "label")
         .agg(F.sum("size").alias("size"))
         .groupBy("root", "parent")
         .agg(F.count("*").alias("branches"), F.sum("size").alias("cut_off"), F.max("size").alias("largest"))
     )
+    roots = tree.where("parent IS NULL").selectExpr("root", "size - 1 AS others")
     return (
-        lookup(below, tree.where("parent IS NULL").selectExpr("root", "size - 1 AS others"), "root")
+        lookup(below, roots, "root", hot=HotKeys(tree, "root"))
         .selectExpr(
             "parent AS id",
             "branches + int(others > cut_off) AS pieces",
@@ -78,7 +80,8 @@ def _subtree_sizes(forest: DataFrame) -> DataFrame:
 
     def double(state: DataFrame) -> DataFrame:
         linked = state.where("ancestor IS NOT NULL")
-        jumps = lookup(linked, linked.selectExpr("id AS ancestor", "ancestor AS next"), "ancestor")
+        further = linked.selectExpr("id AS ancestor", "ancestor AS next")
+        jumps = lookup(linked, further, "ancestor", hot=HotKeys(linked, "ancestor"))
         messages = [
             state.select("id", "size"),
             linked.selectExpr("ancestor AS id", "size"),

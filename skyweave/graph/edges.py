@@ -1,13 +1,14 @@
 """Reshapings of an edge table, and the join that sends vertex states along it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.joins import lookup
+from skyweave.operators.joins import is_small, lookup
 from skyweave.operators.rows import stack
+from skyweave.operators.skew import HotKeys
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -35,16 +36,22 @@ def with_loops(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return stack([edges, ids.withColumns({"src": F.col("id"), "dst": F.col("id")}).drop("id")])
 
 
-def inbox(state: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each vertex's ``state`` once per edge, under the ``id`` of the receiver.
+def messenger(edges: DataFrame, keys: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """A function that sends each vertex's state along the stored ``edges``, to the ``id`` at their other end.
 
     Through a loop a vertex gets its ``own`` state. A step then reads its input just once, so several steps can be
     chained without the plan doubling each time. ``keys`` separate independent graphs that run together.
     """
     # Spark would add this filter to all chained steps but the last, which then could not share their copy of the edges.
     edges = edges.where("dst IS NOT NULL")
-    sent = lookup(state.withColumnRenamed("id", "src"), edges, ["src", *keys])
-    return sent.selectExpr("*", "dst AS id", "src = dst AS own")
+    on, hubs, small = ["src", *keys], HotKeys(edges, "src"), is_small(edges)
+
+    def send(state: DataFrame) -> DataFrame:
+        senders = state.withColumnRenamed("id", "src")
+        sent = senders.join(F.broadcast(edges), on) if small else lookup(edges, senders, on, hot=hubs)
+        return sent.selectExpr("*", "dst AS id", "src = dst AS own")
+
+    return send
 
 
 def at_end(values: DataFrame, end: str) -> DataFrame:
@@ -54,7 +61,8 @@ def at_end(values: DataFrame, end: str) -> DataFrame:
 
 def with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     """The edges whose ends both have ``values``, with those prefixed ``src_`` and ``dst_``."""
-    return lookup(lookup(edges, at_end(values, "src"), "src"), at_end(values, "dst"), "dst")
+    hubs = HotKeys(edges, "src", "dst")
+    return lookup(lookup(edges, at_end(values, "src"), "src", hot=hubs), at_end(values, "dst"), "dst", hot=hubs)
 
 
 def self_labelled(ids: DataFrame) -> DataFrame:
@@ -75,7 +83,8 @@ def follow(*labellings: DataFrame) -> DataFrame:
     """
 
     def apply(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        relabelled = lookup(earlier, later.selectExpr("id AS label", "label AS next_label"), "label", "left")
+        next_labels = later.selectExpr("id AS label", "label AS next_label")
+        relabelled = lookup(earlier, next_labels, "label", "left", HotKeys(earlier, "label"))
         return relabelled.selectExpr("id", "coalesce(next_label, label) AS label")
 
     return reduce(apply, reversed(labellings))

@@ -4,9 +4,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import inbox, with_loops
+from skyweave.graph.edges import messenger, with_loops
+from skyweave.operators.iteration import Step
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import count_by
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
 _STEPS_PER_SNAPSHOT = 12
@@ -23,24 +25,24 @@ def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance:
     vertex has more than e pending, all visits are within the fraction e of their limit; scaling their sum to 1 at most
     doubles that.
     """
-    moves = _moves(ids, edges, damping)
+    send = messenger(_moves(ids, edges, damping))
     state = ids.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias("pending"))
     while not state.where(F.abs("pending") > tolerance / (2 + tolerance)).isEmpty():
-        walked = snapshot(_walk(state, moves), products=_wave_products())
+        walked = snapshot(_walk(state, send), products=_wave_products())
         state = _extrapolate(walked.rows, np.array(walked.metrics["products"]))
     return state.select("id", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
 
 
 def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """Each distinct edge with the ``share`` of its source's walkers who take it. Nobody takes the added loops."""
-    counts = count_by(edges, ["src", "dst"], "parallel")
+    counts = materialize(count_by(edges, ["src", "dst"], "parallel"))
     totals = counts.groupBy("src").agg(F.sum("parallel").alias("total"))
     share = damping * F.col("parallel") / F.col("total")
-    shares = lookup(counts, totals, "src").select("src", "dst", share.alias("share"))
+    shares = lookup(counts, totals, "src", hot=HotKeys(counts, "src")).select("src", "dst", share.alias("share"))
     return materialize(with_loops(shares, ids.withColumn("share", F.lit(0.0))))
 
 
-def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
+def _walk(state: DataFrame, send: Step) -> DataFrame:
     """Count the pending walkers as visits and move them on, recording where they are after each step."""
 
     def own(column: str) -> Column:
@@ -49,7 +51,7 @@ def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
     state = state.withColumn("visits", F.col("visits") + F.col("pending"))
     kept = [own("visits")]
     for leaving, arriving in zip(["pending", *_WAVES], _WAVES):
-        state = inbox(state, moves).groupBy("id").agg(*kept, F.sum(F.col(leaving) * F.col("share")).alias(arriving))
+        state = send(state).groupBy("id").agg(*kept, F.sum(F.col(leaving) * F.col("share")).alias(arriving))
         kept.append(own(arriving))
     return state.withColumn("scale", F.greatest(sum(map(F.col, ["visits", *_WAVES])), F.lit(1.0)))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import inbox, with_loops
+from skyweave.graph.edges import messenger, with_loops
 from skyweave.operators.iteration import iterate, repeated
 from skyweave.storage.scratch import materialize
 
@@ -20,13 +20,13 @@ def spread_minimum(labels: DataFrame, edges: DataFrame, offer: Column, keys: Seq
     """
     vertex = [*keys, "id"]
     ids = labels.select(*vertex).union(edges.select(*keys, "dst")).distinct()
-    looped = materialize(with_loops(edges, ids))
+    send = messenger(materialize(with_loops(edges, ids)), keys)
     held = F.when(F.col("own"), F.col("label"))
     best = F.min(held.otherwise(offer))
     outcome = best.alias("label"), (~best.eqNullSafe(F.min(held))).alias("improved")
 
     def relax(state: DataFrame) -> DataFrame:
-        return inbox(state, looped, keys).where("own OR improved").groupBy(*vertex).agg(*outcome)
+        return send(state).where("own OR improved").groupBy(*vertex).agg(*outcome)
 
     start = labels.select(*vertex, "label", F.lit(True).alias("improved"))
     return iterate(start, repeated(relax, _STEPS_PER_SNAPSHOT), F.col("improved")).drop("improved")

@@ -27,8 +27,9 @@ def airline_route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline id with each country code at either end of its routes: the pairs behind the reach report."""
     network = Network.from_parquet(spark, data_dir)
-    ends = _operated_routes(spark, data_dir).select("airline_id", views.either_end())
-    return lookup(ends, views.coded_airports(network), "airport_id").select("airline_id", "iso_code").distinct()
+    ends = _operated_routes(spark, data_dir).select("route_id", "airline_id", views.either_end())
+    located = lookup(ends, views.coded_airports(network), "airport_id", hot=network.hubs)
+    return located.select("airline_id", "iso_code").distinct()
 
 
 def airline_stop_counts(spark: SparkSession, data_dir: str) -> DataFrame:

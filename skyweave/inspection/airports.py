@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave.analytics import one_stop, views
-from skyweave.operators.joins import lookup, not_in
+from skyweave.operators.joins import lookup, not_in, with_true_size
 from skyweave.operators.rows import count_by, stack_labelled, top
 from skyweave.sources.datasets import Network
 
@@ -62,7 +62,7 @@ def airport_active_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct active airlines that leave each source airport id, which may be none."""
     network = Network.from_parquet(spark, data_dir)
     routes = network.routes.dropna(subset=["source_airport_id"])
-    operated = lookup(routes, network.airlines.select("airline_id", "active"), "airline_id", "left")
+    operated = views.with_airline(routes, network, "active", how="left")
     active_airline = F.when(F.col("active") == "Y", F.col("airline_id"))
     return operated.groupBy("source_airport_id").agg(F.count_distinct(active_airline).alias("active_airlines"))
 
@@ -72,7 +72,7 @@ def airports_above_country_average(spark: SparkSession, data_dir: str) -> DataFr
     network = Network.from_parquet(spark, data_dir)
     busy = views.airport_countries(network).join(views.airport_traffic(network.routes), "airport_id")
     averages = busy.groupBy("iso_code").agg(F.avg("total_routes").alias("country_average"))
-    above = lookup(busy, averages, "iso_code").where("total_routes > country_average")
+    above = lookup(busy, with_true_size(averages), "iso_code").where("total_routes > country_average")
     return above.select("airport_id", "iso_code", "total_routes", "country_average")
 
 

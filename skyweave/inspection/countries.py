@@ -46,9 +46,9 @@ def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_operator_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct airline ids that depart from each known country."""
     network = Network.from_parquet(spark, data_dir)
-    departures = network.routes.selectExpr("source_airport_id AS airport_id", "airline_id").dropna()
-    operators = lookup(departures, views.airport_countries(network), "airport_id").select("iso_code", "airline_id")
-    return count_by(operators.distinct(), ["iso_code"], "airline_count")
+    departures = network.routes.dropna(subset=["airline_id"]).withColumnRenamed("source_airport_id", "airport_id")
+    located = lookup(departures, views.airport_countries(network), "airport_id", hot=network.hubs)
+    return count_by(located.select("iso_code", "airline_id").distinct(), ["iso_code"], "airline_count")
 
 
 def country_pair_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyweave.analytics import one_stop, views
 from skyweave.model import ROUTE, ROUTE_ENDS, ROUTE_IDS, ROUTE_VALUES
-from skyweave.operators.joins import lookup
 from skyweave.operators.rows import count_by, keep_first, top
 from skyweave.sources.datasets import Network
 
@@ -18,8 +17,9 @@ def complete_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolvable_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes whose airline and both airports are in the loaded tables."""
     network = Network.from_parquet(spark, data_dir)
-    operated = lookup(network.routes, network.airlines.select("airline_id"), "airline_id", "left_semi")
-    return views.with_ends(operated, network.airports.select("airport_id"), "left_semi").select(*ROUTE.column_names)
+    operated = views.with_airline(network.routes, network, how="left_semi")
+    known = views.with_ends(operated, network.airports.select("airport_id"), network.hubs, "left_semi")
+    return known.select(*ROUTE.column_names)
 
 
 def nonstop_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def international_route_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes of known airlines between two different countries, with the three names."""
     network = Network.from_parquet(spark, data_dir)
     named = views.with_end_countries(views.international_routes(network), network)
-    operated = lookup(named, network.airlines.select("airline_id", "airline_name"), "airline_id")
+    operated = views.with_airline(named, network, "airline_name")
     return operated.select("route_id", "airline_name", "source_country", "destination_country")
 
 
@@ -56,14 +56,14 @@ def route_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     network = Network.from_parquet(spark, data_dir)
     domestic = F.col("source_iso_code") == F.col("destination_iso_code")
     scope = F.when(domestic, "domestic").when(~domestic, "international").otherwise("unknown")
-    located = views.with_ends(network.routes, views.coded_airports(network), "left")
+    located = views.with_ends(network.routes, views.coded_airports(network), network.hubs, "left")
     return located.select("route_id", scope.alias("scope"))
 
 
 def route_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label such as ``LHR-JFK`` for each route. An end without a code is left empty."""
     network = Network.from_parquet(spark, data_dir)
-    coded = views.with_ends(network.routes, network.airports.select("airport_id", "iata_code"), "left")
+    coded = views.with_ends(network.routes, network.airports.select("airport_id", "iata_code"), network.hubs, "left")
     label = F.concat_ws("", "source_iata_code", F.lit("-"), "destination_iata_code")
     return coded.select("route_id", label.alias("label"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.analytics import views
 from skyweave.learning.holdout import held_out
-from skyweave.operators.joins import lookup
+from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.ordering import rank_by_count, with_numbers_up_to
 from skyweave.operators.rows import count_by, top_per_group
 from skyweave.sources.datasets import Network
@@ -64,7 +64,7 @@ def recommend_airports(network: Network, limit: int = 10, world_weight: float =
     popularity = materialize(count_by(by_area, ["area", "airport_id"], "airlines"))
     area_sizes = popularity.groupBy("area").agg(F.sum("airlines").alias("area_total"), F.count("*").alias("area_size"))
     local_pull = F.when(F.col("area") == _WORLD, 0.0).otherwise(F.col("own") / F.col("area_total"))
-    presence = lookup(count_by(by_area, ["airline_id", "area"], "own"), area_sizes, "area").select(
+    presence = lookup(count_by(by_area, ["airline_id", "area"], "own"), with_true_size(area_sizes), "area").select(
         "airline_id",
         "area",
         (local_pull + world_weight / max(served.size, 1)).alias("pull"),
@@ -84,5 +84,5 @@ def recommend_airports(network: Network, limit: int = 10, world_weight: float =
 def _training_pairs(network: Network) -> DataFrame:
     """Each known airline with each known airport that it serves, and that airport's country, unless held out."""
     pairs = network.routes.select("airline_id", views.either_end()).where(~held_out("airline_id", "airport_id"))
-    known = lookup(pairs.distinct(), network.airlines.select("airline_id"), "airline_id")
-    return lookup(known, network.airports.select("airport_id", "iso_code"), "airport_id")
+    known = views.with_airline(pairs.distinct(), network)
+    return lookup(known, network.airports.select("airport_id", "iso_code"), "airport_id", hot=network.hubs)

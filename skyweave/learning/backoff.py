@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.operators.joins import lookup
+from skyweave.operators.skew import HotKeys
 
 Estimator = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -20,5 +21,6 @@ def back_off(
     guesses = [f"_guess_{level}" for level in range(len(contexts))]
     predicted = rows
     for context, guess in zip(contexts, guesses):
-        predicted = lookup(predicted, estimate(training, context).withColumnRenamed("guess", guess), context, "left")
+        known = estimate(training, context).withColumnRenamed("guess", guess)
+        predicted = lookup(predicted, known, context, "left", HotKeys(rows, context))
     return predicted.select(*rows.columns, F.coalesce(*guesses, estimate(training, []).scalar()).alias(name))

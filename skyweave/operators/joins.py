@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.operators.skew import HotKeys
+from skyweave.session import task_count
 from skyweave.storage.scratch import materialize
 
 
@@ -23,34 +25,39 @@ def with_true_size(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialize(table)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table`` without ever pinning all rows of a hot key to one task.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """An inner or left join of ``rows`` to ``table`` that does not pin all rows of a hot key to one task.
 
-    A small table is broadcast. Otherwise both sides are shuffled, and adaptive execution splits a hot key's
-    partition. It does that only for shuffles that serve the join alone, and not also an aggregate or another join on
-    the same key. Joining on a second copy of the key changes no result, but gives the join shuffles of its own.
+    A small table is broadcast. Otherwise both sides are shuffled, with the ``hot`` keys salted. Where there is no cheap
+    way to know them, adaptive execution splits their partitions. It does that only for shuffles that serve the join
+    alone, and not also an aggregate on the same key; a second copy of the key gives the join shuffles of its own.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    left, right = (side.withColumn("_key_copy", F.col(keys[0])) for side in (rows, table))
-    return left.join(right, [*keys, "_key_copy"], how).drop("_key_copy")
+    if hot and not is_small(hot.rows):
+        left, right = hot.salt(rows, table, keys, "_extra_key")
+    else:
+        left, right = (side.withColumn("_extra_key", F.col(keys[0])) for side in (rows, table))
+    return left.join(right, [*keys, "_extra_key"], how).drop("_extra_key")
 
 
-def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``column`` occurs in the one-column frame ``keys``. Null never does."""
-    known = keys.distinct().toDF(column).withColumn(flag, F.lit(True))
-    return lookup(rows, known, column, "left").fillna({flag: False})
+def flag_known(rows: DataFrame, column: str, keys: DataFrame, flag: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add the boolean ``flag``: whether ``column`` is in the one column of distinct ``keys``. Null never is."""
+    known = keys.toDF(column).withColumn(flag, F.lit(True))
+    return lookup(rows, known, column, "left", hot).fillna({flag: False})
 
 
-def not_in(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def not_in(rows: DataFrame, column: str, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows whose non-null ``column`` is surely absent from the one-column frame ``keys``.
 
     As with SQL's ``NOT IN``, a null among the keys might be anything, and leaves no row. Spark's own ``NOT IN``
     broadcasts the keys however many they are; this does not.
     """
     keys = keys.toDF(column)
-    absent = lookup(rows.dropna(subset=[column]), keys, column, "left_anti")
+    absent = lookup(rows.dropna(subset=[column]), keys, column, "left_anti", hot)
     return absent.where(~keys.where(F.isnull(column)).exists())
 
 
@@ -64,11 +71,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes partitions by their input, and would give a small table that grows a hundredfold one task.
     """
-    spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def fan_out(rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def fan_out(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """An inner ``lookup`` that gives many rows for each one. Where the join needs no shuffle, it ``spread``s first."""
-    return lookup(spread(rows, *spread_by) if is_small(table) else rows, table, on)
+    return lookup(spread(rows, *spread_by) if is_small(table) else rows, table, on, hot=hot)

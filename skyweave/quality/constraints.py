@@ -10,6 +10,7 @@ from skyweave.functions.text import blank_to_null
 from skyweave.model import AIRLINE, AIRPORT, FOREIGN_KEYS, ROUTE, TABLES, ColumnSpec, ForeignKey, TableSpec
 from skyweave.operators.joins import flag_known, lookup, with_true_size
 from skyweave.operators.rows import count_by, stack_labelled
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
 
 # Route ids are made by cleaning. The other foreign keys come from the data, and are worth reporting on.
@@ -62,7 +63,8 @@ def check_foreign_keys(network: Network, keys: Sequence[ForeignKey] = FOREIGN_KE
 
     def orphans(key: ForeignKey) -> DataFrame:
         child_id, *child_code = key.child.primary_key
-        return lookup(_children(network, key), _parent_keys(network, key), key.column, "left_anti").select(
+        children, parents = _children(network, key), _parent_keys(network, key)
+        return lookup(children, parents, key.column, "left_anti", HotKeys(children, key.column)).select(
             F.col(child_id).alias("child_id"),
             (F.col(*child_code) if child_code else F.lit(None)).cast("string").alias("child_code"),
             F.col(key.column).cast("string").alias("missing_value"),
@@ -123,7 +125,8 @@ def _with_faults(network: Network, table: TableSpec) -> tuple[DataFrame, dict[st
         faults[f"{', '.join(columns)} is unique"] = F.isnotnull(holders)
     for key in FOREIGN_KEYS:
         if key.child is table:
-            joined = flag_known(joined, key.column, _parent_keys(network, key), key.name)
+            parents = _parent_keys(network, key).distinct()
+            joined = flag_known(joined, key.column, parents, key.name, HotKeys(rows, key.column))
             faults[key.name] = F.isnotnull(key.column) & ~F.col(key.name)
     return joined, faults
 

@@ -37,6 +37,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks a large step can be spread."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _fit_to_one_machine(spark: SparkSession) -> None:
     """Unless they are set, pick partition sizes at which files of a few megabytes keep every core busy."""
     fitted = {

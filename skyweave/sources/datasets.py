@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,8 @@ from skyweave import model
 from skyweave.model import DEFAULT_MISSING_TOKENS, RawLayout, TableSpec
 from skyweave.operators.concurrency import run_for_each
 from skyweave.operators.fields import parse_fields
+from skyweave.operators.joins import with_true_size
+from skyweave.operators.skew import HotKeys
 from skyweave.sources import csv
 from skyweave.storage.files import Versions, current_content
 
@@ -65,6 +67,7 @@ class Release:
         self.spark = spark
         self.missing_tokens = missing_tokens
         self._read = cache(read)
+        self._keys = cache(lambda layout: with_true_size(self.parsed(layout, *layout.key).drop("line_no").distinct()))
 
     @classmethod
     def from_parquet(
@@ -94,6 +97,10 @@ class Release:
         names = fields or layout.field_names
         return parse_fields(self.lines(layout).selectExpr("line_no", *names), layout.pick(names), self.missing_tokens)
 
+    def keys(self, layout: RawLayout) -> DataFrame:
+        """The distinct parsed keys of a file. Cleaning keeps a row for each that is not null."""
+        return self._keys(layout)
+
 
 class Network:
     """The six tables of a route network."""
@@ -130,6 +137,11 @@ class Network:
         """The network with ``change`` applied to each of its tables."""
         return Network(lambda table: change(self.table(table), table))
 
+    @cached_property
+    def hubs(self) -> HotKeys:
+        """The airport and airline ids that hold a large share of the routes, for joins on those ids."""
+        return HotKeys(self.routes, *model.ROUTE_IDS)
+
     @property
     def countries(self) -> DataFrame:
         """One row per country code."""

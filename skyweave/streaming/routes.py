@@ -7,6 +7,7 @@ from skyweave.analytics import views
 from skyweave.cleaning.routes import REPEAT_KEY, sift_lines, split_sifted
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Release
 from skyweave.streaming.job import StreamJob, first_arrivals
 from skyweave.streaming.tables import RunningTable
@@ -16,7 +17,8 @@ _DESTINATIONS = "dst bigint, stopovers bigint, direct boolean"
 
 def clean_routes(lines: DataFrame, release: Release, folder: str) -> StreamJob:
     """Validate raw route ``lines`` against the release's airlines and airports, and count each route's lines."""
-    shapes = split_sifted(sift_lines(lines, release), release)
+    no_lines = lines.sparkSession.createDataFrame([], lines.schema).limit(0)
+    shapes = split_sifted(sift_lines(no_lines, release), release)
     table = RunningTable(lines.sparkSession, f"{folder}/routes", shapes.accepted.schema, _merge_routes)
     quarantine = RunningTable(lines.sparkSession, f"{folder}/quarantine", shapes.rejected.schema)
 
@@ -79,7 +81,7 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
 def _paths(first_legs: DataFrame, second_legs: DataFrame, start: Column) -> DataFrame:
     """One stopover for each of ``second_legs`` that follows one of ``first_legs`` from the start."""
     stopovers = first_legs.where(F.col("src") == start).selectExpr("dst AS src")
-    onward = lookup(second_legs.where(F.col("dst") != start), stopovers, "src")
+    onward = lookup(second_legs.where(F.col("dst") != start), stopovers, "src", hot=HotKeys(second_legs, "src"))
     return onward.selectExpr("dst", "1L AS stopovers", "false AS direct")
 
 

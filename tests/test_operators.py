@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyweave.operators import joins, ordering, rows, spatial
 from skyweave.operators.concurrency import run_together
 from skyweave.operators.similarity import join_within_edits
+from skyweave.operators.skew import HotKeys
 from tests.brute_force import distances_km
 from tests.builders import frame, settings
 from tests.comparing import as_tuples, assert_same_rows, executed_plan
@@ -18,16 +19,17 @@ from tests.comparing import as_tuples, assert_same_rows, executed_plan
 PLACES = "id bigint, latitude double, longitude double"
 
 
-@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(("threshold", "salted"), [("10m", True), ("-1", False), ("-1", True)])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_is_a_plain_join_and_broadcasts_only_what_is_small(spark, threshold, how):
-    facts = frame(spark, "key bigint, fact string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
-    names = frame(spark, "key int, name string", [(1, "one"), (3, "three"), (None, "none")])
+def test_lookup_is_a_plain_join_and_shuffles_only_what_is_large(spark, threshold, salted, how):
+    facts = frame(spark, "id bigint, key bigint", enumerate([1, 1, None] * 900 + [2, 4]))
+    names = frame(spark, "key int, name string", [(1, "one"), (1, "uno"), (3, "three"), (4, "four"), (None, "none")])
+    hot = HotKeys(facts, "key") if salted else None
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found, plain = joins.lookup(facts, names, "key", how), facts.join(names, "key", how)
+        found, plain = joins.lookup(facts, names, "key", how, hot), facts.join(names, "key", how)
         assert found.columns == plain.columns
         assert_same_rows(found, as_tuples(plain))
-        assert ("Broadcast" in executed_plan(found)) == (threshold != "-1")
+        assert ("hashpartitioning" in executed_plan(found)) == (threshold == "-1")
 
 
 def test_not_in_keeps_nothing_beside_a_null_key(spark, without_broadcasts):

@@ -4,14 +4,18 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyweave import Network
+from skyweave import Network, Release
 from skyweave.analytics import queries as analytics
+from skyweave.analytics import views
 from skyweave.cleaning import queries as cleaning
+from skyweave.cleaning.routes import valid_lines
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import count_by
+from skyweave.operators.skew import HotKeys
 from tests.builders import settings, write_folder, write_part
-from tests.comparing import executed_plan
+from tests.comparing import as_tuples, executed_plan
 
 # A cluster shrunk to these few rows: nothing may be broadcast, and a partition of some kilobytes counts as large.
 SHRUNK_CLUSTER = {
@@ -62,12 +66,29 @@ def test_a_lookup_is_split_even_if_an_aggregate_on_its_key_follows(spark, hub_di
     assert split_joins(spark, lambda: lookup(routes, airlines, "airline_id").groupBy("airline_id").sum()) == 1
 
 
-def test_validation_splits_the_hub_in_all_three_id_checks(spark, hub_dir):
-    assert split_joins(spark, lambda: cleaning.rejected_routes(spark, hub_dir)) == 3
+def largest_share(spark, build) -> float:
+    """The share of a result's rows that its last shuffle gives to one task, without help from adaptive execution."""
+    with settings(spark, {**SHRUNK_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        sizes = [size for _, size in as_tuples(build().groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
 
 
-def test_reports_split_the_hub_at_both_ends_of_a_route(spark, hub_dir):
-    assert split_joins(spark, lambda: analytics.country_pairs(spark, hub_dir)) == 2
+def test_salting_spreads_a_hub_that_a_plain_join_gives_to_one_task(spark, hub_dir):
+    network = Network.from_parquet(spark, hub_dir)
+    ids = network.airports.selectExpr("airport_id AS destination_airport_id")
+    assert largest_share(spark, lambda: network.routes.join(ids, "destination_airport_id")) > 0.33
+    assert largest_share(spark, lambda: views.international_routes(network)) < 0.08
+
+
+def test_validation_salts_the_hub(spark, hub_dir):
+    assert largest_share(spark, lambda: valid_lines(Release.from_parquet(spark, hub_dir))) < 0.08
+
+
+def test_salting_spreads_copies_of_a_composite_key_and_null_keys(spark):
+    rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS one", "one AS other")
+    table = rows.selectExpr("id AS one", "id AS other")
+    key = ["one", "other"]
+    assert largest_share(spark, lambda: lookup(rows, table, key, "left", HotKeys(rows, key))) < 0.1
 
 
 def test_the_start_airport_and_the_two_needed_columns_reach_the_route_scans(spark, small_dir):
