@@ -49,11 +49,12 @@ def one_stop_destinations_set(network: Network, start_codes: Sequence[str], limi
 
     Their direct destinations are pooled, a path may not return to its own start, and null ends are ignored.
     """
-    starts = network.airports.where(F.col("iata_code").isin(*map(views.start_code, start_codes)))
+    chosen = network.airports.where(F.col("iata_code").isin(*map(views.start_code, start_codes)))
+    starts = with_true_size(chosen.selectExpr("iata_code AS start_iata", "airport_id AS src"))
     legs = views.as_legs(network.routes).where("dst IS NOT NULL")
     # A stopover leads back to a path's own start only if just one start reaches it.
     direct = with_true_size(
-        lookup(legs, with_true_size(starts.selectExpr("iata_code AS start_iata", "airport_id AS src")), "src")
+        lookup(legs, starts, "src", hot=network.hubs)
         .groupBy("start_iata", "dst")
         .agg(only_value("src").alias("only_start"))
     )

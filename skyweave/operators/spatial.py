@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.geo import EARTH_RADIUS_KM, km_to, unit_vector
 from skyweave.operators.joins import in_role, lookup
 from skyweave.operators.rows import keep_first
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
 _AXES = ("x", "y", "z")
@@ -66,11 +67,14 @@ def nearest_point(points: DataFrame, targets: DataFrame, id_column: str) -> Data
     tree = snapshot(_summarise_cells(sites), crowded=F.max(F.when(F.col("sites") > _LEAF_SITES, F.col("level"))))
     depth = min((tree.metrics["crowded"] or 0) + 1, _LEVELS)
 
-    search = _start_search(_on_grid(points.select(id_column, *_POSITION)), tree.rows)
+    own_cells = _in_own_cells(_on_grid(points.select(id_column, *_POSITION))).drop("code", "entry")
+    crowds = HotKeys(own_cells, "cell")
+    search = _start_search(own_cells, tree.rows, crowds)
     for level in range(1, depth + 1):
-        search = _descend(search, id_column, tree.rows, level)
+        search = _descend(search, id_column, tree.rows, level, crowds)
     leaves = in_role(sites, "nearest").withColumn("entry", _cell_at(depth, "nearest_code"))
-    found = lookup(search, leaves, "entry").select(id_column, nearest_id, km_to("nearest").alias("distance_km"))
+    candidates = lookup(search, leaves, "entry", hot=crowds)
+    found = candidates.select(id_column, nearest_id, km_to("nearest").alias("distance_km"))
     return points.select(id_column).join(keep_first(found, [id_column], ["distance_km", nearest_id]), id_column, "left")
 
 
@@ -132,22 +136,25 @@ def _with_reach(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _start_search(points: DataFrame, tree: DataFrame) -> DataFrame:
+def _start_search(own_cells: DataFrame, tree: DataFrame, crowds: HotKeys) -> DataFrame:
     """Start each point at every top cell, with a ``bound`` within which it is sure to find a site."""
     corners = range(0, 1 << _AXIS_BITS, 1 << (_AXIS_BITS - _LEVEL_BITS))
     top_cells = ", ".join(f"{_pack(*corner)}L" for corner in product(corners, repeat=len(_AXES)))
     return (
-        _with_reach(lookup(_in_own_cells(points).drop("entry"), tree, ["cell", "level"], "left"))
-        .groupBy(*points.drop("code").columns)
+        _with_reach(lookup(own_cells, tree, ["cell", "level"], "left", crowds))
+        .groupBy(*own_cells.drop("cell", "level").columns)
         .agg(F.coalesce(F.min("greatest_reach"), F.lit(math.inf)).alias("bound"))
         .withColumn("entry", F.expr(f"explode(array({top_cells}))"))
     )
 
 
-def _descend(search: DataFrame, id_column: str, tree: DataFrame, level: int) -> DataFrame:
+def _descend(search: DataFrame, id_column: str, tree: DataFrame, level: int, crowds: HotKeys) -> DataFrame:
     """Open the cells of ``level`` that each point may enter, tighten its bound by them and keep those within it."""
     cells = tree.where(F.col("level") == level)
-    opened = search.join(F.broadcast(cells), "entry") if level <= _BROADCAST_LEVELS else lookup(search, cells, "entry")
+    if level <= _BROADCAST_LEVELS:
+        opened = search.join(F.broadcast(cells), "entry")
+    else:
+        opened = lookup(search, cells, "entry", hot=crowds)
     tightest = F.least("bound", F.min("greatest_reach").over(Window.partitionBy(id_column)))
     return (
         _with_reach(opened)

@@ -1,6 +1,6 @@
 """Jobs on a stream of routes, raw or loaded."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
@@ -58,18 +58,23 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
     links, so it counts once, in whichever order they come.
     """
     start = views.start_airport(airports, start_iata)
-    known = airports.selectExpr("airport_id AS dst")
-    unseen = first_arrivals(views.as_legs(views.without_loops(routes)).select("src", "dst")).join(known, "dst")
+    unseen = first_arrivals(views.as_legs(views.without_loops(routes)).select("src", "dst"))
     links = RunningTable(routes.sparkSession, f"{folder}/links", unseen.schema)
     destinations = RunningTable(routes.sparkSession, f"{folder}/destinations", _DESTINATIONS, _merge_destinations)
 
+    def to_known_airports(rows: DataFrame) -> DataFrame:
+        return rows.join(airports.selectExpr("airport_id AS dst"), "dst", "left_semi")
+
+    def direct(legs: DataFrame) -> DataFrame:
+        return to_known_airports(legs.where(F.col("src") == start).select("dst"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         # Sorted files let later batches skip to the links from the start.
         links.add(batch.sortWithinPartitions("src"), batch_id)
         old, new = links.read(before_batch=batch_id), links.read_batch(batch_id)
-        became_direct = new.where(F.col("src") == start).selectExpr("dst", "0L AS stopovers", "true AS direct")
-        changes = [_paths(new, stack([old, new]), start), _paths(old, new, start), became_direct]
-        destinations.add(_merge_destinations(stack(changes)), batch_id)
+        became_direct = direct(new).selectExpr("dst", "0L AS stopovers", "true AS direct")
+        changes = stack([_onward(direct(new), stack([old, new])), _onward(direct(old), new), became_direct])
+        destinations.add(to_known_airports(_merge_destinations(changes.where(F.col("dst") != start))), batch_id)
 
     def result() -> DataFrame:
         indirect = destinations.read().where("NOT direct")
@@ -78,11 +83,10 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
     return StreamJob(unseen, apply, result, folder)
 
 
-def _paths(first_legs: DataFrame, second_legs: DataFrame, start: Column) -> DataFrame:
-    """One stopover for each of ``second_legs`` that follows one of ``first_legs`` from the start."""
-    stopovers = first_legs.where(F.col("src") == start).selectExpr("dst AS src")
-    onward = lookup(second_legs.where(F.col("dst") != start), stopovers, "src", hot=HotKeys(second_legs, "src"))
-    return onward.selectExpr("dst", "1L AS stopovers", "false AS direct")
+def _onward(stopovers: DataFrame, legs: DataFrame) -> DataFrame:
+    """One more stopover for the destination of each of ``legs`` that leaves from one of ``stopovers``."""
+    leaving = lookup(legs, stopovers.toDF("src"), "src", hot=HotKeys(legs, "src"))
+    return leaving.selectExpr("dst", "1L AS stopovers", "false AS direct")
 
 
 def _merge_destinations(rows: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def places_frame(spark, places):
     return frame(spark, PLACES, [(n, *place) for n, place in enumerate(places)])
 
 
-def test_nearest_point_is_exact_and_prefers_the_smallest_id(spark):
+def test_nearest_point_is_exact_and_prefers_the_smallest_id(spark, without_broadcasts):
     targets = scattered_places(4, 900) * 2
     points = scattered_places(5, 200) + targets[:5]
     found = spatial.nearest_point(places_frame(spark, points), places_frame(spark, targets), "id")
