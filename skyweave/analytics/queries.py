@@ -34,9 +34,7 @@ def one_stop_destinations_set(
     return one_stop.one_stop_destinations_set(Network.from_parquet(spark, data_dir), start_codes, limit)
 
 
-def one_stop_saved_query(
-    spark: SparkSession, data_dir: str, start_codes: Sequence[str] = DEFAULT_STARTS
-) -> DataFrame:
+def one_stop_saved_query(spark: SparkSession, data_dir: str, start_codes: Sequence[str] = DEFAULT_STARTS) -> DataFrame:
     """Save the one-stop question as the SQL function ``one_stop_destinations`` and call it for each code."""
     function = saved.save_in_session(spark, Network.from_parquet(spark, data_dir))
     return saved.call_saved(spark, function, start_codes)

@@ -1,4 +1,4 @@
-"""Properties of the physical plans that decide whether a job survives large, skewed tables."""
+"""Properties of the physical plans that decide whether a job survives large, skewed tables and lost executors."""
 
 import random
 import re
@@ -10,12 +10,12 @@ from skyweave import Network, Release
 from skyweave.analytics import queries as analytics
 from skyweave.analytics import views
 from skyweave.cleaning import queries as cleaning
-from skyweave.cleaning.routes import valid_lines
+from skyweave.cleaning.routes import kept_routes, valid_lines
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import count_by
 from skyweave.operators.skew import HotKeys
 from tests.builders import settings, write_folder, write_part
-from tests.comparing import as_tuples, executed_plan
+from tests.comparing import as_tuples, assert_same_rows, executed_plan
 
 # A cluster shrunk to these few rows: nothing may be broadcast, and a partition of some kilobytes counts as large.
 SHRUNK_CLUSTER = {
@@ -91,6 +91,15 @@ def test_salting_spreads_copies_of_a_composite_key_and_null_keys(spark):
     assert largest_share(spark, lambda: lookup(rows, table, key, "left", HotKeys(rows, key))) < 0.1
 
 
+def test_route_ids_are_the_same_after_all_shuffle_output_is_lost(spark, hub_dir):
+    with settings(spark, SHRUNK_CLUSTER):
+        routes = kept_routes(Release.from_parquet(spark, hub_dir))
+        before = as_tuples(routes)
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(routes, before)
+
+
 def test_the_start_airport_and_the_two_needed_columns_reach_the_route_scans(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(analytics.one_stop_destinations(spark, small_dir))
