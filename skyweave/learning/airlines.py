@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
@@ -15,6 +15,9 @@ from skyweave.storage.scratch import materialize, snapshot
 
 _OPTIONAL_FIELDS = ("iata_code", "icao_code", "callsign", "alias", "iso_code")
 _WORLD = "world"
+# Both are measured in airports: the weight that the world has for any airline, and what each of its countries adds.
+_WORLD_WEIGHT = 10.0
+_DISCOUNT = 0.9
 
 
 def predict_airline_active(network: Network) -> DataFrame:
@@ -50,29 +53,22 @@ def _fit_logistic(training: DataFrame, features: list[Column]) -> Column:
     return 1 / (1 + F.exp(-(margin + model.intercept)))
 
 
-def recommend_airports(network: Network, limit: int = 10, world_weight: float = 10.0) -> DataFrame:
+def recommend_airports(network: Network, limit: int = 10) -> DataFrame:
     """The airports that each airline is most likely to serve next.
 
-    The model is a mixture. An airline picks a country as often as it already has, or the whole world as if it had
-    ``world_weight`` airports there, and then an airport by how many airlines serve it. An airline with k airports in
-    an area needs that area's top ``k + limit`` only, so the ranking is exact without scoring every airport for every
-    airline.
+    The model is a mixture: an airline picks one of its countries or the whole world, and then an airport of that area
+    by how many airlines serve it. An airline with k airports in an area needs that area's top ``k + limit`` only, so
+    the ranking is exact without scoring every airport for every airline.
     """
     served = snapshot(_training_pairs(network))
     areas = F.array(F.concat_ws(" ", F.lit("country"), "iso_code"), F.lit(_WORLD))
     by_area = served.rows.withColumn("area", F.explode(areas))
     popularity = materialize(count_by(by_area, ["area", "airport_id"], "airlines"))
-    area_sizes = popularity.groupBy("area").agg(F.sum("airlines").alias("area_total"), F.count("*").alias("area_size"))
-    local_pull = F.when(F.col("area") == _WORLD, 0.0).otherwise(F.col("own") / F.col("area_total"))
-    presence = lookup(count_by(by_area, ["airline_id", "area"], "own"), with_true_size(area_sizes), "area").select(
-        "airline_id",
-        "area",
-        (local_pull + world_weight / max(served.size, 1)).alias("pull"),
-        F.least(F.col("own") + limit, "area_size").alias("depth"),
-    )
+    pulls = _area_pulls(by_area, popularity, served.size)
+    wanted = pulls.select("airline_id", "area", "pull", F.least(F.col("own") + limit, "area_size").alias("depth"))
     ranked = rank_by_count(popularity, ["area"], "airlines", "airport_id", "rank")
     candidates = (
-        lookup(with_numbers_up_to(presence, "depth", "rank"), ranked, ["rank", "area"])
+        lookup(with_numbers_up_to(wanted, "depth", "rank"), ranked, ["rank", "area"])
         .groupBy("airline_id", "airport_id")
         .agg(F.max(F.col("pull") * F.col("airlines")).alias("score"))
         .join(served.rows, ["airline_id", "airport_id"], "left_anti")
@@ -81,6 +77,21 @@ def recommend_airports(network: Network, limit: int = 10, world_weight: float =
     return best.select("airline_id", "choice", "airport_id")
 
 
+def _area_pulls(by_area: DataFrame, popularity: DataFrame, pair_count: int) -> DataFrame:
+    """For each airline and area, its ``own`` airports there and the ``pull`` of one more airline serving an airport.
+
+    Each of its countries gives up ``_DISCOUNT`` of an airport's weight to the world (Pitman and Yor, 1997), so an
+    airline with one airport each in many countries is expected to enter yet another.
+    """
+    sizes = popularity.groupBy("area").agg(F.sum("airlines").alias("area_total"), F.count("*").alias("area_size"))
+    presence = lookup(count_by(by_area, ["airline_id", "area"], "own"), with_true_size(sizes), "area")
+    is_country = F.col("area") != _WORLD
+    countries = F.count_if(is_country).over(Window.partitionBy("airline_id"))
+    anywhere = (_WORLD_WEIGHT + _DISCOUNT * countries) / max(pair_count, 1)
+    local = F.when(is_country, (F.col("own") - _DISCOUNT) / F.col("area_total")).otherwise(0.0)
+    return presence.withColumn("pull", local + anywhere)
+
+
 def _training_pairs(network: Network) -> DataFrame:
     """Each known airline with each known airport that it serves, and that airport's country, unless held out."""
     pairs = network.routes.select("airline_id", views.either_end()).where(~held_out("airline_id", "airport_id"))
