@@ -15,7 +15,14 @@ from skyweave.operators.fields import empty_to_null
 from skyweave.operators.joins import lookup
 from skyweave.storage.scratch import materialize, snapshot
 
-_DIALECT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    # By default this is the NUL character, which would then vanish wherever it stands beside a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # One field and the comma after it. A quote protects commas only where it opens the field.
 _FIELD_PATTERN = '(?:"[^"]*+")*+[^,]*+,'
 _SPLIT = ["_file", "_split_start"]

@@ -20,7 +20,7 @@ def awkward_rows(count: int) -> list[tuple]:
     draw = random.Random(7)
 
     def field() -> str | None:
-        return "".join(draw.choices('a0é ,"\\#\t', k=draw.randrange(6))) or None
+        return "".join(draw.choices('a0é ,"\\#\t\0', k=draw.randrange(6))) or None
 
     return [(field(), field(), field()) for _ in range(count)]
 
