@@ -11,7 +11,7 @@ of them as its ``trail``, and the ``fanout`` of edges that it has yet to follow.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyweave.functions.draws import weighted_draw
+from skyweave.functions.draws import uniform_draw, weighted_draw
 from skyweave.graph.edges import both_directions, vertices
 from skyweave.operators.concurrency import run_together
 from skyweave.operators.joins import lookup, with_true_size
@@ -64,7 +64,9 @@ def _with_fanout(rows: DataFrame, vertex: str, degrees: DataFrame, hubs: HotKeys
 def _draw_ends(ids: DataFrame, size: int, pairs: int) -> DataFrame:
     """Both ends of each ``pair``. Origins take turns, and each cycles through all other vertices of a random pool."""
     pool_size = min(size, 4 * pairs)
-    pool = indexed_top(ids.select(F.xxhash64("id").alias("hash"), "id"), ["hash"], pool_size, "index")
+    # Every partition sends its own top rows to one task, so thin them first to about twice as many as are needed.
+    thinned = ids.where(uniform_draw("id") < 2 * pool_size / size)
+    pool = indexed_top(thinned.select(F.xxhash64("id").alias("hash"), "id"), ["hash"], pool_size, "index")
     pair = F.col("pair")
     origin = pair % pool_size
     offset = (F.floor(pair / pool_size) + F.pmod(F.xxhash64(origin), pool_size - 1)) % (pool_size - 1)

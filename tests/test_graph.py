@@ -88,6 +88,12 @@ def test_betweenness_of_the_sample_network(spark, small_dir, flights):
     assert not any(found[airport] for airport, value in exact.items() if value == 0)
 
 
+def test_betweenness_of_a_star_with_more_vertices_than_are_drawn(spark):
+    # Odd spokes lead to the centre and even ones away from it, so it connects a quarter of all ordered pairs.
+    star = spark.range(1, 60_001).selectExpr("if(id % 2 = 1, id, 0) AS src", "if(id % 2 = 1, 0, id) AS dst")
+    assert as_tuples(betweenness(star).where("betweenness > 0")) == [(0, pytest.approx(0.25, abs=0.03))]
+
+
 def test_communities_recover_cliques_that_hang_together_by_single_edges(spark):
     cliques = [edge for first in range(0, 40, 8) for edge in permutations(range(first, first + 8), 2)]
     found = components.name_groups(communities(edges_of(spark, [*cliques, (0, 9), (10, 17), (18, 25)])))
