@@ -31,13 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark)}/skyweave/{label}-{uuid.uuid4().hex}"
-
-
 def new_output_folder(spark: SparkSession, label: str) -> str:
-    """A fresh place for the output of a job whose caller named none. It is kept after the run."""
-    folder = _new_path(spark, label)
+    """A fresh place for the output of a job whose caller named none: in the warehouse, apart from any scratch."""
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/skyweave-outputs/{label}-{uuid.uuid4().hex}"
     log.info("Writing %s to %s", label, folder)
     return folder
 
@@ -73,7 +69,7 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
 
 def _store(rows: DataFrame) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
-    folder = _new_path(spark, "snapshot")
+    folder = f"{shared_folder(spark)}/skyweave/snapshot-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
