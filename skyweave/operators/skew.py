@@ -10,11 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.rows import count_by, stack, top
+from skyweave.operators.rows import count_by, stack
 from skyweave.session import task_count
 
 _SAMPLED_SHARE = 0.01
-_MAX_HOT_KEYS = 1000
 # A hot key is cut into pieces this much smaller than an average partition, since several may hash to the same one.
 _PIECES_PER_PARTITION = 4
 
@@ -47,11 +46,14 @@ class HotKeys:
 
     @cached_property
     def _salt_counts(self) -> DataFrame:
-        """At most ``_MAX_HOT_KEYS`` keys with their number of salts, fixed now so that both sides see the same."""
+        """All hot keys with their number of salts, fixed now so that both sides see the same.
+
+        Each fills more than one task's share, so there are fewer of them for each of ``keys`` than there are tasks.
+        """
         spark, names = self.rows.sparkSession, self._keys[0]
         sample = self.rows.sample(fraction=_SAMPLED_SHARE, seed=1)
         counts = count_by(stack(sample.select(*key).toDF(*names) for key in self._keys), names, "_rows")
         partitions_filled = F.try_divide("_rows", sample.agg(F.count("*")).scalar()) * task_count(spark)
-        hot = top(counts.where(partitions_filled > 1), [F.desc("_rows")], _MAX_HOT_KEYS)
+        hot = counts.where(partitions_filled > 1)
         salts = F.ceil(partitions_filled * _PIECES_PER_PARTITION).alias("_salts")
         return spark.createDataFrame(hot.select(*names, salts).toArrow())
