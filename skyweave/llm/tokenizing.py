@@ -2,23 +2,26 @@
 
 import os
 from collections.abc import Callable
-from functools import cache, lru_cache
-from itertools import pairwise
+from functools import cache, lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from skyweave.llm.numerics import scramble
 from skyweave.llm.texts import bounds_of, buffers, cut
 
 TOKEN = np.dtype("<u4")
 # Larger chunks repeat more of their words.
 TOKENIZER_CHUNK_BYTES = 4 << 20
 
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED_WORD = 32
+# The cache has one slot for each hash of a word, and takes 100 MB with 16-bit ids.
+_CACHE_BITS = 21
+_KEY_BYTES = 24
+_IDS_PER_ENTRY = 11
 _WORDS_PER_CALL = 256
 _PROBE = "It's  a test.\n\nOf the  naïve,  split:\n (x\ty) 12 345!? of the U.S. 中文 ́e. \n"
 
@@ -53,7 +56,9 @@ class WordwiseTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        entry = [("key", np.uint64, _KEY_BYTES // 8), ("ids", id_type, _IDS_PER_ENTRY), ("count", id_type)]
+        self._cache = np.zeros(1 << _CACHE_BITS, entry)
         self._cuts_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_words = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
@@ -65,28 +70,57 @@ class WordwiseTokenizer:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words, first = cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
-        spellings = [*self._spell(words.dictionary.to_numpy(False).tolist()), np.array(end_id, TOKEN).tobytes()]
-        order = np.insert(words.indices.to_numpy(), first[1:], len(spellings) - 1)
-        ids, bounds = buffers(pa.array(spellings, pa.large_binary()).take(order))
+        spellings, places = self._spell(words.dictionary)
+        order = np.insert(places[words.indices.to_numpy()], first[1:], len(places))
+        ids, bounds = buffers(pa.concat_arrays([*spellings, _spellings(np.array([end_id]), [1])]).take(order))
         return ids.view(TOKEN), bounds[first + np.arange(len(first))] // TOKEN.itemsize
 
-    def _spell(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            # Frequent words turn up early, so the newest half makes room.
-            while len(self._known) > _CACHED_WORDS // 2:
-                self._known.popitem()
-        spellings = list(map(self._known.get, words))
-        missing = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for at in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[at : at + _WORDS_PER_CALL]
-            found = self._tokenizer.encode([words[i] for i in places], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, TOKEN).tobytes()
-            bounds = TOKEN.itemsize * np.searchsorted(found.word_ids, np.arange(len(places) + 1))
-            for place, (start, end) in zip(places, pairwise(bounds.tolist())):
-                spellings[place] = ids[start:end]
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = spellings[place]
-        return spellings
+    def _spell(self, words: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """The ids of the known and of the new among distinct words, and the place of each word in the two together."""
+        keys, slots = _cache_keys(words)
+        entries = self._cache.take(slots)
+        known = (entries["key"] == keys).all(axis=1)
+        counts = entries["count"] * known
+        remembered = _spellings(entries["ids"][np.arange(_IDS_PER_ENTRY) < counts[:, None]], counts[known])
+
+        new = np.flatnonzero(~known)
+        ids, counts = self._tokenize(words.take(new).to_numpy(False).tolist())
+        fits = (counts <= _IDS_PER_ENTRY) & (keys[new].view(np.uint8)[:, -1] < _KEY_BYTES)
+        fresh = np.empty(np.count_nonzero(fits), self._cache.dtype)
+        fresh["key"], fresh["count"] = keys[new[fits]], counts[fits]
+        fresh["ids"] = _windows(ids, _IDS_PER_ENTRY)[bounds_of(counts)[:-1][fits]]
+        self._cache[slots[new[fits]]] = fresh
+        places = np.where(known, np.cumsum(known), len(remembered) + np.cumsum(~known)) - 1
+        return [remembered, _spellings(ids, counts)], places
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words end to end, and how many each has."""
+        ids, counts = [], np.zeros(len(words), np.int64)
+        for at in range(0, len(words), _WORDS_PER_CALL):
+            some = words[at : at + _WORDS_PER_CALL]
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += found.ids
+            counts[at : at + len(some)] = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
+        return np.array(ids, TOKEN), counts
+
+
+def _spellings(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return cut(ids.astype(TOKEN), TOKEN.itemsize * bounds_of(counts), pa.large_binary())
+
+
+def _windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` values from each position on, with zeros beyond the end."""
+    return sliding_window_view(np.pad(values, (0, width)), width)
+
+
+def _cache_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bytes and length in a key of fixed width, and the cache slot of that. Longer words match no entry."""
+    data, bounds = buffers(words)
+    lengths = np.minimum(np.diff(bounds), _KEY_BYTES)
+    keys = _windows(data, _KEY_BYTES)[bounds[:-1]] * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, 0)
+    keys[:, -1] = lengths
+    hashes = reduce(lambda mixed, part: scramble(mixed + part), keys.view(np.uint64).T, 0)
+    return keys.view(np.uint64), (hashes >> (64 - _CACHE_BITS)).astype(np.intp)
 
 
 @lru_cache(maxsize=1)
