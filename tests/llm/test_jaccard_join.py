@@ -18,7 +18,7 @@ from skyweave.llm.jaccard_join import (
     shingles,
 )
 from tests.builders import frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 from tests.llm.samples import ODD_TEXTS, docs_of, groups_of, prose, words
 
 
@@ -84,3 +84,8 @@ def test_pruning_spares_all_similar_pairs_and_drops_the_distant_ones():
     exact = exact_jaccard(hashes, bounds, everyone, everyone)
     assert spared[exact >= 0.8].all()
     assert spared[exact < 0.5].mean() < 0.01
+
+
+def test_dropping_duplicates_shuffles_the_whole_rows_once(spark, without_broadcasts):
+    kept = drop_near_duplicates(docs_of(spark, ["one", "one", "two"]))
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 2
