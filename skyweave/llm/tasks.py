@@ -22,6 +22,7 @@ Columns = Mapping[str, Any]
 CHUNK_BYTES = 1 << 19
 # Each text also counts as this many bytes, which bounds the rows of a chunk of tiny texts.
 _ROW_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def text_of(column: Column | str) -> Column:
@@ -43,7 +44,7 @@ def with_computed(
 
     Nothing is shuffled. Other columns pass through inside the JVM, except that those named like a new one give way.
     """
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -61,7 +62,7 @@ def map_partitions(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """The rows that ``compute`` yields from the batches of each partition."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (pa.record_batch(part, fields) for part in compute(batches)), schema)
 
@@ -82,7 +83,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
     """The rows that ``compute`` makes of each group. A group is held in memory, so callers must bound its size."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
@@ -95,9 +96,13 @@ def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let workers import this package from where it lies here, so that a checkout runs without being installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep workers small, unless the session says otherwise, and let them import this package from a checkout."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    # Arrow then shares one heap with NumPy, where its own allocator would hold on to a second one.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if home not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

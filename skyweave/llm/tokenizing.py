@@ -16,7 +16,7 @@ from skyweave.llm.texts import bounds_of, buffers, cut
 
 TOKEN = np.dtype("<u4")
 # Larger chunks repeat more of their words.
-TOKENIZER_CHUNK_BYTES = 4 << 20
+TOKENIZER_CHUNK_BYTES = 1 << 20
 
 # The cache has one slot for each hash of a word, and takes 100 MB with 16-bit ids.
 _CACHE_BITS = 21
