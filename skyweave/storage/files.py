@@ -1,9 +1,11 @@
 """Folders on any file system that Spark can write to, and numbered versions of their content."""
 
+import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,12 +26,32 @@ def qualified(spark: SparkSession, location: str) -> str:
     return hadoop_path(spark, location)[1].toString()
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders inside ``folder``."""
+    file_system, path = hadoop_path(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory()]
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    """The content of a small JSON file."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, location: str, content: Any) -> None:
+    """Write a small JSON file, in place of any that is there."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(json.dumps(content, indent=2).encode())
+
+
 @dataclass(frozen=True)
 class Versions:
     """Numbered subfolders of ``root``, each of which counts only once it is marked complete.
 
     A job writes a new folder beside the old ones and marks it last. Readers therefore never see half of a write, and
-    a job that stops midway leaves the previous version in force. Nothing is ever overwritten or deleted.
+    a job that stops midway leaves the previous version in force. No version is ever overwritten.
     """
 
     spark: SparkSession

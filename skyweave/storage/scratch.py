@@ -7,8 +7,11 @@ Unlike a checkpoint it can be read by column and has a true size, from which the
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,10 @@ from skyweave.storage.files import hadoop_path
 
 log = logging.getLogger(__name__)
 
+Arguments = ParamSpec("Arguments")
+# The snapshot folders that the innermost running ``frees_scratch`` job has made.
+_job_folders: ContextVar[list[str]] = ContextVar("job_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -49,8 +56,7 @@ class Snapshot:
 
     def discard(self) -> None:
         """Remove the folder that ``snapshot`` made; ``rows`` must not be used afterwards."""
-        file_system, path = hadoop_path(self.rows.sparkSession, self._own_folder)
-        file_system.delete(path, True)
+        _remove(self.rows.sparkSession, self._own_folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,10 +73,36 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(stored, measured.pop("size"), measured, folder)
 
 
+def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Have a job store its result and then remove all other snapshots that it made. Nothing else may hold on to them."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        made: list[str] = []
+        token = _job_folders.set(made)
+        try:
+            rows = job(*args, **options)
+        finally:
+            _job_folders.reset(token)
+        result = materialize(rows)
+        for folder in made:
+            _remove(rows.sparkSession, folder)
+        return result
+
+    return run
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = hadoop_path(spark, own_folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
 def _store(rows: DataFrame) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/skyweave/snapshot-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
+    _job_folders.get([]).append(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder), folder

@@ -101,3 +101,8 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
             if value is not None:
                 spark.conf.set(key, value)
+
+
+def snapshots_of(spark: SparkSession) -> set[Path]:
+    """The snapshot folders that exist now."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("skyweave/*"))
