@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skyweave.analytics import views
 from skyweave.functions.aggregates import leader, only_value
 from skyweave.model import ROUTE_ENDS
-from skyweave.operators.hubs import pick_hubs, with_hub_bits
-from skyweave.operators.joins import in_role, lookup
+from skyweave.operators.hubs import hub_set
+from skyweave.operators.joins import fan_out, in_role, lookup
 from skyweave.operators.rows import count_by, keep_first, top_per_group
 from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
@@ -63,18 +63,19 @@ def airport_concentration(network: Network) -> DataFrame:
 
 
 def airline_closest_rival(network: Network) -> DataFrame:
-    """For each airline, the one that shares most markets with it. Crowded markets count through hub masks."""
+    """For each airline, the one that shares most markets with it. Crowded markets count once for each set of them."""
     flown = snapshot(_market_routes(network).drop("outbound").dropna().distinct())
-    hubs = pick_hubs(count_by(flown.rows, _MARKET, "airlines"), _MARKET, F.pow("airlines", 2), flown.size)
-    markets = flown.rows.join(hubs, _MARKET, "left").fillna(0, ["hub_bit"])
-    airlines = materialize(
-        markets.groupBy("airline_id").agg(F.count("*").alias("market_count"), F.bit_or("hub_bit").alias("mask"))
-    )
-    ordinary = flown.rows.join(hubs, _MARKET, "left_anti")
-    candidates = _rivals_in_ordinary_markets(ordinary, airlines).unionByName(_rivals_in_hub_markets(airlines))
-    closest = keep_first(candidates, ["airline_id"], [F.desc("shared_markets"), "rival_airline_id"])
+    crowded = count_by(flown.rows, _MARKET, "airlines").where(F.pow("airlines", 2) > flown.size)
+    hubs = materialize(crowded.select(*_MARKET, F.monotonically_increasing_id().alias("hub")))
+    markets = materialize(lookup(flown.rows, hubs, _MARKET, "left", HotKeys(flown.rows, _MARKET)))
+    airlines = materialize(markets.groupBy("airline_id").agg(F.count("*").alias("market_count"), *hub_set("hub")))
+    candidates = _rivals_in_ordinary_markets(markets.where("hub IS NULL"), airlines)
+    candidates = candidates.unionByName(_rivals_in_hub_markets(airlines))
+    closest = materialize(keep_first(candidates, ["airline_id"], [F.desc("shared_markets"), "rival_airline_id"]))
+    sizes = airlines.select("airline_id", "market_count")
+    rivals = lookup(closest, in_role(sizes, "rival"), "rival_airline_id", hot=HotKeys(closest, "rival_airline_id"))
     return (
-        airlines.join(lookup(closest, in_role(airlines, "rival"), "rival_airline_id"), "airline_id", "left")
+        sizes.join(rivals, "airline_id", "left")
         .fillna(0, ["shared_markets", "rival_market_count"])
         .selectExpr(
             "airline_id",
@@ -88,31 +89,29 @@ def airline_closest_rival(network: Network) -> DataFrame:
 
 def _rivals_in_ordinary_markets(markets: DataFrame, airlines: DataFrame) -> DataFrame:
     """Airlines that meet in an ordinary market, with all the markets that they share, hubs included."""
-    masked = lookup(markets, airlines, "airline_id", hot=HotKeys(markets, "airline_id"))
-    members = masked.select(*_MARKET, "airline_id", "mask")
-    return (
-        members.join(members.toDF(*_MARKET, "rival_airline_id", "rival_mask"), _MARKET)
-        .where("airline_id < rival_airline_id")
-        .groupBy("airline_id", "rival_airline_id")
-        .agg(F.expr("count(*) + max(bit_count(mask & rival_mask))").alias("shared_markets"))
-        .selectExpr(
-            "stack(2, airline_id, rival_airline_id, rival_airline_id, airline_id) AS (airline_id, rival_airline_id)",
-            "shared_markets",
-        )
+    members = markets.select(*_MARKET, "airline_id")
+    meetings = fan_out(members, members.toDF(*_MARKET, "rival_airline_id"), _MARKET, spread_by=["airline_id"])
+    pairs = count_by(meetings.where("airline_id < rival_airline_id"), ["airline_id", "rival_airline_id"], "ordinary")
+    hubs, hot = airlines.select("airline_id", "hubs"), HotKeys(markets, "airline_id")
+    both = lookup(lookup(pairs, hubs, "airline_id", hot=hot), in_role(hubs, "rival"), "rival_airline_id", hot=hot)
+    return both.selectExpr(
+        "stack(2, airline_id, rival_airline_id, rival_airline_id, airline_id) AS (airline_id, rival_airline_id)",
+        "ordinary + size(array_intersect(hubs, rival_hubs)) AS shared_markets",
     )
 
 
 def _rivals_in_hub_markets(airlines: DataFrame) -> DataFrame:
     """Each airline's best rival by hub markets alone.
 
-    Ties go to the smallest id, so two airlines can speak for all with their mask, and two rivals per mask are enough:
-    the second stands in where the first is the airline itself.
+    Ties go to the smallest id, so two airlines can speak for all with their set of hubs, and two rivals per set are
+    enough: the second stands in where the first is the airline itself.
     """
-    masked = airlines.where("mask <> 0").select("airline_id", "mask")
-    delegates = in_role(top_per_group(masked, ["mask"], ["airline_id"], 2, "rank"), "rival")
-    meetings = lookup(
-        with_hub_bits(masked.select("mask").distinct(), "mask"), with_hub_bits(delegates, "rival_mask"), "hub_bit"
-    )
-    shared = count_by(meetings, ["mask", "rival_airline_id"], "shared_markets")
-    best = top_per_group(shared, ["mask"], [F.desc("shared_markets"), "rival_airline_id"], 2, "rank")
-    return lookup(masked, best, "mask").where("airline_id <> rival_airline_id").drop("mask", "rank")
+    in_hubs = airlines.where("size(hubs) > 0")
+    delegates = top_per_group(in_hubs, ["hub_set"], ["airline_id"], 2, "rank")
+    seats = materialize(delegates.select(F.explode("hubs").alias("hub"), "hub_set", "airline_id", "rank"))
+    rivals = seats.selectExpr("hub", "airline_id AS rival_airline_id")
+    meetings = fan_out(seats.where("rank = 1"), rivals, "hub", spread_by=["hub_set"])
+    shared = count_by(meetings, ["hub_set", "rival_airline_id"], "shared_markets")
+    best = top_per_group(shared, ["hub_set"], [F.desc("shared_markets"), "rival_airline_id"], 2, "rank")
+    offered = lookup(in_hubs.select("airline_id", "hub_set"), best, "hub_set", hot=HotKeys(in_hubs, "hub_set"))
+    return offered.where("airline_id <> rival_airline_id").drop("hub_set", "rank")

@@ -1,32 +1,16 @@
-"""Describe membership of very large groups by bit masks, so that their members are never paired up.
+"""Describe membership of very large groups by sets, so that their members are never paired up one by one.
 
-Pairing the members of a group costs the square of its size. The few groups for which that would exceed the whole
-input become hubs, and each gets one bit. Members with the same mask are interchangeable as far as hubs go, so callers
-do the hubs' part once per mask, and join only the ordinary groups. Both parts are exact: which groups are hubs
+Pairing the members of a group costs the square of its size. Every group for which that would exceed the whole input is
+a hub, so n rows have at most 2√n of them. Members with the same set of hubs are interchangeable as far as hubs go, so
+callers do the hubs' part once per set, and join only the ordinary groups. Both parts are exact: which groups are hubs
 changes the cost, never the result.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyweave.operators.rows import indexed_top
-from skyweave.storage.scratch import materialize
-
-# The bits of a bigint, without its sign.
-MAX_HUBS = 63
-
-
-def pick_hubs(groups: DataFrame, keys: Sequence[str], pairs: Column, pair_budget: int) -> DataFrame:
-    """The ``keys`` and ``hub_bit`` of the costliest groups whose ``pairs`` exceed the budget, ready to broadcast."""
-    costly = groups.select(*keys, pairs.alias("pairs")).where(F.col("pairs") > pair_budget)
-    hubs = indexed_top(costly, [F.desc("pairs"), *keys], MAX_HUBS, "index")
-    return F.broadcast(materialize(hubs.selectExpr(*keys, "shiftleft(1L, index) AS hub_bit")))
-
 
-def with_hub_bits(rows: DataFrame, mask: str) -> DataFrame:
-    """One row for each ``hub_bit`` that is set in the column ``mask``."""
-    indexed = rows.withColumn("_index", F.explode(F.sequence(F.lit(0), F.lit(MAX_HUBS - 1))))
-    bits = indexed.where(F.getbit(mask, "_index") == 1)
-    return bits.withColumn("hub_bit", F.expr("shiftleft(1L, _index)")).drop("_index")
+def hub_set(hub: str) -> list[Column]:
+    """Aggregates: the sorted ``hubs`` in a bigint column that is null for other groups, and a ``hub_set`` to key them."""
+    hubs = F.sort_array(F.collect_list(hub))
+    return [hubs.alias("hubs"), F.unhex(F.md5(hubs.cast("string"))).alias("hub_set")]

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.operators.rows import count_by
 from skyweave.operators.skew import HotKeys
 from skyweave.session import task_count
 from skyweave.storage.scratch import materialize
 
+_PAIRS_PER_BLOCK = 1024
+_BLOCKS_PER_TASK = 4
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether the estimated size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -74,8 +78,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def fan_out(
-    rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
-    """An inner ``lookup`` that gives many rows for each one. Where the join needs no shuffle, it ``spread``s first."""
-    return lookup(spread(rows, *spread_by) if is_small(table) else rows, table, on, hot=hot)
+def fan_out(rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join that gives many rows for each one, spread by what it produces and not by what it reads.
+
+    A small table is broadcast. Otherwise the pairs of each key are counted first. The ``rows`` of a key with many are
+    dealt into blocks by ``spread_by``, and each block gets a copy of the key's part of the table.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table):
+        return spread(rows, *spread_by).join(F.broadcast(table), keys)
+    sizes = count_by(rows, keys, "_left").join(count_by(table, keys, "_right"), keys, "left").fillna(1, ["_right"])
+    wanted = F.ceil(F.col("_left") / _PAIRS_PER_BLOCK * F.col("_right"))
+    count = F.least(wanted, "_left", F.lit(_BLOCKS_PER_TASK * task_count(rows.sparkSession)))
+    crowded = materialize(sizes.where(count > 1).select(*keys, count.alias("_blocks")))
+    left, right = (lookup(side, crowded, keys, "left", HotKeys(side, keys)) for side in (rows, table))
+    blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = left.withColumn("_block", F.pmod(F.xxhash64(*spread_by), blocks)).drop("_blocks")
+    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("_blocks")
+    return spread(dealt, *keys, "_block").join(copied, [*keys, "_block"]).drop("_block")

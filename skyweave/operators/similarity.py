@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.joins import lookup
+from skyweave.operators.joins import fan_out
 
 
 def join_within_edits(
@@ -24,7 +24,7 @@ def join_within_edits(
     )
     index = _with_pieces(in_place, target_text, max_edits + 1).drop("_shift")
     return (
-        lookup(_with_pieces(guesses, text, max_edits + 1), index, ["_length", "_segment", "_piece"])
+        fan_out(_with_pieces(guesses, text, max_edits + 1), index, ["_length", "_segment", "_piece"], spread_by=[text])
         .select(*rows.columns, *targets.columns, F.levenshtein(text, target_text, max_edits).alias(distance))
         .where(F.col(distance) >= 0)
     )

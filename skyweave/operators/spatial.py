@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.functions.geo import EARTH_RADIUS_KM, km_to, unit_vector
-from skyweave.operators.joins import in_role, lookup
+from skyweave.operators.joins import fan_out, in_role, lookup
 from skyweave.operators.rows import keep_first
 from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
@@ -33,7 +33,8 @@ _BROADCAST_LEVELS = 3
 def pairs_within(points: DataFrame, id_column: str, keys: list[str], km: float) -> DataFrame:
     """Pairs of points with equal ``keys`` at most ``km`` apart: the smaller id, ``other_<id>`` and ``distance_km``.
 
-    A point meets only the cells that its radius touches, so a key that many points share is split by place.
+    A point meets only the cells that its radius touches, so a key that many points share is split by place, and
+    a crowded cell into blocks.
     """
     radius = 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2) + _SLACK
     other_id = f"other_{id_column}"
@@ -48,7 +49,7 @@ def pairs_within(points: DataFrame, id_column: str, keys: list[str], km: float)
         {column: f"other_{column}" for column in (id_column, *_POSITION)}
     )
     return (
-        lookup(probes, residents, [*_AXES, *keys])
+        fan_out(probes, residents, [*_AXES, *keys], spread_by=[id_column])
         .where(F.col(id_column) < F.col(other_id))
         .select(id_column, other_id, km_to("other").alias("distance_km"))
         .where(F.col("distance_km") <= km)
