@@ -46,9 +46,9 @@ def airport_pagerank(network: Network, damping: float = 0.85, tolerance: float =
     return pagerank(_airport_ids(network), views.flights(network), damping, tolerance).toDF("airport_id", "score")
 
 
-def approx_betweenness(network: Network, pairs: int | None = None) -> DataFrame:
-    """Each linked airport's estimated betweenness. More ``pairs`` make it more exact."""
-    return betweenness(views.links(network), pairs).toDF("airport_id", "betweenness")
+def approx_betweenness(network: Network, error: float = 0.01, confidence: float = 0.999) -> DataFrame:
+    """Each linked airport's estimated betweenness, within ``error`` with the given ``confidence``."""
+    return betweenness(views.links(network), error, confidence).toDF("airport_id", "betweenness")
 
 
 def network_core(network: Network) -> DataFrame:

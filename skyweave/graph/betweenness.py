@@ -1,4 +1,4 @@
-"""Betweenness, estimated from one random shortest path for each of a few thousand random pairs of vertices.
+"""Betweenness, estimated from one random shortest path for each of many random pairs of vertices.
 
 The error depends on the number of pairs, not on the graph (Riondato and Kornaropoulos, 2016). Each pair is searched
 from both ends, always widening the cheaper side, so a search meets at a hub instead of spreading through it and touches
@@ -8,6 +8,9 @@ A search row is one vertex ``id`` that one side of a ``pair`` has reached: the n
 of them as its ``trail``, and the ``fanout`` of edges that it has yet to follow.
 """
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +22,14 @@ from skyweave.operators.rows import count_by, indexed_top, stack
 from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize, snapshot
 
-# Few vertices of a large graph have a high value, and 4,000 pairs put nearly all within 0.01. In a small graph the
-# high values are a larger share, and pairs are cheap, so it gets more of them.
-_MIN_PAIRS, _MAX_PAIRS = 4_000, 40_000
-_PAIRS_TIMES_VERTICES = 2_000_000
 # A side with no more edges to follow than this always moves, which saves steps.
 _CHEAP_FANOUT = 64
 
 
-def betweenness(edges: DataFrame, pairs: int | None = None) -> DataFrame:
+def betweenness(edges: DataFrame, error: float = 0.01, confidence: float = 0.999) -> DataFrame:
     """``id`` and ``betweenness``: the estimated share of shortest paths between others that pass through it.
 
-    ``edges`` are distinct and have no loops. The standard error is at most ``0.5 / sqrt(pairs)``.
+    ``edges`` are distinct and have no loops. Each value is within ``error`` with at least the given ``confidence``.
     """
     edges = materialize(edges)
     hubs = HotKeys(edges, "src", "dst")
@@ -42,13 +41,20 @@ def betweenness(edges: DataFrame, pairs: int | None = None) -> DataFrame:
     )
     if everyone.size < 3:
         return everyone.rows.withColumn("betweenness", F.lit(0.0))
-    pairs = pairs or min(max(_PAIRS_TIMES_VERTICES // everyone.size, _MIN_PAIRS), _MAX_PAIRS)
+    # Only a pair with neither end at a vertex says anything about it, so there must be that many of those.
+    pairs = math.ceil(pairs_needed(error, confidence) * everyone.size / (everyone.size - 2))
     ends = _with_fanout(_draw_ends(everyone.rows, everyone.size, pairs), "id", degrees, hubs)
     search = snapshot(ends.withColumns({"paths": F.lit(1.0), "trail": F.array("id"), "met": F.lit(False)}))
     meetings = []
     while search.size:
-        meetings.append(search.rows.where("met"))
-        search = snapshot(_widen(search.rows, lanes, hubs))
+        spent = search
+        met, search = run_together(
+            edges.sparkSession,
+            partial(materialize, spent.rows.where("met")),
+            partial(snapshot, _widen(spent.rows, lanes, hubs)),
+        )
+        meetings.append(met)
+        spent.discard()
     passes = count_by(_inner_vertices(stack(meetings)), ["id"], "passes")
     # Of all drawn pairs, this many are expected to have neither end at a given vertex.
     chances = pairs * (everyone.size - 2) / everyone.size
@@ -56,6 +62,11 @@ def betweenness(edges: DataFrame, pairs: int | None = None) -> DataFrame:
     return lookup(everyone.rows, passes, "id", "left").select("id", share.alias("betweenness"))
 
 
+def pairs_needed(error: float, confidence: float) -> int:
+    """The sample for which Hoeffding's inequality promises that accuracy, in a graph of any size."""
+    return math.ceil(math.log(2 / (1 - confidence)) / (2 * error**2))
+
+
 def _with_fanout(rows: DataFrame, vertex: str, degrees: DataFrame, hubs: HotKeys) -> DataFrame:
     joined = lookup(rows, degrees.withColumnRenamed("src", vertex), [vertex, "forward"], "left", hubs)
     return joined.fillna(0, ["fanout"])

@@ -1,71 +1,102 @@
-"""Communities of high modularity, by a synchronous form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity: the Louvain method (Blondel et al., 2008) with refinement on every level.
+
+Vertices move between communities, the communities become the vertices of a smaller graph, and so on until nothing
+merges. On the way back each level moves its vertices again until none gains (Rotta and Noack, 2011), which undoes the
+wrong merges of the early levels.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.functions.draws import uniform_draw
-from skyweave.graph.edges import follow, neighbours, relabel
+from skyweave.graph.edges import neighbours, relabel
 from skyweave.operators.joins import lookup
+from skyweave.operators.rows import stack
 from skyweave.operators.skew import HotKeys
-from skyweave.storage.scratch import materialize, snapshot
+from skyweave.storage.scratch import Snapshot, materialize, snapshot
 
 # If all vertices moved at once, neighbours would swap communities for ever. This share moves in each sweep.
 _MOVING_SHARE = 0.75
-# The size of the noise that decides between equal gains.
-_TIE_NOISE = 1e-9
-_MIN_SWEEPS = 2
+# The first and largest level merges as soon as little is left to gain, since it is refined last anyway.
+_FIRST_TOLERANCE = 0.03
+# Smaller differences in modularity are rounding errors.
+_ROUNDING = 1e-12
 
 
-def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """``id``, ``degree`` and community ``label`` of every vertex with a neighbour, ignoring direction.
 
-    A level is a few ``sweeps`` in which vertices join the neighbouring community that gains most. Its communities are
-    then the vertices of a much smaller graph, which gets one sweep less, until a level gains under ``min_gain``.
+    In the result, the best moves of all single vertices would add up to less than ``tolerance`` in modularity.
     """
-    first = snapshot(neighbours(edges).withColumn("weight", F.lit(1).cast("bigint")))
-    graph, total = first.rows, max(first.size, 1)
-    nodes, modularity = _weigh(graph, total)
-    degrees = nodes.select("id", "degree")
-    levels = [nodes.select("id", "label")]
-    while True:
-        hubs = HotKeys(graph, "src")
-        for sweep in range(max(sweeps + 1 - len(levels), _MIN_SWEEPS)):
-            nodes = materialize(_move(nodes, graph, hubs, total, seed=len(levels) * sweeps + sweep))
-        labels = nodes.select("id", "label")
-        graph = materialize(relabel(graph, labels).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        nodes, reached = _weigh(graph, total)
-        if reached > modularity:
-            levels.append(labels)
-        if reached < modularity + min_gain:
-            return degrees.join(follow(*levels), "id")
-        modularity = reached
-
-
-def _weigh(graph: DataFrame, total: int) -> tuple[DataFrame, float]:
-    """Each vertex as a community of its own, and the modularity of that division."""
-    nodes = graph.groupBy(F.col("src").alias("id"), F.col("src").alias("label")).agg(
-        F.sum("weight").alias("degree"), F.expr("sum(if(src = dst, weight, 0))").alias("inside")
-    )
-    weighed = snapshot(nodes, modularity=F.sum(F.col("inside") / total - (F.col("degree") / total) ** 2))
-    return weighed.rows.drop("inside"), weighed.metrics["modularity"] or 0.0
+    graph = snapshot(neighbours(edges).withColumn("weight", F.lit(1).cast("bigint")))
+    return _divide(graph.rows, max(graph.size, 1), _FIRST_TOLERANCE, tolerance).rows.select("id", "degree", "label")
 
 
-def _move(nodes: DataFrame, graph: DataFrame, hubs: HotKeys, total: int, seed: int) -> DataFrame:
-    """One sweep. A vertex offers its own community to itself, so that staying competes with every move."""
-    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-    to_movers = graph.where((F.col("src") != F.col("dst")) & (uniform_draw("dst", F.lit(seed)) < _MOVING_SHARE))
-    options = (
-        lookup(to_movers, nodes.selectExpr("id AS src", "label"), "src", hot=hubs)
-        .selectExpr("dst AS id", "label", "weight")
-        .unionByName(nodes.selectExpr("id", "label", "0 AS weight"))
-        .groupBy("id", "label")
-        .agg(F.sum("weight").alias("weight"))
+def _divide(graph: DataFrame, total: int, first_tolerance: float, tolerance: float) -> Snapshot:
+    """The surveyed division of one level, with the help of all coarser ones."""
+    hubs = HotKeys(graph, "src")
+    degrees = graph.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
+    alone = _survey(materialize(degrees.withColumn("label", F.col("id"))), graph, hubs, total)
+    if alone.metrics["to_gain"] <= tolerance:
+        return alone
+    merged = _settle(alone, graph, hubs, total, first_tolerance)
+    links = relabel(graph, merged.rows.select("id", "label")).groupBy("src", "dst")
+    coarse = snapshot(links.agg(F.sum("weight").alias("weight")))
+    unions = _divide(coarse.rows, total, tolerance, tolerance)
+    coarse.discard()
+    renaming = unions.rows.selectExpr("id AS label", "label AS new_label")
+    projected = lookup(merged.rows, renaming, "label", hot=HotKeys(merged.rows, "label"))
+    start = _survey(materialize(projected.selectExpr("id", "degree", "new_label AS label")), graph, hubs, total)
+    return _settle(start, graph, hubs, total, tolerance)
+
+
+def _settle(best: Snapshot, graph: DataFrame, hubs: HotKeys, total: int, tolerance: float) -> Snapshot:
+    """Sweep until no more than ``tolerance`` is left to gain.
+
+    A sweep whose moves cancel out is tried again with half as many. The best move is always among them, and alone it
+    cannot fail, so modularity rises until the end.
+    """
+    share, sweeps = _MOVING_SHARE, count()
+    while best.metrics["to_gain"] > tolerance:
+        sweep = F.lit(next(sweeps))
+        drawn = (uniform_draw("id", sweep) < share) | (F.col("id") == best.metrics["keenest"])
+        wish = F.coalesce("wish", F.xxhash64("id", "label", sweep))
+        label = F.when(drawn & (F.col("gain") > 0), wish).otherwise(F.col("label"))
+        tried = _survey(best.rows.select("id", "degree", label.alias("label")), graph, hubs, total)
+        if tried.metrics["modularity"] > best.metrics["modularity"] + _ROUNDING / 2:
+            best.discard()
+            best, share = tried, _MOVING_SHARE
+        else:
+            tried.discard()
+            share /= 2
+    return best
+
+
+def _survey(nodes: DataFrame, graph: DataFrame, hubs: HotKeys, total: int) -> Snapshot:
+    """The modularity of a division, and each vertex's best move: its ``gain``, and its ``wish``, or null to be alone."""
+    offers = lookup(graph, nodes.selectExpr("id AS src", "label"), "src", hot=hubs).selectExpr(
+        "dst AS id", "label", "if(src = dst, 0, weight) AS weight", "if(src = dst, weight, 0) AS loops"
     )
-    expected = F.col("degree") / total * F.expr("volume - if(label = own, degree, 0)")
-    gain = F.col("weight") - expected + _TIE_NOISE * uniform_draw("label")
+    sums = (F.sum(name).alias(name) for name in ("weight", "loops", "own"))
+    staying = nodes.selectExpr("id", "label", "0 AS weight", "0 AS loops", "1 AS own")
+    options = stack([offers, staying]).groupBy("id", "label").agg(*sums)
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     sized = lookup(options, volumes, "label", hot=HotKeys(nodes, "label"))
-    return (
-        lookup(sized, nodes.selectExpr("id", "degree", "label AS own"), "id", hot=hubs)
+
+    own, pull = F.isnotnull("own"), F.col("degree") / total
+    value = F.col("weight") - pull * (F.col("volume") - F.when(own, F.col("degree")).otherwise(0))
+    gain = 2 * (F.greatest(F.max(value), F.lit(0)) - F.max(F.when(own, value))) / total
+    moves = (
+        lookup(sized, nodes.select("id", "degree"), "id", hot=hubs)
         .groupBy("id", "degree")
-        .agg(F.max_by("label", gain).alias("label"))
+        .agg(
+            F.max(F.when(own, F.col("label"))).alias("label"),
+            F.when(F.max(value) >= 0, F.max_by("label", F.struct(value, F.xxhash64("label")))).alias("wish"),
+            F.when(gain > _ROUNDING, gain).otherwise(0).alias("gain"),
+            F.max(F.when(own, F.col("weight") + F.col("loops") - pull * F.col("volume"))).alias("surplus"),
+        )
     )
+    keenest = F.max_by("id", F.struct("gain", "id"))
+    return snapshot(moves, modularity=F.sum("surplus") / total, to_gain=F.zeroifnull(F.sum("gain")), keenest=keenest)

@@ -1,6 +1,6 @@
 """Reshapings of an edge table, and the join that sends vertex states along it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,19 +36,19 @@ def with_loops(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return stack([edges, ids.withColumns({"src": F.col("id"), "dst": F.col("id")}).drop("id")])
 
 
-def messenger(edges: DataFrame, keys: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+def messenger(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that sends each vertex's state along the stored ``edges``, to the ``id`` at their other end.
 
     Through a loop a vertex gets its ``own`` state. A step then reads its input just once, so several steps can be
-    chained without the plan doubling each time. ``keys`` separate independent graphs that run together.
+    chained without the plan doubling each time.
     """
     # Spark would add this filter to all chained steps but the last, which then could not share their copy of the edges.
     edges = edges.where("dst IS NOT NULL")
-    on, hubs, small = ["src", *keys], HotKeys(edges, "src"), is_small(edges)
+    hubs, small = HotKeys(edges, "src"), is_small(edges)
 
     def send(state: DataFrame) -> DataFrame:
         senders = state.withColumnRenamed("id", "src")
-        sent = senders.join(F.broadcast(edges), on) if small else lookup(edges, senders, on, hot=hubs)
+        sent = senders.join(F.broadcast(edges), "src") if small else lookup(edges, senders, "src", hot=hubs)
         return sent.selectExpr("*", "dst AS id", "src = dst AS own")
 
     return send

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import messenger, with_loops
 from skyweave.operators.iteration import iterate, repeated
+from skyweave.operators.joins import is_small, lookup, with_true_size
+from skyweave.operators.rows import stack
+from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import materialize
 
-_STEPS_PER_SNAPSHOT = 6
+# Each chained step reads the one before it twice, so the plan doubles with every one.
+_SMALL_STEPS_AT_ONCE = 2
 
 
 def spread_minimum(labels: DataFrame, edges: DataFrame, offer: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -18,18 +21,20 @@ def spread_minimum(labels: DataFrame, edges: DataFrame, offer: Column, keys: Seq
     ``offer`` is an expression over the sender's ``label`` and the edge's columns. Only vertices that improved in the
     last step make offers. ``keys`` separate independent graphs that run together.
     """
-    vertex = [*keys, "id"]
-    ids = labels.select(*vertex).union(edges.select(*keys, "dst")).distinct()
-    send = messenger(materialize(with_loops(edges, ids)), keys)
-    held = F.when(F.col("own"), F.col("label"))
-    best = F.min(held.otherwise(offer))
-    outcome = best.alias("label"), (~best.eqNullSafe(F.min(held))).alias("improved")
+    edges = materialize(edges)
+    small, on, hubs = is_small(edges), ["src", *keys], HotKeys(edges, "src")
+    best = F.least(F.min("label"), F.min("offered"))
+    outcome = best.alias("label"), (~best.eqNullSafe(F.min("label"))).alias("improved")
 
     def relax(state: DataFrame) -> DataFrame:
-        return send(state).where("own OR improved").groupBy(*vertex).agg(*outcome)
-
-    start = labels.select(*vertex, "label", F.lit(True).alias("improved"))
-    return iterate(start, repeated(relax, _STEPS_PER_SNAPSHOT), F.col("improved")).drop("improved")
+        frontier = state.where("improved").withColumnRenamed("id", "src")
+        # Once stored, a small frontier is broadcast, and a large graph is then only scanned.
+        sent = lookup(frontier, edges, on) if small else lookup(edges, with_true_size(frontier), on, hot=hubs)
+        offers = sent.select(*keys, F.col("dst").alias("id"), offer.alias("offered"))
+        return stack([state.drop("improved"), offers]).groupBy(*keys, "id").agg(*outcome)
+
+    start = materialize(labels.select(*keys, "id", "label", F.lit(True).alias("improved")))
+    return iterate(start, repeated(relax, _SMALL_STEPS_AT_ONCE if small else 1), F.col("improved")).drop("improved")
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:

@@ -5,48 +5,58 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.analytics.views import DEFAULT_START
 from skyweave.graph import airports
 from skyweave.sources.datasets import Network
+from skyweave.storage.scratch import frees_scratch
 
 
+@frees_scratch
 def fewest_legs(spark: SparkSession, data_dir: str, start_iata: str = DEFAULT_START) -> DataFrame:
     """The fewest flights from an airport to each one that it can reach, and the airport before the last."""
     return airports.fewest_legs(Network.from_parquet(spark, data_dir), start_iata)
 
 
+@frees_scratch
 def shortest_distance(spark: SparkSession, data_dir: str, start_iata: str = DEFAULT_START) -> DataFrame:
     """The shortest flown distance from an airport to each one that it can reach, with any connections."""
     return airports.shortest_distance(Network.from_parquet(spark, data_dir), start_iata)
 
 
+@frees_scratch
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected network that each airport belongs to, which shows those cut off from the main one."""
     return airports.network_components(Network.from_parquet(spark, data_dir))
 
 
+@frees_scratch
 def round_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of airports between which one can fly there and back, which shows one-way dead ends."""
     return airports.round_trip_groups(Network.from_parquet(spark, data_dir))
 
 
+@frees_scratch
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's importance: the share of time that a traveller on random routes spends there."""
     return airports.airport_pagerank(Network.from_parquet(spark, data_dir))
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+@frees_scratch
+def approx_betweenness(spark: SparkSession, data_dir: str, error: float = 0.01, confidence: float = 0.999) -> DataFrame:
     """Each airport's estimated share of all fewest-leg trips, which shows the real transfer hubs."""
-    return airports.approx_betweenness(Network.from_parquet(spark, data_dir))
+    return airports.approx_betweenness(Network.from_parquet(spark, data_dir), error, confidence)
 
 
+@frees_scratch
 def network_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's neighbours and core number, which tell the dense core of the network from its fringe."""
     return airports.network_core(Network.from_parquet(spark, data_dir))
 
 
+@frees_scratch
 def critical_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports whose closure would split their network, and how many others it would strand."""
     return airports.critical_airports(Network.from_parquet(spark, data_dir))
 
 
+@frees_scratch
 def route_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of airports that are linked mostly among themselves: natural markets, whatever the borders."""
     return airports.route_communities(Network.from_parquet(spark, data_dir))

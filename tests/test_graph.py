@@ -13,7 +13,7 @@ from skyweave.graph.cores import core_numbers
 from skyweave.graph.cut_vertices import cut_vertices
 from skyweave.graph.pagerank import pagerank
 from tests import brute_force
-from tests.builders import edges_of, frame
+from tests.builders import edges_of, frame, snapshots_of
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
 
@@ -91,7 +91,51 @@ def test_betweenness_of_the_sample_network(spark, small_dir, flights):
 def test_betweenness_of_a_star_with_more_vertices_than_are_drawn(spark):
     # Odd spokes lead to the centre and even ones away from it, so it connects a quarter of all ordered pairs.
     star = spark.range(1, 60_001).selectExpr("if(id % 2 = 1, id, 0) AS src", "if(id % 2 = 1, 0, id) AS dst")
-    assert as_tuples(betweenness(star).where("betweenness > 0")) == [(0, pytest.approx(0.25, abs=0.03))]
+    assert as_tuples(betweenness(star, error=0.03).where("betweenness > 0")) == [(0, pytest.approx(0.25, abs=0.03))]
+
+
+@pytest.mark.parametrize("seed", [1, 12, 16])
+def test_betweenness_along_a_corridor_where_all_errors_move_together(spark, seed):
+    draw = random.Random(seed)
+    ids = draw.sample(range(1, 10**6), 499)
+    links = [*pairwise(ids[:12]), *((other, draw.choice([ids[0], ids[11]])) for other in ids[12:])]
+    links += [link[::-1] for link in links]
+    found = dict(as_tuples(betweenness(edges_of(spark, links))))
+    assert found == pytest.approx(brute_force.betweenness(links), abs=0.01)
+
+
+def noisy_countries():
+    draw = random.Random(1)
+    near = [v for v in range(1000) for _ in range(3)]
+    links = [(v, v // 50 * 50 + draw.randrange(50) if draw.random() < 0.9 else draw.randrange(1000)) for v in near]
+    return 50, [(one, other) for one, other in links if one != other]
+
+
+def ring_of_rings():
+    rings = [(12 * ring + i, 12 * ring + (i + 1) % 12) for ring in range(40) for i in range(12)]
+    return 12, rings + [(12 * ring, 12 * ((ring + 1) % 40) + 6) for ring in range(40)]
+
+
+@pytest.mark.parametrize("build", [noisy_countries, ring_of_rings])
+def test_communities_are_as_good_as_strong_planted_ones(spark, build):
+    size, links = build()
+    graph, found = brute_force.neighbours(links), dict(as_tuples(communities(edges_of(spark, links)).drop("degree")))
+    assert brute_force.modularity(graph, found) >= brute_force.modularity(graph, {v: v // size for v in graph})
+
+
+def test_a_graph_query_leaves_only_its_result_in_scratch(spark, small_dir):
+    before = snapshots_of(spark)
+    assert queries.critical_airports(spark, small_dir).count() > 0
+    assert len(snapshots_of(spark) - before) == 1
+
+
+def test_two_hop_counts_are_exact_with_two_hundred_hubs(spark):
+    draw = random.Random(11)
+    links = {(hub, spoke)[::way] for hub in range(200) for way in (1, -1) for spoke in draw.sample(range(200, 3000), 420)}
+    assert 420**2 > len(links)
+    graph = brute_force.successors(links)
+    wanted = [(v, len(out), len(set().union(*map(graph.get, out)) - out - {v})) for v, out in graph.items()]
+    assert_same_rows(two_hop.two_hop_counts(edges_of(spark, links)), wanted)
 
 
 def test_communities_recover_cliques_that_hang_together_by_single_edges(spark):
