@@ -9,7 +9,9 @@ from skyweave.operators.rows import stack
 from skyweave.sources.datasets import Network
 
 _START_CODE = "left(upper({}), 3)"
-# The start is one row. Rebalancing gives the later joins shuffles of their own, in which Spark can split a hub.
+# The start and its unknown end are one row each, and countries are keyed by two letters, so those can be broadcast.
+# Every link has a salt. Lookups are done for the distinct pairs of an airport and a salt, of which even a hub has only
+# about a thousand, and links are then joined on both, so no task gets all links of a hub.
 _DEFINITION = """
 CREATE OR REPLACE {lifetime} FUNCTION {name}(start_iata STRING)
 RETURNS TABLE (
@@ -20,21 +22,35 @@ WITH start AS (
     SELECT max(airport_id) AS start_id FROM {airport} WHERE iata_code = {start_code}
 ),
 direct AS (
-    SELECT /*+ BROADCAST(start), REBALANCE */ DISTINCT start_id, destination_airport_id AS airport_id
+    SELECT /*+ BROADCAST(start) */ DISTINCT start_id, destination_airport_id AS airport_id
     FROM {route} JOIN start ON source_airport_id = start_id
 ),
+unknown_end AS (
+    SELECT start_id FROM direct WHERE airport_id IS NULL
+),
 stopover AS (
-    SELECT * FROM direct ANTI JOIN (SELECT start_id FROM direct WHERE airport_id IS NULL) USING (start_id)
+    SELECT /*+ BROADCAST(unknown_end) */ airport_id AS stopover_id FROM direct ANTI JOIN unknown_end USING (start_id)
+),
+link AS (
+    SELECT DISTINCT source_airport_id AS stopover_id, destination_airport_id AS airport_id,
+        pmod(hash(source_airport_id, destination_airport_id), 1009) AS salt
+    FROM {route}
 ),
 path AS (
-    SELECT source_airport_id AS stopover_id, destination_airport_id AS airport_id
-    FROM {route} SEMI JOIN stopover ON source_airport_id = airport_id AND destination_airport_id <> start_id
+    SELECT * FROM link SEMI JOIN (
+        SELECT * FROM (SELECT DISTINCT stopover_id, salt FROM link) JOIN stopover USING (stopover_id)
+    ) USING (stopover_id, salt)
+),
+destination AS (
+    SELECT /*+ BROADCAST(start, known_country) */ airport_id, salt, iata_code, airport_name, city, country_name
+    FROM (SELECT DISTINCT airport_id, salt FROM path)
+    ANTI JOIN start ON airport_id = start_id
+    ANTI JOIN direct USING (airport_id)
+    JOIN {airport} USING (airport_id)
+    LEFT JOIN {country} AS known_country USING (iso_code)
 )
 SELECT iata_code, airport_name, city, country_name, count(DISTINCT stopover_id) AS possible_stopovers
-FROM path
-ANTI JOIN direct USING (airport_id)
-JOIN {airport} USING (airport_id)
-LEFT JOIN {country} USING (iso_code)
+FROM path JOIN destination USING (airport_id, salt)
 GROUP BY ALL
 ORDER BY possible_stopovers DESC, iata_code, airport_name, city, country_name
 LIMIT {limit:d}

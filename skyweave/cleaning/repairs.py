@@ -51,10 +51,10 @@ def recover_airport_ids(release: Release) -> DataFrame:
     )
     # Null airport ids must be a line's only faults.
     null_ends = F.isnull("source_airport_id").cast("int") + F.isnull("destination_airport_id").cast("int")
-    proposals = lines.where(F.col("faults").between(1, null_ends))
+    proposals = faulty = lines.where(F.col("faults").between(1, null_ends))
     for end in ("source", "destination"):
         on = ["airline_id", f"{end}_airport_code"]
-        proposals = lookup(proposals, resolved.toDF(*on, f"proposed_{end}"), on, "left")
+        proposals = lookup(proposals, resolved.toDF(*on, f"proposed_{end}"), on, "left", HotKeys(faulty, on))
     return proposals.selectExpr(
         "line_no",
         "airline_id",

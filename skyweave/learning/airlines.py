@@ -10,6 +10,7 @@ from skyweave.learning.holdout import held_out
 from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.ordering import rank_by_count, with_numbers_up_to
 from skyweave.operators.rows import count_by, top_per_group
+from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
 from skyweave.storage.scratch import materialize, snapshot
 
@@ -67,8 +68,9 @@ def recommend_airports(network: Network, limit: int = 10) -> DataFrame:
     pulls = _area_pulls(by_area, popularity, served.size)
     wanted = pulls.select("airline_id", "area", "pull", F.least(F.col("own") + limit, "area_size").alias("depth"))
     ranked = rank_by_count(popularity, ["area"], "airlines", "airport_id", "rank")
+    requests = with_numbers_up_to(materialize(wanted), "depth", "rank")
     candidates = (
-        lookup(with_numbers_up_to(wanted, "depth", "rank"), ranked, ["rank", "area"])
+        lookup(requests, with_true_size(ranked), ["rank", "area"], hot=HotKeys(requests, ["rank", "area"]))
         .groupBy("airline_id", "airport_id")
         .agg(F.max(F.col("pull") * F.col("airlines")).alias("score"))
         .join(served.rows, ["airline_id", "airport_id"], "left_anti")

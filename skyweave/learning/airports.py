@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from skyweave.learning.backoff import back_off
 from skyweave.learning.holdout import held_out
 from skyweave.operators.joins import flag_known, lookup
 from skyweave.operators.rows import count_by, split_rows
+from skyweave.operators.skew import HotKeys
 from skyweave.operators.spatial import nearest_point
 from skyweave.sources.datasets import Network
 from skyweave.storage.scratch import materialize, snapshot
@@ -21,6 +23,7 @@ from skyweave.storage.scratch import materialize, snapshot
 _TIME_ZONE_CONTEXTS = [["iso_code", "strip"], ["iso_code"], ["strip", "belt"], ["solar_hour"]]
 # Clustering stops once no centre moves by more than this cosine distance, which is about 300 m.
 _SETTLED = 1e-9
+_MAX_REMAINING_GAIN = 0.01
 
 
 def predict_airport_country(network: Network) -> DataFrame:
@@ -28,9 +31,9 @@ def predict_airport_country(network: Network) -> DataFrame:
     places = views.placed(network.airports, "iso_code")
     flagged = flag_known(places, "iso_code", network.countries.select("iso_code"), "labelled")
     training, asked = split_rows(materialize(flagged), F.col("labelled") & ~held_out("airport_id"))
-    neighbours = asked.join(nearest_point(asked, training, "airport_id"), "airport_id")
+    neighbours = materialize(asked.join(nearest_point(asked, training, "airport_id"), "airport_id"))
     answers = training.selectExpr("airport_id AS nearest_airport_id", "iso_code AS predicted_iso_code")
-    return lookup(neighbours, answers, "nearest_airport_id", "left").select(
+    return lookup(neighbours, answers, "nearest_airport_id", "left", HotKeys(neighbours, "nearest_airport_id")).select(
         "airport_id", F.when(F.col("labelled"), F.col("iso_code")).alias("known_iso_code"), "predicted_iso_code"
     )
 
@@ -59,14 +62,20 @@ def predict_timezone_offset(network: Network) -> DataFrame:
     return predicted.select("airport_id", "known_offset", "predicted_offset")
 
 
-def cluster_airports(network: Network, regions: int = 50, seed: int = 1) -> DataFrame:
-    """Spherical k-means on unit vectors, where the nearest centre by cosine is the nearest by great circle."""
+def cluster_airports(network: Network, regions: int = 50, seed: int = 1, steps: int = 30) -> DataFrame:
+    """Spherical k-means on unit vectors, where the nearest centre by cosine is the nearest by great circle.
+
+    It starts with ``steps`` iterations, and doubles them until the centres are measured to have settled.
+    """
     direction = array_to_vector(F.array(*unit_vector().values()))
     airports = views.placed(network.airports).withColumn("features", direction)
     positions = snapshot(count_by(airports, ["latitude", "longitude"], "airports"))
     if positions.size:
-        trainer = KMeans(k=regions, distanceMeasure="cosine", weightCol="airports", maxIter=30, tol=_SETTLED, seed=seed)
-        model = trainer.fit(positions.rows.withColumn("features", direction))
+        points = positions.rows.withColumn("features", direction)
+        trainer = KMeans(k=regions, distanceMeasure="cosine", weightCol="airports", tol=_SETTLED, seed=seed)
+        model = trainer.setMaxIter(steps).fit(points)
+        while not _has_settled(model, points):
+            model = trainer.setMaxIter(2 * trainer.getMaxIter() + 1).setTol(0).fit(points)
         assigned, centres = model.transform(airports), [to_degrees(*centre) for centre in model.clusterCenters()]
     else:
         assigned, centres = airports.withColumn("prediction", F.lit(0)), [(0.0, 0.0)]
@@ -78,3 +87,13 @@ def cluster_airports(network: Network, regions: int = 50, seed: int = 1) -> Data
         "centre_longitude",
         km_to("centre").alias("distance_km"),
     )
+
+
+def _has_settled(model: KMeansModel, points: DataFrame) -> bool:
+    """Whether moving each centre to its members' mean direction would hardly lower the sum of squared distances."""
+    sums = [F.sum(F.col("airports") * axis) for axis in unit_vector().values()]
+    regions = np.array(model.transform(points).groupBy("prediction").agg(F.sum("airports"), *sums).collect())
+    centres, members = np.array(model.clusterCenters())[regions[:, 0].astype(int)], regions[:, 1].sum()
+    now = members - np.sum(centres * regions[:, 2:])
+    after = members - np.linalg.norm(regions[:, 2:], axis=1).sum()
+    return not now - after > _MAX_REMAINING_GAIN * now + 1e-12 * members

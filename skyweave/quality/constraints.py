@@ -121,7 +121,7 @@ def _with_faults(network: Network, table: TableSpec) -> tuple[DataFrame, dict[st
     for columns in (table.primary_key, *table.unique):
         holders = "_".join([*columns, "holders"])
         repeated = count_by(rows, columns, holders).where(F.col(holders) > 1)
-        joined = lookup(joined, with_true_size(repeated), columns, "left")
+        joined = lookup(joined, with_true_size(repeated), columns, "left", HotKeys(rows, columns))
         faults[f"{', '.join(columns)} is unique"] = F.isnotnull(holders)
     for key in FOREIGN_KEYS:
         if key.child is table:

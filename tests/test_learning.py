@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skyweave import Network
 from skyweave import Network
 from skyweave.analytics.duckdb_sql import WITH_NETWORK, distance_km
 from skyweave.learning import airlines, airports, queries, routes
 from skyweave.model import AIRLINE, AIRPORT, ROUTE_EQUIPMENT
+from skyweave.learning.airports import cluster_airports
 from tests import brute_force
 from tests.builders import network_of
 from tests.comparing import as_tuples, assert_same_rows, run_sql
@@ -95,9 +97,11 @@ def test_recommendations_are_new_airports_and_beat_popularity(spark, medium_dir)
     assert hits > baseline
 
 
-def test_regions_are_a_settled_nearest_centre_division(spark, medium_dir):
+@pytest.mark.parametrize("first_steps", [0, 30])
+def test_regions_are_a_settled_nearest_centre_division_however_short_the_first_fit(spark, medium_dir, first_steps):
+    regions = cluster_airports(Network.from_parquet(spark, medium_dir), steps=first_steps)
     sql = "SELECT * FROM found JOIN loaded_airports USING (airport_id)"
-    found = run_sql(medium_dir, sql, found=queries.cluster_airports(spark, medium_dir)).to_pandas()
+    found = run_sql(medium_dir, sql, found=regions).to_pandas()
     places, centres = found[["latitude", "longitude"]].values, found[["centre_latitude", "centre_longitude"]].values
     assert 45 <= found.region_id.nunique() == len(np.unique(centres, axis=0)) <= 50
     nearest_km = brute_force.distances_km(places, np.unique(centres, axis=0)).min(axis=1)

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyweave import Network, Release
+from skyweave.analytics import competition, saved, views
 from skyweave.analytics import queries as analytics
-from skyweave.analytics import views
 from skyweave.cleaning import queries as cleaning
 from skyweave.cleaning.routes import kept_routes, valid_lines
-from skyweave.operators.joins import lookup
+from skyweave.graph import paths, two_hop
+from skyweave.operators.joins import fan_out, lookup
 from skyweave.operators.rows import count_by
 from skyweave.operators.skew import HotKeys
-from tests.builders import settings, write_folder, write_part
+from skyweave.operators.spatial import pairs_within
+from skyweave.storage import scratch
+from tests.builders import edges_of, settings, write_folder, write_part
 from tests.comparing import as_tuples, assert_same_rows, executed_plan
 
 # A cluster shrunk to these few rows: nothing may be broadcast, and a partition of some kilobytes counts as large.
@@ -111,3 +114,76 @@ def test_the_start_airport_and_the_two_needed_columns_reach_the_route_scans(spar
 def test_repeated_keys_are_thinned_out_before_the_shuffle(spark, small_dir):
     plan = executed_plan(cleaning.clean_airports(spark, small_dir))
     assert re.search(r"WindowGroupLimit \[airport_id.*Partial", plan)
+
+
+@pytest.fixture
+def stored_frames(monkeypatch):
+    """Every frame that is written to scratch during a test. Snapshots stay, so that the frames can be run again."""
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: store(frames.append(rows) or rows))
+    monkeypatch.setattr(scratch, "_remove", lambda spark, folder: None)
+    return frames
+
+
+def join_loads(plan):
+    """For every shuffled join in a physical plan, its description and the rows that each of its tasks reads and makes."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    if plan.nodeName() == "SortMergeJoin":
+        sides = [[part.size() for part in node.execute().toJavaRDD().glom().collect()] for node in (plan, *children)]
+        yield plan.simpleString(5), [sum(task) for task in zip(*sides)]
+    for child in children:
+        yield from join_loads(child)
+
+
+def saved_question(spark, hub_dir):
+    network = Network.from_parquet(spark, hub_dir)
+    airports = spark.range(30_000).selectExpr("id airport_id", "string(id) iata_code", "'' airport_name", "'' city")
+    ends = "stack(3, 1L, id, id, 2L, id, id + 10000) AS (source_airport_id, destination_airport_id)"
+    coded, routes = airports.withColumn("iso_code", F.lit("AA")), spark.range(3, 10_000).selectExpr(ends)
+    function = saved.save_in_session(spark, Network.of(airports=coded, routes=routes, countries=network.countries))
+    return saved.call_saved(spark, function, ["1"])
+
+
+def rivals_of_one_giant(spark, hub_dir):
+    flown = "stack(3, 0L, id, -id, id, id, -id, id, 0L, 1L) AS (airline_id, source_airport_id, destination_airport_id)"
+    return competition.airline_closest_rival(Network.of(routes=spark.range(2, 10_000).selectExpr(flown)))
+
+
+def wheel(spark):
+    return spark.range(1, 10_000).selectExpr("stack(3, 0L, id, id, 0L, id, id + 1) AS (src, dst)")
+
+
+def reach_through_one_hub(spark, hub_dir):
+    return two_hop.two_hop_counts(wheel(spark))
+
+
+def triangles_at_one_hub(spark, hub_dir):
+    return two_hop.transit_pairs(wheel(spark))
+
+
+def namesakes_in_one_place(spark, hub_dir):
+    points = spark.range(900).selectExpr("id", "if(id < 300, 0, id) AS name", "0D AS latitude", "0D AS longitude")
+    return pairs_within(points, "id", ["name"], 1)
+
+
+@pytest.mark.parametrize(
+    "build", [saved_question, rivals_of_one_giant, reach_through_one_hub, triangles_at_one_hub, namesakes_in_one_place]
+)
+def test_no_task_gets_a_tenth_of_any_large_join(spark, hub_dir, stored_frames, build):
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
+    with settings(spark, {**SHRUNK_CLUSTER, **unaided}):
+        frames = [build(spark, hub_dir), *stored_frames]
+        joins = [join for rows in frames for join in join_loads(rows._jdf.queryExecution().executedPlan())]
+    shares = {name: max(loads) / sum(loads) for name, loads in joins if sum(loads) > 5000}
+    assert shares and {name: share for name, share in shares.items() if share >= 0.1} == {}
+
+
+def test_a_key_with_few_rows_but_most_pairs_is_split(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id < 500, 0, id) AS key")
+    assert largest_share(spark, lambda: fan_out(rows, rows.toDF("other", "key"), "key", ["id"])) < 0.1
+
+
+def test_only_the_frontier_is_joined_to_the_edges(spark, without_broadcasts, stored_frames):
+    paths.fewest_hops(spark.range(1), edges_of(spark, [(0, 1), (0, 2), (1, 3), (2, 3), (3, 0)]))
+    frontiers = [rows for rows in stored_frames if {"src", "improved"} <= set(rows.columns)]
+    assert [sorted(row.src for row in rows.collect()) for rows in frontiers] == [[0], [1, 2], [3]]
