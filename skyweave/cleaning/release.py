@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skyweave.cleaning import dimensions, routes
-from skyweave.model import ROUTE, ROUTE_IDS
+from skyweave.model import RAW_ROUTES, ROUTE, ROUTE_IDS
 from skyweave.operators.concurrency import materialize_all, run_together
 from skyweave.operators.fields import empty_to_null
 from skyweave.sources.datasets import Network, Release
-from skyweave.storage.scratch import materialize
+from skyweave.storage.scratch import snapshot
 
 
 class CleanedRelease(NamedTuple):
@@ -38,14 +38,22 @@ class _CleanedRoutes(NamedTuple):
 
 def clean_release(release: Release) -> CleanedRelease:
     """Clean every file. The six tables are computed now, since each is about to be checked and written."""
+    clean_others = partial(materialize_all, release.spark, dimensions.clean_dimensions(release))
+    return _assemble(release, *run_together(release.spark, partial(_clean_routes, release), clean_others))
 
-    def clean_routes() -> _CleanedRoutes:
-        valid, rejected = routes.split_routes(release)
-        kept = materialize(routes.number_routes(valid))
-        return _CleanedRoutes(kept, rejected, materialize(routes.equipment_codes(kept, release)))
 
-    clean_others = partial(materialize_all, release.spark, dimensions.clean_dimensions(release))
-    return _assemble(release, *run_together(release.spark, clean_routes, clean_others))
+def review_tables(release: Release) -> dict[str, DataFrame]:
+    """Just the four review tables, for which no clean table but the routes has to be stored."""
+    return _assemble(release, _clean_routes(release), {}).review
+
+
+def _clean_routes(release: Release) -> _CleanedRoutes:
+    """Store the numbered routes and the rejected lines, and nothing else of their size. Codes follow from the former."""
+    sifted = snapshot(routes.sift_lines(release.lines(RAW_ROUTES), release))
+    valid, rejected = routes.split_sifted(sifted.rows, release)
+    stored = materialize_all(release.spark, {"kept": routes.number_routes(valid), "rejected": rejected})
+    sifted.discard()
+    return _CleanedRoutes(**stored, codes=routes.equipment_codes(stored["kept"], release))
 
 
 def dry_run(release: Release) -> CleanedRelease:

@@ -18,7 +18,7 @@ from skyweave.plans.ingest import ingest_raw_files
 from skyweave.plans.warehouse import build_warehouse, load_warehouse
 from skyweave.session import build_session
 from skyweave.sources.catalog import DEFAULT_DATABASE, ForeignTableError, Warehouse
-from skyweave.sources.csv import TooManyFieldsError
+from skyweave.sources.csv import MalformedFileError
 from skyweave.storage.files import current_content
 
 log = logging.getLogger("skyweave")
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(build_session(args.master), args)
-    except TooManyFieldsError as error:
+    except MalformedFileError as error:
         log.error("%s", error)
         return BAD_DATA
     except (AnalysisException, ForeignTableError) as error:
@@ -54,12 +54,12 @@ def _list_queries() -> int:
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> int:
-    ingest_raw_files(spark, args.raw_dir, args.missing_tokens).show(_SHOWN_ROWS, truncate=False)
+    ingest_raw_files(spark, args.raw_dir, args.missing_tokens, args.multi_line).show(_SHOWN_ROWS, truncate=False)
     return SUCCESS
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> int:
-    export = export_cleaned_files(spark, args.raw_dir, args.csv_dir, args.missing_tokens)
+    export = export_cleaned_files(spark, args.raw_dir, args.csv_dir, args.missing_tokens, args.multi_line)
     export.files.drop("header").show(truncate=False)
     return BAD_DATA if any(export.missing_references.values()) else SUCCESS
 
@@ -71,7 +71,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.database, args.warehouse_dir)
-    return _finish(build_warehouse(args.raw_dir, args.csv_dir, warehouse, args.missing_tokens), warehouse)
+    report = build_warehouse(args.raw_dir, args.csv_dir, warehouse, args.missing_tokens, args.multi_line)
+    return _finish(report, warehouse)
 
 
 def _finish(report: DataFrame, warehouse: Warehouse) -> int:
@@ -103,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         default=DEFAULT_MISSING_TOKENS,
         help=r"take only \N and the empty field for missing, and not words such as NA",
     )
+    raw.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes; each file takes one task")
     csv.add_argument("csv_dir", help="folder of the cleaned CSV files")
     warehouse.add_argument("warehouse_dir", help="folder in which the versions of the six tables are stored")
     warehouse.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database (default: %(default)s)")

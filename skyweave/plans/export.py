@@ -27,14 +27,18 @@ def write_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], csv_dir
     """Replace the named CSV ``outputs`` in ``csv_dir``, and describe what each one holds."""
     written = replace_export(spark, outputs, csv_dir)
     summary = [{"file_name": name, **facts._asdict()} for name, facts in written.items()]
-    return spark.createDataFrame(pa.Table.from_pylist(summary))
+    return spark.createDataFrame(pa.Table.from_pylist(summary)).drop("multi_line")
 
 
 def export_cleaned_files(
-    spark: SparkSession, raw_dir: str, csv_dir: str, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
+    spark: SparkSession,
+    raw_dir: str,
+    csv_dir: str,
+    missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> Export:
     """Clean the raw files in ``raw_dir``, write the results to ``csv_dir`` and report missing keys."""
-    cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens))
+    cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens, multi_line))
     files, missing = run_together(
         spark, lambda: write_outputs(spark, cleaned.outputs, csv_dir), lambda: _report_missing(cleaned.network)
     )

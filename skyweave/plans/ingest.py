@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.cleaning.audits import field_profile
 from skyweave.model import DEFAULT_MISSING_TOKENS
 from skyweave.sources.datasets import Release
+from skyweave.storage.scratch import frees_scratch
 
 
+@frees_scratch
 def ingest_raw_files(
-    spark: SparkSession, raw_dir: str, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
+    spark: SparkSession, raw_dir: str, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS, multi_line: bool = False
 ) -> DataFrame:
     """One row per file and field of ``raw_dir``. A line with too many fields fails the job."""
-    return field_profile(Release.from_files(spark, raw_dir, missing_tokens))
+    return field_profile(Release.from_files(spark, raw_dir, missing_tokens, multi_line))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyweave.analytics import one_stop, routes, saved
 from skyweave.analytics.views import DEFAULT_START, DEFAULT_STARTS
-from skyweave.cleaning.release import clean_release, connection_network
+from skyweave.cleaning.release import clean_release, connection_network, review_tables
 from skyweave.plans import export, upsert
 from skyweave.quality.constraints import row_counts
 from skyweave.sources.catalog import DEFAULT_DATABASE, Warehouse, replace_table, using_database
 from skyweave.sources.datasets import Network, Release
-from skyweave.storage.scratch import new_output_folder
+from skyweave.storage.scratch import frees_scratch, new_output_folder
 
 
 def raw_to_one_stop(
@@ -21,16 +21,18 @@ def raw_to_one_stop(
     return one_stop.one_stop_destinations(connection_network(Release.from_parquet(spark, data_dir)), start_iata, limit)
 
 
+@frees_scratch
 def export_clean_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw release, write its six tables as CSV and describe the files."""
     cleaned = clean_release(Release.from_parquet(spark, data_dir))
     return export.write_outputs(spark, cleaned.tables, output_dir or new_output_folder(spark, "cleaned"))
 
 
+@frees_scratch
 def export_review_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw release, write its four review tables as CSV and describe the files."""
-    cleaned = clean_release(Release.from_parquet(spark, data_dir))
-    return export.write_outputs(spark, cleaned.review, output_dir or new_output_folder(spark, "review"))
+    review = review_tables(Release.from_parquet(spark, data_dir))
+    return export.write_outputs(spark, review, output_dir or new_output_folder(spark, "review"))
 
 
 def publish_tables(

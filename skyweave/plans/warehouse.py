@@ -14,7 +14,7 @@ from skyweave.plans.export import write_outputs
 from skyweave.quality.constraints import check_load_rules, load_rule_violations, repair_country_codes
 from skyweave.sources.catalog import Warehouse
 from skyweave.sources.datasets import Network, Release, replace_export
-from skyweave.storage.scratch import snapshot
+from skyweave.storage.scratch import frees_scratch, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ def _gate(network: Network) -> tuple[DataFrame, bool]:
     return report.rows, not report.metrics["broken"]
 
 
+@frees_scratch
 def load_warehouse(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     """Replace the six tables by the headed files in ``csv_dir``, then check and count what was written.
 
@@ -37,15 +38,20 @@ def load_warehouse(csv_dir: str, warehouse: Warehouse) -> DataFrame:
     return report.withColumn("gate_passed", F.lit(passed))
 
 
+@frees_scratch
 def build_warehouse(
-    raw_dir: str, csv_dir: str, warehouse: Warehouse, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
+    raw_dir: str,
+    csv_dir: str,
+    warehouse: Warehouse,
+    missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Clean the raw files, export them to ``csv_dir``, and publish the six tables if every load rule holds.
 
     Otherwise the published tables stay as they were, and the folder ``violations`` of the warehouse lists what to fix.
     """
     spark = warehouse.spark
-    cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens))
+    cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens, multi_line))
     candidate = cleaned.network.transform(lambda rows, _: empty_to_null(rows))
     (report, passed), _ = run_together(
         spark, lambda: _gate(candidate), lambda: write_outputs(spark, cleaned.outputs, csv_dir)

@@ -4,8 +4,9 @@ Data goes to a new version folder first, and the catalog is pointed at it afterw
 that are still running and for rolling back.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,25 @@ def _point_table(name: str, path: str, rows: DataFrame) -> None:
         spark.catalog.createTable(name, location, "parquet", rows.schema)
 
 
+@contextmanager
+def _all_or_none() -> Iterator[Callable[[str, str, DataFrame], None]]:
+    """Give a form of ``_point_table`` whose changes are undone if the block fails."""
+    with ExitStack() as undo:
+
+        def switch(name: str, path: str, rows: DataFrame) -> None:
+            spark, table = rows.sparkSession, {"name": name}
+            if spark.catalog.tableExists(name):
+                facts = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", table).first()[0])
+                undo.callback(_point_table, name, facts["location"], rows)
+            else:
+                # The table is external, so dropping it touches no file.
+                undo.callback(spark.sql, "DROP TABLE IF EXISTS IDENTIFIER(:name)", table)
+            _point_table(name, path, rows)
+
+        yield switch
+        undo.pop_all()
+
+
 def replace_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
     """Store ``rows`` under ``folder`` as the catalog table ``name``, and return that table."""
     _check_replaceable(name, rows)
@@ -68,19 +88,22 @@ class Warehouse:
     folder: str
 
     def replace_tables(self, network: Network) -> Network:
-        """Create the database if it is missing and replace all six tables, none before all are written."""
+        """Create the database if it is missing and replace all six tables, none before all are written.
+
+        If anything fails, the tables that were switched already go back, and the new version stays unmarked.
+        """
         names = {table: f"{self.database}.{table.name}" for table in TABLES}
         location = sql_literal(qualified(self.spark, self.folder))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {location}", {"name": self.database})
-        with Versions(self.spark, self.folder).writing() as data_dir:
+        with _all_or_none() as switch, Versions(self.spark, self.folder).writing() as data_dir:
 
             def write(table: TableSpec) -> None:
                 _check_replaceable(names[table], network.table(table))
                 network.table(table).write.parquet(dataset_path(data_dir, table.dataset))
 
             run_for_each(self.spark, write, TABLES)
-        for table, name in names.items():
-            _point_table(name, dataset_path(data_dir, table.dataset), network.table(table))
+            for table, name in names.items():
+                switch(name, dataset_path(data_dir, table.dataset), network.table(table))
         return Network.from_catalog(self.spark, self.database)
 
     def data_dir(self) -> str | None:

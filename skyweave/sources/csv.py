@@ -1,6 +1,7 @@
 """CSV in and out: comma-separated UTF-8 with doubled quotes, where a backslash is an ordinary character.
 
-One record is one line, which keeps files splittable. A path may be a file or a folder of part files.
+By default one record is one line, which keeps files splittable. With ``multi_line`` a quoted field may hold line breaks,
+and each file is read by one task. A path may be a file or a folder of part files.
 """
 
 from collections.abc import Sequence
@@ -25,10 +26,19 @@ _DIALECT = {
 }
 # One field and the comma after it. A quote protects commas only where it opens the field.
 _FIELD_PATTERN = '(?:"[^"]*+")*+[^,]*+,'
+_OPEN_QUOTE_PATTERN = '^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
 _SPLIT = ["_file", "_split_start"]
 
 
-class TooManyFieldsError(ValueError):
+class MalformedFileError(ValueError):
+    """A raw file cannot be read without guessing."""
+
+
+class OpenQuoteError(MalformedFileError):
+    """A raw line ends inside a quoted field."""
+
+
+class TooManyFieldsError(MalformedFileError):
     """A raw line has more fields than its layout, so its values cannot be named by position."""
 
 
@@ -38,16 +48,21 @@ class WrittenCsv(NamedTuple):
     header: str
     row_count: int
     empty_fields: int
+    multi_line: bool
 
 
-def read_headerless(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+def read_headerless(spark: SparkSession, path: str, fields: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read text ``fields`` by position, with ``line_no`` counting from 1 over the files in name order.
 
-    Short lines are filled with nulls and blank ones skipped; a long one raises ``TooManyFieldsError``. The files are
-    parsed once, now, so that line numbers cannot shift between later readers or retried tasks.
+    Short lines are filled with nulls and blank ones skipped; a long one, or one that leaves a quote open, raises a
+    ``MalformedFileError``. The files are parsed once, now, so that line numbers cannot shift between later readers or
+    retried tasks.
     """
+    if not multi_line:
+        _refuse_open_quotes(spark, path)
     schema = ", ".join(f"{name} string" for name in [*fields, "_irregular_line"])
-    parsed = spark.read.options(**_DIALECT).csv(path, schema, columnNameOfCorruptRecord="_irregular_line")
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    parsed = reader.csv(path, schema, columnNameOfCorruptRecord="_irregular_line")
     located = parsed.selectExpr(
         "*",
         "_metadata.file_path AS _file",
@@ -64,6 +79,15 @@ def read_headerless(spark: SparkSession, path: str, fields: Sequence[str]) -> Da
     return lookup(lines.rows, _split_shifts(lines.rows), _SPLIT).selectExpr("_sequence + _shift AS line_no", *fields)
 
 
+def _refuse_open_quotes(spark: SparkSession, path: str) -> None:
+    """Spark's reader would close such a quote itself, and take the rest of the field for a new record."""
+    unclosed = spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(_OPEN_QUOTE_PATTERN))
+    count, example = unclosed.agg(F.count("*"), F.min("value")).first()
+    if count:
+        advice = "If fields may hold line breaks, read with multi_line"
+        raise OpenQuoteError(f"{count} line(s) of {path} end inside quotes. {advice}. One of them is: {example}")
+
+
 def _split_shifts(lines: DataFrame) -> DataFrame:
     """What to add to the consecutive sequence numbers of each file split, to put it behind those before it.
 
@@ -74,14 +98,16 @@ def _split_shifts(lines: DataFrame) -> DataFrame:
     return materialize(splits.select(*_SPLIT, shift.alias("_shift")))
 
 
-def read_typed(spark: SparkSession, path: str, table: TableSpec) -> DataFrame:
+def read_typed(spark: SparkSession, path: str, table: TableSpec, multi_line: bool = False) -> DataFrame:
     """Read headed files by position into the table's types. Empty is null; an unreadable value fails."""
-    return spark.read.options(**_DIALECT).csv(path, table.schema, header=True, mode="FAILFAST")
+    return spark.read.options(**_DIALECT, multiLine=multi_line).csv(path, table.schema, header=True, mode="FAILFAST")
 
 
 def write_headed(rows: DataFrame, path: str) -> WrittenCsv:
     """Write a new folder of part files with a header, in which null and empty text are empty fields."""
     written = Observation()
-    measures = F.count("*").alias("row_count"), null_count(rows.columns).alias("empty_fields")
+    texts = F.concat_ws("", *(name for name, sql_type in rows.dtypes if sql_type == "string"))
+    multi_line = (F.count_if(texts.contains("\n") | texts.contains("\r")) > 0).alias("multi_line")
+    measures = F.count("*").alias("row_count"), null_count(rows.columns).alias("empty_fields"), multi_line
     empty_to_null(rows).observe(written, *measures).write.options(**_DIALECT).csv(path, header=True)
     return WrittenCsv(",".join(rows.columns), **written.get)

@@ -18,10 +18,12 @@ from skyweave.operators.fields import parse_fields
 from skyweave.operators.joins import with_true_size
 from skyweave.operators.skew import HotKeys
 from skyweave.sources import csv
-from skyweave.storage.files import Versions, current_content
+from skyweave.storage.files import Versions, read_json, write_json
 
 log = logging.getLogger(__name__)
 
+OUTPUTS_FILE = "outputs.json"
+
 
 def dataset_path(data_dir: str, dataset: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -48,11 +50,26 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(model.CHANGES_SCHEMA).parquet(dataset_path(data_dir, model.CHANGES_DATASET))
 
 
+def current_outputs(spark: SparkSession, csv_dir: str) -> dict[str, dict]:
+    """For each output exported to ``csv_dir``, its ``path`` from there and whether it is ``multi_line``."""
+    version = Versions(spark, csv_dir).current_path()
+    return read_json(spark, f"{version}/{OUTPUTS_FILE}") if version else {}
+
+
 def replace_export(spark: SparkSession, outputs: Mapping[str, DataFrame], csv_dir: str) -> dict[str, csv.WrittenCsv]:
-    """Write the named ``outputs`` as the next version of ``csv_dir``, which replaces the earlier ones all at once."""
+    """Replace the named ``outputs`` of ``csv_dir`` all at once, by a new version. Its other outputs stay current.
+
+    The version lists where all of them are, and a copy of that list in ``csv_dir`` itself serves other tools.
+    """
     with Versions(spark, csv_dir).writing() as folder:
         log.info("Writing %s to %s", ", ".join(outputs), folder)
-        return run_for_each(spark, lambda name: csv.write_headed(outputs[name], csv_path(folder, name)), outputs)
+        written = run_for_each(spark, lambda name: csv.write_headed(outputs[name], csv_path(folder, name)), outputs)
+        listing = current_outputs(spark, csv_dir)
+        for name, facts in written.items():
+            listing[name] = {"path": csv_path(folder.rpartition("/")[2], name), "multi_line": facts.multi_line}
+        write_json(spark, f"{folder}/{OUTPUTS_FILE}", listing)
+    write_json(spark, f"{csv_dir}/{OUTPUTS_FILE}", listing)
+    return written
 
 
 class Release:
@@ -78,12 +95,16 @@ class Release:
 
     @classmethod
     def from_files(
-        cls, spark: SparkSession, raw_dir: str, missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS
+        cls,
+        spark: SparkSession,
+        raw_dir: str,
+        missing_tokens: Sequence[str] = DEFAULT_MISSING_TOKENS,
+        multi_line: bool = False,
     ) -> Release:
         """Ingest ``countries.dat`` and the other headerless files now, so that a bad one fails early."""
 
         def ingest(layout: RawLayout) -> DataFrame:
-            return csv.read_headerless(spark, raw_path(raw_dir, layout), layout.field_names)
+            return csv.read_headerless(spark, raw_path(raw_dir, layout), layout.field_names, multi_line)
 
         ingested = run_for_each(spark, ingest, model.LAYOUTS)
         return cls(spark, lambda layout: ingested[layout], missing_tokens)
@@ -121,8 +142,14 @@ class Network:
     @classmethod
     def from_csv(cls, spark: SparkSession, csv_dir: str) -> Network:
         """The headed files ``countries.csv`` and so on, in ``csv_dir`` itself or in its current export."""
-        folder = current_content(spark, csv_dir)
-        return cls(lambda table: csv.read_typed(spark, csv_path(folder, table.file_name), table))
+        exported = current_outputs(spark, csv_dir)
+
+        def read(table: TableSpec) -> DataFrame:
+            if output := exported.get(table.file_name):
+                return csv.read_typed(spark, f"{csv_dir}/{output['path']}", table, output["multi_line"])
+            return csv.read_typed(spark, csv_path(csv_dir, table.file_name), table)
+
+        return cls(read)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Network:

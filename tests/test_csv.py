@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from skyweave import Network
 from skyweave.model import PLANE, ROUTE
-from skyweave.sources.csv import TooManyFieldsError, read_headerless, read_typed, write_headed
+from skyweave.sources.csv import OpenQuoteError, TooManyFieldsError, read_headerless, read_typed, write_headed
 from skyweave.sources.datasets import replace_export
 from tests.builders import frame, numbered, settings
 from tests.comparing import assert_same_rows
@@ -54,7 +54,7 @@ def test_written_files_are_standard_csv_and_read_back_unchanged(spark, tmp_path)
     rows, path = awkward_rows(400), tmp_path / "planes.csv"
     written = write_headed(frame(spark, PLANE.schema, [*rows, ("", "x", "")]), str(path))
     wanted = [*rows, (None, "x", None)]
-    assert written == (",".join(PLANE.column_names), 401, sum(row.count(None) for row in wanted))
+    assert written == (",".join(PLANE.column_names), 401, sum(row.count(None) for row in wanted), False)
     assert_same_rows(read_typed(spark, str(path), PLANE), wanted)
     records = (row for part in path.glob("*.csv") for row in csv.DictReader(part.read_text("utf-8").splitlines()))
     assert_same_rows([tuple(value or None for value in record.values()) for record in records], wanted)
@@ -75,3 +75,19 @@ def test_an_unreadable_value_fails_a_typed_load(spark, tmp_path):
     path.write_text("a,b,c,d,e\n1,two,3,4,0\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_typed(spark, str(path), ROUTE).collect()
+
+
+@pytest.mark.parametrize("row", [("Jet\nOne", "J01"), ("J01", 'a "big",\nold jet')])
+def test_a_line_break_in_quotes_fails_unless_it_is_allowed(spark, tmp_path, row):
+    path = tmp_path / "planes.dat"
+    with open(path, "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("a", "b"), row, ("c", "d")])
+    with pytest.raises(OpenQuoteError, match="1 line"):
+        read_headerless(spark, str(path), ["a", "b"])
+    found = read_headerless(spark, str(path), ["a", "b"], multi_line=True)
+    assert_same_rows(found, numbered([("a", "b"), row, ("c", "d")]))
+
+
+def test_an_export_with_a_line_break_is_loaded_unchanged(spark, tmp_path):
+    replace_export(spark, {"planes": frame(spark, PLANE.schema, [("J01", "Jet\nOne", "X1")])}, str(tmp_path))
+    assert_same_rows(Network.from_csv(spark, str(tmp_path)).planes, [("J01", "Jet\nOne", "X1")])

@@ -1,5 +1,6 @@
 """The batch jobs from files to published tables, mostly through the command line. The raw files are made up."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -8,10 +9,12 @@ from skyweave import Network
 from skyweave.cli import BAD_ARGUMENTS, BAD_DATA, SUCCESS, main
 from skyweave.model import TABLES
 from skyweave.plans import queries
+from skyweave.plans.warehouse import build_warehouse, load_warehouse
 from skyweave.registry import QUERIES
-from skyweave.sources.catalog import ForeignTableError, replace_table, using_database
+from skyweave.sources import catalog
+from skyweave.sources.catalog import ForeignTableError, Warehouse, replace_table, using_database
 from skyweave.storage.files import Versions
-from tests.builders import write_raw_files
+from tests.builders import network_of, snapshots_of, write_raw_files
 from tests.comparing import as_tuples, assert_same_rows
 
 RAW_FILES = {
@@ -111,3 +114,35 @@ def test_merging_the_same_airports_again_changes_nothing(spark, odd_dir, tmp_pat
     version = Versions(spark, str(tmp_path)).current_path()
     quarantined = spark.read.csv(f"{version}/quarantined_airports.csv", header=True)
     assert not quarantined.where(f"altitude = '{2**31}'").isEmpty()
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_clean_and_review_tables_stand_side_by_side_in_one_folder(spark, small_dir, tmp_path, order):
+    for export in [queries.export_clean_tables, queries.export_review_tables][::order]:
+        export(spark, small_dir, f"{tmp_path}/csv")
+    listing = json.loads((tmp_path / "csv" / "outputs.json").read_text())
+    assert len(listing) == 10 and all((tmp_path / "csv" / output["path"]).is_dir() for output in listing.values())
+    report = load_warehouse(f"{tmp_path}/csv", Warehouse(spark, "side_by_side", f"{tmp_path}/tables"))
+    assert report.where("row_count > 0").count() == 6
+
+
+def test_a_failure_between_two_tables_leaves_the_earlier_release_whole(spark, tmp_path, monkeypatch):
+    warehouse, point = Warehouse(spark, "halfway", f"{tmp_path}/a b"), catalog._point_table
+    warehouse.replace_tables(network_of(spark, routes=[(1, 2, 3)], route_equipment=[(1, "OLD")]))
+    before, first_version = tables_of(spark, "halfway"), warehouse.data_dir()
+
+    def fail_at_equipment(name, path, rows):
+        if name.endswith("route_equipment") and "v0000000002" in path:
+            raise InterruptedError
+        point(name, path, rows)
+
+    monkeypatch.setattr(catalog, "_point_table", fail_at_equipment)
+    with pytest.raises(InterruptedError):
+        warehouse.replace_tables(network_of(spark, routes=[(7, 8, 9)], route_equipment=[(1, "NEW")]))
+    assert (tables_of(spark, "halfway"), warehouse.data_dir()) == (before, first_version)
+
+
+def test_a_build_leaves_only_its_report_in_scratch(spark, tmp_path):
+    before, raw_dir = snapshots_of(spark), write_raw_files(tmp_path / "raw", **RAW_FILES)
+    report = build_warehouse(raw_dir, f"{tmp_path}/csv", Warehouse(spark, "tidy", f"{tmp_path}/tables"))
+    assert (len(snapshots_of(spark) - before), report.count()) == (1, 6)
