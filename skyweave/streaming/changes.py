@@ -16,13 +16,21 @@ _DAILY_KEY = ["change_date", "source_airport_id"]
 def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJob:
     """Apply ``changes`` to a stored copy of ``routes``.
 
-    The table keeps each route's latest event; a loaded route is an addition without id or time. A drop stays in the
-    table as a marker, so that an older change that arrives late cannot revive the route.
+    The table keeps each route's latest event; a loaded route is an addition without id or time. A drop leaves a
+    marker beside the table, so that an older change that arrives late cannot revive the route.
     """
     loaded = routes.selectExpr(
         "route_id", "timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "'add' AS change_kind", *ROUTE_VALUES
     )
-    table = RunningTable(changes.sparkSession, f"{folder}/routes", loaded.schema, latest_changes)
+    table = RunningTable(
+        changes.sparkSession,
+        f"{folder}/routes",
+        loaded.schema,
+        ["route_id"],
+        latest_changes,
+        shown="change_kind <> 'drop'",
+        columns=["route_id", *ROUTE_VALUES, "change_id AS last_change_id"],
+    )
     quarantine = RunningTable(changes.sparkSession, f"{folder}/quarantine", changes.schema)
     if not table.has(INITIAL_BATCH):
         table.add(loaded, INITIAL_BATCH)
@@ -32,11 +40,7 @@ def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJ
         quarantine.add(unusable, batch_id)
         table.add(latest_changes(usable.select(*_EVENT_COLUMNS)), batch_id)
 
-    def result() -> DataFrame:
-        remaining = table.read().where("change_kind <> 'drop'")
-        return remaining.select("route_id", *ROUTE_VALUES, F.col("change_id").alias("last_change_id"))
-
-    return StreamJob(changes, apply, result, folder, quarantine)
+    return StreamJob(changes, apply, table.read, folder, quarantine)
 
 
 def daily_changes(changes: DataFrame, folder: str) -> StreamJob:
@@ -61,5 +65,5 @@ def daily_changes(changes: DataFrame, folder: str) -> StreamJob:
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.add(merge(batch), batch_id)
 
-    table = RunningTable(changes.sparkSession, f"{folder}/daily_changes", counted.drop("change_id").schema, merge)
+    table = RunningTable(changes.sparkSession, f"{folder}/daily_changes", merge(counted).schema, _DAILY_KEY, merge)
     return StreamJob(first_arrivals(counted), apply, table.read, folder)

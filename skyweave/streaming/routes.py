@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyweave.analytics import views
 from skyweave.cleaning.routes import REPEAT_KEY, sift_lines, split_sifted
@@ -9,6 +10,7 @@ from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack
 from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Release
+from skyweave.storage.scratch import snapshot
 from skyweave.streaming.job import StreamJob, first_arrivals
 from skyweave.streaming.tables import RunningTable
 
@@ -19,7 +21,7 @@ def clean_routes(lines: DataFrame, release: Release, folder: str) -> StreamJob:
     """Validate raw route ``lines`` against the release's airlines and airports, and count each route's lines."""
     no_lines = lines.sparkSession.createDataFrame([], lines.schema).limit(0)
     shapes = split_sifted(sift_lines(no_lines, release), release)
-    table = RunningTable(lines.sparkSession, f"{folder}/routes", shapes.accepted.schema, _merge_routes)
+    table = RunningTable(lines.sparkSession, f"{folder}/routes", shapes.accepted.schema, REPEAT_KEY, _merge_routes)
     quarantine = RunningTable(lines.sparkSession, f"{folder}/quarantine", shapes.rejected.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +49,7 @@ def airport_traffic(routes: DataFrame, airports: DataFrame, folder: str) -> Stre
         return keep_first(rows, ["airport_id"], [F.desc("total_routes")])
 
     counts = airports.select("airport_id", "airport_name").join(views.airport_traffic(routes), "airport_id")
-    table = RunningTable(routes.sparkSession, f"{folder}/traffic", counts.schema, latest)
+    table = RunningTable(routes.sparkSession, f"{folder}/traffic", counts.schema, ["airport_id"], latest)
     return StreamJob(counts, table.add, table.read, folder)
 
 
@@ -59,8 +61,16 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
     """
     start = views.start_airport(airports, start_iata)
     unseen = first_arrivals(views.as_legs(views.without_loops(routes)).select("src", "dst"))
-    links = RunningTable(routes.sparkSession, f"{folder}/links", unseen.schema)
-    destinations = RunningTable(routes.sparkSession, f"{folder}/destinations", _DESTINATIONS, _merge_destinations)
+    links = RunningTable(routes.sparkSession, f"{folder}/links", unseen.schema, ["src"])
+    destinations = RunningTable(
+        routes.sparkSession,
+        f"{folder}/destinations",
+        StructType.fromDDL(_DESTINATIONS),
+        ["dst"],
+        _merge_destinations,
+        shown="NOT direct",
+        columns=["dst AS destination_airport_id", "stopovers AS possible_stopovers"],
+    )
 
     def to_known_airports(rows: DataFrame) -> DataFrame:
         return rows.join(airports.selectExpr("airport_id AS dst"), "dst", "left_semi")
@@ -69,18 +79,19 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
         return to_known_airports(legs.where(F.col("src") == start).select("dst"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Sorted files let later batches skip to the links from the start.
-        links.add(batch.sortWithinPartitions("src"), batch_id)
-        old, new = links.read(before_batch=batch_id), links.read_batch(batch_id)
-        became_direct = direct(new).selectExpr("dst", "0L AS stopovers", "true AS direct")
-        changes = stack([_onward(direct(new), stack([old, new])), _onward(direct(old), new), became_direct])
-        destinations.add(to_known_airports(_merge_destinations(changes.where(F.col("dst") != start))), batch_id)
-
-    def result() -> DataFrame:
-        indirect = destinations.read().where("NOT direct")
-        return indirect.selectExpr("dst AS destination_airport_id", "stopovers AS possible_stopovers")
-
-    return StreamJob(unseen, apply, result, folder)
+        new = snapshot(batch)
+        # Destinations are stored before links, so a batch that they lack always finds the links as they were before it.
+        if not destinations.has(batch_id):
+            old_stopovers = direct(links.read_buckets_of(views.resolve_code(airports, start_iata).toDF("src")))
+            new_stopovers = direct(new.rows)
+            onward = stack([links.read_buckets_of(new_stopovers.toDF("src")), new.rows])
+            became_direct = new_stopovers.selectExpr("dst", "0L AS stopovers", "true AS direct")
+            changes = stack([_onward(new_stopovers, onward), _onward(old_stopovers, new.rows), became_direct])
+            destinations.add(to_known_airports(_merge_destinations(changes.where(F.col("dst") != start))), batch_id)
+        links.add(new.rows, batch_id)
+        new.discard()
+
+    return StreamJob(unseen, apply, destinations.read, folder)
 
 
 def _onward(stopovers: DataFrame, legs: DataFrame) -> DataFrame:

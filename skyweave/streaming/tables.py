@@ -1,71 +1,126 @@
-"""A Parquet table that a stream adds to batch by batch."""
+"""Parquet tables that a stream keeps current, and that can be read from their folder alone.
 
-from collections.abc import Callable
+Rows are hashed into buckets. Each batch writes a new version with the buckets that it touches, and a manifest that
+names the current folders of all buckets.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyweave.storage.files import Versions
+from skyweave.session import task_count
+from skyweave.storage.files import Versions, hadoop_path, read_json, subfolders, write_json
+from skyweave.storage.scratch import snapshot
 
 # The batch number of rows that are there before the stream starts.
 INITIAL_BATCH = -1
 
+_MANIFEST = "table.json"
+_SHOWN, _HIDDEN = "rows", "markers"
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of the table that a streaming job keeps in ``folder``."""
+    version = Versions(spark, folder).current_path()
+    if version is None:
+        raise FileNotFoundError(f"No batch has been written to {folder}.")
+    manifest = read_json(spark, f"{version}/{_MANIFEST}")
+    return _scan(spark, folder, manifest, manifest["parts"], [_SHOWN]).selectExpr(*manifest["columns"])
 
+
+@dataclass
 class RunningTable:
-    """Each batch stores only its own contribution, and reading combines them with ``merge``.
+    """A table, bucketed by ``keys``, into which ``merge`` folds each batch; without a ``merge``, batches are appended.
+
+    Readers get the SQL expressions ``columns`` of the rows that meet the condition ``shown``. Other rows, such as the
+    markers of deleted keys, lie apart and serve later merges only. A merged bucket is always one folder. An appended
+    one combines its folders whenever two hold equally many batches, so a row is rewritten only logarithmically often.
 
-    A batch therefore costs its own size, not the table's. ``merge`` must accept its own output: every
-    ``compact_every`` batches it is stored as a new base, which bounds what a reader has to combine. Superseded folders
-    are left to a retention policy.
+    A folder that this object wrote is removed ``grace_batches`` after it was superseded, which lets running readers
+    finish. What earlier runs wrote is left to a retention policy. A table has one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        compact_every: int = 16,
-    ) -> None:
-        self._spark = spark
-        self._schema = schema
-        self._merge = merge
-        self._compact_every = compact_every
-        self._batches = Versions(spark, f"{folder}/batches")
-        self._bases = Versions(spark, f"{folder}/compacted")
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    shown: str = "true"
+    columns: Sequence[str] = ("*",)
+    grace_batches: int = 4
+    _own_folders: set[str] = field(default_factory=set)
+    _superseded: list[list[str]] = field(default_factory=list)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's contribution, once however often the batch is replayed."""
-        if self.has(batch_id):
-            # Spark commits a stream's state only for a batch that was read to its end.
-            rows.write.format("noop").mode("append").save()
-            return
-        version = _version(batch_id)
-        with self._batches.writing(version) as path:
-            rows.write.parquet(path)
-        if version - max(self._bases.complete(), default=0) >= self._compact_every:
-            with self._bases.writing(version) as path:
-                self.read().write.parquet(path)
+        """Apply a batch, once however often it is replayed."""
+        # Even a replayed batch is read to its end, as Spark commits a stream's state only then.
+        batch = snapshot(rows.select(*self.schema.names), buckets=F.collect_set(self._bucket()))
+        if not self.has(batch_id):
+            self._commit(batch.rows, batch.metrics["buckets"], batch_id)
+        batch.discard()
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch is stored."""
-        return _version(batch_id) in self._batches.complete()
+        """Whether the batch has been applied."""
+        return batch_id <= self._manifest["batch"]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._state(self._manifest["parts"], [_SHOWN]).selectExpr(*self.columns)
+
+    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of just those buckets that some of ``keys`` fall in."""
+        wanted = {bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        return self._state({bucket: parts for bucket, parts in self._manifest["parts"].items() if bucket in wanted})
+
+    @cached_property
+    def _manifest(self) -> dict:
+        if version := Versions(self.spark, self.folder).current_path():
+            return read_json(self.spark, f"{version}/{_MANIFEST}")
+        layout = {"schema": self.schema.jsonValue(), "columns": list(self.columns), "buckets": task_count(self.spark)}
+        return {**layout, "batch": INITIAL_BATCH - 1, "parts": {}}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self.keys), F.lit(self._manifest["buckets"])).cast("string")
+
+    def _state(self, parts: dict, kinds: Collection[str] = (_SHOWN, _HIDDEN)) -> DataFrame:
+        return _scan(self.spark, self.folder, self._manifest, parts, kinds)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """What one batch contributed."""
-        return self._scan([self._batches.complete()[_version(batch_id)]])
+    def _commit(self, rows: DataFrame, buckets: Sequence[str], batch_id: int) -> None:
+        parts, absorbed = dict(self._manifest["parts"]), {}
+        for bucket in buckets:
+            kept, absorbed[bucket], batches = list(parts.get(bucket, [])), [], 1
+            while kept and (self.merge or kept[-1]["batches"] <= batches):
+                absorbed[bucket].append(kept.pop())
+                batches += absorbed[bucket][-1]["batches"]
+            parts[bucket] = [*kept, {"batches": batches}]
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The current table, or the table as it stood before a batch."""
-        end = float("inf") if before_batch is None else _version(before_batch)
-        bases = self._bases.complete()
-        base = max((version for version in bases if version < end), default=-1)
-        later = [path for version, path in self._batches.complete().items() if base < version < end]
-        return self._merge(self._scan([bases[base], *later] if base in bases else later))
+        combined = self._state(absorbed).unionByName(rows)
+        place = {"_bucket": self._bucket(), "_kind": F.when(F.expr(self.shown), _SHOWN).otherwise(_HIDDEN)}
+        placed = (self.merge(combined) if self.merge else combined).withColumns(place)
+        with Versions(self.spark, self.folder).writing(batch_id - INITIAL_BATCH) as version:
+            placed.hint("rebalance", "_bucket").write.partitionBy(*place).parquet(version)
+            for bucket in buckets:
+                path = f"{version.rpartition('/')[2]}/_bucket={bucket}"
+                kinds = [name.removeprefix("_kind=") for name in subfolders(self.spark, f"{self.folder}/{path}")]
+                parts[bucket][-1] |= {"path": path, "kinds": kinds}
+                self._own_folders.add(path)
+            write_json(self.spark, f"{version}/{_MANIFEST}", {**self._manifest, "batch": batch_id, "parts": parts})
+        self._manifest.update(batch=batch_id, parts=parts)
+        self._retire([part["path"] for replaced in absorbed.values() for part in replaced])
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _retire(self, paths: list[str]) -> None:
+        self._superseded.append([path for path in paths if path in self._own_folders])
+        self._own_folders.difference_update(paths)
+        for path in self._superseded.pop(0) if len(self._superseded) > self.grace_batches else ():
+            file_system, expired = hadoop_path(self.spark, f"{self.folder}/{path}")
+            file_system.delete(expired, True)
 
 
-def _version(batch_id: int) -> int:
-    return batch_id - INITIAL_BATCH
+def _scan(spark: SparkSession, folder: str, manifest: dict, parts: dict, kinds: Collection[str]) -> DataFrame:
+    chosen = (part for bucket in parts.values() for part in bucket)
+    paths = [f"{folder}/{part['path']}/_kind={kind}" for part in chosen for kind in part["kinds"] if kind in kinds]
+    return spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)

@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyweave import Network, Release
 from skyweave.changes.duckdb_sql import WITH_USABLE_CHANGES
@@ -12,9 +14,9 @@ from skyweave.cleaning.duckdb_sql import REJECTED_ROUTES
 from skyweave.sources.datasets import dataset_path
 from skyweave.streaming import changes, duckdb_sql, queries, routes
 from skyweave.streaming.job import read_stream
-from skyweave.streaming.tables import RunningTable
+from skyweave.streaming.tables import INITIAL_BATCH, RunningTable, read_table
 from tests.builders import SCHEMAS, frame, write_folder, write_part
-from tests.comparing import as_tuples, assert_matches_sql
+from tests.comparing import as_tuples, assert_matches_sql, assert_same_rows
 from tests.odd_data import odd_tables
 
 
@@ -28,6 +30,10 @@ class Feed:
         self.job_dir = str(folder / "job")
         self.network = Network.from_parquet(spark, self.data_dir)
 
+    def written(self, name):
+        """One of the job's tables, read without the job."""
+        return read_table(self._spark, f"{self.job_dir}/{name}")
+
     def follow(self, make_job):
         """Run on the first part, stop after storing the second but before committing it, and resume with the third."""
 
@@ -55,6 +61,7 @@ def test_clean_routes_and_their_quarantine(spark, tmp_path):
     release = Release.from_parquet(spark, feed.data_dir)
     job = feed.follow(lambda lines: routes.clean_routes(lines, release, feed.job_dir))
     assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_CLEAN_ROUTES)
+    assert_matches_sql(feed.written("routes"), feed.data_dir, duckdb_sql.STREAM_CLEAN_ROUTES)
     assert_matches_sql(job.quarantine.read().drop("line_no"), feed.data_dir, REJECTED_ROUTES)
 
 
@@ -62,12 +69,14 @@ def test_airport_traffic(spark, tmp_path):
     feed = Feed(spark, tmp_path, "loaded_routes")
     job = feed.follow(lambda stream: routes.airport_traffic(stream, feed.network.airports, feed.job_dir))
     assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_AIRPORT_TRAFFIC)
+    assert_matches_sql(feed.written("traffic"), feed.data_dir, duckdb_sql.STREAM_AIRPORT_TRAFFIC)
 
 
 def test_one_stop_destinations(spark, tmp_path):
     feed = Feed(spark, tmp_path, "loaded_routes")
     job = feed.follow(lambda stream: routes.one_stop(stream, feed.network.airports, "LHR", feed.job_dir))
     assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_ONE_STOP)
+    assert_matches_sql(feed.written("destinations"), feed.data_dir, duckdb_sql.STREAM_ONE_STOP)
 
 
 def test_a_destination_appears_with_its_first_leg_and_is_withdrawn_by_a_direct_route(spark, tmp_path):
@@ -82,6 +91,7 @@ def test_route_upserts_and_their_quarantine(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_changes")
     job = feed.follow(lambda stream: changes.route_upserts(stream, feed.network.routes, feed.job_dir))
     assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_ROUTE_UPSERTS)
+    assert_matches_sql(feed.written("routes"), feed.data_dir, duckdb_sql.STREAM_ROUTE_UPSERTS)
     unusable = f"{WITH_USABLE_CHANGES} FROM route_changes ANTI JOIN usable USING (change_id)"
     assert_matches_sql(job.quarantine.read(), feed.data_dir, unusable)
 
@@ -90,15 +100,27 @@ def test_daily_changes(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_changes")
     job = feed.follow(lambda stream: changes.daily_changes(stream, feed.job_dir))
     assert_matches_sql(job.result(), feed.data_dir, duckdb_sql.STREAM_DAILY_CHANGES)
-
-
-def test_a_running_table_survives_replays_across_compactions(spark, tmp_path):
-    def total(rows):
-        return rows.agg(F.sum("n").alias("n"))
-
-    table = RunningTable(spark, str(tmp_path), "n bigint", total, compact_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        table.add(frame(spark, "n bigint", [(10**batch_id,)]), batch_id)
-    assert as_tuples(table.read()) == [(11111,)]
-    assert as_tuples(table.read(before_batch=3)) == [(111,)]
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert_matches_sql(feed.written("daily_changes"), feed.data_dir, duckdb_sql.STREAM_DAILY_CHANGES)
+
+
+def test_forty_batches_with_a_restart_rewrite_only_their_own_buckets(spark, tmp_path):
+    def open_table():
+        schema = StructType.fromDDL("key bigint, n bigint")
+        return RunningTable(spark, str(tmp_path), schema, ["key"], lambda t: t.groupBy("key").agg(F.expr("sum(n) n")))
+
+    table = open_table()
+    table.add(spark.range(100).selectExpr("id AS key", "0L AS n"), INITIAL_BATCH)
+    for batch_id in (*range(20), 19, *range(20, 40)):
+        table = open_table() if batch_id == 19 else table
+        table.add(frame(spark, "key bigint, n bigint", [(batch_id % 4, 1)]), batch_id)
+    assert_same_rows(read_table(spark, str(tmp_path)), [(key, 10 * (key < 4)) for key in range(100)])
+    assert all(len(list(version.glob("_bucket=*"))) <= 1 for version in sorted(tmp_path.iterdir())[1:])
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet")) < 300
+
+
+def test_an_appended_table_keeps_few_folders(spark, tmp_path):
+    table = RunningTable(spark, str(tmp_path), StructType.fromDDL("n bigint"))
+    for batch_id in range(6):
+        table.add(frame(spark, "n bigint", [(batch_id,)]), batch_id)
+    assert_same_rows(read_table(spark, str(tmp_path)), zip(range(6)))
+    assert len(table.read().inputFiles()) == 2
