@@ -51,7 +51,12 @@ def international_share(network: Network, limit: int | None = 20) -> DataFrame:
 
 
 def country_pairs(network: Network, limit: int | None = 30) -> DataFrame:
-    """Routes, distinct airlines and distinct airport pairs per ordered pair of countries, in one pass."""
+    """Routes, distinct airlines and distinct airport pairs per ordered pair of countries.
+
+    Counting distinct values copies every route, so one pass does that only if all pairs are asked for.
+    """
+    if limit is not None:
+        return country_pairs_staged(network, limit)
     counts = views.international_routes(network).groupBy(*_PAIR).agg(F.count("*").alias("route_count"), *_variety())
     named = views.with_end_countries(counts, network)
     return _rank_pairs(named.select(*_PAIR_NAMES, *counts.drop(*_PAIR).columns), limit)

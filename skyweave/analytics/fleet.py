@@ -1,6 +1,6 @@
 """Reports on the aircraft types that routes are flown with.
 
-A route lists each known type at most once, so joins on ``route_id`` have no hot key and can share one partitioning.
+Equipment is reduced to one set of codes for each route first, so the join on ``route_id`` has no hot key.
 """
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,17 @@ def known_equipment(network: Network) -> DataFrame:
     return lookup(network.route_equipment, network.planes, "plane_iata_code", "left_semi")
 
 
+def _uses(network: Network) -> DataFrame:
+    """Each route with each known type on it, once even if that row repeats, and the number of all its ``types``."""
+    listed = network.route_equipment.groupBy("route_id").agg(F.collect_set("plane_iata_code").alias("codes"))
+    uses = network.routes.join(listed, "route_id").withColumn("types", F.size("codes"))
+    by_type = uses.withColumn("plane_iata_code", F.explode("codes")).drop("codes")
+    return lookup(by_type, network.planes, "plane_iata_code", "left_semi")
+
+
 def aircraft_usage(network: Network) -> DataFrame:
     """Routes, airlines and airports per aircraft type, and the routes that list no other type."""
-    routes = count_by(network.route_equipment, ["route_id"], "types").join(network.routes, "route_id")
-    uses = routes.join(known_equipment(network), "route_id")
+    uses = _uses(network)
     usage = (
         uses.selectExpr(
             "plane_iata_code",
@@ -41,7 +48,7 @@ def aircraft_usage(network: Network) -> DataFrame:
 
 def airline_fleet_mix(network: Network, limit: int = 3) -> DataFrame:
     """Each airline's most used types. A route counts for all its types, so shares may add up to over 1."""
-    uses = known_equipment(network).join(network.routes.where("airline_id IS NOT NULL"), "route_id")
+    uses = _uses(network).where("airline_id IS NOT NULL")
     equipped = uses.groupBy("airline_id").agg(F.count_distinct("route_id").alias("equipped_routes"))
     types = count_by(uses, ["airline_id", "plane_iata_code"], "route_count")
     leaders = top_per_group(types, ["airline_id"], [F.desc("route_count"), "plane_iata_code"], limit, "type_rank")

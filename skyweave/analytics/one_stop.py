@@ -71,7 +71,8 @@ def _count_stopovers(legs: DataFrame, network: Network, *keys: str) -> DataFrame
     destinations = network.airports.selectExpr(
         "airport_id AS dst", "iata_code AS reachable_airport", "airport_name", "city", "iso_code"
     )
-    labelled = views.with_country_name(lookup(legs, destinations, "dst", hot=network.hubs), network)
+    links = legs.select(*keys, "src", "dst").distinct()
+    labelled = views.with_country_name(lookup(links, destinations, "dst", hot=network.hubs), network)
     return labelled.groupBy(*keys, *LABELS).agg(F.count_distinct("src").alias("possible_stopovers"))
 
 

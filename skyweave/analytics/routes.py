@@ -28,7 +28,7 @@ def route_listing(network: Network, limit: int | None = 10) -> DataFrame:
 def route_facts(network: Network) -> DataFrame:
     """Every route with its airline, airports, countries, length and aircraft; what is unknown is null."""
     aircraft = network.route_equipment.groupBy("route_id").agg(
-        F.array_join(F.sort_array(F.collect_list("plane_iata_code")), " ").alias("aircraft")
+        F.array_join(F.sort_array(F.collect_set("plane_iata_code")), " ").alias("aircraft")
     )
     equipped = network.routes.join(aircraft, "route_id", "left")
     operated = views.with_airline(equipped, network, "airline_name", how="left")
