@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.llm.spans import merged
-from skyweave.llm.tasks import Columns, text_of, with_computed
+from skyweave.llm.tasks import Columns, share, text_of, with_computed
 from skyweave.llm.texts import Words, as_lists, bounds_of, buffers, enclosed, owners, split_words
 from skyweave.storage.scratch import snapshot
 
@@ -110,7 +110,7 @@ def find_contamination(
 def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     table = items.where("text <> ''").toArrow()
     finder = PassageFinder(table["item_id"].to_pylist(), table["text"].combine_chunks(), window)
-    shared = docs.sparkSession.sparkContext.broadcast(finder)
+    shared = share(docs, finder)
     schema = ", ".join(["n_words bigint", *(f"{name} {kind}" for name, kind in _FOUND.items())])
     return with_computed(docs, "text", schema, lambda texts: shared.value.scan(texts))
 

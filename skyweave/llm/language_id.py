@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyweave.llm.corpus import draw
 from skyweave.llm.numerics import softmax
-from skyweave.llm.tasks import Columns, map_texts, with_computed
+from skyweave.llm.tasks import Columns, map_texts, share, with_computed
 from skyweave.llm.texts import SPACE, as_lists, code_points, letters_of, owners
 
 UNDETERMINED = "und"
@@ -25,6 +25,8 @@ _FEATURE_BITS = 18
 _FEATURES = 1 << _FEATURE_BITS
 # Every text has feature 0, which stands for the n-grams that are not inside a word and carries no weight.
 _FILLER = 0
+# A training example packs each feature into 32 bits, beside the square root of its value in this many levels.
+_VALUE_LEVELS = (1 << (31 - _FEATURE_BITS)) - 1
 _CHUNK_BYTES = 1 << 17
 _NGRAMS_PER_EXAMPLE = 1000
 _CALIBRATION_EVERY = 8
@@ -54,12 +56,12 @@ class Ftrl:
         shrunk = np.clip(pulls, -self.l1, self.l1) - pulls
         return shrunk / ((self.damping + np.sqrt(squares)) / self.rate + self.l2)
 
-    def fit(self, examples: list[SparseRows], labels: np.ndarray, classes: int) -> np.ndarray:
+    def fit(self, examples: list[np.ndarray], labels: np.ndarray, classes: int) -> np.ndarray:
         """A weight for each feature and class, from one update per example and epoch."""
         pulls, squares = np.zeros((2, _FEATURES, classes), np.float32)
         shuffler = np.random.default_rng(0)
         for example in np.concatenate([shuffler.permutation(len(examples)) for _ in range(self.epochs)]):
-            _, features, values = examples[example]
+            _, features, values = _unpacked(examples[example])
             pull, square = pulls.take(features, axis=0), squares.take(features, axis=0)
             weights = self.weights(pull, square)
             errors = softmax(values @ weights)
@@ -117,7 +119,7 @@ def fit_identifier(labelled: DataFrame, max_examples: int = 6000, ftrl: Ftrl = F
     raw = LanguageIdentifier(languages, idf, weights)
     if not aside.any():
         return raw
-    logits = np.concatenate([raw.logits(examples[i]) for i in np.flatnonzero(aside)])
+    logits = np.concatenate([raw.logits(_unpacked(examples[i])) for i in np.flatnonzero(aside)])
     return LanguageIdentifier(languages, idf, weights, fit_temperature(logits, labels[aside]))
 
 
@@ -127,7 +129,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned. Equal
     scores go to the language that sorts first. Repeated rows stay, and columns with those two names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    shared = share(docs, identifier)
     schema = "lang_pred string, score double"
     return with_computed(docs, "text", schema, lambda texts: shared.value.predict(texts), _CHUNK_BYTES)
 
@@ -189,20 +191,25 @@ def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
 
 def _draw_examples(
     labelled: DataFrame, sizes: dict[str, int], quota: int, idf: np.ndarray
-) -> tuple[list[SparseRows], list[str]]:
-    """The features and the language of up to ``quota`` distinct texts of each language, in order of language."""
+) -> tuple[list[np.ndarray], list[str]]:
+    """The packed features and the language of up to ``quota`` distinct texts of each language, in order of language."""
 
     def featurise(texts: pa.Array) -> Columns:
         rows = tf_idf(ngram_counts(texts), idf)
-        return {"features": as_lists(rows.features, rows.bounds), "values": as_lists(rows.values, rows.bounds)}
+        levels = np.rint(np.sqrt(rows.values) * _VALUE_LEVELS).astype(np.int32)
+        return {"features": as_lists(levels << _FEATURE_BITS | rows.features, rows.bounds)}
 
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
     drawn = labelled.withColumn("lot", draw("text")).where(F.col("lot") * size < 1.5 * quota).distinct()
-    featured = with_computed(drawn, "text", "features array<int>, values array<float>", featurise, _CHUNK_BYTES)
+    featured = with_computed(drawn, "text", "features array<int>", featurise, _CHUNK_BYTES)
     in_turn = Window.partitionBy("lang").orderBy("lot")
     held = F.sum(F.size("features")).over(in_turn) - F.size("features")
     fits = (F.row_number().over(in_turn) <= quota) & (held < quota * _NGRAMS_PER_EXAMPLE)
     sample = featured.drop("text").withColumn("fits", fits).where("fits").toArrow()
     order = sorted(zip(sample["lang"].to_pylist(), sample["lot"].to_pylist(), range(len(sample))))
-    rows = [[sample[name][i].values.to_numpy() for name in ("features", "values")] for *_, i in order]
-    return [SparseRows(np.array([0, len(row[0])]), *row) for row in rows], [name for name, *_ in order]
+    return [sample["features"][i].values.to_numpy() for *_, i in order], [name for name, *_ in order]
+
+
+def _unpacked(example: np.ndarray) -> SparseRows:
+    values = ((example >> _FEATURE_BITS).astype(np.float32) / _VALUE_LEVELS) ** 2
+    return SparseRows(np.array([0, len(example)]), example & (_FEATURES - 1), values)

@@ -10,6 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -92,6 +93,19 @@ def map_groups(rows: DataFrame, keys: Sequence[str], schema: str, compute: Calla
     return spread(rows, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
+def share(rows: DataFrame, model: Any) -> Broadcast:
+    """Send a model of bounded size to the workers, and give the memory that fitting it took back to the system."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    release_memory()
+    return shared
+
+
+def release_memory() -> None:
+    """Have Arrow and the C heap return what has been freed, which they would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

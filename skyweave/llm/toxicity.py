@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyweave.llm.corpus import bounded_sample
 from skyweave.llm.fuzzy_lexicon import Entry, FuzzyLexicon
 from skyweave.llm.numerics import fit_logistic, sigmoid
-from skyweave.llm.tasks import Columns, text_of, with_computed
+from skyweave.llm.tasks import Columns, share, text_of, with_computed
 from skyweave.llm.texts import SPACE, code_points, letters_of, owners
 from skyweave.llm.toxic_terms import STEM_MARK, count_words, learn_terms, without_copies
 from skyweave.operators.joins import spread
@@ -137,7 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no words scores 0. Repeated rows stay, and columns with those names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs, model)
     schema = "score double, n_abusive bigint, n_quoted bigint"
     return with_computed(docs, "text", schema, lambda texts: shared.value.scores(texts))
 
