@@ -119,7 +119,8 @@ class Mixer:
     @classmethod
     def untrained(cls) -> "Mixer":
         """The plain average of all predictors."""
-        return cls(np.full((2, _GATES, PREDICTORS), 1 / PREDICTORS, np.float32), np.ones(_CONFIDENCE_LEVELS, np.float32))
+        weights = np.full((2, _GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
+        return cls(weights, np.ones(_CONFIDENCE_LEVELS, np.float32))
 
     def trained(self, stream: Stream, predictions: np.ndarray, table_bits: int) -> "Mixer":
         """The mixer after one online pass over texts that ``predictions`` has not counted."""

@@ -44,7 +44,8 @@ _TAG_CUES = _cue_table(
 _WORD_CUES = _cue_table(
     (NAMED_CONTENT, "article blog body content entry main post story"),
     (HEADER, "banner head header masthead"),
-    (FURNITURE, "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip toolbar topbar"),
+    (FURNITURE, "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation"),
+    (FURNITURE, "pager pagination skip toolbar topbar"),
     (FURNITURE, "aside complementary popular rail recommended related side sidebar tags trending widget"),
     (FURNITURE, "colophon contentinfo copyright disclaimer foot footer legal"),
     (FURNITURE, "alert consent cookie cookies dialog gdpr modal notice overlay popup"),

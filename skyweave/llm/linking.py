@@ -29,7 +29,7 @@ Compare = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def digest_of(value: Column | str) -> Column:
-    """128 bits that stand for a value in shuffles. As a struct they would need a cast, and so a new shuffle, to join."""
+    """128 bits that stand for a value in shuffles. A struct would need a cast, and so a new shuffle, to join."""
     return F.unhex(F.format_string("%016x%016x", F.xxhash64(value), F.xxhash64(F.lit(1), value)))
 
 

@@ -77,8 +77,8 @@ def _digits(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     """12 to 19 digits that pass the Luhn check."""
-    from_right = F.split(F.reverse(_digits(value)), "")
-    terms = F.transform(from_right, lambda d, i: F.when(i % 2 == 1, F.translate(d, "12345678", "24681357")).otherwise(d))
+    digits = F.split(F.reverse(_digits(value)), "")
+    terms = F.transform(digits, lambda d, i: F.when(i % 2 == 1, F.translate(d, "12345678", "24681357")).otherwise(d))
     total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term.cast("int"))
     return F.length(_digits(value)).between(12, 19) & (total % 10 == 0)
 

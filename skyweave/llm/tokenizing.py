@@ -23,7 +23,7 @@ _CACHE_BITS = 21
 _KEY_BYTES = 24
 _IDS_PER_ENTRY = 11
 _WORDS_PER_CALL = 256
-_PROBE = "It's  a test.\n\nOf the  naïve,  split:\n (x\ty) 12 345!? of the U.S. 中文 ́e. \n"
+_PROBE = "It's  a test.\n\nOf the  naïve,\u00a0 split:\n (x\ty) 12 345!? of the U.S. 中文 \u0301e. \n"
 
 # Gives the ids of all texts end to end, and the bounds of each text's ids.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]

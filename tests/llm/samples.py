@@ -15,7 +15,7 @@ SYLLABLES = {
     "bb": "bré dè flo gue joi lon mè pré que ré van zé".split(),
     "cc": "да же зи ко ли му не по ра су ты ша".split(),
 }
-ODD_TEXTS = [None, "", " \t\n", "?!", "x", "\x00 ﻿ İ ß 😀 中文", "a b c\x0bd", "z" * 3000]
+ODD_TEXTS = [None, "", " \t\n", "?!", "x", "\x00 \ufeff İ ß 😀 中文", "a\u00a0b\u2003c\x0bd", "z" * 3000]
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, toxic int",

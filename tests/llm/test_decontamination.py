@@ -32,7 +32,8 @@ def hits_of(text, items):
 def test_hits_are_those_of_brute_force_with_one_automaton_or_several(spark, automaton_bytes):
     rng = random.Random(1)
     items = [(i, prose(rng, size, "bb")) for i, size in enumerate([2, 5, 12, 13, 14, 20, 30, 30, 40, 40, 3, 25])]
-    items += [(3, items[3][1]), (12, items[6][1].split(" ", 9)[-1]), (None, "no id"), (13, None), (14, "?!"), (15, "中文")]
+    items += [(3, items[3][1]), (12, items[6][1].split(" ", 9)[-1]), (None, "no id")]
+    items += [(13, None), (14, "?!"), (15, "中文")]
 
     def passage():
         source = (rng.choice(items)[1] or "").split()

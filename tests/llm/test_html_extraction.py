@@ -21,8 +21,9 @@ LAYOUTS = {
     "named": """<div class="page has-sidebar"><div id="top-menu">{links}</div><div class="post"><h1>{title}</h1>
         <div class="entry-content">{ps}<span class="advert">{other}</span></div></div>
         <div class="comment"><div class="content">{long}</div></div><div id="sidebar"><p>{other}</div></div>""",
-    "unnamed": """<div class="a1">{links}</div><div class="b2">We use cookies.</div><div><div class="c3"><h1>{title}</h1>
-        {divs}</div><div class="d4"><h3>More</h3>{links}</div><div><div><b>Name</b><p>{other}</p></div></div></div>
+    "unnamed": """<div class="a1">{links}</div><div class="b2">We use cookies.</div><div><div class="c3">
+        <h1>{title}</h1>{divs}</div>
+        <div class="d4"><h3>More</h3>{links}</div><div><div><b>Name</b><p>{other}</p></div></div></div>
         <div class="e5">&copy; Site</div>""",
     "table": """<table><tr><td colspan=2>{links}<tr><td>{links}<td><h2>{title}</h2>{breaks}
         <tr><td>All rights reserved.</table>""",
@@ -95,7 +96,7 @@ def test_labelled_pages_overrule_the_prior(spark):
         ("a<script>var t='</p>'</script >b<!-- <p>c --><style>p{}</style><!-->d<!-- open", ["abd"]),
         ('<p title="a > b">c<span hidden>d<p>e<svg><text>f</text></svg><svg/>g<i style="display: none">h', ["c", "eg"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></div></p>e<br/>f<a href=", ["a", "b", "c", "d", "e", "f"]),
-        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
     ids=["references", "raw text", "hidden", "implied ends", "huge numbers"],
 )

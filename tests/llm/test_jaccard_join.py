@@ -34,7 +34,7 @@ def edited(rng, original, changes):
     return " ".join(copy)
 
 
-def test_links_and_classes_are_those_of_all_pairs_when_a_group_spans_many_blocks(spark, monkeypatch, without_broadcasts):
+def test_links_are_those_of_all_pairs_when_a_group_spans_many_blocks(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
     rng = random.Random(1)
     crowd, chain, passage = words(rng, 150), words(rng, 400), prose(rng, 70)
@@ -51,7 +51,7 @@ def test_links_and_classes_are_those_of_all_pairs_when_a_group_spans_many_blocks
 
 def test_one_row_of_a_class_stays_when_ids_repeat_or_are_null(spark):
     base = prose(random.Random(2), 100)
-    rows = [(None, base), (3, base), (3, base), (3, f"{base} more"), (7, base.upper()), (3, "other"), (9, None), (9, None)]
+    rows = [(None, base), (3, base), (3, base), (3, f"{base} more"), (7, base.upper()), (3, "other")] + [(9, None)] * 2
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows))
     assert_same_rows(kept.selectExpr("doc_id", "left(text, 5)"), [(3, base[:5]), (3, "other"), (9, None), (9, None)])
 

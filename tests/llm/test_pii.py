@@ -30,7 +30,7 @@ RULES = {
 FRAGMENTS = [*"0159.- @+_x(😀é\n", "a@b.c", "0.25", "255.", "256.", "007.", "4111 1111 1111 1111", "+1 (555) 010-9999"]
 REDACTIONS = {
     "😀 Write to ann@example.org or +1 (555) 010-9999.": "😀 Write to [EMAIL] or [PHONE].",
-    "﻿From 203.0.113.9﻿, card 4111-1111-1111-1111": "﻿From [IP]﻿, card [CARD]",
+    "\ufeffFrom 203.0.113.9\ufeff, card 4111-1111-1111-1111": "\ufeffFrom [IP]\ufeff, card [CARD]",
     "Dear Mary Smith, ask Dr. Quibble at 12 Elm Street.": "Dear [NAME], ask [NAME] at [ADDRESS].",
     "Call me on (555) 010-9999; SSN 000-12-3456": "Call me on [NUMBER]; SSN [NUMBER]",
     'token = "0123456789abcdef0123456789abcdef"': 'token = "[SECRET]"',
@@ -71,7 +71,7 @@ def test_personal_data_is_redacted_and_lookalikes_are_left(spark):
 def test_very_long_runs_and_very_many_spans_are_handled(spark):
     texts = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "a@b" + ".c" * 100_000, "é a@b.c" * 20_000]
     docs, classifier = docs_of(spark, texts), learn_from_votes([])
-    assert in_order(find_personal_data(docs, classifier).selectExpr("doc_id", "size(pii_spans) n"), "n")[3:] == [1, 20_000]
+    assert list(map(len, in_order(find_personal_data(docs, classifier), "pii_spans"))) == [0, 0, 0, 1, 20_000]
     assert in_order(redact(docs, classifier), "text") == [*texts[:3], "[EMAIL]", "é [EMAIL]" * 20_000]
 
 

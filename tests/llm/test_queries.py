@@ -51,7 +51,8 @@ def test_held_out_languages_are_right(spark, medium_dir):
 
 
 def test_held_out_toxicity_is_found_from_a_few_hundred_labels(spark, medium_dir):
-    sql = "SELECT 2 * sum(toxic * predicted) / sum(toxic + predicted) FROM found JOIN labels USING (doc_id) WHERE held_out"
+    f1 = "2 * sum(toxic * predicted) / sum(toxic + predicted)"
+    sql = f"SELECT {f1} FROM found JOIN labels USING (doc_id) WHERE held_out"
     assert as_tuples(run_sql(medium_dir, sql, found=queries.document_toxicity(spark, medium_dir)))[0][0] > 0.8
 
 
@@ -71,7 +72,8 @@ def test_odd_rows_and_clashing_columns_give_one_whole_result_each(spark, odd_cor
 
 def test_odd_rows_are_all_packed_and_all_written_to_shards(spark, odd_corpus):
     assert_same_rows(queries.packed_documents(spark, odd_corpus).where("piece = 0").select("doc_id"), zip(IDS))
-    assert {doc_id for row in queries.training_shards(spark, odd_corpus).collect() for doc_id in row.doc_ids} == set(IDS)
+    index = queries.training_shards(spark, odd_corpus).collect()
+    assert {doc_id for row in index for doc_id in row.doc_ids} == set(IDS)
 
 
 @pytest.mark.parametrize("query", [*ROW_BY_ROW, queries.training_shards, queries.packed_documents, corpus_pipeline.run])

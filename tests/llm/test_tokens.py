@@ -23,7 +23,7 @@ from tests import builders
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.samples import ODD_TEXTS, docs_of, prose
 
-FRAGMENTS = [*"aZ é.,!?'\n\t 1Σ中́  　\x1c\x85😀", "'s", "the", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZ é.,!?'\n\t 1Σ中\u0301\u00a0\u2003\u3000\x1c\x85😀", "'s", "the", "  ", "<|endoftext|>"]
 
 
 @cache
