@@ -33,11 +33,14 @@ def betweenness(edges: DataFrame, error: float = 0.01, confidence: float = 0.999
     """
     edges = materialize(edges)
     hubs = HotKeys(edges, "src", "dst")
-    degrees = count_by(both_directions(edges), ["src", "forward"], "fanout")
+    # No shortest path passes through a vertex with a single neighbour, so no search has to enter one.
+    junctions = both_directions(edges).groupBy("dst").agg(F.expr("min(src) < max(src) AS through")).where("through")
+    useful = materialize(lookup(both_directions(edges), junctions, "dst", "left_semi", hubs))
+    degrees = count_by(useful, ["src", "forward"], "fanout")
     everyone, lanes = run_together(
         edges.sparkSession,
         lambda: snapshot(vertices(edges)),
-        lambda: materialize(_with_fanout(both_directions(edges), "dst", degrees, hubs).repartition("src", "dst")),
+        lambda: materialize(_with_fanout(useful, "dst", degrees, hubs).repartition("src", "dst")),
     )
     if everyone.size < 3:
         return everyone.rows.withColumn("betweenness", F.lit(0.0))

@@ -90,8 +90,8 @@ def test_betweenness_of_the_sample_network(spark, small_dir, flights):
 
 def test_betweenness_of_a_star_with_more_vertices_than_are_drawn(spark):
     # Odd spokes lead to the centre and even ones away from it, so it connects a quarter of all ordered pairs.
-    star = spark.range(1, 60_001).selectExpr("if(id % 2 = 1, id, 0) AS src", "if(id % 2 = 1, 0, id) AS dst")
-    assert as_tuples(betweenness(star, error=0.03).where("betweenness > 0")) == [(0, pytest.approx(0.25, abs=0.03))]
+    star = spark.range(1, 400_001).selectExpr("if(id % 2 = 1, id, 0) AS src", "if(id % 2 = 1, 0, id) AS dst")
+    assert as_tuples(betweenness(star).where("betweenness > 0")) == [(0, pytest.approx(0.25, abs=0.01))]
 
 
 @pytest.mark.parametrize("seed", [1, 12, 16])
@@ -131,7 +131,8 @@ def test_a_graph_query_leaves_only_its_result_in_scratch(spark, small_dir):
 
 def test_two_hop_counts_are_exact_with_two_hundred_hubs(spark):
     draw = random.Random(11)
-    links = {(hub, spoke)[::way] for hub in range(200) for way in (1, -1) for spoke in draw.sample(range(200, 3000), 420)}
+    hubs, spokes = range(200), range(200, 3000)
+    links = {(hub, spoke)[::way] for hub in hubs for way in (1, -1) for spoke in draw.sample(spokes, 420)}
     assert 420**2 > len(links)
     graph = brute_force.successors(links)
     wanted = [(v, len(out), len(set().union(*map(graph.get, out)) - out - {v})) for v, out in graph.items()]
