@@ -75,7 +75,7 @@ def _settle(best: Snapshot, graph: DataFrame, hubs: HotKeys, total: int, toleran
 
 
 def _survey(nodes: DataFrame, graph: DataFrame, hubs: HotKeys, total: int) -> Snapshot:
-    """The modularity of a division, and each vertex's best move: its ``gain``, and its ``wish``, or null to be alone."""
+    """The modularity of a division, and each vertex's best move: its ``gain`` and ``wish``, null for alone."""
     offers = lookup(graph, nodes.selectExpr("id AS src", "label"), "src", hot=hubs).selectExpr(
         "dst AS id", "label", "if(src = dst, 0, weight) AS weight", "if(src = dst, weight, 0) AS loops"
     )

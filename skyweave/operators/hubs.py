@@ -11,6 +11,6 @@ from pyspark.sql import functions as F
 
 
 def hub_set(hub: str) -> list[Column]:
-    """Aggregates: the sorted ``hubs`` in a bigint column that is null for other groups, and a ``hub_set`` to key them."""
+    """Aggregates: the sorted ``hubs`` in a column that is null for other groups, and their key, ``hub_set``."""
     hubs = F.sort_array(F.collect_list(hub))
     return [hubs.alias("hubs"), F.unhex(F.md5(hubs.cast("string"))).alias("hub_set")]

@@ -1,7 +1,7 @@
 """CSV in and out: comma-separated UTF-8 with doubled quotes, where a backslash is an ordinary character.
 
-By default one record is one line, which keeps files splittable. With ``multi_line`` a quoted field may hold line breaks,
-and each file is read by one task. A path may be a file or a folder of part files.
+By default one record is one line, which keeps files splittable. With ``multi_line`` a quoted field may hold line
+breaks, and each file is read by one task. A path may be a file or a folder of part files.
 """
 
 from collections.abc import Sequence

@@ -74,7 +74,7 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
 
 
 def frees_scratch(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Have a job store its result and then remove all other snapshots that it made. Nothing else may hold on to them."""
+    """Have a job store its result and then remove its other snapshots. Nothing else may hold on to those."""
 
     @wraps(job)
     def run(*args: Arguments.args, **options: Arguments.kwargs) -> DataFrame:

@@ -126,7 +126,7 @@ def stored_frames(monkeypatch):
 
 
 def join_loads(plan):
-    """For every shuffled join in a physical plan, its description and the rows that each of its tasks reads and makes."""
+    """Every shuffled join of a physical plan, with the rows that each of its tasks reads and makes."""
     children = [plan.children().apply(i) for i in range(plan.children().size())]
     if plan.nodeName() == "SortMergeJoin":
         sides = [[part.size() for part in node.execute().toJavaRDD().glom().collect()] for node in (plan, *children)]
