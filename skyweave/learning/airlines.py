@@ -86,7 +86,8 @@ def _area_pulls(by_area: DataFrame, popularity: DataFrame, pair_count: int) -> D
     airline with one airport each in many countries is expected to enter yet another.
     """
     sizes = popularity.groupBy("area").agg(F.sum("airlines").alias("area_total"), F.count("*").alias("area_size"))
-    presence = lookup(count_by(by_area, ["airline_id", "area"], "own"), with_true_size(sizes), "area")
+    own = count_by(by_area, ["airline_id", "area"], "own")
+    presence = lookup(own, with_true_size(sizes), "area", hot=HotKeys(by_area, "area"))
     is_country = F.col("area") != _WORLD
     countries = F.count_if(is_country).over(Window.partitionBy("airline_id"))
     anywhere = (_WORLD_WEIGHT + _DISCOUNT * countries) / max(pair_count, 1)

@@ -29,7 +29,8 @@ _MAX_REMAINING_GAIN = 0.01
 def predict_airport_country(network: Network) -> DataFrame:
     """A nearest-neighbour classifier: borders have any shape, and the closest airport traces them best."""
     places = views.placed(network.airports, "iso_code")
-    flagged = flag_known(places, "iso_code", network.countries.select("iso_code"), "labelled")
+    codes = network.countries.select("iso_code")
+    flagged = flag_known(places, "iso_code", codes, "labelled", HotKeys(places, "iso_code"))
     training, asked = split_rows(materialize(flagged), F.col("labelled") & ~held_out("airport_id"))
     neighbours = materialize(asked.join(nearest_point(asked, training, "airport_id"), "airport_id"))
     answers = training.selectExpr("airport_id AS nearest_airport_id", "iso_code AS predicted_iso_code")

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.functions.geo import EARTH_RADIUS_KM, km_to, unit_vector
-from skyweave.operators.joins import fan_out, in_role, lookup
+from skyweave.operators.joins import fan_out, in_role, is_small, lookup
 from skyweave.operators.rows import keep_first
 from skyweave.operators.skew import HotKeys
-from skyweave.storage.scratch import materialize, snapshot
+from skyweave.storage.scratch import frees_scratch, materialize, snapshot
 
 _AXES = ("x", "y", "z")
 _POSITION = ("latitude", "longitude")
@@ -56,6 +56,7 @@ def pairs_within(points: DataFrame, id_column: str, keys: list[str], km: float)
     )
 
 
+@frees_scratch
 def nearest_point(points: DataFrame, targets: DataFrame, id_column: str) -> DataFrame:
     """Each point's id with ``nearest_<id>`` and ``distance_km`` of the closest target; ties to the smallest id.
 
@@ -69,13 +70,11 @@ def nearest_point(points: DataFrame, targets: DataFrame, id_column: str) -> Data
     depth = min((tree.metrics["crowded"] or 0) + 1, _LEVELS)
 
     own_cells = _in_own_cells(_on_grid(points.select(id_column, *_POSITION))).drop("code", "entry")
-    crowds = HotKeys(own_cells, "cell")
-    search = _start_search(own_cells, tree.rows, crowds)
+    search = _start_search(own_cells, tree.rows)
     for level in range(1, depth + 1):
-        search = _descend(search, id_column, tree.rows, level, crowds)
+        search = _descend(search, id_column, tree.rows, level)
     leaves = in_role(sites, "nearest").withColumn("entry", _cell_at(depth, "nearest_code"))
-    candidates = lookup(search, leaves, "entry", hot=crowds)
-    found = candidates.select(id_column, nearest_id, km_to("nearest").alias("distance_km"))
+    found = _enter(search, leaves).select(id_column, nearest_id, km_to("nearest").alias("distance_km"))
     return points.select(id_column).join(keep_first(found, [id_column], ["distance_km", nearest_id]), id_column, "left")
 
 
@@ -137,25 +136,28 @@ def _with_reach(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _start_search(own_cells: DataFrame, tree: DataFrame, crowds: HotKeys) -> DataFrame:
+def _start_search(own_cells: DataFrame, tree: DataFrame) -> DataFrame:
     """Start each point at every top cell, with a ``bound`` within which it is sure to find a site."""
     corners = range(0, 1 << _AXIS_BITS, 1 << (_AXIS_BITS - _LEVEL_BITS))
     top_cells = ", ".join(f"{_pack(*corner)}L" for corner in product(corners, repeat=len(_AXES)))
     return (
-        _with_reach(lookup(own_cells, tree, ["cell", "level"], "left", crowds))
+        _with_reach(lookup(own_cells, tree, ["cell", "level"], "left", HotKeys(own_cells, "cell")))
         .groupBy(*own_cells.drop("cell", "level").columns)
         .agg(F.coalesce(F.min("greatest_reach"), F.lit(math.inf)).alias("bound"))
         .withColumn("entry", F.expr(f"explode(array({top_cells}))"))
     )
 
 
-def _descend(search: DataFrame, id_column: str, tree: DataFrame, level: int, crowds: HotKeys) -> DataFrame:
+def _enter(search: DataFrame, contents: DataFrame) -> DataFrame:
+    """Join each search to what its ``entry`` holds. Cells draw points from afar, so visits say which are hot."""
+    visits = search if is_small(contents) else materialize(search)
+    return lookup(visits, contents, "entry", hot=HotKeys(visits, "entry"))
+
+
+def _descend(search: DataFrame, id_column: str, tree: DataFrame, level: int) -> DataFrame:
     """Open the cells of ``level`` that each point may enter, tighten its bound by them and keep those within it."""
     cells = tree.where(F.col("level") == level)
-    if level <= _BROADCAST_LEVELS:
-        opened = search.join(F.broadcast(cells), "entry")
-    else:
-        opened = lookup(search, cells, "entry", hot=crowds)
+    opened = search.join(F.broadcast(cells), "entry") if level <= _BROADCAST_LEVELS else _enter(search, cells)
     tightest = F.least("bound", F.min("greatest_reach").over(Window.partitionBy(id_column)))
     return (
         _with_reach(opened)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,17 @@ from skyweave import Network, Release
 from skyweave.analytics import competition, saved, views
 from skyweave.analytics import queries as analytics
 from skyweave.cleaning import queries as cleaning
+from skyweave.cleaning.repairs import recover_airport_ids
 from skyweave.cleaning.routes import kept_routes, valid_lines
 from skyweave.graph import paths, two_hop
+from skyweave.learning.airlines import recommend_airports
+from skyweave.learning.airports import predict_airport_country
 from skyweave.operators.joins import fan_out, lookup
 from skyweave.operators.rows import count_by
+from skyweave.operators.similarity import join_within_edits
 from skyweave.operators.skew import HotKeys
 from skyweave.operators.spatial import pairs_within
+from skyweave.quality.constraints import load_rule_violations
 from skyweave.storage import scratch
 from tests.builders import edges_of, settings, write_folder, write_part
 from tests.comparing import as_tuples, assert_same_rows, executed_plan
@@ -166,8 +172,50 @@ def namesakes_in_one_place(spark, hub_dir):
     return pairs_within(points, "id", ["name"], 1)
 
 
+def advice_for_airlines_of_one_country(spark, hub_dir):
+    ids = spark.range(10_000)
+    routes = ids.selectExpr("id AS airline_id", "0L AS source_airport_id", "id AS destination_airport_id")
+    airports = ids.selectExpr("id AS airport_id", "'AA' AS iso_code")
+    return recommend_airports(Network.of(airlines=ids.toDF("airline_id"), airports=airports, routes=routes))
+
+
+def countries_from_one_neighbour(spark, hub_dir):
+    place = "id % 100 / 2 AS latitude", "id DIV 100 / 2 AS longitude"
+    airports = spark.range(10_000).selectExpr("id AS airport_id", "if(id < 5, 'AA', NULL) AS iso_code", *place)
+    countries = Network.from_parquet(spark, hub_dir).countries
+    return predict_airport_country(Network.of(airports=airports, countries=countries))
+
+
+def ids_recovered_from_one_code(spark, hub_dir):
+    owners = [(n, str(n)) for n in range(1, 100)]
+    lines = [(n, "", "1", "HUB", "1" if n % 2 else "", f"D{n % 3 * n}", str(1 + n % 99)) for n in range(30_000)]
+    folder = write_folder(Path(hub_dir, "codes"), raw_airlines=owners, raw_airports=owners, raw_routes=lines)
+    return recover_airport_ids(Release.from_parquet(spark, folder))
+
+
+def names_with_one_beginning(spark, hub_dir):
+    names = spark.range(3000).selectExpr("concat('republic of ', left(md5(string(id)), 6)) AS name")
+    return join_within_edits(names, "name", names.where("name LIKE '%00'").toDF("known"), "known", 2, "edits")
+
+
+def load_rules_at_one_hub(spark, hub_dir):
+    return load_rule_violations(Network.from_parquet(spark, hub_dir))
+
+
 @pytest.mark.parametrize(
-    "build", [saved_question, rivals_of_one_giant, reach_through_one_hub, triangles_at_one_hub, namesakes_in_one_place]
+    "build",
+    [
+        saved_question,
+        rivals_of_one_giant,
+        reach_through_one_hub,
+        triangles_at_one_hub,
+        namesakes_in_one_place,
+        advice_for_airlines_of_one_country,
+        countries_from_one_neighbour,
+        ids_recovered_from_one_code,
+        names_with_one_beginning,
+        load_rules_at_one_hub,
+    ],
 )
 def test_no_task_gets_a_tenth_of_any_large_join(spark, hub_dir, stored_frames, build):
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
