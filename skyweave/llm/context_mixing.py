@@ -2,38 +2,43 @@
 
 A byte is coded as two nibbles of four bits. For each predictor and nibble, the context hashes to a bucket of sixteen
 counts, from which the log-odds of all four bits follow. A gate picks the set of weights that mixes the predictors, and
-an adaptive map refines the confidence of the mixture. The weights go on learning within each text, from what has been
-scored already, so the result is a true probability that depends on no other text.
+an adaptive map refines the confidence of the mixture. Within each text the weights go on learning, and one predictor
+recalls what the text has said before. Both use only what has been scored already, so the result is a true probability
+that depends on no other text.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from skyweave.llm.numerics import scramble
-from skyweave.llm.texts import SPACE, buffers, enclosed
+from skyweave.llm.numerics import GOLDEN_MULTIPLIER, scramble
+from skyweave.llm.texts import SPACE, buffers, enclosed, owners
 
-# The bytes of history that each predictor sees. One more sees the current word, as far as eight bytes back.
-ORDERS = (2, 4, 5)
-PREDICTORS = len(ORDERS) + 1
+# The bytes of history that each predictor sees. Another sees two bytes and what its own text recalls, and the last one
+# the current word, as far as eight bytes back.
+ORDERS = (4, 6)
+PREDICTORS = len(ORDERS) + 2
 
 _END = "\n"
 _HISTORY = 8
 _SHIFTS = np.array([64 - 8 * order for order in ORDERS], np.uint64)[:, None]
 _MULTIPLIERS = scramble(np.arange(1, PREDICTORS + 1, dtype=np.uint64))[:, None] | 1
-_PSEUDO_COUNT = 0.15
+_PSEUDO_COUNT = 0.05
 _FAMILIAR_COUNT = 100
 _STEPS_PER_LOGIT = 16
 _GATES = 2
 _CONFIDENCE_LEVELS = 16
 _MAX_LOGIT = 15.99
-_MIXER_RATE = 3e-4
+_MIXER_RATE = 1e-3
 _REFINER_RATE = 3e-4
 _BLOCK_BYTES = 256
 _TEXTS_AT_ONCE = 24
 _COUNTED_AT_ONCE = 8192
+_RECALLED_AT_ONCE = 16_384
+_FULL_TRUST = 5 << 8
 
 
 class Stream(NamedTuple):
@@ -42,6 +47,7 @@ class Stream(NamedTuple):
     data: np.ndarray
     history: np.ndarray  # the eight bytes before each place, the latest highest
     word_shift: np.ndarray  # the bits of that history that lie before the current word and its leading space
+    recalled: np.ndarray  # see ``recall``
     starts: np.ndarray
     ends: np.ndarray
 
@@ -54,7 +60,8 @@ class Stream(NamedTuple):
         for back in range(1, _HISTORY):
             in_word &= padded[_HISTORY - back : -back] != SPACE
             word_shift -= in_word * np.uint8(8)
-        return cls(padded[_HISTORY:], history, word_shift, bounds[:-1], bounds[1:] - _HISTORY)
+        data = padded[_HISTORY:]
+        return cls(data, history, word_shift, recall(data, history, bounds), bounds[:-1], bounds[1:] - _HISTORY)
 
     def places(self) -> np.ndarray:
         """Every place of every text, in order."""
@@ -64,16 +71,52 @@ class Stream(NamedTuple):
 
     def slots(self, places: np.ndarray, table_bits: int) -> np.ndarray:
         """For rows of places, the counter of the true nibble, by row, nibble, predictor and place."""
-        history = self.history[places]
+        history, recalled = self.history[places], self.recalled[places]
         buckets = np.empty((len(places), PREDICTORS, places.shape[1]), np.uint64)
-        np.right_shift(history[:, None], _SHIFTS, out=buckets[:, :-1])
+        np.right_shift(history[:, None], _SHIFTS, out=buckets[:, :-2])
         np.right_shift(history, self.word_shift[places], out=buckets[:, -1])
+        # All long repeats share one context, which counts how a byte differs from the recalled one, whatever it is.
+        repeating = recalled >= _FULL_TRUST
+        buckets[:, -2] = np.where(repeating, _FULL_TRUST, history >> 48 << 16 | recalled)
+        byte = np.repeat(self.data[places][:, None], PREDICTORS, axis=1)
+        byte[:, -2] ^= recalled.astype(np.uint8) * repeating
         buckets *= _MULTIPLIERS
         buckets >>= 64 - table_bits
         buckets <<= 4
         # The high nibble picks one of sixteen neighbouring buckets for the low one.
-        byte = self.data[places].astype(np.int64)
-        return buckets.view(np.int64)[:, None] ^ np.stack([byte >> 4, byte + 16], axis=1)[:, :, None]
+        return buckets.view(np.int64)[:, None] ^ np.stack([byte >> 4, byte + np.int16(16)], axis=1)
+
+
+def recall(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place, the byte that last followed its history in the same text, plus 256 times the trust in it.
+
+    The trust is 1, and one more for each of the last 1, 2, 4 and 8 bytes that were all recalled rightly. A history that
+    is new to its text gives 0.
+    """
+    cuts = np.unique([*np.searchsorted(bounds, range(0, bounds[-1], _RECALLED_AT_ONCE)), len(bounds) - 1])
+    runs = (bounds[first : last + 1] for first, last in pairwise(cuts))
+    return np.concatenate([_recall_run(data[run[0] : run[-1]], history[run[0] : run[-1]], run) for run in runs])
+
+
+def _recall_run(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    # Sorting a hash of text and history above the place puts each place right after its latest forerunner.
+    place_mask = np.uint64((1 << len(data).bit_length()) - 1)
+    keys = owners(bounds)[: len(data)].view(np.uint64)
+    keys += history
+    keys *= GOLDEN_MULTIPLIER
+    keys &= ~place_mask
+    keys |= np.arange(len(data), dtype=np.uint32)
+    keys.sort()
+    alike = np.flatnonzero(keys[:-1] ^ keys[1:] <= place_mask)
+    earlier, later = ((keys[at] & place_mask).view(np.int64) for at in (alike, alike + 1))
+    recalled = np.zeros(len(data), np.uint16)
+    recalled[later] = (data[earlier] + np.uint16(256)) * (history[earlier] == history[later])
+
+    right, trust = np.roll(recalled == data + np.uint16(256), 1), np.zeros(len(data), np.uint16)
+    for further in (0, 1, 2, 4):
+        right &= np.roll(right, further)
+        trust += right
+    return recalled + (trust << 8) * (recalled > 0)
 
 
 def slot_count(table_bits: int) -> int:
@@ -129,7 +172,7 @@ class Mixer:
             slots = stream.slots(places[None, start : start + _BLOCK_BYTES], table_bits)
             # Learning slows to a halt, so that the last texts do not have the last word.
             pace = 1 - start / len(places)
-            logits = _mix_and_learn(predictions.take(slots), weights, 3 * pace * _MIXER_RATE).ravel()
+            logits = _mix_and_learn(predictions.take(slots), weights, pace * _MIXER_RATE).ravel()
             levels = np.abs(logits).astype(np.intp)
             slopes = logits / (1 + np.exp(logits * gains[levels]))
             gains += pace * _REFINER_RATE * np.bincount(levels, slopes, _CONFIDENCE_LEVELS)
@@ -148,7 +191,8 @@ class Mixer:
                 slots = stream.slots(np.minimum(places, stream.ends[texts, None] - 1), table_bits)
                 logits = _mix_and_learn(predictions.take(slots), weights[: len(texts)], _MIXER_RATE)
                 logits *= self.gains.take(np.abs(logits).astype(np.intp))
-                losses = np.log(1 + np.exp(-logits)).sum(axis=1)
+                odds = 1 + np.exp(-logits)
+                losses = np.log(odds[:, 0] * odds[:, 1])
                 inside = np.arange(4 * _BLOCK_BYTES) < 4 * (lengths[texts, None] - done)
                 nats[texts] += (losses * inside).sum(axis=1)
         return nats / np.log(2)
