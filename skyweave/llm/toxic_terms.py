@@ -21,6 +21,7 @@ _STEM_LENGTHS = range(3, 9)
 _FORMS_OF_A_STEM = 3
 _DEVIATIONS = 2.5
 _MIN_ODDS_RATIO = 6
+_LAST_RESORT_ODDS_RATIO = 3
 _FULL_WEIGHT_ODDS_RATIO = 200
 _NOMINATIONS_PER_TEXT = 3
 
@@ -43,20 +44,23 @@ def learn_terms(examples: DataFrame, words: DataFrame, max_terms: int) -> dict[s
 
     A candidate is surely far more frequent in toxic texts than in clean ones. That also holds for the rare words of a
     toxic text that was copied many times, so each toxic text nominates only its strongest candidates, and a term needs
-    two nominations.
+    two nominations. A text that no candidate explains may nominate one stem on weaker evidence, which is all that a
+    language with few labels can offer.
     """
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     usual_odds = ((all_toxic or 0) + 1) / ((all_clean or 0) + 10)
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("forms")
     terms = _with_terms(words).groupBy("term").agg(*sums).withColumn("odds", _lowest_odds("toxic", "clean"))
-    varied = ~F.col("term").endswith(STEM_MARK) | (F.col("forms") >= _FORMS_OF_A_STEM)
-    strong = terms.where(varied & (F.col("odds") >= _MIN_ODDS_RATIO * usual_odds))
-    candidates = F.broadcast(top(strong, [F.desc("odds"), "term"], max_terms))
+    sure_odds = _MIN_ODDS_RATIO * usual_odds
+    likely_stem = (F.col("forms") >= _FORMS_OF_A_STEM) & (F.col("odds") >= _LAST_RESORT_ODDS_RATIO * usual_odds)
+    likely = terms.where(F.when(F.col("term").endswith(STEM_MARK), likely_stem).otherwise(F.col("odds") >= sure_odds))
+    candidates = F.broadcast(top(likely, [F.desc("odds"), "term"], max_terms))
 
     sightings = _with_terms(_words(examples.where("toxic")).drop("toxic")).join(candidates, "term")
     strongest = F.max(F.struct("odds", F.length("term"), "term", "toxic", "clean")).alias("best")
     explained = sightings.groupBy("example", "word").agg(strongest)
-    nominated = top_per_group(explained, ["example"], [F.desc("best")], _NOMINATIONS_PER_TEXT, "rank")
+    ranked = top_per_group(explained, ["example"], [F.desc("best")], _NOMINATIONS_PER_TEXT, "rank")
+    nominated = ranked.where((F.col("rank") == 1) | (F.col("best.odds") >= sure_odds))
     votes = nominated.groupBy("best.term", "best.toxic", "best.clean").agg(F.count_distinct("example").alias("votes"))
 
     counts = {term: (toxic, clean) for term, toxic, clean, _ in votes.where("votes >= 2").collect()}
