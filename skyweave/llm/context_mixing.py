@@ -1,14 +1,14 @@
 """A byte-level language model: bit predictors on hashed contexts, mixed in the logistic domain (Mahoney, 2005).
 
-A byte is coded as two nibbles of four bits. For each predictor and nibble, the context hashes to a bucket of sixteen
-counts, from which the log-odds of all four bits follow. A gate picks the set of weights that mixes the predictors, and
-an adaptive map refines the confidence of the mixture. Within each text the weights go on learning, and one predictor
-recalls what the text has said before. Both use only what has been scored already, so the result is a true probability
-that depends on no other text.
+A byte is spelled in nibbles of four bits, a frequent one in a single nibble. For each predictor and nibble, the context
+hashes to a bucket of sixteen counts, from which the log-odds of all four bits follow. A gate picks the set of weights
+that mixes the predictors, and an adaptive map refines the confidence of the mixture. Within each text the weights go on
+learning, and one predictor recalls what the text has said before. Both use only what has been scored already, so the
+result is a true probability that depends on no other text.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +26,25 @@ _END = "\n"
 _HISTORY = 8
 _SHIFTS = np.array([64 - 8 * order for order in ORDERS], np.uint64)[:, None]
 _MULTIPLIERS = scramble(np.arange(1, PREDICTORS + 1, dtype=np.uint64))[:, None] | 1
+# How many bytes are spelled in one, two, three and four nibbles. These numbers leave no spelling unused.
+_BYTES_BY_NIBBLES = (14, 31, 3, 208)
+_NO_NIBBLE = 0xFFFF
+_BUCKET_BYTES = 64
 _PSEUDO_COUNT = 0.05
 _FAMILIAR_COUNT = 100
 _STEPS_PER_LOGIT = 16
 _GATES = 2
 _CONFIDENCE_LEVELS = 16
-_MAX_LOGIT = 15.99
+# Mixed log-odds are rounded to a grid that is symmetric about 0, so that errors and code lengths can be looked up.
+_MARKS_PER_LOGIT = 64
+_MIDDLE_MARK = _CONFIDENCE_LEVELS * _MARKS_PER_LOGIT - 1
+_LOGITS = np.arange(-_MIDDLE_MARK, _MIDDLE_MARK + 1) / _MARKS_PER_LOGIT
+_LEVELS = np.abs(_LOGITS).astype(np.intp)
+_ERRORS = (1 / (1 + np.exp(_LOGITS))).astype(np.float32)
 _MIXER_RATE = 1e-3
 _REFINER_RATE = 3e-4
-_BLOCK_BYTES = 256
-_TEXTS_AT_ONCE = 24
+_BLOCK_NIBBLES = 320
+_TEXTS_AT_ONCE = 40
 _COUNTED_AT_ONCE = 8192
 _RECALLED_AT_ONCE = 16_384
 _FULL_TRUST = 5 << 8
@@ -55,7 +64,7 @@ class Stream(NamedTuple):
     def of(cls, texts: pa.Array) -> "Stream":
         """Lay out texts without line breaks. Each starts from a blank history and is ended by a line break."""
         padded, bounds = buffers(enclosed(texts, " " * _HISTORY, _END))
-        history = np.ndarray(len(padded) - _HISTORY, "<u8", padded, strides=(1,))
+        history = np.ndarray(len(padded) - _HISTORY, "<u8", padded, strides=(1,)).copy()
         in_word, word_shift = np.ones(len(history), bool), np.full(len(history), 56, np.uint8)
         for back in range(1, _HISTORY):
             in_word &= padded[_HISTORY - back : -back] != SPACE
@@ -63,28 +72,70 @@ class Stream(NamedTuple):
         data = padded[_HISTORY:]
         return cls(data, history, word_shift, recall(data, history, bounds), bounds[:-1], bounds[1:] - _HISTORY)
 
-    def places(self) -> np.ndarray:
-        """Every place of every text, in order."""
-        inside = np.ones(len(self.data), bool)
-        inside[(self.ends[:-1, None] + np.arange(_HISTORY)).ravel()] = False
-        return np.flatnonzero(inside)
-
-    def slots(self, places: np.ndarray, table_bits: int) -> np.ndarray:
-        """For rows of places, the counter of the true nibble, by row, nibble, predictor and place."""
-        history, recalled = self.history[places], self.recalled[places]
-        buckets = np.empty((len(places), PREDICTORS, places.shape[1]), np.uint64)
-        np.right_shift(history[:, None], _SHIFTS, out=buckets[:, :-2])
-        np.right_shift(history, self.word_shift[places], out=buckets[:, -1])
-        # All long repeats share one context, which counts how a byte differs from the recalled one, whatever it is.
-        repeating = recalled >= _FULL_TRUST
-        buckets[:, -2] = np.where(repeating, _FULL_TRUST, history >> 48 << 16 | recalled)
-        byte = np.repeat(self.data[places][:, None], PREDICTORS, axis=1)
-        byte[:, -2] ^= recalled.astype(np.uint8) * repeating
-        buckets *= _MULTIPLIERS
-        buckets >>= 64 - table_bits
-        buckets <<= 4
-        # The high nibble picks one of sixteen neighbouring buckets for the low one.
-        return buckets.view(np.int64)[:, None] ^ np.stack([byte >> 4, byte + np.int16(16)], axis=1)
+    def gaps(self) -> np.ndarray:
+        """The places between texts, which only give the next one its blank history."""
+        return (self.ends[:-1, None] + np.arange(_HISTORY)).ravel()
+
+
+@dataclass(frozen=True)
+class Contexts:
+    """Where nibbles are counted: ``2**table_bits`` buckets that all predictors share, and the spelling of each byte.
+
+    A spelling lists, for each nibble, its value plus sixteen times a number that stands for the nibbles before it. That
+    number picks one of the buckets near the context's own.
+    """
+
+    table_bits: int
+    spellings: np.ndarray
+
+    @classmethod
+    def of(cls, table_bits: int, byte_counts: np.ndarray) -> "Contexts":
+        """Give the most frequent bytes the shortest spellings, as a complete prefix code."""
+        spelled, prefixes, numbers = [], [()], count()
+        for size in _BYTES_BY_NIBBLES:
+            longer = [(*prefix, 16 * number + last) for prefix, number in zip(prefixes, numbers) for last in range(16)]
+            spelled, prefixes = spelled + longer[:size], longer[size:]
+        spellings = np.full((256, len(_BYTES_BY_NIBBLES)), _NO_NIBBLE, np.uint16)
+        for byte, spelling in zip(np.argsort(-byte_counts, kind="stable"), spelled, strict=True):
+            spellings[byte, : len(spelling)] = spelling
+        return cls(table_bits, spellings)
+
+    @property
+    def size(self) -> int:
+        """The number of counters."""
+        return 16 << self.table_bits
+
+    def nibbles(self, stream: Stream) -> np.ndarray:
+        """Every nibble of every text in order, as four times its byte's place plus its number in that byte."""
+        present = (self.spellings != _NO_NIBBLE).view(np.uint32).take(stream.data)
+        present[stream.gaps()] = 0
+        return np.flatnonzero(present.view(bool))
+
+    def slots(self, stream: Stream, nibbles: np.ndarray) -> np.ndarray:
+        """For rows of nibbles, the counter of each one's true value, by row, predictor and nibble."""
+        places, numbers = nibbles >> 2, nibbles.astype(np.uint16) & 3
+        history, recalled = stream.history.take(places), stream.recalled.take(places)
+        true = self.spellings.take(stream.data.take(places).astype(np.uint16) << 2 | numbers)
+        differing = true ^ self.spellings.take((recalled & 255) << 2 | numbers)
+        # All long repeats share the first bucket, which counts how a nibble differs from the recalled one.
+        repeating = (recalled >= _FULL_TRUST) & (differing < 16)
+        slots = np.empty((len(nibbles), PREDICTORS, nibbles.shape[1]), np.uint64)
+        np.right_shift(history[:, None], _SHIFTS, out=slots[:, :-2])
+        np.right_shift(history, stream.word_shift.take(places), out=slots[:, -1])
+        slots[:, -2] = history >> 48 << 16 | recalled
+        slots *= _MULTIPLIERS
+        slots >>= 64 - self.table_bits
+        slots <<= 4
+        slots ^= true.astype(np.uint64)[:, None]
+        np.copyto(slots[:, -2], differing, where=repeating)
+        return slots.view(np.int64)
+
+    def count(self, counts: np.ndarray, stream: Stream, step: int = 1) -> None:
+        """Add ``step`` to the counter of every nibble of a stream, in each of its contexts."""
+        nibbles = self.nibbles(stream)
+        for start in range(0, len(nibbles), _COUNTED_AT_ONCE):
+            slots = self.slots(stream, nibbles[None, start : start + _COUNTED_AT_ONCE])
+            np.add.at(counts, slots.ravel(), counts.dtype.type(step))
 
 
 def recall(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -99,37 +150,43 @@ def recall(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndar
 
 
 def _recall_run(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    hashes = owners(bounds)[: len(data)].view(np.uint64)
+    hashes += history
+    hashes *= GOLDEN_MULTIPLIER
     # Sorting a hash of text and history above the place puts each place right after its latest forerunner.
-    place_mask = np.uint64((1 << len(data).bit_length()) - 1)
-    keys = owners(bounds)[: len(data)].view(np.uint64)
-    keys += history
-    keys *= GOLDEN_MULTIPLIER
-    keys &= ~place_mask
-    keys |= np.arange(len(data), dtype=np.uint32)
+    places, place_mask = _possible_repeats(hashes), np.uint64((1 << len(data).bit_length()) - 1)
+    keys = hashes.take(places) & ~place_mask | places.view(np.uint64)
     keys.sort()
     alike = np.flatnonzero(keys[:-1] ^ keys[1:] <= place_mask)
     earlier, later = ((keys[at] & place_mask).view(np.int64) for at in (alike, alike + 1))
     recalled = np.zeros(len(data), np.uint16)
     recalled[later] = (data[earlier] + np.uint16(256)) * (history[earlier] == history[later])
 
-    right, trust = np.roll(recalled == data + np.uint16(256), 1), np.zeros(len(data), np.uint16)
-    for further in (0, 1, 2, 4):
-        right &= np.roll(right, further)
+    right = np.concatenate([[False], recalled == data + np.uint16(256)])[:-1]
+    trust = right.astype(np.uint8)
+    for further in (1, 2, 4):
+        right[further:] &= right[:-further]
         trust += right
-    return recalled + (trust << 8) * (recalled > 0)
+    trust *= recalled > 0
+    return recalled + (trust.astype(np.uint16) << 8)
 
 
-def slot_count(table_bits: int) -> int:
-    """The counters in the ``2**table_bits`` buckets that all predictors share."""
-    return 16 << table_bits
+def _possible_repeats(hashes: np.ndarray) -> np.ndarray:
+    """Where a hash shares its leading bits with another. Most do not, and so need not be sorted."""
+    bits = len(hashes).bit_length() + 2
+    cells, places = (hashes >> (64 - bits)).view(np.int64), np.arange(len(hashes), dtype=np.uint32)
+    holder_of = np.empty(1 << bits, np.uint32)
+    holder_of[cells] = places
+    holders = holder_of.take(cells)
+    shared = holders != places
+    shared[holders.compress(shared)] = True
+    return np.flatnonzero(shared)
 
 
-def count_nibbles(counts: np.ndarray, stream: Stream, table_bits: int, step: int = 1) -> None:
-    """Add ``step`` to the counter of every nibble of a stream, in each of its contexts."""
-    places = stream.places()
-    for start in range(0, len(places), _COUNTED_AT_ONCE):
-        slots = stream.slots(places[None, start : start + _COUNTED_AT_ONCE], table_bits)
-        np.add.at(counts, slots.ravel(), counts.dtype.type(step))
+def aligned_table(size: int) -> np.ndarray:
+    """Zeroed 32-bit entries that start at a cache line, so that reading a bucket costs one line and not two."""
+    roomy = np.zeros(size + _BUCKET_BYTES, np.uint32)
+    return roomy[-roomy.ctypes.data % _BUCKET_BYTES // roomy.itemsize :][:size]
 
 
 def bit_predictions(counts: np.ndarray) -> np.ndarray:
@@ -154,7 +211,7 @@ def bit_predictions(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Mixer:
-    """Weights by nibble, gate and predictor, and the gain that refines each level of confidence."""
+    """Weights by gate and predictor, and the gain that refines each level of confidence."""
 
     weights: np.ndarray
     gains: np.ndarray
@@ -162,52 +219,62 @@ class Mixer:
     @classmethod
     def untrained(cls) -> "Mixer":
         """The plain average of all predictors."""
-        weights = np.full((2, _GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
+        weights = np.full((_GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
         return cls(weights, np.ones(_CONFIDENCE_LEVELS, np.float32))
 
-    def trained(self, stream: Stream, predictions: np.ndarray, table_bits: int) -> "Mixer":
+    def trained(self, stream: Stream, predictions: np.ndarray, contexts: Contexts) -> "Mixer":
         """The mixer after one online pass over texts that ``predictions`` has not counted."""
-        weights, gains, places = self.weights[None].copy(), self.gains.copy(), stream.places()
-        for start in range(0, len(places), _BLOCK_BYTES):
-            slots = stream.slots(places[None, start : start + _BLOCK_BYTES], table_bits)
+        weights, gains, nibbles = self.weights[None].copy(), self.gains.copy(), contexts.nibbles(stream)
+        for start in range(0, len(nibbles), _BLOCK_NIBBLES):
+            slots = contexts.slots(stream, nibbles[None, start : start + _BLOCK_NIBBLES])
             # Learning slows to a halt, so that the last texts do not have the last word.
-            pace = 1 - start / len(places)
-            logits = _mix_and_learn(predictions.take(slots), weights, pace * _MIXER_RATE).ravel()
-            levels = np.abs(logits).astype(np.intp)
+            pace = 1 - start / len(nibbles)
+            marks = _mix_and_learn(predictions.take(slots), weights, pace * _MIXER_RATE).ravel()
+            logits, levels = _LOGITS.take(marks, mode="clip"), _LEVELS.take(marks, mode="clip")
             slopes = logits / (1 + np.exp(logits * gains[levels]))
             gains += pace * _REFINER_RATE * np.bincount(levels, slopes, _CONFIDENCE_LEVELS)
         return Mixer(weights[0], gains)
 
-    def bits(self, stream: Stream, predictions: np.ndarray, table_bits: int) -> np.ndarray:
+    def bits(self, stream: Stream, predictions: np.ndarray, contexts: Contexts) -> np.ndarray:
         """The code length of each text and its end. Texts of similar length advance together, a block at a time."""
-        lengths = stream.ends - stream.starts
+        nibbles = contexts.nibbles(stream)
+        starts, ends = nibbles.searchsorted([4 * stream.starts, 4 * stream.ends])
+        lengths = ends - starts
         order, nats = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
+        costs = np.logaddexp(0, -_LOGITS * self.gains[_LEVELS]).astype(np.float32)
         for first in range(0, len(order), _TEXTS_AT_ONCE):
             texts = order[first : first + _TEXTS_AT_ONCE]
             weights = np.repeat(self.weights[None], len(texts), axis=0)
-            for done in range(0, lengths[texts[0]], _BLOCK_BYTES):
+            for done in range(0, lengths[texts[0]], _BLOCK_NIBBLES):
                 texts = texts[lengths[texts] > done]
-                places = stream.starts[texts, None] + np.arange(done, done + _BLOCK_BYTES)
-                slots = stream.slots(np.minimum(places, stream.ends[texts, None] - 1), table_bits)
-                logits = _mix_and_learn(predictions.take(slots), weights[: len(texts)], _MIXER_RATE)
-                logits *= self.gains.take(np.abs(logits).astype(np.intp))
-                odds = 1 + np.exp(-logits)
-                losses = np.log(odds[:, 0] * odds[:, 1])
-                inside = np.arange(4 * _BLOCK_BYTES) < 4 * (lengths[texts, None] - done)
-                nats[texts] += (losses * inside).sum(axis=1)
+                # A text's last block runs on into the next text. That part costs nothing, and no later block follows.
+                block = nibbles.take(starts[texts, None] + np.arange(done, done + _BLOCK_NIBBLES), mode="clip")
+                inputs = predictions.take(contexts.slots(stream, block), mode="clip")
+                marks = _mix_and_learn(inputs, weights[: len(texts)], _MIXER_RATE)
+                losses, bits_left = costs.take(marks, mode="clip"), 4 * (lengths[texts] - done)
+                for row in np.flatnonzero(bits_left < losses.shape[1]):
+                    losses[row, bits_left[row] :] = 0
+                nats[texts] += losses.sum(axis=1)
         return nats / np.log(2)
 
 
 def _mix_and_learn(predictions: np.ndarray, weights: np.ndarray, rate: float) -> np.ndarray:
-    """The mixed log-odds of the true bits of a block; each row's ``weights`` then take one gradient step.
+    """The marks of the mixed log-odds of a block's true bits; each row's ``weights`` then take one gradient step.
 
-    The gate is whether the word predictor's context is familiar.
+    A mark beyond the grid stands for its nearer end. The gate is whether the word predictor's context is familiar.
     """
     inputs = predictions.view(np.int8).astype(np.float32)
-    familiar = (predictions.view(np.int8)[:, :, -1] & 1).astype(np.float32)
-    mixtures = (weights / _STEPS_PER_LOGIT) @ inputs
-    logits = (mixtures[:, :, 0] + familiar * (mixtures[:, :, 1] - mixtures[:, :, 0])).clip(-_MAX_LOGIT, _MAX_LOGIT)
-    errors = 1 / (1 + np.exp(logits))
-    gated = np.stack([errors * (1 - familiar), errors * familiar], axis=2)
-    weights += rate / _STEPS_PER_LOGIT * (gated @ inputs.swapaxes(2, 3))
-    return logits
+    familiar = (predictions.view(np.int8)[:, -1] & 1).astype(np.float32)
+    scaled = weights * (_MARKS_PER_LOGIT / _STEPS_PER_LOGIT)
+    scaled[:, 1] -= scaled[:, 0]
+    unfamiliar, gained = (scaled @ inputs).swapaxes(0, 1)
+    mixed = gained * familiar
+    mixed += unfamiliar
+    np.rint(mixed, out=mixed)
+    mixed += _MIDDLE_MARK
+    marks = mixed.astype(np.intp)
+    errors = _ERRORS.take(marks, mode="clip")
+    whole, gated = (np.vecdot(part[:, None], inputs) for part in (errors, errors * familiar))
+    weights[:, 0] += rate / _STEPS_PER_LOGIT * (whole - gated)
+    weights[:, 1] += rate / _STEPS_PER_LOGIT * gated
+    return marks

@@ -56,6 +56,12 @@ def test_held_out_toxicity_is_found_from_a_few_hundred_labels(spark, medium_dir)
     assert as_tuples(run_sql(medium_dir, sql, found=queries.document_toxicity(spark, medium_dir)))[0][0] > 0.8
 
 
+def test_context_mixing_predicts_held_out_texts_better_than_word_counts(spark, medium_dir):
+    held_out = queries.document_likelihoods(spark, medium_dir).where("held_out")
+    mixed, counted = held_out.selectExpr("sum(score)", "sum(base_score)").first()
+    assert mixed > counted
+
+
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in range(40)]
     rows = [(doc_id, *(("hidden", "bb") if hidden else ("shown", "aa"))) for doc_id, hidden in enumerate(held_out)]
