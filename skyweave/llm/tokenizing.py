@@ -1,6 +1,7 @@
 """Token ids of whole texts, several times faster than the tokenizer alone because each word is encoded only once."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import cache, lru_cache, reduce
 from pathlib import Path
@@ -10,6 +11,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyweave.llm.numerics import scramble
 from skyweave.llm.texts import bounds_of, buffers, cut
@@ -24,6 +26,8 @@ _KEY_BYTES = 24
 _IDS_PER_ENTRY = 11
 _WORDS_PER_CALL = 256
 _PROBE = "It's  a test.\n\nOf the  naïve,\u00a0 split:\n (x\ty) 12 345!? of the U.S. 中文 \u0301e. \n"
+# What the byte-level split leaves whole: a space and Latin, Greek or Cyrillic letters, on which Unicode versions agree.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x530))))}]*")
 
 # Gives the ids of all texts end to end, and the bounds of each text's ids.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -59,7 +63,7 @@ class WordwiseTokenizer:
         id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         entry = [("key", np.uint64, _KEY_BYTES // 8), ("ids", id_type, _IDS_PER_ENTRY), ("count", id_type)]
         self._cache = np.zeros(1 << _CACHE_BITS, entry)
-        self._cuts_words = True
+        self._cuts_words, self._passes_plain_words = True, _passes_plain_words(self._tokenizer)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_words = self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() == whole
 
@@ -84,7 +88,7 @@ class WordwiseTokenizer:
         remembered = _spellings(entries["ids"][np.arange(_IDS_PER_ENTRY) < counts[:, None]], counts[known])
 
         new = np.flatnonzero(~known)
-        ids, counts = self._tokenize(words.take(new).to_numpy(False).tolist())
+        ids, counts = self._tokenize(words.take(new).to_numpy(False))
         fits = (counts <= _IDS_PER_ENTRY) & (keys[new].view(np.uint8)[:, -1] < _KEY_BYTES)
         fresh = np.empty(np.count_nonzero(fits), self._cache.dtype)
         fresh["key"], fresh["count"] = keys[new[fits]], counts[fits]
@@ -93,15 +97,47 @@ class WordwiseTokenizer:
         places = np.where(known, np.cumsum(known), len(remembered) + np.cumsum(~known)) - 1
         return [remembered, _spellings(ids, counts)], places
 
-    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and how many each has."""
+        plain = np.array([self._passes_plain_words and bool(_PLAIN_WORD.fullmatch(word)) for word in words], bool)
+        counts = np.zeros(len(words), np.int64)
+        plain_ids, counts[plain] = self._merge(words[plain].tolist())
+        other_ids, counts[~plain] = self._split_and_merge(words[~plain].tolist())
+        ids, in_plain_word = np.empty(counts.sum(), TOKEN), np.repeat(plain, counts)
+        ids[in_plain_word], ids[~in_plain_word] = plain_ids, other_ids
+        return ids, counts
+
+    def _merge(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """Hand plain words straight to the merges. The steps before those would take twice as long to do nothing."""
+        merge, letters, ids, counts = self._tokenizer.model.tokenize, _byte_letters(), [], []
+        for word in words:
+            tokens = merge(word.encode().decode("latin-1").translate(letters))
+            ids += [token.id for token in tokens]
+            counts.append(len(tokens))
+        return ids, counts
+
+    def _split_and_merge(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         ids, counts = [], np.zeros(len(words), np.int64)
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += found.ids
             counts[at : at + len(some)] = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-        return np.array(ids, TOKEN), counts
+        return ids, counts
+
+
+def _passes_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer does nothing to a plain word before merging but to write its bytes as letters."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    byte_level = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    return byte_level and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
+
+
+@cache
+def _byte_letters() -> list[str]:
+    """The letter for each byte in a byte-level vocabulary: itself if printable, otherwise the next one from U+0100."""
+    alphabet, stand_ins = set(ByteLevel.alphabet()), map(chr, range(256, 512))
+    return [letter if letter in alphabet else next(stand_ins) for letter in map(chr, range(256))]
 
 
 def _spellings(ids: np.ndarray, counts: np.ndarray) -> pa.Array:

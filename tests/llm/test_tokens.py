@@ -43,6 +43,19 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(name, text, 1) for text in texts]
 
 
+def test_words_with_any_character_of_the_european_scripts_get_the_ids_of_whole_texts():
+    text = "".join(f" ka{chr(point)}to {chr(point)}" for point in range(0x600))
+    ids, _ = tokenizers_of(SHARD_TOKENIZER)[1].encode(pa.array([text]), 1)
+    assert ids.tolist() == plain_ids(SHARD_TOKENIZER, text, 1)
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    extended = Tokenizer.from_file(tokenizer_file(SHARD_TOKENIZER))
+    extended.add_tokens(["qzx"])
+    ids, _ = WordwiseTokenizer(extended.to_str()).encode(pa.array(["one aqzxb"]), 0)
+    assert ids.tolist() == [*extended.encode("one aqzxb").ids, 0]
+
+
 def test_a_tokenizer_that_must_see_whole_texts_gets_them():
     prefixing = Tokenizer.from_file(tokenizer_file(SHARD_TOKENIZER))
     prefixing.normalizer = normalizers.Prepend("#")
