@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.changes.feed import latest_changes, split_changes
+from skyweave.changes.feed import CHANGE_KINDS, latest_changes, split_changes
 from skyweave.model import ROUTE_VALUES
 from skyweave.streaming.job import StreamJob, first_arrivals
 from skyweave.streaming.tables import INITIAL_BATCH, RunningTable
@@ -11,6 +11,7 @@ from skyweave.streaming.tables import INITIAL_BATCH, RunningTable
 _EVENT_COLUMNS = ["route_id", "changed_at", "change_id", "change_kind", *ROUTE_VALUES]
 _DAY_MICROS = 24 * 60 * 60 * 10**6
 _DAILY_KEY = ["change_date", "source_airport_id"]
+_COUNTED_KINDS = {"added": "add", "amended": "amend", "dropped": "drop"}
 
 
 def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJob:
@@ -45,18 +46,19 @@ def route_upserts(changes: DataFrame, routes: DataFrame, folder: str) -> StreamJ
 
 def daily_changes(changes: DataFrame, folder: str) -> StreamJob:
     """Changes by kind per UTC day and source airport, whatever the session's time zone. Redeliveries count once."""
-    kind, changed = F.col("change_kind"), F.unix_micros("changed_at")
-    flags = {
-        "added": kind == "add",
-        "amended": kind == "amend",
-        "dropped": kind == "drop",
-        "filed_late": F.unix_micros("filed_at") - changed > _DAY_MICROS,
-    }
-    counted = split_changes(changes).accepted.select(
+    changed = F.unix_micros("changed_at")
+    # The state holds these four small values under each change's id.
+    facts = split_changes(changes).accepted.select(
         "change_id",
         F.date_from_unix_date(F.floor(changed / _DAY_MICROS).cast("int")).alias("change_date"),
         "source_airport_id",
-        *(F.when(flag, 1).otherwise(0).cast("bigint").alias(name) for name, flag in flags.items()),
+        F.array_position(F.lit(list(CHANGE_KINDS)), F.col("change_kind")).alias("kind"),
+        (F.unix_micros("filed_at") - changed > _DAY_MICROS).alias("late"),
+    )
+    flags = {name: F.col("kind") == CHANGE_KINDS.index(kind) + 1 for name, kind in _COUNTED_KINDS.items()}
+    flags["filed_late"] = F.col("late")
+    counted = first_arrivals(facts, "change_id").select(
+        *_DAILY_KEY, *(F.when(flag, 1).otherwise(0).cast("bigint").alias(name) for name, flag in flags.items())
     )
 
     def merge(counts: DataFrame) -> DataFrame:
@@ -66,4 +68,4 @@ def daily_changes(changes: DataFrame, folder: str) -> StreamJob:
         table.add(merge(batch), batch_id)
 
     table = RunningTable(changes.sparkSession, f"{folder}/daily_changes", merge(counted).schema, _DAILY_KEY, merge)
-    return StreamJob(first_arrivals(counted), apply, table.read, folder)
+    return StreamJob(counted, apply, table.read, folder)

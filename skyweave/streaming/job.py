@@ -21,16 +21,17 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of ``keys``, in the batch that first brings it. Rows with equal keys must be copies.
 
     ``dropDuplicates`` would send every copy of a row to the same task. As an aggregate over the batches' times, copies
     are merged before the shuffle.
     """
+    values = [F.min(name).alias(name) for name in stream.columns if name not in keys]
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .groupBy(*keys)
+        .agg(*values, (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )

@@ -57,10 +57,11 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
     """The destinations that need exactly one connection, withdrawn once a direct route to them arrives.
 
     Only links that were never seen before take part. A path is counted in the batch that brings the later of its two
-    links, so it counts once, in whichever order they come.
+    links, so it counts once, in whichever order they come. A link from a known stopover is therefore done with on
+    arrival; the job stores only the start's own links and those that still wait for a first leg.
     """
     start = views.start_airport(airports, start_iata)
-    unseen = first_arrivals(views.as_legs(views.without_loops(routes)).select("src", "dst"))
+    unseen = first_arrivals(views.as_legs(views.without_loops(routes)).select("src", "dst"), "src", "dst")
     links = RunningTable(routes.sparkSession, f"{folder}/links", unseen.schema, ["src"])
     destinations = RunningTable(
         routes.sparkSession,
@@ -80,15 +81,16 @@ def one_stop(routes: DataFrame, airports: DataFrame, start_iata: str, folder: st
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = snapshot(batch)
-        # Destinations are stored before links, so a batch that they lack always finds the links as they were before it.
-        if not destinations.has(batch_id):
+        # Links are stored last, so a batch that is replayed halfway finds them as they were before it.
+        if not links.has(batch_id):
             old_stopovers = direct(links.read_buckets_of(views.resolve_code(airports, start_iata).toDF("src")))
             new_stopovers = direct(new.rows)
             onward = stack([links.read_buckets_of(new_stopovers.toDF("src")), new.rows])
             became_direct = new_stopovers.selectExpr("dst", "0L AS stopovers", "true AS direct")
             changes = stack([_onward(new_stopovers, onward), _onward(old_stopovers, new.rows), became_direct])
             destinations.add(to_known_airports(_merge_destinations(changes.where(F.col("dst") != start))), batch_id)
-        links.add(new.rows, batch_id)
+            stopovers = stack([old_stopovers, new_stopovers]).toDF("src")
+            links.add(lookup(new.rows, stopovers, "src", "left_anti", HotKeys(new.rows, "src")), batch_id)
         new.discard()
 
     return StreamJob(unseen, apply, destinations.read, folder)

@@ -87,6 +87,16 @@ def test_a_destination_appears_with_its_first_leg_and_is_withdrawn_by_a_direct_r
         assert as_tuples(queries.stream_one_stop(spark, str(data), output_dir=str(tmp_path / "job"))) == wanted
 
 
+def test_links_from_known_stopovers_are_counted_once_and_not_stored(spark, tmp_path):
+    data, job = tmp_path / "data", str(tmp_path / "job")
+    write_part(data, "loaded_airports", [(1, "Start", None, None, "LHR"), (2, "Stopover"), (3, "Goal"), (4, "Far")])
+    for legs in ([(1, 2), (2, 3), (4, 3)], [(1, 2), (2, 3), (2, 4)]):
+        write_part(data, "loaded_routes", [(route_id, None, *leg) for route_id, leg in enumerate(legs)])
+        found = queries.stream_one_stop(spark, str(data), output_dir=job)
+    assert_same_rows(found, [(3, 1), (4, 1)])
+    assert_same_rows(read_table(spark, f"{job}/links"), [(1, 2), (4, 3)])
+
+
 def test_route_upserts_and_their_quarantine(spark, tmp_path):
     feed = Feed(spark, tmp_path, "route_changes")
     job = feed.follow(lambda stream: changes.route_upserts(stream, feed.network.routes, feed.job_dir))
