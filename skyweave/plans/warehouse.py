@@ -33,6 +33,7 @@ def load_warehouse(csv_dir: str, warehouse: Warehouse) -> DataFrame:
 
     Rows stay loaded if the gate fails, so that ``load_rule_violations`` can list them in place.
     """
+    warehouse.recover()
     loaded = warehouse.replace_tables(repair_country_codes(Network.from_csv(warehouse.spark, csv_dir)))
     report, passed = _gate(loaded)
     return report.withColumn("gate_passed", F.lit(passed))
@@ -50,6 +51,7 @@ def build_warehouse(
 
     Otherwise the published tables stay as they were, and the folder ``violations`` of the warehouse lists what to fix.
     """
+    warehouse.recover()
     spark = warehouse.spark
     cleaned = clean_release(Release.from_files(spark, raw_dir, missing_tokens, multi_line))
     candidate = cleaned.network.transform(lambda rows, _: empty_to_null(rows))

@@ -40,6 +40,10 @@ def _point_table(name: str, path: str, rows: DataFrame) -> None:
         spark.catalog.createTable(name, location, "parquet", rows.schema)
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])["location"]
+
+
 @contextmanager
 def _all_or_none() -> Iterator[Callable[[str, str, DataFrame], None]]:
     """Give a form of ``_point_table`` whose changes are undone if the block fails."""
@@ -48,8 +52,7 @@ def _all_or_none() -> Iterator[Callable[[str, str, DataFrame], None]]:
         def switch(name: str, path: str, rows: DataFrame) -> None:
             spark, table = rows.sparkSession, {"name": name}
             if spark.catalog.tableExists(name):
-                facts = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", table).first()[0])
-                undo.callback(_point_table, name, facts["location"], rows)
+                undo.callback(_point_table, name, _location(spark, name), rows)
             else:
                 # The table is external, so dropping it touches no file.
                 undo.callback(spark.sql, "DROP TABLE IF EXISTS IDENTIFIER(:name)", table)
@@ -106,6 +109,22 @@ class Warehouse:
                 switch(name, dataset_path(data_dir, table.dataset), network.table(table))
         return Network.from_catalog(self.spark, self.database)
 
+    def recover(self) -> None:
+        """Finish the rollback of a process that was killed while it switched the tables.
+
+        A table that points into an unmarked version goes back to the published one. All others are left alone.
+        """
+        versions = Versions(self.spark, qualified(self.spark, self.folder))
+        marked = list(versions.complete().values())
+        if not marked:
+            return
+        published = Network.from_parquet(self.spark, marked[-1])
+        for table in TABLES:
+            if self.spark.catalog.tableExists(name := f"{self.database}.{table.name}"):
+                version = qualified(self.spark, _location(self.spark, name)).rpartition("/")[0]
+                if version.startswith(f"{versions.root}/v") and version not in marked:
+                    _point_table(name, dataset_path(marked[-1], table.dataset), published.table(table))
+
     def data_dir(self) -> str | None:
         """The data folder of the published version, for sessions that do not share the catalog."""
         return Versions(self.spark, self.folder).current_path()

@@ -142,6 +142,26 @@ def test_a_failure_between_two_tables_leaves_the_earlier_release_whole(spark, tm
     assert (tables_of(spark, "halfway"), warehouse.data_dir()) == (before, first_version)
 
 
+def test_the_run_after_a_killed_one_restores_the_release_even_if_it_publishes_nothing(spark, tmp_path, monkeypatch):
+    warehouse, point, switched = Warehouse(spark, "killed", f"{tmp_path}/a b"), catalog._point_table, []
+    warehouse.replace_tables(network_of(spark, routes=[(1, 2, 3)], route_equipment=[(1, "OLD")]))
+    before = tables_of(spark, "killed")
+
+    def die_after_routes(name, path, rows):
+        if "killed.route" in switched:
+            raise InterruptedError
+        point(name, path, rows)
+        switched.append(name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "_point_table", die_after_routes)
+        warehouse.replace_tables(network_of(spark, routes=[(7, 8, 9)], route_equipment=[(1, "NEW")]))
+    assert tables_of(spark, "killed") != before
+    raw_dir = write_raw_files(tmp_path / "raw", **{**RAW_FILES, "countries": "Twice,AA\nTwice,BB\n"})
+    assert not build_warehouse(raw_dir, f"{tmp_path}/csv", warehouse).first().published
+    assert tables_of(spark, "killed") == before
+
+
 def test_a_build_leaves_only_its_report_in_scratch(spark, tmp_path):
     before, raw_dir = snapshots_of(spark), write_raw_files(tmp_path / "raw", **RAW_FILES)
     report = build_warehouse(raw_dir, f"{tmp_path}/csv", Warehouse(spark, "tidy", f"{tmp_path}/tables"))
