@@ -23,7 +23,7 @@ from skyweave.llm.tasks import Columns, map_groups, map_partitions
 from skyweave.llm.texts import as_lists, buffers, cut
 from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.skew import HotKeys
-from skyweave.storage.scratch import materialize
+from skyweave.storage.scratch import frees_scratch, materialize
 
 _MIN_CODE_BITS = 128
 _LEVELS = 15
@@ -95,9 +95,7 @@ def link_embeddings(vectors: DataFrame, cosine: Cosine = Cosine()) -> DataFrame:
         F.when(_has_direction(value), linking.digest_of(value)).alias("digest"),
         value.alias("value"),
     )
-    usable = rows.where("digest IS NOT NULL").withColumn("bytes", 8 * F.size("value"))
-    items = linking.distinct_items(usable)
-    linked = linking.link_items(items, _plausible_groups(items, cosine), items.select("digest", "value"), cosine.links)
+    linked = _linked_vectors(rows.where("digest IS NOT NULL"), cosine)
     return linking.describe_rows(rows, linked).toDF("vec_id", "n_links", "component_id", "kept")
 
 
@@ -141,6 +139,12 @@ def _rotation(size: int, seed: int) -> np.ndarray:
     return (basis * np.sign(np.diag(triangle))).T
 
 
+@frees_scratch
+def _linked_vectors(rows: DataFrame, cosine: Cosine) -> DataFrame:
+    items = linking.distinct_items(rows.withColumn("bytes", 8 * F.size("value")))
+    return linking.link_items(items, _plausible_groups(items, cosine), items.select("digest", "value"), cosine.links)
+
+
 def _plausible_groups(items: DataFrame, cosine: Cosine) -> DataFrame:
     """Rows of ``id`` and ``bucket``, in which any two items that may reach the threshold share a bucket."""
     encoder = partial(_encode_batches, *cosine.layout(items.count()), cosine.seed)

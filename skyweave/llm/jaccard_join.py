@@ -21,6 +21,7 @@ from skyweave.llm.texts import Words, as_lists, bounds_of, owners, split_words
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first
 from skyweave.operators.skew import HotKeys
+from skyweave.storage.scratch import frees_scratch
 
 _CACHED_PRODUCTS = 1 << 17
 _INCIDENCE_CELLS = 1 << 22
@@ -176,6 +177,7 @@ def _word_hashes(words: Words) -> np.ndarray:
     return scramble(np.add.reduceat(weights[places] * words.data, words.bounds[:-1]))
 
 
+@frees_scratch
 def _linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     values = docs.select(F.col("doc_id").alias("key"), digest_of("text").alias("digest"), F.col("text").alias("value"))
     sized = values.withColumn("bytes", F.octet_length("value"))

@@ -60,7 +60,7 @@ def link_items(items: DataFrame, buckets: DataFrame, values: DataFrame, compare:
     )
     leaders = linked.groupBy("label").agg(F.min(F.struct(F.isnull("key"), "key", "digest")).alias("leader"))
     led = lookup(linked, leaders, "label", hot=HotKeys(linked, "label"))
-    return materialize(led.selectExpr("digest", "n_links", "leader.key AS group", "digest = leader.digest AS leads"))
+    return led.selectExpr("digest", "n_links", "leader.key AS group", "digest = leader.digest AS leads")
 
 
 def describe_rows(rows: DataFrame, linked: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from skyweave.llm.jaccard_join import (
     min_hashes,
     shingles,
 )
-from tests.builders import frame
+from tests.builders import frame, snapshots_of
 from tests.comparing import assert_same_rows, executed_plan
 from tests.llm.samples import ODD_TEXTS, docs_of, groups_of, prose, words
 
@@ -86,6 +86,12 @@ def test_pruning_spares_all_similar_pairs_and_drops_the_distant_ones():
     assert spared[exact < 0.5].mean() < 0.01
 
 
+def test_sketches_and_buckets_are_freed_once_the_links_are_known(spark):
+    before = snapshots_of(spark)
+    kept = drop_near_duplicates(docs_of(spark, ["one two", "One two", "three"]))
+    assert (len(snapshots_of(spark) - before), kept.count()) == (1, 2)
+
+
 def test_dropping_duplicates_shuffles_the_whole_rows_once(spark, without_broadcasts):
     kept = drop_near_duplicates(docs_of(spark, ["one", "one", "two"]))
     assert executed_plan(kept).count("Exchange hashpartitioning") == 2
