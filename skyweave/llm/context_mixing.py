@@ -1,12 +1,13 @@
 """A byte-level language model: bit predictors on hashed contexts, mixed in the logistic domain (Mahoney, 2005).
 
 A byte is spelled in nibbles of four bits, a frequent one in a single nibble. For each predictor and nibble, the context
-hashes to a bucket of sixteen counts, from which the log-odds of all four bits follow. A gate picks the set of weights
+has its own bucket of sixteen counts, from which the log-odds of all four bits follow. A gate picks the set of weights
 that mixes the predictors, and an adaptive map refines the confidence of the mixture. Within each text the weights go on
 learning, and one predictor recalls what the text has said before. Both use only what has been scored already, so the
 result is a true probability that depends on no other text.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 from typing import NamedTuple
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from skyweave.llm.numerics import GOLDEN_MULTIPLIER, scramble
-from skyweave.llm.texts import SPACE, buffers, enclosed, owners
+from skyweave.llm.texts import SPACE, bounds_of, buffers, enclosed, owners
 
 # The bytes of history that each predictor sees. Another sees two bytes and what its own text recalls, and the last one
 # the current word, as far as eight bytes back.
@@ -29,6 +30,9 @@ _MULTIPLIERS = scramble(np.arange(1, PREDICTORS + 1, dtype=np.uint64))[:, None]
 # How many bytes are spelled in one, two, three and four nibbles. These numbers leave no spelling unused.
 _BYTES_BY_NIBBLES = (14, 31, 3, 208)
 _NO_NIBBLE = 0xFFFF
+# The key of a counter is a 60-bit hash of its context above the value of its nibble.
+_CONTEXT_MASK = ~np.uint64(15)
+_SPELLING_KEYS = (scramble(np.arange(1, 257, dtype=np.uint64))[:, None] << 4 | np.arange(16, dtype=np.uint64)).ravel()
 _BUCKET_BYTES = 64
 _PSEUDO_COUNT = 0.05
 _FAMILIAR_COUNT = 100
@@ -77,19 +81,58 @@ class Stream(NamedTuple):
         return (self.ends[:-1, None] + np.arange(_HISTORY)).ravel()
 
 
+class Counts(NamedTuple):
+    """Counters in the order of their distinct keys, so that those of one context lie together."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def sum(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
+        """Add up the values of equal keys."""
+        return cls._merged(parts, np.add)
+
+    @classmethod
+    def union(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
+        """Unite excerpts of the same counts."""
+        return cls._merged(parts, np.maximum)
+
+    @classmethod
+    def _merged(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], combine: np.ufunc) -> "Counts":
+        keys, values = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts))
+        order = np.argsort(keys, kind="stable")
+        keys = keys.take(order)
+        values = values.take(order)
+        firsts = run_bounds(keys)[:-1]
+        return cls(keys.take(firsts), combine.reduceat(values, firsts))
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct contexts in order, and how often each was seen."""
+        contexts = self.keys & _CONTEXT_MASK
+        firsts = run_bounds(contexts)[:-1]
+        return contexts.take(firsts), np.add.reduceat(self.values, firsts)
+
+    def select(self, contexts: np.ndarray) -> tuple["Counts", np.ndarray]:
+        """The counters of each of ``contexts`` in turn, and for every counter the index of its context."""
+        starts = self.keys.searchsorted(contexts)
+        bounds = bounds_of(self.keys.searchsorted(contexts | 15, "right") - starts)
+        askers = owners(bounds)
+        chosen = np.arange(len(askers)) + (starts - bounds[:-1]).take(askers)
+        return Counts(self.keys.take(chosen), self.values.take(chosen)), askers
+
+
 @dataclass(frozen=True)
 class Contexts:
-    """Where nibbles are counted: ``2**table_bits`` buckets that all predictors share, and the spelling of each byte.
+    """The spelling of each byte, from which the keys of its counters follow.
 
     A spelling lists, for each nibble, its value plus sixteen times a number that stands for the nibbles before it. That
-    number picks one of the buckets near the context's own.
+    number is part of the nibble's context.
     """
 
-    table_bits: int
     spellings: np.ndarray
 
     @classmethod
-    def of(cls, table_bits: int, byte_counts: np.ndarray) -> "Contexts":
+    def of(cls, byte_counts: np.ndarray) -> "Contexts":
         """Give the most frequent bytes the shortest spellings, as a complete prefix code."""
         spelled, prefixes, numbers = [], [()], count()
         for size in _BYTES_BY_NIBBLES:
@@ -98,12 +141,7 @@ class Contexts:
         spellings = np.full((256, len(_BYTES_BY_NIBBLES)), _NO_NIBBLE, np.uint16)
         for byte, spelling in zip(np.argsort(-byte_counts, kind="stable"), spelled, strict=True):
             spellings[byte, : len(spelling)] = spelling
-        return cls(table_bits, spellings)
-
-    @property
-    def size(self) -> int:
-        """The number of counters."""
-        return 16 << self.table_bits
+        return cls(spellings)
 
     def nibbles(self, stream: Stream) -> np.ndarray:
         """Every nibble of every text in order, as four times its byte's place plus its number in that byte."""
@@ -111,31 +149,119 @@ class Contexts:
         present[stream.gaps()] = 0
         return np.flatnonzero(present.view(bool))
 
-    def slots(self, stream: Stream, nibbles: np.ndarray) -> np.ndarray:
-        """For rows of nibbles, the counter of each one's true value, by row, predictor and nibble."""
+    def keys(self, stream: Stream, nibbles: np.ndarray) -> np.ndarray:
+        """For rows of nibbles, the key of each one's true value, by row, predictor and nibble."""
         places, numbers = nibbles >> 2, nibbles.astype(np.uint16) & 3
         history, recalled = stream.history.take(places), stream.recalled.take(places)
         true = self.spellings.take(stream.data.take(places).astype(np.uint16) << 2 | numbers)
         differing = true ^ self.spellings.take((recalled & 255) << 2 | numbers)
         # All long repeats share the first bucket, which counts how a nibble differs from the recalled one.
         repeating = (recalled >= _FULL_TRUST) & (differing < 16)
-        slots = np.empty((len(nibbles), PREDICTORS, nibbles.shape[1]), np.uint64)
-        np.right_shift(history[:, None], _SHIFTS, out=slots[:, :-2])
-        np.right_shift(history, stream.word_shift.take(places), out=slots[:, -1])
-        slots[:, -2] = history >> 48 << 16 | recalled
-        slots *= _MULTIPLIERS
-        slots >>= 64 - self.table_bits
+        keys = np.empty((len(nibbles), PREDICTORS, nibbles.shape[1]), np.uint64)
+        np.right_shift(history[:, None], _SHIFTS, out=keys[:, :-2])
+        np.right_shift(history, stream.word_shift.take(places), out=keys[:, -1])
+        keys[:, -2] = history >> 48 << 16 | recalled
+        # Without this, a history of zero bytes would hash alike for all predictors.
+        keys += 1
+        keys *= _MULTIPLIERS
+        keys &= _CONTEXT_MASK
+        keys ^= _SPELLING_KEYS.take(true, mode="clip")[:, None]
+        np.copyto(keys[:, -2], differing, where=repeating)
+        return keys
+
+    def blocks(self, stream: Stream, size: int = _COUNTED_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All nibbles of a stream, ``size`` at a time, with their keys in one row."""
+        nibbles = self.nibbles(stream)
+        for block in np.split(nibbles, range(size, len(nibbles), size)):
+            yield block, self.keys(stream, block[None])
+
+    def count(self, stream: Stream) -> Counts:
+        """Count every nibble of a stream in each of its contexts."""
+        keys = np.concatenate([keys.ravel() for _, keys in self.blocks(stream)])
+        keys.sort()
+        bounds = run_bounds(keys)
+        return Counts(keys.take(bounds[:-1]), np.diff(bounds))
+
+    def lacking(self, stream: Stream, index: "ContextIndex") -> tuple[np.ndarray, np.ndarray]:
+        """Every use of a context that is not in ``index``, as that context and the number of the text."""
+        contexts, places = [], []
+        for nibbles, keys in self.blocks(stream):
+            _, absent = index.find(keys.ravel())
+            contexts.append(keys.take(absent) & _CONTEXT_MASK)
+            places.append(nibbles.take(absent, mode="wrap") >> 2)
+        return np.concatenate(contexts), stream.ends.searchsorted(np.concatenate(places), "right")
+
+
+@dataclass(frozen=True)
+class ContextIndex:
+    """Contexts in order and then a stand-in for all others, and by leading bits the most frequent one's number."""
+
+    contexts: np.ndarray
+    guesses: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Counts) -> "ContextIndex":
+        """Index all contexts of ``counts``."""
+        contexts, totals = counts.totals()
+        bits, order = max(len(contexts) - 1, 0).bit_length() + 2, np.argsort(totals)
+        guesses = np.zeros(1 << bits, np.int32)
+        guesses[contexts.take(order) >> 64 - bits] = order
+        return cls(np.append(contexts, _CONTEXT_MASK), guesses)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each key's context, and which keys got the stand-in. Only a wrong guess costs a search."""
+        cells = keys >> 65 - len(self.guesses).bit_length()
+        numbers = self.guesses.take(cells.view(np.int64), mode="clip").astype(np.intp)
+        missed = np.flatnonzero(self.contexts.take(numbers, mode="clip") ^ keys > 15)
+        missed = missed.take(np.argsort(keys.take(missed)))
+        wanted = keys.take(missed) & _CONTEXT_MASK
+        numbers[missed] = found = self.contexts.searchsorted(wanted)
+        absent = missed[self.contexts.take(found) != wanted]
+        numbers[absent] = len(self.contexts) - 1
+        return numbers, absent
+
+
+@dataclass(frozen=True)
+class Predictions:
+    """The ``bit_predictions`` of some contexts. Others are sought in ``further``, or else have even odds."""
+
+    index: ContextIndex
+    table: np.ndarray
+    further: "Predictions | None" = None
+
+    @classmethod
+    def of(cls, counts: Counts) -> "Predictions":
+        """Predict from all contexts of ``counts``."""
+        index, bounds = ContextIndex.of(counts), run_bounds(counts.keys >> 4)
+        table = aligned_table(16 * len(index.contexts))
+        for first in range(0, len(bounds) - 1, _COUNTED_AT_ONCE):
+            run = bounds[first : first + _COUNTED_AT_ONCE + 1]
+            buckets = np.zeros((len(run) - 1, 16), np.float32)
+            buckets[owners(run), counts.keys[run[0] : run[-1]] & 15] = counts.values[run[0] : run[-1]]
+            table[16 * first :][: buckets.size] = bit_predictions(buckets)
+        return cls(index, table)
+
+    def __setstate__(self, state: dict) -> None:
+        table = aligned_table(len(state["table"]))
+        table[:] = state["table"]
+        vars(self).update(state, table=table)
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The prediction for each key."""
+        slots, absent = self.index.find(keys.ravel())
         slots <<= 4
-        slots ^= true.astype(np.uint64)[:, None]
-        np.copyto(slots[:, -2], differing, where=repeating)
-        return slots.view(np.int64)
+        slots |= keys.ravel().view(np.int64) & 15
+        found = self.table.take(slots, mode="clip")
+        if self.further:
+            found[absent] = self.further.take(keys.take(absent))
+        return found.reshape(keys.shape)
 
-    def count(self, counts: np.ndarray, stream: Stream, step: int = 1) -> None:
-        """Add ``step`` to the counter of every nibble of a stream, in each of its contexts."""
-        nibbles = self.nibbles(stream)
-        for start in range(0, len(nibbles), _COUNTED_AT_ONCE):
-            slots = self.slots(stream, nibbles[None, start : start + _COUNTED_AT_ONCE])
-            np.add.at(counts, slots.ravel(), counts.dtype.type(step))
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The n + 1 bounds of the n runs of equal values."""
+    edges = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=edges[1:-1])
+    return np.flatnonzero(edges)
 
 
 def recall(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -222,20 +348,20 @@ class Mixer:
         weights = np.full((_GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
         return cls(weights, np.ones(_CONFIDENCE_LEVELS, np.float32))
 
-    def trained(self, stream: Stream, predictions: np.ndarray, contexts: Contexts) -> "Mixer":
+    def trained(self, stream: Stream, predictions: Predictions, contexts: Contexts) -> "Mixer":
         """The mixer after one online pass over texts that ``predictions`` has not counted."""
         weights, gains, nibbles = self.weights[None].copy(), self.gains.copy(), contexts.nibbles(stream)
         for start in range(0, len(nibbles), _BLOCK_NIBBLES):
-            slots = contexts.slots(stream, nibbles[None, start : start + _BLOCK_NIBBLES])
+            keys = contexts.keys(stream, nibbles[None, start : start + _BLOCK_NIBBLES])
             # Learning slows to a halt, so that the last texts do not have the last word.
             pace = 1 - start / len(nibbles)
-            marks = _mix_and_learn(predictions.take(slots), weights, pace * _MIXER_RATE).ravel()
+            marks = _mix_and_learn(predictions.take(keys), weights, pace * _MIXER_RATE).ravel()
             logits, levels = _LOGITS.take(marks, mode="clip"), _LEVELS.take(marks, mode="clip")
             slopes = logits / (1 + np.exp(logits * gains[levels]))
             gains += pace * _REFINER_RATE * np.bincount(levels, slopes, _CONFIDENCE_LEVELS)
         return Mixer(weights[0], gains)
 
-    def bits(self, stream: Stream, predictions: np.ndarray, contexts: Contexts) -> np.ndarray:
+    def bits(self, stream: Stream, predictions: Predictions, contexts: Contexts) -> np.ndarray:
         """The code length of each text and its end. Texts of similar length advance together, a block at a time."""
         nibbles = contexts.nibbles(stream)
         starts, ends = nibbles.searchsorted([4 * stream.starts, 4 * stream.ends])
@@ -249,7 +375,7 @@ class Mixer:
                 texts = texts[lengths[texts] > done]
                 # A text's last block runs on into the next text. That part costs nothing, and no later block follows.
                 block = nibbles.take(starts[texts, None] + np.arange(done, done + _BLOCK_NIBBLES), mode="clip")
-                inputs = predictions.take(contexts.slots(stream, block), mode="clip")
+                inputs = predictions.take(contexts.keys(stream, block))
                 marks = _mix_and_learn(inputs, weights[: len(texts)], _MIXER_RATE)
                 losses, bits_left = costs.take(marks, mode="clip"), 4 * (lengths[texts] - done)
                 for row in np.flatnonzero(bits_left < losses.shape[1]):
