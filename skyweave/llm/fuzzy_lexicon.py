@@ -6,17 +6,23 @@ from typing import NamedTuple
 import numpy as np
 
 NO_ENTRY = -1
+MASK = "*"
 
 _UNKNOWN = -1
 _DEAD, _START = 0, 1
+_ANY_LETTER = 1
 
 
 class Entry(NamedTuple):
-    """A word that may be up to ``edits`` away, or a ``stem`` that matches all words that begin exactly with it."""
+    """A word that may be up to ``edits`` away, or a ``stem`` that matches all words whose beginning is that near.
+
+    Only a ``maskable`` entry matches a spelling with ``MASK``, which then stands for any one letter and costs no edit.
+    """
 
     letters: str
     edits: int = 0
     stem: bool = False
+    maskable: bool = False
 
 
 class FuzzyLexicon:
@@ -24,15 +30,15 @@ class FuzzyLexicon:
 
     A state is a set of trie nodes, each with the fewest edits that lead to it from the letters read so far. States and
     moves are built when first needed and kept in a table, so a letter then costs one array lookup, whatever the size of
-    the lexicon. A word takes its nearest entry; an exact word beats a stem, and otherwise the earlier entry wins.
+    the lexicon. A word takes its nearest entry; a word beats an equally near stem, and then the earlier entry wins.
     """
 
     def __init__(self, entries: Sequence[Entry]) -> None:
         self._entries = entries
         # Symbol 0 stands for all letters that no entry has.
-        alphabet = sorted({ord(letter) for entry in entries for letter in entry.letters})
-        self._symbols = np.zeros(max(alphabet, default=0) + 2, np.int32)
-        self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
+        alphabet = [ord(MASK), *sorted({ord(letter) for entry in entries for letter in entry.letters} - {ord(MASK)})]
+        self._symbols = np.zeros(max(alphabet) + 2, np.int32)
+        self._symbols[alphabet] = np.arange(len(alphabet)) + _ANY_LETTER
         self._children: list[dict[int, int]] = [{}]
         self._ending: list[list[int]] = [[]]
         self._allowance = [0]
@@ -43,8 +49,8 @@ class FuzzyLexicon:
         self._states: list[tuple] = []
         self._moves = np.full((64, len(alphabet) + 1), _UNKNOWN, np.int32)
         self._verdicts = np.zeros((64, 2), np.int32)
-        self._number_of([], NO_ENTRY)
-        self._number_of([(0, 0)], NO_ENTRY)
+        self._number_of([], None, False)
+        self._number_of([(0, 0)], None, False)
 
     def look_up(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each non-empty range of code points, the number of its entry or ``NO_ENTRY``, and the edits between."""
@@ -80,14 +86,16 @@ class FuzzyLexicon:
 
     def _follow(self, state: int, symbol: int) -> int:
         """The state after one more letter, which is an extra one, the entry's own, or stands in place of it."""
-        positions, stem = self._states[state]
+        positions, stem, masked = self._states[state]
+        free = symbol == _ANY_LETTER
         reached = [(node, edits + 1) for node, edits in positions]
         for node, edits in positions:
-            reached += [(child, edits + (label != symbol)) for label, child in self._children[node].items()]
-        return self._number_of(reached, stem)
+            children = self._children[node].items()
+            reached += [(child, edits + (label != symbol and not free)) for label, child in children]
+        return self._number_of(reached, stem, masked or free)
 
-    def _number_of(self, reached: list[tuple[int, int]], stem: int) -> int:
-        """The state of these nodes and of those that left-out letters lead on to. It remembers any stem passed."""
+    def _number_of(self, reached: list[tuple[int, int]], stem: tuple[int, bool, int] | None, masked: bool) -> int:
+        """The state of these nodes and of those that left-out letters lead on to. It keeps the nearest stem passed."""
         fewest: dict[int, int] = {}
         while reached:
             node, edits = reached.pop()
@@ -96,9 +104,10 @@ class FuzzyLexicon:
                 reached += [(child, edits + 1) for child in self._children[node].values()]
         ended = [(edits, self._entries[n].stem, n) for node, edits in fewest.items() for n in self._ending[node]]
         ended = [match for match in ended if match[0] <= self._entries[match[2]].edits]
-        ended += [(0, True, stem)] if stem != NO_ENTRY else []
-        stem = min((number for _, is_stem, number in ended if is_stem), default=NO_ENTRY)
-        state = tuple(sorted(fewest.items())), stem
+        ended = [match for match in ended if not masked or self._entries[match[2]].maskable]
+        ended += [stem] if stem else []
+        stem = min((match for match in ended if match[1]), default=None)
+        state = tuple(sorted(fewest.items())), stem, masked and bool(fewest)
         if state not in self._numbers:
             if len(self._states) == len(self._moves):
                 self._moves = np.vstack([self._moves, np.full_like(self._moves, _UNKNOWN)])

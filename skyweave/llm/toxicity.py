@@ -144,9 +144,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _entry_of(term: str) -> Entry:
     """Terms of five letters may be one edit away and those of nine two; shorter ones resemble too many words."""
-    if term.endswith(STEM_MARK):
-        return Entry(term.removesuffix(STEM_MARK), stem=True)
-    return Entry(term, edits=(len(term) >= 5) + (len(term) >= 9))
+    letters = term.removesuffix(STEM_MARK)
+    return Entry(letters, edits=(len(letters) >= 5) + (len(letters) >= 9), stem=letters != term, maskable=True)
 
 
 def _find_words(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

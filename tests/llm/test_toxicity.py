@@ -84,3 +84,30 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found_and_empty_texts_are_clean
     found = in_order(scored, "score", "n_abusive")
     assert [(score >= 0.3, count) for score, count in found[:2]] == [(True, 6), (False, 0)]
     assert found[2:] == [(0, 0)] * 2
+
+
+def test_stems_and_masks_match_at_their_edit_distance():
+    entries = [Entry("abca", 1, True, True), Entry("abcb", 1, True, True), Entry("bab"), Entry("bcb", maskable=True)]
+    spellings = ["".join(letters) for size in range(1, 6) for letters in product("abc*", repeat=size)]
+
+    def apart(word, entry):
+        readings = product(*("abc" if letter == "*" and entry.maskable else letter for letter in word))
+        sizes = range(1, len(word) + 1) if entry.stem else [len(word)]
+        return min(distance(reading[:size], entry.letters) for reading in readings for size in sizes)
+
+    def nearest(word):
+        found = [(apart(word, entry), entry.stem, n) for n, entry in enumerate(entries)]
+        edits, _, number = min((m for m in found if m[0] <= entries[m[2]].edits), default=(0, False, NO_ENTRY))
+        return number, edits
+
+    points, bounds = code_points(pa.array(spellings))
+    found = FuzzyLexicon(entries).look_up(points, bounds[:-1] + 1, bounds[1:] - 1)
+    assert list(zip(*found)) == list(map(nearest, spellings))
+
+
+def test_misspelled_stems_and_masked_short_terms_are_abuse_but_ordinary_words_are_not():
+    model = ToxicityModel({"grobnak*": 1.0, "plonk*": 1.0, "zark": 1.0, "vex*": 1.0}, ordinary=("plankish",))
+    # Misspellings made up for the test.
+    abusive = ["grbnakish", "grobbnaker", "grubnaks", "z*rk", "pl*nkish", "gr*bnuker"]
+    harmless = ["plankish", "zork", "vaxing", "grubnuk", "z*rks"]
+    assert model.scores(pa.array(abusive + harmless))["n_abusive"].tolist() == [1] * 6 + [0] * 5
