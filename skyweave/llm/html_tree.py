@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
 
 # What the markup says about an element, as bits.
@@ -24,7 +24,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
     "tr": ({"tr"}, {"table"}),
 }
-_MAX_DEPTH = 512
 
 
 def _cue_table(*entries: tuple[int, str]) -> dict[str, int]:
@@ -69,7 +68,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 
 class PageTree:
-    """The nodes of a page in document order: node 0 is the root, and only leaves have a text."""
+    """The nodes of a page in document order, at any depth: node 0 is the root, and only leaves have a text."""
 
     def __init__(self, markup: str) -> None:
         # For each node its parent, depth, cues, characters and characters inside links.
@@ -77,7 +76,8 @@ class PageTree:
         self.texts = [""]
         # For each open element its tag, the node that takes its text, and whether it is hidden.
         self._open = [("", 0, False)]
-        self._open_tags: Counter[str] = Counter()
+        # For each tag the places of its open elements in that list.
+        self._open_tags: defaultdict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
         self._linked = 0
         self._read(markup)
@@ -135,26 +135,24 @@ class PageTree:
         if not (hidden and attributes.endswith("/")):
             if (is_block or stands_alone) and not hidden:
                 self._end_block()
-                node = self._add_node(cues) if self.nodes[node][1] < _MAX_DEPTH else node
+                node = self._add_node(cues)
+            self._open_tags[tag].append(len(self._open))
             self._open.append((tag, node, hidden))
-            self._open_tags[tag] += 1
 
     def _close_implied(self, tag: str) -> None:
         self._close("a" if tag == "a" else "p")
-        ended, containers = _IMPLIED_ENDS.get(tag, ((), ()))
-        for level in range(len(self._open) - 1, max(0, len(self._open) - _MAX_DEPTH), -1) if ended else ():
-            if (other := self._open[level][0]) in containers:
-                break
-            if other in ended:
-                self._close(other)
-                break
+        if tag in _IMPLIED_ENDS:
+            ended, containers = _IMPLIED_ENDS[tag]
+            level = max((levels[-1] for other in ended | containers if (levels := self._open_tags[other])), default=0)
+            if (innermost := self._open[level][0]) in ended:
+                self._close(innermost)
 
     def _close(self, tag: str) -> None:
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
+        remaining = len(self._open_tags[tag]) - 1
+        while len(self._open_tags[tag]) > remaining >= 0:
             if self._open[-1][1] != self._open[-2][1] or self._open[-1][0] in _BLOCK_TAGS:
                 self._end_block()
-            self._open_tags[self._open.pop()[0]] -= 1
+            self._open_tags[self._open.pop()[0]].pop()
 
 
 def _decode(text: str) -> str:

@@ -115,3 +115,14 @@ def test_empty_deep_and_very_long_pages(spark, model):
         "<article><p>" + "<p>".join(lines): "\n".join(lines),
     }
     assert dict(extract_main_text(frame(spark, "html string", zip(wanted)), model).collect()) == wanted
+
+
+@pytest.mark.parametrize("layout", ["semantic", "nested", "named"])
+def test_markup_sets_furniture_apart_at_any_depth(layout):
+    markup, article = page_of(random.Random(4), LAYOUTS[layout])
+    assert extracted(UNTRAINED, ["<div>" * depth + markup for depth in (0, 511, 600, 3000)]) == [article] * 4
+
+
+def test_an_item_ends_the_one_before_however_much_is_open_inside_it():
+    tree = PageTree(f"<ul><li>a{'<b>' * 600}<li>b")
+    assert [node[1] for node, text in zip(tree.nodes, tree.texts) if text] == [3, 3]
