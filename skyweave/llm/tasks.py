@@ -1,29 +1,23 @@
 """Run array code in Spark's Python workers, on a bounded amount of text at a time."""
 
-import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from skyweave.operators.arrays import Columns, arrow_schema, map_partitions, prepare_workers
 from skyweave.operators.joins import spread
 
-Columns = Mapping[str, Any]
-
 CHUNK_BYTES = 1 << 19
 # Each text also counts as this many bytes, which bounds the rows of a chunk of tiny texts.
 _ROW_BYTES = 256
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def text_of(column: Column | str) -> Column:
@@ -45,8 +39,8 @@ def with_computed(
 
     Nothing is shuffled. Other columns pass through inside the JVM, except that those named like a new one give way.
     """
-    _prepare_workers(rows.sparkSession)
-    fields = _arrow_schema(schema)
+    prepare_workers(rows.sparkSession)
+    fields = arrow_schema(schema)
 
     def apply(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(compute(texts[part]), fields) for part in chunk_slices(texts, chunk_bytes)]
@@ -59,15 +53,6 @@ def with_computed(
     return computed.withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
 
 
-def map_partitions(
-    rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
-) -> DataFrame:
-    """The rows that ``compute`` yields from the batches of each partition."""
-    _prepare_workers(rows.sparkSession)
-    fields = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(part, fields) for part in compute(batches)), schema)
-
-
 def map_texts(
     docs: DataFrame,
     schema: str,
@@ -84,8 +69,8 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], schema: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
     """The rows that ``compute`` makes of each group. A group is held in memory, so callers must bound its size."""
-    _prepare_workers(rows.sparkSession)
-    fields = _arrow_schema(schema)
+    prepare_workers(rows.sparkSession)
+    fields = arrow_schema(schema)
 
     def apply(group: pa.Table) -> pa.Table:
         return pa.table(compute(group), fields)
@@ -104,19 +89,3 @@ def release_memory() -> None:
     """Have Arrow and the C heap return what has been freed, which they would otherwise keep."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
-
-
-def _arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def _prepare_workers(spark: SparkSession) -> None:
-    """Keep workers small, unless the session says otherwise, and let them import this package from a checkout."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    # Arrow then shares one heap with NumPy, where its own allocator would hold on to a second one.
-    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

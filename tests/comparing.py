@@ -1,6 +1,7 @@
 """Run SQL on a data folder with DuckDB, and compare results whatever their order."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -65,3 +66,22 @@ def _same_value(one: object, other: object) -> bool:
 def executed_plan(result: DataFrame) -> str:
     """The physical plan of a frame; once the frame has been collected, as it finally ran."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stage_totals(spark, action) -> dict[str, int]:
+    """The bytes and rows that the stages of ``action`` shuffle, and the bytes that they return to the session."""
+    context = spark.sparkContext
+    context.addJobTag(tag := uuid.uuid4().hex)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    ids = {stage for job in inner.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [inner.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return {
+        "shuffled_bytes": sum(stage.shuffleWriteBytes() for stage in stages),
+        "shuffled_rows": sum(stage.shuffleWriteRecords() for stage in stages),
+        "returned_bytes": sum(stage.resultSize() for stage in stages),
+    }
