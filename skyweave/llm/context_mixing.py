@@ -48,6 +48,7 @@ _ERRORS = (1 / (1 + np.exp(_LOGITS))).astype(np.float32)
 _MIXER_RATE = 1e-3
 _REFINER_RATE = 3e-4
 _BLOCK_NIBBLES = 320
+_STRETCH_NIBBLES = 1000 * _BLOCK_NIBBLES
 _TEXTS_AT_ONCE = 40
 _COUNTED_AT_ONCE = 8192
 _RECALLED_AT_ONCE = 16_384
@@ -349,17 +350,25 @@ class Mixer:
         return cls(weights, np.ones(_CONFIDENCE_LEVELS, np.float32))
 
     def trained(self, stream: Stream, predictions: Predictions, contexts: Contexts) -> "Mixer":
-        """The mixer after one online pass over texts that ``predictions`` has not counted."""
-        weights, gains, nibbles = self.weights[None].copy(), self.gains.copy(), contexts.nibbles(stream)
-        for start in range(0, len(nibbles), _BLOCK_NIBBLES):
-            keys = contexts.keys(stream, nibbles[None, start : start + _BLOCK_NIBBLES])
+        """The mixer after one online pass over texts that ``predictions`` has not counted.
+
+        A long stream is cut into stretches that advance together, and each step is the average of theirs.
+        """
+        weights, gains, nibbles = self.weights, self.gains.copy(), contexts.nibbles(stream)
+        n_stretches = 1 + len(nibbles) // _STRETCH_NIBBLES
+        rest = len(nibbles) % n_stretches
+        stretches = nibbles[rest:].reshape(n_stretches, -1)
+        blocks = [nibbles[None, :rest]] if rest else []
+        blocks += np.split(stretches, range(_BLOCK_NIBBLES, stretches.shape[1], _BLOCK_NIBBLES), axis=1)
+        for done, block in enumerate(blocks):
             # Learning slows to a halt, so that the last texts do not have the last word.
-            pace = 1 - start / len(nibbles)
-            marks = _mix_and_learn(predictions.take(keys), weights, pace * _MIXER_RATE).ravel()
-            logits, levels = _LOGITS.take(marks, mode="clip"), _LEVELS.take(marks, mode="clip")
-            slopes = logits / (1 + np.exp(logits * gains[levels]))
-            gains += pace * _REFINER_RATE * np.bincount(levels, slopes, _CONFIDENCE_LEVELS)
-        return Mixer(weights[0], gains)
+            pace, learned = 1 - done / len(blocks), np.repeat(weights[None], len(block), axis=0)
+            marks = _mix_and_learn(predictions.take(contexts.keys(stream, block)), learned, pace * _MIXER_RATE)
+            weights = learned.mean(axis=0)
+            uses = np.bincount(marks.ravel().clip(0, len(_LOGITS) - 1), minlength=len(_LOGITS)) / len(block)
+            slopes = uses * _LOGITS / (1 + np.exp(_LOGITS * gains[_LEVELS]))
+            gains += pace * _REFINER_RATE * np.bincount(_LEVELS, slopes, _CONFIDENCE_LEVELS)
+        return Mixer(weights, gains)
 
     def bits(self, stream: Stream, predictions: Predictions, contexts: Contexts) -> np.ndarray:
         """The code length of each text and its end. Texts of similar length advance together, a block at a time."""

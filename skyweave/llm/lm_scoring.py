@@ -16,13 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.llm.context_mixing import Contexts, Counts, Mixer, Predictions, Stream
+from skyweave.llm.context_mixing import ContextIndex, Contexts, Counts, Mixer, Predictions, Stream
 from skyweave.llm.context_store import ContextStore, freeing_shuffles
-from skyweave.llm.corpus import bounded_sample
 from skyweave.llm.tasks import Columns, chunk_slices, map_texts, release_memory, share, text_of, with_computed
 from skyweave.llm.texts import as_lists, buffers, owners, split_words
-from skyweave.operators.joins import lookup
-from skyweave.operators.rows import top
+from skyweave.operators.joins import lookup, spread
+from skyweave.operators.rows import count_by, top
 from skyweave.operators.skew import HotKeys
 from skyweave.session import task_count
 from skyweave.storage.scratch import materialize, snapshot
@@ -32,7 +31,9 @@ _PART_BYTES = 2 << 20
 _WAVE_BYTES = 64 << 20
 _MOST_WAVES = 6
 _SCORED = "n_words bigint, common_log double, rare array<string>, n_bytes bigint, bits double"
-_LONGEST_TUNING_TEXT = 20_000
+_TUNED = "number int, value double, size bigint"
+_TUNING_PART_BYTES = 1 << 20
+_FEWEST_TUNING_PARTS = 8
 _LONGEST_COMMON_WORD = 100
 
 
@@ -77,14 +78,12 @@ class LanguageModel:
     n_distinct: int
 
 
-def fit_language_model(
-    training: DataFrame, table_bits: int = 20, tuning_texts: int = 200, common_words: int = 200_000
-) -> LanguageModel:
+def fit_language_model(training: DataFrame, table_bits: int = 20, common_words: int = 200_000) -> LanguageModel:
     """Count the words and the contexts of every ``text``; a null one is empty, and a repeated one counts each time.
 
     Each context has its own counts. At most ``2**table_bits`` contexts, of 88 bytes each, are sent to every task,
-    which bounds memory and changes no score. The mixer's starting weights and its confidence map are tuned on at most
-    ``tuning_texts`` texts of up to 20 kB. Their counts and those of all their exact copies are taken out meanwhile.
+    which bounds memory and changes no score. The mixer's starting weights and its confidence map are tuned on the
+    whole of every distinct text.
     """
     training = training.select(text_of("text").alias("text"))
     partial_counts = map_texts(training, "word string, count bigint", _count_words, 3 * _CHUNK_BYTES)
@@ -95,17 +94,10 @@ def fit_language_model(
     letters, bounds = buffers(known)
     contexts = Contexts.of(np.bincount(letters, frequencies[owners(bounds)], 256))
 
-    store, mixer = ContextStore.of(training, contexts, words.metrics["bytes"] or 0), Mixer.untrained()
-    one_in_eight = F.pmod(F.hash("text"), F.lit(8)) == 0
-    eligible = training.where((F.octet_length("text") <= _LONGEST_TUNING_TEXT) & one_in_eight)
-    sample = bounded_sample(eligible, tuning_texts).toArrow()["text"].combine_chunks()
-    if len(sample):
-        stream = Stream.of(split_words(sample).texts())
-        others = _counts_without(sample, eligible, store, contexts)
-        mixer = mixer.trained(stream, Predictions.of(others), contexts)
-
+    store = ContextStore.of(training, contexts, words.metrics["bytes"] or 0)
     frequent = store.most_frequent(1 << table_bits)
     release_memory()
+    mixer = _tuned_mixer(training, words.metrics["bytes"] or 0, contexts, store, frequent)
     scorer = Scorer(contexts, Predictions.of(frequent), mixer, known, np.log10(frequencies + 1.0))
     n_texts = training.count()
     n_tokens = (words.metrics["tokens"] or 0) + n_texts
@@ -171,16 +163,58 @@ def _score_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return reduce(DataFrame.unionByName, map(wave, range(n_waves)))
 
 
-def _counts_without(sample: pa.Array, training: DataFrame, store: ContextStore, contexts: Contexts) -> Counts:
-    """What the contexts of ``sample`` would count if ``training`` held no copy of its texts."""
-    sampled = training.sparkSession.createDataFrame(pa.table({"text": sample}))
-    copies = training.join(F.broadcast(sampled), "text", "semi").groupBy("text").count().toArrow()
-    texts, n_copies, removed = copies["text"].combine_chunks(), copies["count"].to_numpy(), []
-    for times in np.unique(n_copies):
-        own = contexts.count(Stream.of(split_words(texts.filter(n_copies == times)).texts()))
-        removed.append((own.keys, -times * own.values))
-    wanted, _ = Counts.sum(removed).totals()
-    return Counts.sum([store.collect(lambda page: wanted), *removed])
+def _tuned_mixer(training: DataFrame, n_bytes: int, contexts: Contexts, store: ContextStore, frequent: Counts) -> Mixer:
+    """The average, by bytes, of mixers that tasks train on all parts of the distinct texts (McDonald et al., 2010).
+
+    A part is predicted from the counts of all other parts, so no text is tuned on counts of itself or of a copy.
+    """
+    n_parts = max(_FEWEST_TUNING_PARTS, math.ceil(n_bytes / _TUNING_PART_BYTES))
+    n_waves = min(_MOST_WAVES, 1 + n_bytes // _WAVE_BYTES)
+    index, counts = share(training, ContextIndex.of(frequent)), share(training, frequent)
+
+    def lacking(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return contexts.lacking(Stream.of(split_words(texts).texts()), index.value)
+
+    def tune(rare: Counts, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        part = pa.Table.from_batches(batches).sort_by([("lot", "ascending"), ("text", "ascending")])
+        stream = Stream.of(split_words(part["text"].combine_chunks()).texts())
+        others = _counts_without(_own_counts(part, stream, contexts), counts.value, rare)
+        mixer = Mixer.untrained().trained(stream, Predictions.of(others), contexts)
+        values = np.append(mixer.weights, mixer.gains).astype(float)
+        sizes = np.full(len(values), (stream.ends - stream.starts).sum())
+        yield {"number": np.arange(len(values)), "value": values, "size": sizes}
+
+    def wave(number: int) -> DataFrame:
+        part = F.pmod(F.hash("text"), F.lit(n_parts))
+        texts = spread(count_by(training.where(part % n_waves == number), ["text"], "copies"), "text")
+        texts = texts.withColumns({"lot": F.xxhash64("text"), "part": F.floor(part / n_waves).cast("int")})
+        tuned = store.map_joined(texts, math.ceil(n_parts / n_waves), lacking, _TUNED, tune)
+        with freeing_shuffles(training.sparkSession):
+            return materialize(tuned)
+
+    tuned = reduce(DataFrame.unionByName, map(wave, range(n_waves)))
+    index.destroy()
+    counts.destroy()
+    # Decimals add up to the same sum in any order.
+    average = F.expr("double(sum(cast(value * size AS decimal(28,9)))) / sum(size) AS value")
+    values = tuned.groupBy("number").agg(average).toArrow().sort_by("number")["value"].to_numpy().astype(np.float32)
+    untrained = Mixer.untrained()
+    weights, gains = np.split(values, [untrained.weights.size])
+    return Mixer(weights.reshape(untrained.weights.shape), gains) if len(values) else untrained
+
+
+def _own_counts(part: pa.Table, stream: Stream, contexts: Contexts) -> Counts:
+    """What all ``copies`` of each ``text`` of a part add to the counts. ``stream`` holds each of the texts once."""
+    own, texts, further = contexts.count(stream), part["text"].combine_chunks(), part["copies"].to_numpy() - 1
+    for times in np.unique(further[further > 0]):
+        again = contexts.count(Stream.of(split_words(texts.filter(further == times)).texts()))
+        own.values[own.keys.searchsorted(again.keys)] += times * again.values
+    return own
+
+
+def _counts_without(own: Counts, frequent: Counts, rare: Counts) -> Counts:
+    """What other texts count in the contexts of ``own``, each of which is either frequent or rare."""
+    return Counts.sum([frequent.select(own.totals()[0])[0], rare, (own.keys, -own.values)])
 
 
 def _count_words(chunks: Iterator[pa.Array]) -> Iterator[Columns]:

@@ -144,3 +144,19 @@ def test_tuning_sees_no_copy_of_its_own_texts(spark):
     assert model.n_texts > 10
     assert np.array_equal(model.scorer.mixer.weights, untrained.weights)
     assert np.array_equal(model.scorer.mixer.gains, untrained.gains)
+
+
+def test_tuning_learns_from_texts_of_any_length(spark):
+    texts = [prose(random.Random(seed), 6000) for seed in range(6)]
+    mixer, untrained = fit_language_model(docs_of(spark, texts)).scorer.mixer, Mixer.untrained()
+    assert min(map(len, texts)) > 20_000
+    assert not np.array_equal(mixer.weights, untrained.weights)
+    assert not np.array_equal(mixer.gains, untrained.gains)
+
+
+def test_tuning_visits_every_nibble_of_a_long_stream_once(model, monkeypatch):
+    stream, contexts, keys, visited = Stream.of(pa.array(TRAINING[:9])), model.scorer.contexts, Contexts.keys, []
+    monkeypatch.setattr("skyweave.llm.context_mixing._STRETCH_NIBBLES", 700)
+    monkeypatch.setattr(Contexts, "keys", lambda *args: visited.extend(args[-1].ravel()) or keys(*args))
+    Mixer.untrained().trained(stream, model.scorer.predictions, contexts)
+    assert sorted(visited) == contexts.nibbles(stream).tolist()
