@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.analytics import views
-from skyweave.graph.two_hop import estimate_reach
+from skyweave.graph.reach import estimate_reach
 from skyweave.model import ROUTE_ENDS
 from skyweave.sources.datasets import Network
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from skyweave.graph import two_hop
+from skyweave.graph.reach import estimate_reach
 from tests import brute_force
 from tests.builders import edges_of
 from tests.comparing import assert_same_rows, stage_totals
@@ -26,3 +27,17 @@ def test_reached_pairs_are_counted_without_being_shuffled(spark, without_broadca
     wanted = [(v, len(out), len(set().union(*map(graph.get, out)) - out - {v})) for v, out in graph.items()]
     totals = stage_totals(spark, lambda: assert_same_rows(two_hop.two_hop_counts(edges), wanted))
     assert totals["shuffled_rows"] < 5 * len(links)
+
+
+def test_sketches_travel_by_block_and_lose_nothing_to_hubs(spark, without_broadcasts, small_blocks):
+    spokes = {(hub, spoke)[::way] for hub in (2, 3) for spoke in range(4, 3000, 3 * hub) for way in (1, -1)}
+    links = sorted({*random_links(3000, 30_000), *spokes})
+    graph, edges, found = brute_force.successors(links), edges_of(spark, links), []
+    totals = stage_totals(spark, lambda: found.extend(estimate_reach(edges, 3, 11).collect()))
+    assert totals["shuffled_rows"] < 4 * len(links)
+    assert len(found) == len({src for src, _ in links})
+    for vertex, *estimates in found:
+        reached = {vertex}
+        for estimate in estimates:
+            reached = reached.union(*map(graph.get, reached))
+            assert estimate == pytest.approx(len(reached) - 1, rel=0.1 if len(reached) > 192 else 0)
