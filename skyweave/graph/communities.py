@@ -5,15 +5,18 @@ merges. On the way back each level moves its vertices again until none gains (Ro
 wrong merges of the early levels.
 """
 
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.functions.draws import uniform_draw
+from skyweave.graph.blocks import Block
 from skyweave.graph.edges import neighbours, relabel
-from skyweave.operators.joins import lookup
-from skyweave.operators.rows import stack
+from skyweave.graph.exchange import Exchange, State
+from skyweave.operators.joins import is_small, lookup, shuffled_lookup
 from skyweave.operators.skew import HotKeys
 from skyweave.storage.scratch import Snapshot, materialize, snapshot
 
@@ -31,28 +34,29 @@ def communities(edges: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     In the result, the best moves of all single vertices would add up to less than ``tolerance`` in modularity.
     """
     graph = snapshot(neighbours(edges).withColumn("weight", F.lit(1).cast("bigint")))
-    return _divide(graph.rows, max(graph.size, 1), _FIRST_TOLERANCE, tolerance).rows.select("id", "degree", "label")
+    return _divide(graph, max(graph.size, 1), _FIRST_TOLERANCE, tolerance).rows.select("id", "degree", "label")
 
 
-def _divide(graph: DataFrame, total: int, first_tolerance: float, tolerance: float) -> Snapshot:
+def _divide(graph: Snapshot, total: int, first_tolerance: float, tolerance: float) -> Snapshot:
     """The surveyed division of one level, with the help of all coarser ones."""
-    hubs = HotKeys(graph, "src")
-    degrees = graph.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    alone = _survey(materialize(degrees.withColumn("label", F.col("id"))), graph, hubs, total)
+    # A loop moves along with its vertex, and is told from other edges by the sign of its weight.
+    exchange = Exchange(graph.rows.selectExpr("src", "dst", "if(src = dst, -weight, weight) AS weight"), graph.size)
+    degrees = graph.rows.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
+    alone = _survey(materialize(degrees.withColumn("label", F.col("id"))), exchange, total)
     if alone.metrics["to_gain"] <= tolerance:
         return alone
-    merged = _settle(alone, graph, hubs, total, first_tolerance)
-    links = relabel(graph, merged.rows.select("id", "label")).groupBy("src", "dst")
+    merged = _settle(alone, exchange, total, first_tolerance)
+    links = relabel(graph.rows, merged.rows.select("id", "label")).groupBy("src", "dst")
     coarse = snapshot(links.agg(F.sum("weight").alias("weight")))
-    unions = _divide(coarse.rows, total, tolerance, tolerance)
+    unions = _divide(coarse, total, tolerance, tolerance)
     coarse.discard()
     renaming = unions.rows.selectExpr("id AS label", "label AS new_label")
     projected = lookup(merged.rows, renaming, "label", hot=HotKeys(merged.rows, "label"))
-    start = _survey(materialize(projected.selectExpr("id", "degree", "new_label AS label")), graph, hubs, total)
-    return _settle(start, graph, hubs, total, tolerance)
+    start = _survey(materialize(projected.selectExpr("id", "degree", "new_label AS label")), exchange, total)
+    return _settle(start, exchange, total, tolerance)
 
 
-def _settle(best: Snapshot, graph: DataFrame, hubs: HotKeys, total: int, tolerance: float) -> Snapshot:
+def _settle(best: Snapshot, exchange: Exchange, total: int, tolerance: float) -> Snapshot:
     """Sweep until no more than ``tolerance`` is left to gain.
 
     A sweep whose moves cancel out is tried again with half as many. The best move is always among them, and alone it
@@ -64,7 +68,7 @@ def _settle(best: Snapshot, graph: DataFrame, hubs: HotKeys, total: int, toleran
         drawn = (uniform_draw("id", sweep) < share) | (F.col("id") == best.metrics["keenest"])
         wish = F.coalesce("wish", F.xxhash64("id", "label", sweep))
         label = F.when(drawn & (F.col("gain") > 0), wish).otherwise(F.col("label"))
-        tried = _survey(best.rows.select("id", "degree", label.alias("label")), graph, hubs, total)
+        tried = _survey(best.rows.select("id", "degree", label.alias("label")), exchange, total)
         if tried.metrics["modularity"] > best.metrics["modularity"] + _ROUNDING / 2:
             best.discard()
             best, share = tried, _MOVING_SHARE
@@ -74,29 +78,45 @@ def _settle(best: Snapshot, graph: DataFrame, hubs: HotKeys, total: int, toleran
     return best
 
 
-def _survey(nodes: DataFrame, graph: DataFrame, hubs: HotKeys, total: int) -> Snapshot:
+def _survey(nodes: DataFrame, exchange: Exchange, total: int) -> Snapshot:
     """The modularity of a division, and each vertex's best move: its ``gain`` and ``wish``, null for alone."""
-    offers = lookup(graph, nodes.selectExpr("id AS src", "label"), "src", hot=hubs).selectExpr(
-        "dst AS id", "label", "if(src = dst, 0, weight) AS weight", "if(src = dst, weight, 0) AS loops"
-    )
-    sums = (F.sum(name).alias(name) for name in ("weight", "loops", "own"))
-    staying = nodes.selectExpr("id", "label", "0 AS weight", "0 AS loops", "1 AS own")
-    options = stack([offers, staying]).groupBy("id", "label").agg(*sums)
-    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-    sized = lookup(options, volumes, "label", hot=HotKeys(nodes, "label"))
-
-    own, pull = F.isnotnull("own"), F.col("degree") / total
-    value = F.col("weight") - pull * (F.col("volume") - F.when(own, F.col("degree")).otherwise(0))
-    gain = 2 * (F.greatest(F.max(value), F.lit(0)) - F.max(F.when(own, value))) / total
-    moves = (
-        lookup(sized, nodes.select("id", "degree"), "id", hot=hubs)
-        .groupBy("id", "degree")
-        .agg(
-            F.max(F.when(own, F.col("label"))).alias("label"),
-            F.when(F.max(value) >= 0, F.max_by("label", F.struct(value, F.xxhash64("label")))).alias("wish"),
-            F.when(gain > _ROUNDING, gain).otherwise(0).alias("gain"),
-            F.max(F.when(own, F.col("weight") + F.col("loops") - pull * F.col("volume"))).alias("surplus"),
-        )
+    state = _with_volume(nodes).selectExpr("id", "label", "volume", "xxhash64(label) AS lot", "degree")
+    schema = "degree bigint, label bigint, wish bigint, best double, staying double, surplus double"
+    gain = 2 * (F.greatest("best", F.lit(0)) - F.col("staying")) / total
+    moves = exchange.run(state, 3, partial(_weigh_moves, total), 1, schema).select(
+        "id",
+        "degree",
+        "label",
+        F.when(F.col("best") >= 0, F.col("wish")).alias("wish"),
+        F.when(gain > _ROUNDING, gain).otherwise(0).alias("gain"),
+        "surplus",
     )
     keenest = F.max_by("id", F.struct("gain", "id"))
     return snapshot(moves, modularity=F.sum("surplus") / total, to_gain=F.zeroifnull(F.sum("gain")), keenest=keenest)
+
+
+def _with_volume(nodes: DataFrame) -> DataFrame:
+    """Add the ``volume`` of each vertex's community. Volumes change in every sweep, so they are never broadcast."""
+    if is_small(nodes):
+        # No community of a small graph can overload a task.
+        return nodes.withColumn("volume", F.sum("degree").over(Window.partitionBy("label")))
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    return shuffled_lookup(nodes, volumes, "label", HotKeys(nodes, "label"))
+
+
+def _weigh_moves(total: int, block: Block, state: State, seen: np.ndarray) -> State:
+    """What staying and the best community nearby are worth to each vertex. The higher lot decides between equals."""
+    label, volume, lot, degree = state
+    owners, pull = block.owners(), degree / total
+    _, examples, numbers = np.unique(seen[:, 2], return_index=True, return_inverse=True)
+    options, of_edge = np.unique(owners << 32 | numbers[block.ends], return_inverse=True)
+    vertex, (labels, volumes, lots) = options >> 32, seen[examples[options.astype(np.int32)]].T
+    weights, own = np.bincount(of_edge, np.maximum(block.weights, 0)), labels == label[vertex]
+    values = weights - pull[vertex] * (volumes - own * degree[vertex])
+
+    inner, loops = np.bincount(vertex, weights * own), np.bincount(owners, np.maximum(-block.weights, 0))
+    staying, starts = inner - pull * (volume - degree), vertex.searchsorted(np.arange(len(label)))
+    best = np.maximum.reduceat(values, starts)
+    chosen = np.maximum.reduceat(np.where(values == best[vertex], np.arange(len(values)), 0), starts)
+    wish = np.where((staying > best) | (staying == best) & (lot > lots[chosen]), label, labels[chosen])
+    return [degree, label, wish, np.maximum(best, staying), staying, inner + loops - pull * volume]

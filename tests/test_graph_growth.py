@@ -5,7 +5,10 @@ import random
 import pytest
 
 from skyweave.graph import two_hop
+from skyweave.graph.communities import communities
+from skyweave.graph.components import name_groups
 from skyweave.graph.reach import estimate_reach
+from skyweave.storage import scratch
 from tests import brute_force
 from tests.builders import edges_of
 from tests.comparing import assert_same_rows, stage_totals
@@ -41,3 +44,16 @@ def test_sketches_travel_by_block_and_lose_nothing_to_hubs(spark, without_broadc
         for estimate in estimates:
             reached = reached.union(*map(graph.get, reached))
             assert estimate == pytest.approx(len(reached) - 1, rel=0.1 if len(reached) > 192 else 0)
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_sweeps_for_communities_broadcast_nothing(spark, monkeypatch, small):
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: store(frames.append(rows) or rows))
+    monkeypatch.setattr("skyweave.graph.blocks._MOST_EDGES", 30)
+    monkeypatch.setattr("skyweave.graph.communities.is_small", lambda rows: small)
+    cliques = [(one, other) for one in range(20) for other in range(one - one % 5, one)]
+    found = name_groups(communities(edges_of(spark, [*cliques, (0, 6), (7, 11)])))
+    assert_same_rows(found.drop("degree"), [(vertex, vertex - vertex % 5, 5) for vertex in range(20)])
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in frames if "gain" in rows.columns]
+    assert plans and not any("Broadcast" in plan for plan in plans)
