@@ -1,11 +1,15 @@
 """Core numbers by falling upper bounds (Montresor et al., "Distributed k-core decomposition", 2013)."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import messenger, neighbours, vertices, with_both_ends, with_loops
-from skyweave.operators.iteration import Step, repeated
-from skyweave.operators.joins import is_small
+from skyweave.graph.blocks import Block
+from skyweave.graph.edges import neighbours, with_both_ends, with_loops
+from skyweave.graph.exchange import Exchange, State
+from skyweave.operators.joins import with_true_size
 from skyweave.operators.rows import count_by, split_rows, stack
 from skyweave.storage.scratch import materialize, snapshot
 
@@ -19,36 +23,29 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     some floor, no later step will. The bounds up to that floor are then core numbers, and their vertices leave the
     graph, so that the many last steps run on its small, dense centre only.
     """
-    adjacent = neighbours(edges)
-    graph = materialize(with_loops(adjacent, vertices(adjacent)))
-    degrees = count_by(graph.where("src <> dst"), ["src"], "degree").withColumnRenamed("src", "id")
+    graph = snapshot(neighbours(edges))
+    degrees = materialize(count_by(graph.rows, ["src"], "degree").withColumnRenamed("src", "id"))
     bounds, floor, settled = degrees.toDF("id", "core"), 0, []
     while True:
-        lowered = repeated(_lowering(graph, floor), _STEPS_PER_SNAPSHOT)(bounds)
+        exchange = Exchange(with_loops(graph.rows, bounds.select("id")), graph.size)
+        lowered = exchange.run(bounds, 1, partial(_lower, floor), _STEPS_PER_SNAPSHOT, "core bigint, fell boolean")
         state = snapshot(lowered, floor=F.min(F.when(F.col("fell"), F.col("core"))))
+        exchange.discard()
         floor = state.metrics["floor"]
         if floor is None:
             return degrees.join(stack([*settled, state.rows]), "id").drop("fell")
-        final, bounds = split_rows(state.rows, F.col("core") <= floor)
+        final, bounds = split_rows(state.rows.drop("fell"), F.col("core") <= floor)
         settled.append(final)
-        graph = materialize(with_both_ends(graph, bounds.select("id")))
-
-
-def _lowering(graph: DataFrame, floor: int) -> Step:
-    """One step. Neighbours are counted by bound first, so a hub sorts its few distinct bounds and not its edges."""
-    send = messenger(graph)
-    tallies = F.count_if(~F.col("own")).alias("holders"), F.bool_or("own").alias("own")
-    from_the_top = Window.partitionBy("id").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
-    supported = F.least("core", F.sum("holders").over(from_the_top))
-    bound = F.greatest(F.max("supported"), F.lit(floor))
-    outcome = bound.alias("core"), (bound < F.max_by("core", "own")).alias("fell")
-
-    def lower(bounds: DataFrame) -> DataFrame:
-        messages = send(bounds)
-        if is_small(graph):
-            # No hub of a small graph can overload a task, so one shuffle may serve both the counting and the sorting.
-            messages = messages.repartition(graph.sparkSession.sparkContext.defaultParallelism, "id")
-        histogram = messages.groupBy("id", "core").agg(*tallies)
-        return histogram.withColumn("supported", supported).groupBy("id").agg(*outcome)
-
-    return lower
+        graph = snapshot(with_both_ends(graph.rows, with_true_size(bounds.select("id"))))
+
+
+def _lower(floor: int, block: Block, state: State, seen: np.ndarray) -> State:
+    """One step. No bound exceeds the degree, so a vertex tallies its neighbours' bounds in one place for each edge."""
+    bounds, owners, starts = state[0], block.owners(), block.bounds[:-1]
+    highest = np.minimum(bounds, np.diff(block.bounds) - 1)
+    tallies = np.bincount(starts[owners] + np.minimum(seen[block.ends, 0], highest[owners]), minlength=len(owners))
+    # At a vertex's place k: its neighbours with a bound of k or more, without itself, which it sees through its loop.
+    holders = block.bounds[1:][owners] - tallies.cumsum() + tallies - 1
+    supported = holders >= np.arange(len(owners)) - starts[owners]
+    lowered = np.maximum(np.add.reduceat(supported, starts, dtype=np.int64) - 1, floor)
+    return [lowered, lowered < bounds]

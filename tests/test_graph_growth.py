@@ -7,6 +7,7 @@ import pytest
 from skyweave.graph import two_hop
 from skyweave.graph.communities import communities
 from skyweave.graph.components import name_groups
+from skyweave.graph.cores import core_numbers
 from skyweave.graph.reach import estimate_reach
 from skyweave.storage import scratch
 from tests import brute_force
@@ -57,3 +58,11 @@ def test_sweeps_for_communities_broadcast_nothing(spark, monkeypatch, small):
     assert_same_rows(found.drop("degree"), [(vertex, vertex - vertex % 5, 5) for vertex in range(20)])
     plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in frames if "gain" in rows.columns]
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_steps_towards_core_numbers_shuffle_no_edges(spark, without_broadcasts, small_blocks):
+    cliques = [(one, other) for one in range(5000) for other in range(one - one % 5, one)]
+    links = cliques + [(vertex, -1 - vertex) for vertex in range(5000)]
+    wanted = [(vertex, 1, 1) if vertex < 0 else (vertex, 5, 4) for vertex in range(-5000, 5000)]
+    totals = stage_totals(spark, lambda: assert_same_rows(core_numbers(edges_of(spark, links)), wanted))
+    assert totals["shuffled_rows"] < 13 * len(links)
