@@ -66,3 +66,16 @@ def test_steps_towards_core_numbers_shuffle_no_edges(spark, without_broadcasts,
     wanted = [(vertex, 1, 1) if vertex < 0 else (vertex, 5, 4) for vertex in range(-5000, 5000)]
     totals = stage_totals(spark, lambda: assert_same_rows(core_numbers(edges_of(spark, links)), wanted))
     assert totals["shuffled_rows"] < 13 * len(links)
+
+
+def test_paths_that_close_no_triangle_are_not_shuffled(spark, without_broadcasts, small_blocks):
+    links = random_links(600, 30_000)
+    graph, origins = brute_force.successors(links), brute_force.successors([link[::-1] for link in links])
+
+    def by_hand(vertex):
+        pairs = [(one, other) for one in origins[vertex] for other in graph[vertex] if one != other]
+        return vertex, len(origins[vertex]), len(graph[vertex]), len(pairs), sum(b not in graph[a] for a, b in pairs)
+
+    edges, wanted = edges_of(spark, links), list(map(by_hand, graph))
+    totals = stage_totals(spark, lambda: assert_same_rows(two_hop.transit_pairs(edges), wanted))
+    assert totals["shuffled_rows"] < 10 * len(links)
