@@ -11,6 +11,7 @@ from skyweave.functions.aggregates import null_count
 from skyweave.model import LAYOUTS, RAW_ROUTES, ROUTE_IDS, RawLayout
 from skyweave.operators.concurrency import run_for_each
 from skyweave.operators.fields import null_missing, parse_fields
+from skyweave.operators.grouping import in_bounded_parts
 from skyweave.operators.rows import count_by, stack_labelled
 from skyweave.sources.datasets import Release
 from skyweave.storage.scratch import materialize
@@ -59,7 +60,8 @@ def _reconcile(release: Release, layout: RawLayout) -> DataFrame:
     else:
         lines = lines.withColumn("usable", F.isnotnull(*key))
     return (
-        lines.groupBy("usable", *as_written.drop("line_no").columns)
+        in_bounded_parts(lines, key, release.lines(layout).select(*key))
+        .groupBy("usable", *as_written.drop("line_no").columns)
         .agg(F.count("*").alias("copies"), F.min("line_no").alias("first_line_no"))
         .groupBy("usable", *key)
         .agg(F.sum("copies").alias("lines"), F.min_by("copies", "first_line_no").alias("like_first"))
