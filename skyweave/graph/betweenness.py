@@ -20,10 +20,12 @@ from skyweave.operators.concurrency import run_together
 from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.rows import count_by, indexed_top, stack
 from skyweave.operators.skew import HotKeys
-from skyweave.storage.scratch import materialize, snapshot
+from skyweave.storage.scratch import Snapshot, materialize, snapshot
 
 # A side with no more edges to follow than this always moves, which saves steps.
 _CHEAP_FANOUT = 64
+# A probe may find nothing, so it has to be this many times cheaper than the step that it would spare.
+_PROBE_ADVANTAGE = 2
 
 
 def betweenness(edges: DataFrame, error: float = 0.01, confidence: float = 0.999) -> DataFrame:
@@ -40,7 +42,7 @@ def betweenness(edges: DataFrame, error: float = 0.01, confidence: float = 0.999
     everyone, lanes = run_together(
         edges.sparkSession,
         lambda: snapshot(vertices(edges)),
-        lambda: materialize(_with_fanout(useful, "dst", degrees, hubs).repartition("src", "dst")),
+        lambda: snapshot(_with_fanout(useful, "dst", degrees, hubs).repartition("src", "dst")),
     )
     if everyone.size < 3:
         return everyone.rows.withColumn("betweenness", F.lit(0.0))
@@ -54,7 +56,7 @@ def betweenness(edges: DataFrame, error: float = 0.01, confidence: float = 0.999
         met, search = run_together(
             edges.sparkSession,
             partial(materialize, spent.rows.where("met")),
-            partial(snapshot, _widen(spent.rows, lanes, hubs)),
+            partial(_widen, spent.rows, lanes, hubs),
         )
         meetings.append(met)
         spent.discard()
@@ -90,29 +92,53 @@ def _draw_ends(ids: DataFrame, size: int, pairs: int) -> DataFrame:
 
 
 def _turns(search: DataFrame) -> DataFrame:
-    """For both sides of each pair that has neither met nor run dry, whether it ``moves`` next."""
+    """For both sides of each pair that has neither met nor run dry, whether it ``moves`` next.
+
+    A moving side ``probes`` first if there could be fewer edges between the two frontiers than it has to follow.
+    """
     forward, fanout = F.col("forward"), F.col("fanout")
     ahead, behind = F.sum(F.when(forward, fanout)), F.sum(F.when(~forward, fanout))
     affordable = F.greatest(F.least(ahead, behind), F.lit(_CHEAP_FANOUT))
+    between = F.count_if(forward & (fanout > 0)) * F.count_if(~forward & (fanout > 0))
+    sides = "true, forward_moves, narrow AND forward_moves, false, backward_moves, narrow AND NOT forward_moves"
     return (
         search.groupBy("pair")
         .agg(
             (~F.bool_or("met") & (F.least(ahead, behind) > 0)).alias("open"),
             (ahead <= affordable).alias("forward_moves"),
             (behind <= affordable).alias("backward_moves"),
+            (F.greatest(_PROBE_ADVANTAGE * between, F.lit(_CHEAP_FANOUT)) < affordable).alias("narrow"),
+            affordable.alias("affordable"),
         )
         .where("open")
-        .selectExpr("pair", "stack(2, true, forward_moves, false, backward_moves) AS (forward, moves)")
+        .selectExpr("pair", "affordable", f"stack(2, {sides}) AS (forward, moves, probes)")
     )
 
 
-def _widen(search: DataFrame, lanes: DataFrame, hubs: HotKeys) -> DataFrame:
-    """One step of all open searches. A new vertex takes the trail of one sender, drawn by its number of paths."""
+def _senders(frontier: DataFrame, turns: DataFrame) -> DataFrame:
     # There are two turns per pair at most, so they can always be broadcast.
-    turns = F.broadcast(_turns(search))
-    moving = search.where("fanout > 0").join(turns.where("moves"), ["pair", "forward"], "left_semi")
-    senders = with_true_size(moving.selectExpr("pair", "forward", "id AS src", "paths", "trail"))
-    offers = lookup(lanes, senders, ["src", "forward"], hot=hubs).select(
+    moving = frontier.join(F.broadcast(turns), ["pair", "forward"], "left_semi")
+    return moving.selectExpr("pair", "forward", "id AS src", "paths", "trail")
+
+
+def _steps(search: DataFrame, turns: Snapshot, lanes: Snapshot, hubs: HotKeys) -> DataFrame:
+    """Senders with the lanes that they take. If some lead right to the other frontier, the search ends with those."""
+    frontier, moving, bridges = search.where("fanout > 0"), turns.rows.where("moves"), []
+    # Probing is one more join with all lanes, which only pays if it may spare more rows than that.
+    if turns.metrics["at_stake"] > lanes.size:
+        goals = frontier.selectExpr("pair", "NOT forward AS forward", "id AS dst")
+        goals = goals.join(F.broadcast(turns.rows.where("probes")), ["pair", "forward"], "left_semi")
+        wanted = materialize(_senders(frontier, turns.rows.where("probes")).join(goals, ["pair", "forward"]))
+        bridges = [materialize(lookup(lanes.rows, wanted, ["src", "dst", "forward"]))]
+        moving = moving.join(bridges[0].select("pair").distinct(), "pair", "left_anti")
+    senders = with_true_size(_senders(frontier, moving))
+    return stack([lookup(lanes.rows, senders, ["src", "forward"], hot=hubs), *bridges])
+
+
+def _widen(search: DataFrame, lanes: Snapshot, hubs: HotKeys) -> Snapshot:
+    """One step of all open searches. A new vertex takes the trail of one sender, drawn by its number of paths."""
+    turns = snapshot(_turns(search), at_stake=F.expr("coalesce(sum(if(probes, affordable, 0)), 0)"))
+    offers = _steps(search, turns, lanes, hubs).select(
         "pair",
         "forward",
         F.col("dst").alias("id"),
@@ -121,10 +147,10 @@ def _widen(search: DataFrame, lanes: DataFrame, hubs: HotKeys) -> DataFrame:
         "fanout",
         weighted_draw(F.col("paths"), "pair", "src", "dst").alias("draw"),
     )
-    held = search.join(turns, ["pair", "forward"]).selectExpr(
+    held = search.join(F.broadcast(turns.rows), ["pair", "forward"]).selectExpr(
         "pair", "forward", "id", "paths AS held_paths", "trail", "if(moves, 0, fanout) AS fanout", "-1D AS draw"
     )
-    return (
+    return snapshot(
         stack([offers, held])
         .repartition("pair", "id")
         .groupBy("pair", "id", "forward")

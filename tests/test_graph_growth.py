@@ -5,6 +5,7 @@ import random
 import pytest
 
 from skyweave.graph import two_hop
+from skyweave.graph.betweenness import betweenness, pairs_needed
 from skyweave.graph.communities import communities
 from skyweave.graph.components import name_groups
 from skyweave.graph.cores import core_numbers
@@ -79,3 +80,12 @@ def test_paths_that_close_no_triangle_are_not_shuffled(spark, without_broadcasts
     edges, wanted = edges_of(spark, links), list(map(by_hand, graph))
     totals = stage_totals(spark, lambda: assert_same_rows(two_hop.transit_pairs(edges), wanted))
     assert totals["shuffled_rows"] < 10 * len(links)
+
+
+def test_searches_cross_between_two_hubs_without_visiting_their_spokes(spark):
+    links = [(0, 1), *((v % 2, v) for v in range(4, 404)), *((v, v + 2) for v in range(4, 404) if v % 4 < 2)]
+    links += [link[::-1] for link in links]
+    found = {}
+    totals = stage_totals(spark, lambda: found.update(betweenness(edges_of(spark, links)).collect()))
+    assert found == pytest.approx(brute_force.betweenness(links), abs=0.01)
+    assert totals["shuffled_rows"] < 50 * pairs_needed(0.01, 0.999)
