@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.text import as_codes
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_PLANES, RAW_ROUTES, ROUTE_IDS, ROUTE_VALUES
 from skyweave.operators.fields import parse_fields
+from skyweave.operators.grouping import in_bounded_parts
 from skyweave.operators.joins import flag_known
 from skyweave.operators.ordering import number_rows
 from skyweave.operators.rows import Split, split_rows, top
@@ -44,9 +45,9 @@ def sift_lines(raw_lines: DataFrame, release: Release) -> DataFrame:
     """
     flagged = flag_known_ids(parse_fields(raw_lines, RAW_ROUTES.pick(REPEAT_KEY), release.missing_tokens), release)
     rejected = F.when(F.col("faults") > 0, F.struct("line_no", *REVIEW_FIELDS))
-    return flagged.groupBy(*REPEAT_KEY, rejected.alias("rejected")).agg(
-        F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
-    )
+    keys = [*REPEAT_KEY, "rejected"]
+    lines = in_bounded_parts(flagged.withColumn("rejected", rejected), keys, raw_lines.select(*REPEAT_KEY))
+    return lines.groupBy(*keys).agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count"))
 
 
 def split_sifted(sifted: DataFrame, release: Release) -> Split:

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from skyweave import Release
-from skyweave.cleaning import duckdb_sql
+from skyweave.cleaning import duckdb_sql, routes
 from skyweave.cleaning.audits import reconciliation
+from skyweave.model import RAW_ROUTES
 from tests.builders import write_folder
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
@@ -39,3 +40,12 @@ def test_lines_are_reconciled_in_bounded_parts(release, data_dir):
     report = reconciliation(release)
     assert_grouped_in_parts(report)
     assert_same_rows(report, as_tuples(run_sql(data_dir, duckdb_sql.CLEANING_RECONCILIATION)))
+
+
+def test_lines_are_sifted_in_bounded_parts(release, data_dir):
+    sifted = routes.sift_lines(release.lines(RAW_ROUTES), release)
+    valid, rejected = routes.split_sifted(sifted, release)
+    assert_grouped_in_parts(sifted)
+    kept = routes.number_routes(valid)
+    assert_same_rows(kept.drop("equipment"), as_tuples(run_sql(data_dir, duckdb_sql.CLEAN_ROUTES)))
+    assert_same_rows(rejected.drop("line_no"), as_tuples(run_sql(data_dir, duckdb_sql.REJECTED_ROUTES)))
