@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.graph.edges import messenger, with_loops
-from skyweave.operators.iteration import Step
-from skyweave.operators.joins import lookup
+from skyweave.graph.blocks import Block
+from skyweave.graph.edges import with_loops
+from skyweave.graph.exchange import Exchange, State
+from skyweave.operators.joins import lookup, with_true_size
 from skyweave.operators.rows import count_by
 from skyweave.operators.skew import HotKeys
-from skyweave.storage.scratch import materialize, snapshot
+from skyweave.storage.scratch import snapshot
 
 _STEPS_PER_SNAPSHOT = 12
 _WAVES = [f"wave_{step}" for step in range(1, _STEPS_PER_SNAPSHOT + 1)]
@@ -25,34 +26,34 @@ def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance:
     vertex has more than e pending, all visits are within the fraction e of their limit; scaling their sum to 1 at most
     doubles that.
     """
-    send = messenger(_moves(ids, edges, damping))
+    moves = _moves(ids, edges, damping)
     state = ids.select("id", F.lit(0.0).alias("visits"), F.lit(1.0).alias("pending"))
     while not state.where(F.abs("pending") > tolerance / (2 + tolerance)).isEmpty():
-        walked = snapshot(_walk(state, send), products=_wave_products())
+        walked = snapshot(_walk(state, moves), products=_wave_products())
         state = _extrapolate(walked.rows, np.array(walked.metrics["products"]))
     return state.select("id", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
 
 
-def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Each distinct edge with the ``share`` of its source's walkers who take it. Nobody takes the added loops."""
-    counts = materialize(count_by(edges, ["src", "dst"], "parallel"))
-    totals = counts.groupBy("src").agg(F.sum("parallel").alias("total"))
+def _moves(ids: DataFrame, edges: DataFrame, damping: float) -> Exchange:
+    """Each distinct edge, reversed, with the share of its source's walkers who take it. Nobody takes the loops."""
+    counts = snapshot(count_by(edges, ["src", "dst"], "parallel"))
+    totals = with_true_size(counts.rows.groupBy("src").agg(F.sum("parallel").alias("total")))
     share = damping * F.col("parallel") / F.col("total")
-    shares = lookup(counts, totals, "src", hot=HotKeys(counts, "src")).select("src", "dst", share.alias("share"))
-    return materialize(with_loops(shares, ids.withColumn("share", F.lit(0.0))))
+    shares = lookup(counts.rows, totals, "src", hot=HotKeys(counts.rows, "src")).select("dst", "src", share)
+    arrivals = with_loops(shares.toDF("src", "dst", "weight"), ids.select("id", F.lit(0.0).alias("weight")))
+    return Exchange(arrivals, counts.size + ids.count())
 
 
-def _walk(state: DataFrame, send: Step) -> DataFrame:
-    """Count the pending walkers as visits and move them on, recording where they are after each step."""
+def _move_on(block: Block, state: State, seen: np.ndarray) -> State:
+    arriving = np.add.reduceat(seen[block.ends, 0] * block.weights, block.bounds[:-1])
+    return [arriving, *state]
 
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("own"), F.col(column))).alias(column)
 
-    state = state.withColumn("visits", F.col("visits") + F.col("pending"))
-    kept = [own("visits")]
-    for leaving, arriving in zip(["pending", *_WAVES], _WAVES):
-        state = send(state).groupBy("id").agg(*kept, F.sum(F.col(leaving) * F.col("share")).alias(arriving))
-        kept.append(own(arriving))
+def _walk(state: DataFrame, moves: Exchange) -> DataFrame:
+    """Count the pending walkers as visits and move them on, recording where they are after each step."""
+    schema = ", ".join(f"{name} double" for name in [*reversed(_WAVES), "pending", "visits"])
+    state = state.selectExpr("id", "pending", "visits + pending AS visits")
+    state = moves.run(state, 1, _move_on, _STEPS_PER_SNAPSHOT, schema).drop("pending")
     return state.withColumn("scale", F.greatest(sum(map(F.col, ["visits", *_WAVES])), F.lit(1.0)))
 
 

@@ -9,6 +9,7 @@ from skyweave.graph.betweenness import betweenness, pairs_needed
 from skyweave.graph.communities import communities
 from skyweave.graph.components import name_groups
 from skyweave.graph.cores import core_numbers
+from skyweave.graph.pagerank import pagerank
 from skyweave.graph.reach import estimate_reach
 from skyweave.storage import scratch
 from tests import brute_force
@@ -89,3 +90,10 @@ def test_searches_cross_between_two_hubs_without_visiting_their_spokes(spark):
     totals = stage_totals(spark, lambda: found.update(betweenness(edges_of(spark, links)).collect()))
     assert found == pytest.approx(brute_force.betweenness(links), abs=0.01)
     assert totals["shuffled_rows"] < 50 * pairs_needed(0.01, 0.999)
+
+
+def test_steps_of_pagerank_shuffle_no_edges(spark, without_broadcasts, small_blocks):
+    links, found = random_links(2000, 20_000), {}
+    totals = stage_totals(spark, lambda: found.update(pagerank(spark.range(2001), edges_of(spark, links)).collect()))
+    assert found == pytest.approx(brute_force.pagerank(list(range(2001)), links), rel=1e-3)
+    assert totals["shuffled_rows"] < 8 * len(links)
