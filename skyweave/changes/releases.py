@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.cleaning.dimensions import clean_airports
-from skyweave.cleaning.routes import drop_repeats, valid_lines
+from skyweave.cleaning.routes import first_occurrences
 from skyweave.model import AIRPORT, ROUTE_IDS
 from skyweave.operators.fields import empty_to_null, to_table_types
 from skyweave.operators.rows import Split, split_rows, stack
@@ -16,7 +16,7 @@ from skyweave.storage.scratch import materialize
 def route_release_diff(network: Network, release: Release) -> DataFrame:
     """Airline routes whose number of rows or fewest stops differ. Route ids do not carry over, so are unused."""
     old = network.routes.dropna(subset=ROUTE_IDS).selectExpr(*ROUTE_IDS, "true AS is_old", "bigint(stops) AS old_stops")
-    new = drop_repeats(valid_lines(release)).selectExpr(*ROUTE_IDS, "true AS is_new", "stops AS new_stops")
+    new = first_occurrences(release).selectExpr(*ROUTE_IDS, "true AS is_new", "stops AS new_stops")
     difference = F.expr("CASE WHEN old_routes = 0 THEN 'added' WHEN new_routes = 0 THEN 'removed' ELSE 'changed' END")
     return (
         stack([old, new])

@@ -77,9 +77,15 @@ def drop_repeats(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*REPEAT_KEY).agg(F.min("line_no").alias("first_line_no"))
 
 
+def first_occurrences(release: Release) -> DataFrame:
+    """Each distinct valid route of the whole release, with its ``first_line_no``."""
+    written_keys = release.lines(RAW_ROUTES).select(*REPEAT_KEY)
+    return drop_repeats(in_bounded_parts(valid_lines(release), REPEAT_KEY, written_keys))
+
+
 def kept_routes(release: Release) -> DataFrame:
     """The numbered routes of the release, still with their ``equipment`` text."""
-    return number_routes(drop_repeats(valid_lines(release)))
+    return number_routes(first_occurrences(release))
 
 
 def equipment_codes(routes: DataFrame, release: Release, *columns: str) -> DataFrame:

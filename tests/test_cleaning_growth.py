@@ -49,3 +49,9 @@ def test_lines_are_sifted_in_bounded_parts(release, data_dir):
     kept = routes.number_routes(valid)
     assert_same_rows(kept.drop("equipment"), as_tuples(run_sql(data_dir, duckdb_sql.CLEAN_ROUTES)))
     assert_same_rows(rejected.drop("line_no"), as_tuples(run_sql(data_dir, duckdb_sql.REJECTED_ROUTES)))
+
+
+def test_repeats_are_dropped_in_bounded_parts(release, data_dir):
+    kept = routes.kept_routes(release)
+    assert_grouped_in_parts(kept)
+    assert_same_rows(kept.drop("equipment"), as_tuples(run_sql(data_dir, duckdb_sql.CLEAN_ROUTES)))
