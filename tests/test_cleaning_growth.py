@@ -8,6 +8,8 @@ from skyweave import Release
 from skyweave.cleaning import duckdb_sql, routes
 from skyweave.cleaning.audits import reconciliation
 from skyweave.model import RAW_ROUTES
+from skyweave.registry import QUERIES
+from skyweave.storage import scratch
 from tests.builders import write_folder
 from tests.comparing import as_tuples, assert_same_rows, run_sql
 
@@ -55,3 +57,22 @@ def test_repeats_are_dropped_in_bounded_parts(release, data_dir):
     kept = routes.kept_routes(release)
     assert_grouped_in_parts(kept)
     assert_same_rows(kept.drop("equipment"), as_tuples(run_sql(data_dir, duckdb_sql.CLEAN_ROUTES)))
+
+
+@pytest.mark.parametrize("data_dir", [0], indirect=True)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "null_token_impact",
+    ],
+)
+def test_a_query_groups_route_lines_in_bounded_parts(spark, data_dir, monkeypatch, name):
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: store(frames.append(rows) or rows))
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    monkeypatch.setattr("skyweave.operators.grouping.is_small", lambda rows: False)
+    frames.append(QUERIES[name](spark, data_dir))
+    grouped = [rows for rows in frames if "min(line_no" in rows._jdf.queryExecution().optimizedPlan().toString()]
+    assert grouped
+    for rows in grouped:
+        assert_grouped_in_parts(rows)
