@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from skyweave.analytics import views
 from skyweave.cleaning.routes import REPEAT_KEY, sift_lines, split_sifted
+from skyweave.operators.grouping import in_bounded_parts
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first, stack
 from skyweave.operators.skew import HotKeys
@@ -37,6 +38,7 @@ def clean_routes(lines: DataFrame, release: Release, folder: str) -> StreamJob:
 
 
 def _merge_routes(routes: DataFrame) -> DataFrame:
+    routes = in_bounded_parts(routes, REPEAT_KEY, routes.select(*REPEAT_KEY))
     return routes.groupBy(*REPEAT_KEY).agg(
         F.min("first_line_no").alias("first_line_no"), F.sum("line_count").alias("line_count")
     )
