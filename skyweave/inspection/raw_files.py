@@ -73,7 +73,7 @@ def route_line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw line that each clean route id was made from."""
-    first_lines = routes.drop_repeats(routes.valid_lines(Release.from_parquet(spark, data_dir)))
+    first_lines = routes.first_occurrences(Release.from_parquet(spark, data_dir))
     return number_rows(first_lines.selectExpr("first_line_no AS line_no"), "line_no", "route_id")
 
 

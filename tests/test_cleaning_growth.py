@@ -68,6 +68,7 @@ def test_repeats_are_dropped_in_bounded_parts(release, data_dir):
         "export_clean_tables",
         "export_review_tables",
         "route_line_verdicts",
+        "route_origins",
     ],
 )
 def test_a_query_groups_route_lines_in_bounded_parts(spark, data_dir, monkeypatch, name):
