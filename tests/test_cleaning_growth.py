@@ -70,6 +70,7 @@ def test_repeats_are_dropped_in_bounded_parts(release, data_dir):
         "route_line_verdicts",
         "route_origins",
         "unmatched_equipment_codes",
+        "route_equipment",
     ],
 )
 def test_a_query_groups_route_lines_in_bounded_parts(spark, data_dir, monkeypatch, name):
