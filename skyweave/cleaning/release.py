@@ -49,7 +49,7 @@ def review_tables(release: Release) -> dict[str, DataFrame]:
 
 def _clean_routes(release: Release) -> _CleanedRoutes:
     """Store the numbered routes and the rejected lines, from which the other route tables follow."""
-    sifted = snapshot(routes.sift_lines(release.lines(RAW_ROUTES), release))
+    sifted = snapshot(routes.sift_lines(release.lines(RAW_ROUTES), release, screen=True))
     valid, rejected = routes.split_sifted(sifted.rows, release)
     stored = materialize_all(release.spark, {"kept": routes.number_routes(valid), "rejected": rejected})
     sifted.discard()

@@ -1,5 +1,7 @@
 """Routes: validate their ids, drop repeats, number what is left and split its aircraft lists."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from skyweave.functions.text import as_codes
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_PLANES, RAW_ROUTES, ROUTE_IDS, ROUTE_VALUES
 from skyweave.operators.fields import parse_fields
 from skyweave.operators.grouping import in_bounded_parts
-from skyweave.operators.joins import flag_known
+from skyweave.operators.joins import flag_known, flag_mostly_known
 from skyweave.operators.ordering import number_rows
 from skyweave.operators.rows import Split, split_rows, top
 from skyweave.operators.skew import HotKeys
@@ -21,14 +23,16 @@ KNOWN_FLAGS = {column: f"{column}_known" for column in ROUTE_IDS}
 REVIEW_FIELDS = [name for name in RAW_ROUTES.field_names if name not in REPEAT_KEY]
 
 
-def flag_known_ids(lines: DataFrame, release: Release) -> DataFrame:
+def flag_known_ids(lines: DataFrame, release: Release, screen: bool = False) -> DataFrame:
     """Add the ``KNOWN_FLAGS`` to route lines with parsed ids, and ``faults``, the number of them that are false.
 
-    Text codes never stand in for ids.
+    Text codes never stand in for ids. With ``screen``, unknown ids are found and stored first, which takes further
+    scans of the lines but spares them a shuffle for each id.
     """
     hubs = HotKeys(lines, *ROUTE_IDS)
+    flag_ids = partial(flag_mostly_known, source=lines) if screen else flag_known
     for column, parent in zip(ROUTE_IDS, (RAW_AIRLINES, RAW_AIRPORTS, RAW_AIRPORTS)):
-        lines = flag_known(lines, column, release.keys(parent), KNOWN_FLAGS[column], hubs)
+        lines = flag_ids(lines, column, release.keys(parent), KNOWN_FLAGS[column], hubs)
     return lines.withColumn("faults", sum((~F.col(flag)).cast("int") for flag in KNOWN_FLAGS.values()))
 
 
@@ -38,12 +42,13 @@ def valid_lines(release: Release) -> DataFrame:
     return flag_known_ids(lines, release).where("faults = 0").select(*lines.columns)
 
 
-def sift_lines(raw_lines: DataFrame, release: Release) -> DataFrame:
+def sift_lines(raw_lines: DataFrame, release: Release, screen: bool = False) -> DataFrame:
     """Validate raw route lines and merge repeats in one pass, for jobs that need both sides of ``split_sifted``.
 
     A rejected line is grouped by its own line number too, so it stays a row of its own.
     """
-    flagged = flag_known_ids(parse_fields(raw_lines, RAW_ROUTES.pick(REPEAT_KEY), release.missing_tokens), release)
+    parsed = parse_fields(raw_lines, RAW_ROUTES.pick(REPEAT_KEY), release.missing_tokens)
+    flagged = flag_known_ids(parsed, release, screen)
     rejected = F.when(F.col("faults") > 0, F.struct("line_no", *REVIEW_FIELDS))
     keys = [*REPEAT_KEY, "rejected"]
     lines = in_bounded_parts(flagged.withColumn("rejected", rejected), keys, raw_lines.select(*REPEAT_KEY))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.aggregates import null_count
 from skyweave.functions.text import blank_to_null
 from skyweave.model import AIRLINE, AIRPORT, FOREIGN_KEYS, ROUTE, TABLES, ColumnSpec, ForeignKey, TableSpec
-from skyweave.operators.joins import flag_known, lookup, with_true_size
+from skyweave.operators.joins import flag_mostly_known, lookup, with_true_size
 from skyweave.operators.rows import count_by, stack_labelled
 from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Network
@@ -126,7 +126,7 @@ def _with_faults(network: Network, table: TableSpec) -> tuple[DataFrame, dict[st
     for key in FOREIGN_KEYS:
         if key.child is table:
             parents = _parent_keys(network, key).distinct()
-            joined = flag_known(joined, key.column, parents, key.name, HotKeys(rows, key.column))
+            joined = flag_mostly_known(joined, key.column, parents, key.name, HotKeys(rows, key.column), rows)
             faults[key.name] = F.isnotnull(key.column) & ~F.col(key.name)
     return joined, faults
 

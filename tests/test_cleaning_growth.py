@@ -8,10 +8,12 @@ from skyweave import Release
 from skyweave.cleaning import duckdb_sql, routes
 from skyweave.cleaning.audits import reconciliation
 from skyweave.model import RAW_ROUTES
+from skyweave.operators.joins import flag_mostly_known, is_small
+from skyweave.operators.skew import HotKeys
 from skyweave.registry import QUERIES
 from skyweave.storage import scratch
-from tests.builders import write_folder
-from tests.comparing import as_tuples, assert_same_rows, run_sql
+from tests.builders import settings, write_folder
+from tests.comparing import as_tuples, assert_same_rows, run_sql, stage_totals
 
 LINES, ROWS_PER_PART = 40_000, 2000
 
@@ -59,6 +61,19 @@ def test_repeats_are_dropped_in_bounded_parts(release, data_dir):
     assert_same_rows(kept.drop("equipment"), as_tuples(run_sql(data_dir, duckdb_sql.CLEAN_ROUTES)))
 
 
+def test_references_to_many_keys_are_checked_without_shuffling_the_rows(spark):
+    rows, keys = spark.range(100_000).selectExpr("id", "nullif(id % 50, 1) AS key"), spark.range(2, 5000)
+    wanted = [(n, None if n % 50 == 1 else n % 50, n % 50 > 1) for n in range(100_000)]
+
+    def check():
+        flagged = flag_mostly_known(rows, "key", keys, "known", HotKeys(rows, "key"), rows)
+        assert_same_rows(flagged.select("id", "key", "known"), wanted)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert not is_small(keys)
+        assert stage_totals(spark, check)["shuffled_rows"] < 10_000
+
+
 @pytest.mark.parametrize("data_dir", [0], indirect=True)
 @pytest.mark.parametrize(
     "name",
