@@ -1,8 +1,8 @@
 """How many vertices lie within a few edges of each vertex, by HyperLogLog (Boldi et al., "HyperANF", 2011).
 
-Each vertex holds a sketch of what it reaches and merges those of its successors. Most of a sketch is what some hubs
-lead to, so it names those hubs and lists only the registers that exceed theirs. It travels once to each block of
-vertices that needs it, and not once for each edge.
+Each vertex holds a sketch of what it reaches and merges those of its successors. In a large graph most of a sketch
+is what some hubs lead to, so it names those hubs and lists only the registers that exceed theirs. It travels once to
+each block of vertices that needs it, and not once for each edge.
 
 A coupon is 26 bits of a vertex's hash, of which the first choose a register, above a rank of 6 bits.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from skyweave.graph.blocks import block_count, block_of, distinct, map_blocks, pack, unpack
 from skyweave.graph.edges import vertices, with_loops
 from skyweave.operators.arrays import Columns, map_partitions
+from skyweave.operators.joins import fan_out
 from skyweave.operators.rows import count_by, top
 from skyweave.storage.scratch import materialize, snapshot
 
@@ -41,6 +42,8 @@ def estimate_reach(edges: DataFrame, hops: int, precision: int) -> DataFrame:
     """
     stored = snapshot(edges.select("src", "dst"))
     ids = snapshot(vertices(stored.rows))
+    if ids.size << precision <= _REGISTERS_PER_BLOCK:
+        return _by_whole_sketches(edges, hops, precision)
     degrees = materialize(count_by(stored.rows, ["src"], "within_1").withColumnRenamed("src", "id"))
     n_blocks = math.ceil((ids.size << precision) / _REGISTERS_PER_BLOCK)
     n_blocks = max(n_blocks, block_count(edges.sparkSession, stored.size))
@@ -61,6 +64,19 @@ def estimate_reach(edges: DataFrame, hops: int, precision: int) -> DataFrame:
     return reach.drop("counts")
 
 
+def _by_whole_sketches(edges: DataFrame, hops: int, precision: int) -> DataFrame:
+    """With Spark's own sketches, for so few vertices that every task may shuffle one for each of them."""
+    steps = materialize(with_loops(edges, vertices(edges)))
+    sketches = materialize(steps.groupBy("src").agg(F.hll_sketch_agg("dst", precision).alias("sketch")))
+    reach = count_by(steps.where("src <> dst"), ["src"], "within_1")
+    for hop in range(2, hops + 1):
+        successors = fan_out(steps, sketches.withColumnRenamed("src", "dst"), "dst", spread_by=["src"])
+        sketches = materialize(successors.groupBy("src").agg(F.hll_union_agg("sketch").alias("sketch")))
+        estimate = F.greatest(F.hll_sketch_estimate("sketch") - 1, f"within_{hop - 1}")
+        reach = reach.join(sketches, "src").select(*reach.columns, estimate.alias(f"within_{hop}"))
+    return reach.withColumnRenamed("src", "id")
+
+
 class _Sketches(NamedTuple):
     """For each sketch its hubs as bits, whether it lists all its vertices, and the bounds of its sorted coupons."""
 

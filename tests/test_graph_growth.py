@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyweave.graph import two_hop
 from skyweave.graph.betweenness import betweenness, pairs_needed
@@ -35,7 +36,8 @@ def test_reached_pairs_are_counted_without_being_shuffled(spark, without_broadca
     assert totals["shuffled_rows"] < 5 * len(links)
 
 
-def test_sketches_travel_by_block_and_lose_nothing_to_hubs(spark, without_broadcasts, small_blocks):
+def test_sketches_travel_by_block_and_lose_nothing_to_hubs(spark, without_broadcasts, small_blocks, monkeypatch):
+    monkeypatch.setattr("skyweave.graph.reach._REGISTERS_PER_BLOCK", 1 << 21)
     spokes = {(hub, spoke)[::way] for hub in (2, 3) for spoke in range(4, 3000, 3 * hub) for way in (1, -1)}
     links = sorted({*random_links(3000, 30_000), *spokes})
     graph, edges, found = brute_force.successors(links), edges_of(spark, links), []
@@ -97,3 +99,10 @@ def test_steps_of_pagerank_shuffle_no_edges(spark, without_broadcasts, small_blo
     totals = stage_totals(spark, lambda: found.update(pagerank(spark.range(2001), edges_of(spark, links)).collect()))
     assert found == pytest.approx(brute_force.pagerank(list(range(2001)), links), rel=1e-3)
     assert totals["shuffled_rows"] < 8 * len(links)
+
+
+def test_a_small_graph_gets_the_estimates_of_built_in_sketches(spark):
+    edges = spark.range(3, 1500).selectExpr("1 + id % 2 AS src", "id AS dst").union(edges_of(spark, [(0, 1), (0, 2)]))
+    halves = spark.range(1500).groupBy(F.col("id") % 2).agg(F.hll_sketch_agg("id", 11).alias("sketch"))
+    wanted = halves.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).first()[0]
+    assert_same_rows(estimate_reach(edges, 2, 11).where("id = 0"), [(0, 2, wanted)])
