@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from skyweave.functions.text import as_codes
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_PLANES, RAW_ROUTES, ROUTE_IDS, ROUTE_VALUES
 from skyweave.operators.fields import parse_fields
-from skyweave.operators.grouping import in_bounded_parts
+from skyweave.operators.grouping import BoundedHotKeys, in_bounded_parts
 from skyweave.operators.joins import flag_known, flag_mostly_known
 from skyweave.operators.ordering import number_rows
 from skyweave.operators.rows import Split, split_rows, top
-from skyweave.operators.skew import HotKeys
 from skyweave.sources.datasets import Release
 from skyweave.storage.scratch import materialize
 
@@ -29,7 +28,7 @@ def flag_known_ids(lines: DataFrame, release: Release, screen: bool = False) ->
     Text codes never stand in for ids. With ``screen``, unknown ids are found and stored first, which takes further
     scans of the lines but spares them a shuffle for each id.
     """
-    hubs = HotKeys(lines, *ROUTE_IDS)
+    hubs = BoundedHotKeys(lines, *ROUTE_IDS)
     flag_ids = partial(flag_mostly_known, source=lines) if screen else flag_known
     for column, parent in zip(ROUTE_IDS, (RAW_AIRLINES, RAW_AIRPORTS, RAW_AIRPORTS)):
         lines = flag_ids(lines, column, release.keys(parent), KNOWN_FLAGS[column], hubs)

@@ -1,19 +1,49 @@
-"""Prepare an aggregate that has nearly as many groups as rows, so that a task holds a bounded number of them."""
+"""Prepare steps that hold all rows of a partition, such as sorts, so that a task holds a bounded number of them."""
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.operators.joins import is_small
 from skyweave.operators.rows import count_by
+from skyweave.operators.skew import HotKeys
 from skyweave.session import task_count
 
 _ROWS_PER_PART = 200_000
 _SAMPLED_SHARE = 0.01
 
 
+def part_count(rows: DataFrame) -> int:
+    """How many parts of bounded size ``rows`` fill. They should be cheap to count."""
+    return 1 if is_small(rows) else math.ceil(rows.count() / _ROWS_PER_PART)
+
+
+class BoundedHotKeys(HotKeys):
+    """Hot keys for joins that run in more partitions the more ``rows`` there are, whatever the session's settings.
+
+    A shuffled join sorts each partition whole. Here a key is hot as soon as it overfills a part of bounded size.
+    """
+
+    def salt(self, rows: DataFrame, table: DataFrame, on: Sequence[str], name: str) -> tuple[DataFrame, DataFrame]:
+        """Both sides, salted and already dealt into their parts, so that the join adds no shuffle."""
+        sides = super().salt(rows, table, on, name)
+        if self._n_parts <= 1:
+            return sides
+        return tuple(side.repartition(self.n_partitions, *on, name) for side in sides)
+
+    @property
+    def n_partitions(self) -> int:
+        """One for each part, but enough to keep the cluster busy."""
+        return max(self._n_parts, super().n_partitions)
+
+    @cached_property
+    def _n_parts(self) -> int:
+        return part_count(self.rows)
+
+
 def in_bounded_parts(rows: DataFrame, keys: Sequence[str], source_keys: DataFrame) -> DataFrame:
     """The same ``rows``, ready to be grouped by ``keys``, in more partitions the more they are.
 

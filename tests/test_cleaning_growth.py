@@ -1,14 +1,17 @@
 """Cleaning gives a task a bounded number of lines to group, and shuffles them no more often than it must."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyweave import Release
 from skyweave.cleaning import duckdb_sql, routes
 from skyweave.cleaning.audits import reconciliation
 from skyweave.model import RAW_ROUTES
 from skyweave.operators.joins import flag_mostly_known, is_small
+from skyweave.operators.ordering import number_rows
 from skyweave.operators.skew import HotKeys
 from skyweave.registry import QUERIES
 from skyweave.storage import scratch
@@ -98,3 +101,16 @@ def test_a_query_groups_route_lines_in_bounded_parts(spark, data_dir, monkeypatc
     assert grouped
     for rows in grouped:
         assert_grouped_in_parts(rows)
+
+
+def test_ids_are_checked_in_bounded_parts_even_at_an_airport_that_overfills_one(
+    spark, tmp_path, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    owners = [(n, str(n)) for n in range(5000)]
+    lines = [(n, "", "1", "", str(n % 5001), "", str(n % 4999 if n % 9 else 0)) for n in range(LINES)]
+    folder = write_folder(tmp_path, raw_airlines=owners, raw_airports=owners, raw_routes=lines)
+    valid = routes.valid_lines(Release.from_parquet(spark, folder))
+    placed = as_tuples(valid.select("line_no", F.spark_partition_id()))
+    assert sorted(line for line, _ in placed) == [n for n in range(LINES) if n % 5001 != 5000]
+    assert max(Counter(task for _, task in placed).values()) < 2 * ROWS_PER_PART
