@@ -7,7 +7,7 @@ learning, and one predictor recalls what the text has said before. Both use only
 result is a true probability that depends on no other text.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 from typing import NamedTuple
@@ -51,6 +51,7 @@ _BLOCK_NIBBLES = 320
 _STRETCH_NIBBLES = 1000 * _BLOCK_NIBBLES
 _TEXTS_AT_ONCE = 40
 _COUNTED_AT_ONCE = 8192
+_MERGED_AT_ONCE = 65_536
 _RECALLED_AT_ONCE = 16_384
 _FULL_TRUST = 5 << 8
 
@@ -90,22 +91,37 @@ class Counts(NamedTuple):
 
     @classmethod
     def sum(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
-        """Add up the values of equal keys."""
+        """Add up the values of equal keys. The keys of each part are in order."""
         return cls._merged(parts, np.add)
 
     @classmethod
     def union(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
-        """Unite excerpts of the same counts."""
+        """Unite excerpts of the same counts. The keys of each part are in order."""
         return cls._merged(parts, np.maximum)
 
     @classmethod
     def _merged(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], combine: np.ufunc) -> "Counts":
-        keys, values = map(np.concatenate, zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts))
-        order = np.argsort(keys, kind="stable")
-        keys = keys.take(order)
-        values = values.take(order)
-        firsts = run_bounds(keys)[:-1]
-        return cls(keys.take(firsts), combine.reduceat(values, firsts))
+        """Keys are hashes, so equal ranges of them are about equally full. One range is sorted at a time."""
+        parts = [cls(*part) for part in parts if len(part[0])]
+        most, size = sum(len(part.keys) for part in parts), 0
+        merged = cls(np.empty(most, np.uint64), np.empty(most, np.int64))
+        if not parts:
+            return merged
+        low, high = min(part.keys[0] for part in parts), max(part.keys[-1] for part in parts)
+        n_ranges = 1 + most // _MERGED_AT_ONCE
+        starts = low + (high - low) // n_ranges * np.arange(n_ranges, dtype=np.uint64)
+        for ranges in zip(*(pairwise([*part.keys.searchsorted(starts), None]) for part in parts)):
+            pieces = [(part.keys[start:end], part.values[start:end]) for part, (start, end) in zip(parts, ranges)]
+            keys, values = map(np.concatenate, zip(*pieces))
+            order = np.argsort(keys, kind="stable")
+            keys = keys.take(order)
+            firsts = run_bounds(keys)[:-1]
+            merged.keys[size : size + len(firsts)] = keys.take(firsts)
+            merged.values[size : size + len(firsts)] = combine.reduceat(values.take(order), firsts)
+            size += len(firsts)
+        for column in merged:
+            column.resize(size, refcheck=False)
+        return merged
 
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct contexts in order, and how often each was seen."""
@@ -121,6 +137,13 @@ class Counts(NamedTuple):
         chosen = np.arange(len(askers)) + (starts - bounds[:-1]).take(askers)
         return Counts(self.keys.take(chosen), self.values.take(chosen)), askers
 
+    def buckets(self, contexts: np.ndarray) -> np.ndarray:
+        """A row of sixteen counts for each of ``contexts``."""
+        found, askers = self.select(contexts)
+        buckets = np.zeros((len(contexts), 16), np.int64)
+        buckets[askers, found.keys & 15] = found.values
+        return buckets
+
 
 @dataclass(frozen=True)
 class Contexts:
@@ -233,13 +256,15 @@ class Predictions:
     @classmethod
     def of(cls, counts: Counts) -> "Predictions":
         """Predict from all contexts of ``counts``."""
-        index, bounds = ContextIndex.of(counts), run_bounds(counts.keys >> 4)
-        table = aligned_table(16 * len(index.contexts))
-        for first in range(0, len(bounds) - 1, _COUNTED_AT_ONCE):
-            run = bounds[first : first + _COUNTED_AT_ONCE + 1]
-            buckets = np.zeros((len(run) - 1, 16), np.float32)
-            buckets[owners(run), counts.keys[run[0] : run[-1]] & 15] = counts.values[run[0] : run[-1]]
-            table[16 * first :][: buckets.size] = bit_predictions(buckets)
+        return cls.of_buckets(ContextIndex.of(counts), counts.buckets)
+
+    @classmethod
+    def of_buckets(cls, index: ContextIndex, buckets_of: Callable[[np.ndarray], np.ndarray]) -> "Predictions":
+        """Predict from all contexts of ``index``, whose counts are asked for a few contexts at a time."""
+        contexts, table = index.contexts[:-1], aligned_table(16 * len(index.contexts))
+        for first in range(0, len(contexts), _COUNTED_AT_ONCE):
+            buckets = buckets_of(contexts[first : first + _COUNTED_AT_ONCE])
+            table[16 * first :][: buckets.size] = bit_predictions(buckets.astype(np.float32))
         return cls(index, table)
 
     def __setstate__(self, state: dict) -> None:

@@ -27,6 +27,7 @@ from skyweave.session import task_count
 from skyweave.storage.scratch import materialize, snapshot
 
 _CHUNK_BYTES = 3 << 20
+_JOINED_CHUNK_BYTES = 1 << 20
 _PART_BYTES = 2 << 20
 _WAVE_BYTES = 64 << 20
 _MOST_WAVES = 6
@@ -144,7 +145,9 @@ def _score_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(rare: Counts, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         scorer = replace(shared.value, predictions=replace(shared.value.predictions, further=Predictions.of(rare)))
-        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _CHUNK_BYTES)):
+        del rare
+        release_memory()
+        for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _JOINED_CHUNK_BYTES)):
             yield {"doc_id": chunk["doc_id"], **scorer.score(chunk["text"])}
 
     def wave(number: int) -> DataFrame:
@@ -178,8 +181,8 @@ def _tuned_mixer(training: DataFrame, n_bytes: int, contexts: Contexts, store: C
     def tune(rare: Counts, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         part = pa.Table.from_batches(batches).sort_by([("lot", "ascending"), ("text", "ascending")])
         stream = Stream.of(split_words(part["text"].combine_chunks()).texts())
-        others = _counts_without(_own_counts(part, stream, contexts), counts.value, rare)
-        mixer = Mixer.untrained().trained(stream, Predictions.of(others), contexts)
+        others = _predictions_without(_own_counts(part, stream, contexts), counts.value, rare)
+        mixer = Mixer.untrained().trained(stream, others, contexts)
         values = np.append(mixer.weights, mixer.gains).astype(float)
         sizes = np.full(len(values), (stream.ends - stream.starts).sum())
         yield {"number": np.arange(len(values)), "value": values, "size": sizes}
@@ -212,9 +215,11 @@ def _own_counts(part: pa.Table, stream: Stream, contexts: Contexts) -> Counts:
     return own
 
 
-def _counts_without(own: Counts, frequent: Counts, rare: Counts) -> Counts:
-    """What other texts count in the contexts of ``own``, each of which is either frequent or rare."""
-    return Counts.sum([frequent.select(own.totals()[0])[0], rare, (own.keys, -own.values)])
+def _predictions_without(own: Counts, frequent: Counts, rare: Counts) -> Predictions:
+    """What other texts predict in the contexts of ``own``, each of which is either frequent or rare."""
+    index = ContextIndex.of(own)
+    release_memory()
+    return Predictions.of_buckets(index, lambda some: frequent.buckets(some) + rare.buckets(some) - own.buckets(some))
 
 
 def _count_words(chunks: Iterator[pa.Array]) -> Iterator[Columns]:

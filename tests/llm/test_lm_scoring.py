@@ -2,13 +2,15 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyweave.llm.context_mixing import Contexts, Mixer, Stream
+from skyweave.llm import context_store, lm_scoring
+from skyweave.llm.context_mixing import Contexts, Counts, Mixer, Stream, bit_predictions
 from skyweave.llm.lm_scoring import fit_language_model, score_texts
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, docs_of, in_order, prose
@@ -160,3 +162,49 @@ def test_tuning_visits_every_nibble_of_a_long_stream_once(model, monkeypatch):
     monkeypatch.setattr(Contexts, "keys", lambda *args: visited.extend(args[-1].ravel()) or keys(*args))
     Mixer.untrained().trained(stream, model.scorer.predictions, contexts)
     assert sorted(visited) == contexts.nibbles(stream).tolist()
+
+
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def full_buckets(n_contexts):
+    rng = np.random.default_rng(1008)
+    contexts = np.unique(rng.integers(0, 2**60 - 1, n_contexts, np.uint64)) << 4
+    keys = (contexts[:, None] | np.arange(16, dtype=np.uint64)).ravel()
+    return Counts(keys, rng.integers(3, 200, len(keys)))
+
+
+def test_adding_up_counts_takes_little_more_memory_than_the_counts():
+    keys, values = full_buckets(40_000)
+    parts = [(keys, values), (keys[:0], values[:0]), (keys[::2], values[::2])]
+    total, peak = with_peak_bytes(lambda: Counts.sum(parts))
+    assert np.array_equal(total.keys, keys) and np.array_equal(total.values, values * np.resize([2, 1], len(keys)))
+    assert peak < 1.5 * sum(column.nbytes for part in parts for column in part)
+
+
+def test_a_part_gets_each_counter_once_and_in_bounded_answers():
+    page = full_buckets(100_000)
+    contexts, parts = page.keys[::16].repeat(3), np.resize([7, 300, 7], 300_000)
+    questions = pa.record_batch(context_store._pack(np.zeros(len(parts), np.int32), contexts, parts))
+    answers = [pa.record_batch(answer) for answer in context_store._answer(page, [questions])]
+    assert max(answer["size"].to_numpy().sum() for answer in answers) < len(page.keys) / 3
+    for part in (7, 300):
+        own = context_store._unpack(answer.filter(answer["part"].to_numpy() == part) for answer in answers)
+        keys, values = map(np.concatenate, zip(*own))
+        assert np.array_equal(keys, page.keys) and np.array_equal(values, page.values)
+
+
+def test_tuning_leaves_out_its_own_counts_without_a_copy_of_the_others():
+    keys, values = full_buckets(200_000)
+    is_frequent = keys >> 4 & 1 == 1
+    frequent, rare = (Counts(keys[chosen], values[chosen]) for chosen in (is_frequent, ~is_frequent))
+    own = Counts(keys[5::16].copy(), np.full(len(keys) // 16, 3))
+    others, peak = with_peak_bytes(lambda: lm_scoring._predictions_without(own, frequent, rare))
+    values[5::16] -= 3
+    assert np.array_equal(others.take(keys), bit_predictions(values.astype(np.float32)))
+    assert peak < 0.5 * (keys.nbytes + values.nbytes)
