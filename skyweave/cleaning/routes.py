@@ -71,9 +71,12 @@ def rejected_routes(release: Release) -> DataFrame:
     return flag_known_ids(release.parsed(RAW_ROUTES), release).where("faults > 0").select(*RAW_ROUTES.field_names)
 
 
-def number_routes(distinct_routes: DataFrame) -> DataFrame:
-    """Give routes a ``route_id`` from 1 to N, in the order of their ``first_line_no``."""
-    return number_rows(distinct_routes, "first_line_no", "route_id").select("route_id", *REPEAT_KEY)
+def number_routes(distinct_routes: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Give routes a ``route_id`` from 1 to N, in the order of their ``first_line_no``.
+
+    Routes that are not stored should come with their ``source`` lines, which are cheaper to count.
+    """
+    return number_rows(distinct_routes, "first_line_no", "route_id", source).select("route_id", *REPEAT_KEY)
 
 
 def drop_repeats(lines: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def first_occurrences(release: Release) -> DataFrame:
 
 def kept_routes(release: Release) -> DataFrame:
     """The numbered routes of the release, still with their ``equipment`` text."""
-    return number_routes(first_occurrences(release))
+    return number_routes(first_occurrences(release), release.lines(RAW_ROUTES))
 
 
 def equipment_codes(routes: DataFrame, release: Release, *columns: str) -> DataFrame:

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyweave.operators.grouping import part_count
 from skyweave.operators.joins import spread
 from skyweave.operators.rows import count_by
+from skyweave.session import task_count
 
 # A range spans 2**15 positions and a region 2**24 ranges, which leaves at most 2**25 regions in a bigint.
 _RANGE_BITS = 15
@@ -25,12 +27,15 @@ def _rows_before(partition: Sequence[Column | str], order: Sequence[Column | str
     return F.sum("_size").over(Window.partitionBy(*partition).orderBy(*order)) - F.col("_size")
 
 
-def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, position: str, name: str, source: DataFrame | None = None) -> DataFrame:
     """Number rows 1 to N by the unique bigint ``position``, in a new first column ``name``.
 
     Rows are ranked inside fixed ranges of positions, and each range is offset by the sizes of those before it, summed
     in two further levels. Since positions are unique, every window is bounded however they are spaced. Nothing is
     sampled, so a retried task assigns the same numbers.
+
+    A task sorts all its ranges at once, so there are more tasks for more rows. If ``rows`` are costly to count, give a
+    ``source`` that is cheaper and has at least as many.
     """
     ranged = rows.withColumn("_range", F.shiftright(position, _RANGE_BITS))
     # A slice with a null range is a whole region. Regions are summed among each other, ranges within their region.
@@ -44,6 +49,8 @@ def number_rows(rows: DataFrame, position: str, name: str) -> DataFrame:
     regions = slices.where("_range IS NULL").selectExpr("_region", "_before AS _before_region")
     offsets = slices.join(regions, "_region", "left").selectExpr("_range", "_before_region + _before AS _offset")
     number = F.col("_offset") + F.row_number().over(Window.partitionBy("_range").orderBy(position))
+    if (n_parts := part_count(rows if source is None else source)) > 1:
+        ranged = ranged.repartition(max(n_parts, task_count(rows.sparkSession)), "_range")
     return ranged.join(offsets, "_range", "left").select(number.alias(name), *rows.columns)
 
 

@@ -114,3 +114,40 @@ def test_ids_are_checked_in_bounded_parts_even_at_an_airport_that_overfills_one(
     placed = as_tuples(valid.select("line_no", F.spark_partition_id()))
     assert sorted(line for line, _ in placed) == [n for n in range(LINES) if n % 5001 != 5000]
     assert max(Counter(task for _, task in placed).values()) < 2 * ROWS_PER_PART
+
+
+def test_rows_are_numbered_in_bounded_parts(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    numbered = number_rows(spark.range(0, 1000 * LINES, 1000), "id", "number")
+    placed = sorted(as_tuples(numbered.select("id", "number", F.spark_partition_id())))
+    assert [number for _, number, _ in placed] == list(range(1, LINES + 1))
+    assert max(Counter(task for *_, task in placed).values()) < 2 * ROWS_PER_PART
+
+
+def route_sorts(plan):
+    """The number of tasks of every step of a physical plan that sorts route lines or distinct routes."""
+    if plan.nodeName() == "Sort" and "line_no" in plan.output().toString() and "equipment" in plan.output().toString():
+        yield plan.outputPartitioning().numPartitions()
+    for i in range(plan.children().size()):
+        yield from route_sorts(plan.children().apply(i))
+
+
+@pytest.mark.parametrize("data_dir", [0], indirect=True)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "null_token_impact",
+        "export_clean_tables",
+        "export_review_tables",
+        "unmatched_equipment_codes",
+        "route_equipment",
+    ],
+)
+def test_a_query_sorts_routes_in_bounded_parts(spark, data_dir, without_broadcasts, monkeypatch, name):
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: store(frames.append(rows) or rows))
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    frames.append(QUERIES[name](spark, data_dir))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counts = [count for rows in frames for count in route_sorts(rows._jdf.queryExecution().executedPlan())]
+    assert counts and min(counts) >= 0.9 * LINES / ROWS_PER_PART
