@@ -132,17 +132,46 @@ class Counts(NamedTuple):
     def select(self, contexts: np.ndarray) -> tuple["Counts", np.ndarray]:
         """The counters of each of ``contexts`` in turn, and for every counter the index of its context."""
         starts = self.keys.searchsorted(contexts)
-        bounds = bounds_of(self.keys.searchsorted(contexts | 15, "right") - starts)
-        askers = owners(bounds)
-        chosen = np.arange(len(askers)) + (starts - bounds[:-1]).take(askers)
+        chosen, askers = _run_members(starts, self.keys.searchsorted(contexts | 15, "right") - starts)
         return Counts(self.keys.take(chosen), self.values.take(chosen)), askers
 
+    def buckets(self, contexts: np.ndarray) -> np.ndarray:
+        """A row of sixteen counts for each of ``contexts``. It costs as much as the range of keys that they span."""
+        lowest, highest = contexts.min(initial=_CONTEXT_MASK), contexts.max(initial=0) | 15
+        span = slice(self.keys.searchsorted(lowest), self.keys.searchsorted(highest, "right"))
+        return CompactCounts.of(Counts(self.keys[span], self.values[span])).buckets(contexts)
+
+
+@dataclass(frozen=True)
+class CompactCounts:
+    """Counts for a task to hold on to. Each context is named once, and numbers are no wider than they must be."""
+
+    contexts: np.ndarray  # in order, and then a stand-in for all others
+    bounds: np.ndarray  # of the counters of each context
+    nibbles: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, counts: Counts) -> "CompactCounts":
+        """All of ``counts``, exactly."""
+        bounds = run_bounds(counts.keys & _CONTEXT_MASK)
+        contexts = np.append(counts.keys.take(bounds[:-1]) & _CONTEXT_MASK, _CONTEXT_MASK)
+        nibbles = counts.keys.astype(np.uint8) & 15
+        return cls(contexts, _narrowed(np.append(bounds, bounds[-1])), nibbles, _narrowed(counts.values))
+
     def buckets(self, contexts: np.ndarray) -> np.ndarray:
         """A row of sixteen counts for each of ``contexts``."""
-        found, askers = self.select(contexts)
-        buckets = np.zeros((len(contexts), 16), np.int64)
-        buckets[askers, found.keys & 15] = found.values
-        return buckets
+        numbers = self.contexts.searchsorted(contexts)
+        starts, present = self.bounds.take(numbers).astype(np.intp), self.contexts.take(numbers) == contexts
+        chosen, askers = _run_members(starts, self.bounds.take(numbers + present).astype(np.intp) - starts)
+        buckets = np.zeros(16 * len(contexts), np.int64)
+        buckets[askers << 4 | self.nibbles.take(chosen)] = self.values.take(chosen)
+        return buckets.reshape(-1, 16)
+
+    def predict(self, keys: np.ndarray) -> np.ndarray:
+        """The prediction for each key, worked out anew. Contexts that seldom come twice are not worth a table."""
+        table = bit_predictions(self.buckets(keys & _CONTEXT_MASK))
+        return table.take(16 * np.arange(len(keys)) | keys.view(np.int64) & 15)
 
 
 @dataclass(frozen=True)
@@ -201,7 +230,12 @@ class Contexts:
 
     def count(self, stream: Stream) -> Counts:
         """Count every nibble of a stream in each of its contexts."""
-        keys = np.concatenate([keys.ravel() for _, keys in self.blocks(stream)])
+        nibbles = self.nibbles(stream)
+        keys = np.empty(PREDICTORS * len(nibbles), np.uint64)
+        for first in range(0, len(nibbles), _COUNTED_AT_ONCE):
+            block = self.keys(stream, nibbles[None, first : first + _COUNTED_AT_ONCE])
+            keys[PREDICTORS * first :][: block.size] = block.ravel()
+        del nibbles
         keys.sort()
         bounds = run_bounds(keys)
         return Counts(keys.take(bounds[:-1]), np.diff(bounds))
@@ -247,11 +281,11 @@ class ContextIndex:
 
 @dataclass(frozen=True)
 class Predictions:
-    """The ``bit_predictions`` of some contexts. Others are sought in ``further``, or else have even odds."""
+    """The ``bit_predictions`` of some contexts. Others are predicted from ``further``, or else have even odds."""
 
     index: ContextIndex
     table: np.ndarray
-    further: "Predictions | None" = None
+    further: CompactCounts | None = None
 
     @classmethod
     def of(cls, counts: Counts) -> "Predictions":
@@ -264,12 +298,16 @@ class Predictions:
         contexts, table = index.contexts[:-1], aligned_table(16 * len(index.contexts))
         for first in range(0, len(contexts), _COUNTED_AT_ONCE):
             buckets = buckets_of(contexts[first : first + _COUNTED_AT_ONCE])
-            table[16 * first :][: buckets.size] = bit_predictions(buckets.astype(np.float32))
+            table[16 * first :][: buckets.size] = bit_predictions(buckets)
         return cls(index, table)
 
+    def __getstate__(self) -> dict:
+        # With room to spare, the receiver can align the table where it lies and needs no second one.
+        return vars(self) | {"table": np.pad(self.table, (0, _BUCKET_BYTES))}
+
     def __setstate__(self, state: dict) -> None:
-        table = aligned_table(len(state["table"]))
-        table[:] = state["table"]
+        table = _aligned(state["table"])
+        table[:] = state["table"][: len(table)]
         vars(self).update(state, table=table)
 
     def take(self, keys: np.ndarray) -> np.ndarray:
@@ -278,8 +316,8 @@ class Predictions:
         slots <<= 4
         slots |= keys.ravel().view(np.int64) & 15
         found = self.table.take(slots, mode="clip")
-        if self.further:
-            found[absent] = self.further.take(keys.take(absent))
+        if self.further and len(absent):
+            found[absent] = self.further.predict(keys.take(absent))
         return found.reshape(keys.shape)
 
 
@@ -290,6 +328,17 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def _run_members(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the runs with the given starts and sizes, and for each place the number of its run."""
+    bounds = bounds_of(sizes)
+    runs = owners(bounds)
+    return np.arange(len(runs)) + (starts - bounds[:-1]).take(runs), runs
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def recall(data: np.ndarray, history: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each place, the byte that last followed its history in the same text, plus 256 times the trust in it.
 
@@ -337,8 +386,11 @@ def _possible_repeats(hashes: np.ndarray) -> np.ndarray:
 
 def aligned_table(size: int) -> np.ndarray:
     """Zeroed 32-bit entries that start at a cache line, so that reading a bucket costs one line and not two."""
-    roomy = np.zeros(size + _BUCKET_BYTES, np.uint32)
-    return roomy[-roomy.ctypes.data % _BUCKET_BYTES // roomy.itemsize :][:size]
+    return _aligned(np.zeros(size + _BUCKET_BYTES, np.uint32))
+
+
+def _aligned(roomy: np.ndarray) -> np.ndarray:
+    return roomy[-roomy.ctypes.data % _BUCKET_BYTES // roomy.itemsize :][: len(roomy) - _BUCKET_BYTES]
 
 
 def bit_predictions(counts: np.ndarray) -> np.ndarray:
@@ -346,19 +398,18 @@ def bit_predictions(counts: np.ndarray) -> np.ndarray:
 
     A byte is odd if its context is familiar, which log-odds alone would not tell.
     """
-    buckets = counts.reshape(-1, 16)
-    table, used = np.zeros((*buckets.shape, 4), np.int8), np.flatnonzero(buckets.any(axis=1))
-    for rows in np.array_split(used, 1 + len(used) // _COUNTED_AT_ONCE):
-        sums = buckets[rows]
-        for bit in (3, 2, 1, 0):
-            zeros, ones = sums[:, 0::2], sums[:, 1::2]
-            familiar = zeros + ones >= _FAMILIAR_COUNT
-            steps = (_STEPS_PER_LOGIT * np.log((zeros + _PSEUDO_COUNT) / (ones + _PSEUDO_COUNT))).clip(-126, 126)
-            steps = 2 * np.rint((steps - familiar) / 2) + familiar
-            signed = np.stack([steps, -steps], axis=2).reshape(sums.shape).astype(np.int8)
-            table[rows, :, bit] = signed.repeat(8 >> bit, axis=1)
-            sums = zeros + ones
-    return table.view(np.uint32).ravel()
+    sums = counts.reshape(-1, 16).T.astype(np.float32, order="C")
+    table = np.zeros(sums.shape, np.uint32)
+    for bit in (3, 2, 1, 0):
+        zeros, ones = sums[0::2], sums[1::2]
+        sums = zeros + ones
+        familiar = (sums >= _FAMILIAR_COUNT).astype(np.float32)
+        steps = (_STEPS_PER_LOGIT * np.log((zeros + _PSEUDO_COUNT) / (ones + _PSEUDO_COUNT))).clip(-126, 126)
+        steps = (2 * np.rint((steps - familiar) / 2) + familiar).astype(np.int8)
+        signed = np.stack([steps, -steps], axis=1).view(np.uint8).astype(np.uint32) << 8 * bit
+        by_prefix = table.reshape(len(steps), 2, 8 >> bit, table.shape[1])
+        by_prefix |= signed[:, :, None]
+    return table.T.ravel()
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.llm.context_mixing import ContextIndex, Contexts, Counts, Mixer, Predictions, Stream
+from skyweave.llm.context_mixing import CompactCounts, ContextIndex, Contexts, Counts, Mixer, Predictions, Stream
 from skyweave.llm.context_store import ContextStore, freeing_shuffles
 from skyweave.llm.tasks import Columns, chunk_slices, map_texts, release_memory, share, text_of, with_computed
 from skyweave.llm.texts import as_lists, buffers, owners, split_words
@@ -144,9 +144,10 @@ def _score_contexts(texts: DataFrame, model: LanguageModel) -> DataFrame:
         return with_computed(texts, "text", _SCORED, lambda chunk: shared.value.score(chunk), _CHUNK_BYTES).drop("text")
 
     def score(rare: Counts, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        scorer = replace(shared.value, predictions=replace(shared.value.predictions, further=Predictions.of(rare)))
+        further = CompactCounts.of(rare)
         del rare
         release_memory()
+        scorer = replace(shared.value, predictions=replace(shared.value.predictions, further=further))
         for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], _JOINED_CHUNK_BYTES)):
             yield {"doc_id": chunk["doc_id"], **scorer.score(chunk["text"])}
 
@@ -173,7 +174,7 @@ def _tuned_mixer(training: DataFrame, n_bytes: int, contexts: Contexts, store: C
     """
     n_parts = max(_FEWEST_TUNING_PARTS, math.ceil(n_bytes / _TUNING_PART_BYTES))
     n_waves = min(_MOST_WAVES, 1 + n_bytes // _WAVE_BYTES)
-    index, counts = share(training, ContextIndex.of(frequent)), share(training, frequent)
+    index, counts = share(training, ContextIndex.of(frequent)), share(training, CompactCounts.of(frequent))
 
     def lacking(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return contexts.lacking(Stream.of(split_words(texts).texts()), index.value)
@@ -182,6 +183,7 @@ def _tuned_mixer(training: DataFrame, n_bytes: int, contexts: Contexts, store: C
         part = pa.Table.from_batches(batches).sort_by([("lot", "ascending"), ("text", "ascending")])
         stream = Stream.of(split_words(part["text"].combine_chunks()).texts())
         others = _predictions_without(_own_counts(part, stream, contexts), counts.value, rare)
+        del rare
         mixer = Mixer.untrained().trained(stream, others, contexts)
         values = np.append(mixer.weights, mixer.gains).astype(float)
         sizes = np.full(len(values), (stream.ends - stream.starts).sum())
@@ -215,7 +217,7 @@ def _own_counts(part: pa.Table, stream: Stream, contexts: Contexts) -> Counts:
     return own
 
 
-def _predictions_without(own: Counts, frequent: Counts, rare: Counts) -> Predictions:
+def _predictions_without(own: Counts, frequent: Counts | CompactCounts, rare: Counts) -> Predictions:
     """What other texts predict in the contexts of ``own``, each of which is either frequent or rare."""
     index = ContextIndex.of(own)
     release_memory()

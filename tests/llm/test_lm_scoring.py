@@ -1,16 +1,18 @@
 """The baseline against plain counting, and the mixed model against the laws of probability."""
 
 import math
+import pickle
 import random
 import tracemalloc
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from skyweave.llm import context_store, lm_scoring
-from skyweave.llm.context_mixing import Contexts, Counts, Mixer, Stream, bit_predictions
+from skyweave.llm.context_mixing import CompactCounts, Contexts, Counts, Mixer, Predictions, Stream, bit_predictions
 from skyweave.llm.lm_scoring import fit_language_model, score_texts
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, docs_of, in_order, prose
@@ -208,3 +210,32 @@ def test_tuning_leaves_out_its_own_counts_without_a_copy_of_the_others():
     values[5::16] -= 3
     assert np.array_equal(others.take(keys), bit_predictions(values.astype(np.float32)))
     assert peak < 0.5 * (keys.nbytes + values.nbytes)
+
+
+def test_counting_holds_the_keys_of_a_stream_once():
+    contexts, stream = Contexts.of(np.ones(256)), Stream.of(pa.array(["so on " * 30_000]))
+    counts, peak = with_peak_bytes(lambda: contexts.count(stream))
+    assert counts.values.sum() == 4 * len(contexts.nibbles(stream))
+    assert peak < 1.5 * 8 * counts.values.sum()
+
+
+def test_a_task_receives_the_predictions_without_a_second_table():
+    counts = full_buckets(50_000)
+    sent = pickle.dumps(Predictions.of(counts), pickle.HIGHEST_PROTOCOL)
+    received, peak = with_peak_bytes(lambda: pickle.loads(sent))
+    assert np.array_equal(received.take(counts.keys), bit_predictions(counts.values))
+    assert received.table.ctypes.data % 64 == 0
+    assert peak < 1.1 * len(sent)
+
+
+@pytest.mark.parametrize("largest", [200, 70_000, 2**40])
+def test_compact_counts_are_exact_and_predict_like_a_table(largest):
+    keys, values = full_buckets(5000)
+    values[::3], values[:16], values[160:320], values[-16:], values[17] = 0, 0, 0, 0, largest
+    counts = Counts(keys[values > 0], values[values > 0])
+    compact, nothing = CompactCounts.of(counts), Counts.sum([])
+    assert np.array_equal(compact.buckets(keys[::16]).ravel(), values)
+    assert len(pickle.dumps(compact)) < (np.min_scalar_type(largest).itemsize + 2.5) * len(counts.keys)
+    without_table = replace(Predictions.of(nothing), further=compact)
+    assert np.array_equal(without_table.take(keys), Predictions.of(counts).take(keys))
+    assert not CompactCounts.of(nothing).predict(keys).any()
