@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_COUNTRIES, RAW_PLANES, RawLayout
 from skyweave.operators.fields import to_table_columns
+from skyweave.operators.grouping import in_bounded_parts
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first
 from skyweave.sources.datasets import Release
@@ -12,7 +13,9 @@ from skyweave.sources.datasets import Release
 
 def first_lines(release: Release, layout: RawLayout, *fields: str) -> DataFrame:
     """The parsed ``fields`` of the earliest line of every readable key. Later lines never fill its gaps."""
-    return keep_first(release.parsed(layout, *fields).dropna(subset=layout.key), layout.key, ["line_no"])
+    lines = release.parsed(layout, *fields).dropna(subset=layout.key)
+    written_keys = release.lines(layout).select(*layout.key)
+    return keep_first(in_bounded_parts(lines, layout.key, written_keys), layout.key, ["line_no"])
 
 
 def with_iso_code(lines: DataFrame, release: Release) -> DataFrame:

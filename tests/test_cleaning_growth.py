@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyweave import Release
-from skyweave.cleaning import duckdb_sql, routes
+from skyweave.cleaning import dimensions, duckdb_sql, routes
 from skyweave.cleaning.audits import reconciliation
 from skyweave.model import RAW_ROUTES
 from skyweave.operators.joins import flag_mostly_known, is_small
@@ -151,3 +151,15 @@ def test_a_query_sorts_routes_in_bounded_parts(spark, data_dir, without_broadcas
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         counts = [count for rows in frames for count in route_sorts(rows._jdf.queryExecution().executedPlan())]
     assert counts and min(counts) >= 0.9 * LINES / ROWS_PER_PART
+
+
+@pytest.mark.parametrize("owner", ["airport", "airline"])
+def test_the_first_line_of_each_id_is_found_in_bounded_parts(spark, tmp_path, monkeypatch, owner):
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    monkeypatch.setattr("skyweave.operators.grouping.is_small", lambda rows: False)
+    lines = [(n, str(n) if n < 39_000 else f"{n - 39_000}.0", f"line {n}") for n in range(LINES)]
+    release = Release.from_parquet(spark, write_folder(tmp_path, **{f"raw_{owner}s": lines}))
+    cleaned = dimensions.clean_dimensions(release)[f"{owner}s"]
+    placed = sorted(as_tuples(cleaned.select(f"{owner}_id", f"{owner}_name", F.spark_partition_id())))
+    assert [row[:2] for row in placed] == [(n, f"line {n}") for n in range(39_000)]
+    assert max(Counter(task for *_, task in placed).values()) < 2 * ROWS_PER_PART
