@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyweave.functions.text import as_codes
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_PLANES, RAW_ROUTES, ROUTE_IDS, ROUTE_VALUES
+from skyweave.operators.bitmaps import flag_in_bitmap
 from skyweave.operators.fields import parse_fields
 from skyweave.operators.grouping import BoundedHotKeys, in_bounded_parts
 from skyweave.operators.joins import flag_known, flag_mostly_known
@@ -25,13 +26,17 @@ REVIEW_FIELDS = [name for name in RAW_ROUTES.field_names if name not in REPEAT_K
 def flag_known_ids(lines: DataFrame, release: Release, screen: bool = False) -> DataFrame:
     """Add the ``KNOWN_FLAGS`` to route lines with parsed ids, and ``faults``, the number of them that are false.
 
-    Text codes never stand in for ids. With ``screen``, unknown ids are found and stored first, which takes further
-    scans of the lines but spares them a shuffle for each id.
+    Text codes never stand in for ids. Tasks hold the known ids only as a bitmap of bounded size, and ids that do not
+    fit one are joined by a shuffle. With ``screen``, the unknown ones are then found and stored first, which takes
+    further scans of the lines but spares them a shuffle for each id.
     """
     hubs = BoundedHotKeys(lines, *ROUTE_IDS)
     flag_ids = partial(flag_mostly_known, source=lines) if screen else flag_known
     for column, parent in zip(ROUTE_IDS, (RAW_AIRLINES, RAW_AIRPORTS, RAW_AIRPORTS)):
-        lines = flag_ids(lines, column, release.keys(parent), KNOWN_FLAGS[column], hubs)
+        if (bitmap := release.id_bitmap(parent)) is not None:
+            lines = flag_in_bitmap(lines, column, bitmap, KNOWN_FLAGS[column])
+        else:
+            lines = flag_ids(lines, column, release.keys(parent), KNOWN_FLAGS[column], hubs, many=True)
     return lines.withColumn("faults", sum((~F.col(flag)).cast("int") for flag in KNOWN_FLAGS.values()))
 
 

@@ -10,9 +10,11 @@ from skyweave import Release
 from skyweave.cleaning import dimensions, duckdb_sql, routes
 from skyweave.cleaning.audits import reconciliation
 from skyweave.model import RAW_ROUTES
+from skyweave.operators.bitmaps import flag_in_bitmap, small_bitmap
 from skyweave.operators.joins import flag_mostly_known, is_small
 from skyweave.operators.ordering import number_rows
 from skyweave.operators.skew import HotKeys
+from skyweave.plans import duckdb_sql as plans_sql
 from skyweave.registry import QUERIES
 from skyweave.storage import scratch
 from tests.builders import settings, write_folder
@@ -163,3 +165,47 @@ def test_the_first_line_of_each_id_is_found_in_bounded_parts(spark, tmp_path, mo
     placed = sorted(as_tuples(cleaned.select(f"{owner}_id", f"{owner}_name", F.spark_partition_id())))
     assert [row[:2] for row in placed] == [(n, f"line {n}") for n in range(39_000)]
     assert max(Counter(task for *_, task in placed).values()) < 2 * ROWS_PER_PART
+
+
+def test_a_bitmap_holds_exactly_its_ids(spark):
+    known = [-(2**63), -65, -64, -1, 0, 0, 31, 32, 63, 64, 2**40 + 1, 2**63 - 1, None]
+    asked = [*range(-130, 130), -(2**63), 1 - 2**63, 2**40, 2**40 + 1, 2**63 - 2, 2**63 - 1, None]
+    ids, rows = (spark.createDataFrame([(n,) for n in values], "key bigint") for values in (known, asked))
+    flagged = flag_in_bitmap(rows, "key", small_bitmap(ids, ids), "known")
+    assert_same_rows(flagged, [(n, n is not None and n in known) for n in asked])
+
+
+def broadcast_sizes(plan):
+    """The rows of every table that a physical plan sends to all tasks."""
+    if plan.nodeName() == "BroadcastExchange":
+        yield plan.child().execute().count()
+    for i in range(plan.children().size()):
+        yield from broadcast_sizes(plan.children().apply(i))
+
+
+@pytest.mark.parametrize("step", [1, 1000], ids=["neighbouring ids", "scattered ids"])
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        pytest.param("export_clean_tables", plans_sql.EXPORT_CLEAN_TABLES, id="clean tables"),
+    ],
+)
+def test_no_task_holds_a_row_for_every_airport_or_airline(spark, tmp_path, monkeypatch, name, sql, step):
+    owners = [(n, str(n * step), "Name") for n in range(5000)]
+    ids = [[str(n * factor % 5010 * step) for factor in (1, 7, 11)] for n in range(6000)]
+    lines = [(n, "", a, "", s, "", d, "", "0", "744 XXX") for n, (a, s, d) in enumerate(ids)]
+    planes = [(1, "Jumbo", "744")]
+    folder = write_folder(tmp_path, raw_airlines=owners, raw_airports=owners, raw_routes=lines, raw_planes=planes)
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: store(frames.append(rows) or rows))
+    monkeypatch.setattr(scratch, "_remove", lambda spark, folder: None)
+    monkeypatch.setattr("skyweave.operators.bitmaps._MOST_WORDS", 100)
+    # The ids alone are estimated to be smaller than this, but their files are not.
+    files = [spark.read.parquet(f"{folder}/raw_{owner}s.parquet") for owner in ("airport", "airline")]
+    sizes = [rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for rows in files]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(min(sizes) - 1)}):
+        frames.append(result := QUERIES[name](spark, folder))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            held = [size for rows in frames for size in broadcast_sizes(rows._jdf.queryExecution().executedPlan())]
+    assert max(held) <= 100
+    assert_same_rows(result, as_tuples(run_sql(folder, sql)))
