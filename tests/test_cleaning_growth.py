@@ -188,6 +188,7 @@ def broadcast_sizes(plan):
     ("name", "sql"),
     [
         pytest.param("export_clean_tables", plans_sql.EXPORT_CLEAN_TABLES, id="clean tables"),
+        pytest.param("export_review_tables", plans_sql.EXPORT_REVIEW_TABLES, id="review tables"),
     ],
 )
 def test_no_task_holds_a_row_for_every_airport_or_airline(spark, tmp_path, monkeypatch, name, sql, step):
