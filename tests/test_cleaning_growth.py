@@ -190,6 +190,7 @@ def broadcast_sizes(plan):
         pytest.param("export_clean_tables", plans_sql.EXPORT_CLEAN_TABLES, id="clean tables"),
         pytest.param("export_review_tables", plans_sql.EXPORT_REVIEW_TABLES, id="review tables"),
         pytest.param("unmatched_equipment_codes", duckdb_sql.UNMATCHED_EQUIPMENT_CODES, id="unknown codes"),
+        pytest.param("route_equipment", duckdb_sql.ROUTE_EQUIPMENT, id="known codes"),
     ],
 )
 def test_no_task_holds_a_row_for_every_airport_or_airline(spark, tmp_path, monkeypatch, name, sql, step):
