@@ -10,10 +10,11 @@ result is a true probability that depends on no other text.
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from skyweave.llm.numerics import GOLDEN_MULTIPLIER, scramble
 from skyweave.llm.texts import SPACE, bounds_of, buffers, enclosed, owners
@@ -51,7 +52,8 @@ _BLOCK_NIBBLES = 320
 _STRETCH_NIBBLES = 1000 * _BLOCK_NIBBLES
 _TEXTS_AT_ONCE = 40
 _COUNTED_AT_ONCE = 8192
-_MERGED_AT_ONCE = 65_536
+_MERGED_AT_ONCE = 32_768
+_SORTED_AT_ONCE = 655_360
 _RECALLED_AT_ONCE = 16_384
 _FULL_TRUST = 5 << 8
 
@@ -92,15 +94,15 @@ class Counts(NamedTuple):
     @classmethod
     def sum(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
         """Add up the values of equal keys. The keys of each part are in order."""
-        return cls._merged(parts, np.add)
+        return cls._merged(parts, run_sums)
 
     @classmethod
     def union(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> "Counts":
         """Unite excerpts of the same counts. The keys of each part are in order."""
-        return cls._merged(parts, np.maximum)
+        return cls._merged(parts, lambda values, bounds: values.take(bounds[:-1]))
 
     @classmethod
-    def _merged(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], combine: np.ufunc) -> "Counts":
+    def _merged(cls, parts: Iterable[tuple[np.ndarray, np.ndarray]], combine: Callable[..., np.ndarray]) -> "Counts":
         """Keys are hashes, so equal ranges of them are about equally full. One range is sorted at a time."""
         parts = [cls(*part) for part in parts if len(part[0])]
         most, size = sum(len(part.keys) for part in parts), 0
@@ -115,10 +117,9 @@ class Counts(NamedTuple):
             keys, values = map(np.concatenate, zip(*pieces))
             order = np.argsort(keys, kind="stable")
             keys = keys.take(order)
-            firsts = run_bounds(keys)[:-1]
-            merged.keys[size : size + len(firsts)] = keys.take(firsts)
-            merged.values[size : size + len(firsts)] = combine.reduceat(values.take(order), firsts)
-            size += len(firsts)
+            bounds = run_bounds(keys)
+            filled = slice(size, size := size + len(bounds) - 1)
+            merged.keys[filled], merged.values[filled] = keys.take(bounds[:-1]), combine(values.take(order), bounds)
         for column in merged:
             column.resize(size, refcheck=False)
         return merged
@@ -126,8 +127,8 @@ class Counts(NamedTuple):
     def totals(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct contexts in order, and how often each was seen."""
         contexts = self.keys & _CONTEXT_MASK
-        firsts = run_bounds(contexts)[:-1]
-        return contexts.take(firsts), np.add.reduceat(self.values, firsts)
+        bounds = run_bounds(contexts)
+        return contexts.take(bounds[:-1]), run_sums(self.values, bounds)
 
     def select(self, contexts: np.ndarray) -> tuple["Counts", np.ndarray]:
         """The counters of each of ``contexts`` in turn, and for every counter the index of its context."""
@@ -161,7 +162,8 @@ class CompactCounts:
 
     def buckets(self, contexts: np.ndarray) -> np.ndarray:
         """A row of sixteen counts for each of ``contexts``."""
-        numbers = self.contexts.searchsorted(contexts)
+        first, last = self.contexts.searchsorted([contexts.min(initial=_CONTEXT_MASK), contexts.max(initial=0)])
+        numbers = first + self.contexts[first:last].searchsorted(contexts)
         starts, present = self.bounds.take(numbers).astype(np.intp), self.contexts.take(numbers) == contexts
         chosen, askers = _run_members(starts, self.bounds.take(numbers + present).astype(np.intp) - starts)
         buckets = np.zeros(16 * len(contexts), np.int64)
@@ -170,8 +172,7 @@ class CompactCounts:
 
     def predict(self, keys: np.ndarray) -> np.ndarray:
         """The prediction for each key, worked out anew. Contexts that seldom come twice are not worth a table."""
-        table = bit_predictions(self.buckets(keys & _CONTEXT_MASK))
-        return table.take(16 * np.arange(len(keys)) | keys.view(np.int64) & 15)
+        return FreshPredictions(self.buckets).take(keys)
 
 
 @dataclass(frozen=True)
@@ -228,14 +229,16 @@ class Contexts:
         for block in np.split(nibbles, range(size, len(nibbles), size)):
             yield block, self.keys(stream, block[None])
 
+    def all_keys(self, stream: Stream, nibbles: np.ndarray) -> np.ndarray:
+        """The keys of any number of nibbles, by predictor and nibble."""
+        keys = np.empty((PREDICTORS, len(nibbles)), np.uint64)
+        for block in _slices(len(nibbles), _COUNTED_AT_ONCE):
+            keys[:, block] = self.keys(stream, nibbles[None, block])[0]
+        return keys
+
     def count(self, stream: Stream) -> Counts:
         """Count every nibble of a stream in each of its contexts."""
-        nibbles = self.nibbles(stream)
-        keys = np.empty(PREDICTORS * len(nibbles), np.uint64)
-        for first in range(0, len(nibbles), _COUNTED_AT_ONCE):
-            block = self.keys(stream, nibbles[None, first : first + _COUNTED_AT_ONCE])
-            keys[PREDICTORS * first :][: block.size] = block.ravel()
-        del nibbles
+        keys = self.all_keys(stream, self.nibbles(stream)).ravel()
         keys.sort()
         bounds = run_bounds(keys)
         return Counts(keys.take(bounds[:-1]), np.diff(bounds))
@@ -244,10 +247,13 @@ class Contexts:
         """Every use of a context that is not in ``index``, as that context and the number of the text."""
         contexts, places = [], []
         for nibbles, keys in self.blocks(stream):
-            _, absent = index.find(keys.ravel())
-            contexts.append(keys.take(absent) & _CONTEXT_MASK)
-            places.append(nibbles.take(absent, mode="wrap") >> 2)
-        return np.concatenate(contexts), stream.ends.searchsorted(np.concatenate(places), "right")
+            _, missed = index.guess(keys.ravel())
+            contexts.append(keys.take(missed) & _CONTEXT_MASK)
+            places.append(nibbles.take(missed, mode="wrap") >> 2)
+        contexts, places = np.concatenate(contexts), np.concatenate(places)
+        runs = KeyRuns.of(contexts)
+        absent = runs.spread(index.contexts.take(index.contexts.searchsorted(runs.keys)) != runs.keys)
+        return contexts.compress(absent), stream.ends.searchsorted(places.compress(absent), "right")
 
 
 @dataclass(frozen=True)
@@ -266,12 +272,15 @@ class ContextIndex:
         guesses[contexts.take(order) >> 64 - bits] = order
         return cls(np.append(contexts, _CONTEXT_MASK), guesses)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each key's context, and which keys got the stand-in. Only a wrong guess costs a search."""
+    def guess(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The likely number of each key's context, and for which keys it is wrong."""
         cells = keys >> 65 - len(self.guesses).bit_length()
         numbers = self.guesses.take(cells.view(np.int64), mode="clip").astype(np.intp)
-        missed = np.flatnonzero(self.contexts.take(numbers, mode="clip") ^ keys > 15)
-        missed = missed.take(np.argsort(keys.take(missed)))
+        return numbers, np.flatnonzero(self.contexts.take(numbers, mode="clip") ^ keys > 15)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each key's context, and which keys got the stand-in. Keys in order are found fastest."""
+        numbers, missed = self.guess(keys)
         wanted = keys.take(missed) & _CONTEXT_MASK
         numbers[missed] = found = self.contexts.searchsorted(wanted)
         absent = missed[self.contexts.take(found) != wanted]
@@ -279,6 +288,69 @@ class ContextIndex:
         return numbers, absent
 
 
+class Predictor(Protocol):
+    """Anything that gives the ``bit_predictions`` of counters."""
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The prediction for each key."""
+
+
+class KeyRuns(NamedTuple):
+    """The uses of some keys, sorted into runs. Work on each distinct key is then done once, and in order of memory."""
+
+    keys: np.ndarray  # distinct and in order
+    bounds: np.ndarray  # of the run of each key
+    uses: np.ndarray  # where each member of a run came from
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "KeyRuns":
+        """Sort words of leading bits, nibble and place, which is several times faster than an indirect sort."""
+        bits = len(keys).bit_length()
+        words = np.arange(len(keys), dtype=np.uint64)
+        for block in _slices(len(keys), _MERGED_AT_ONCE):
+            words[block] |= (keys[block] >> bits & _CONTEXT_MASK | keys[block] & 15) << bits
+        words.sort()
+        words &= (1 << bits) - 1
+        uses = words.view(np.int64)
+        ordered = keys.take(uses, mode="clip")
+        # Contexts with the same leading bits are still mingled.
+        if (ordered[1:] < ordered[:-1]).any():
+            uses = uses.take(np.argsort(ordered, kind="stable"))
+            ordered = keys.take(uses)
+        bounds = run_bounds(ordered)
+        return cls(ordered.take(bounds[:-1]), bounds, uses)
+
+    def counts(self, weights: np.ndarray) -> Counts:
+        """For each key, the sum of the ``weights`` of its uses, most of which are 1."""
+        weights, sums = weights.take(self.uses, mode="clip"), np.diff(self.bounds)
+        others = np.flatnonzero(weights != 1)
+        np.add.at(sums, self.bounds.searchsorted(others, "right") - 1, weights.take(others).astype(np.int64) - 1)
+        return Counts(self.keys, sums)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """For each use, the value of its key."""
+        by_use = np.empty(len(self.uses), values.dtype)
+        by_use[self.uses] = values.repeat(np.diff(self.bounds))
+        return by_use
+
+
+@dataclass(frozen=True)
+class FreshPredictions:
+    """Predictions that are worked out when asked for. Neighbouring keys of one context share its bucket."""
+
+    buckets_of: Callable[[np.ndarray], np.ndarray]
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The prediction for each key."""
+        found = np.empty(len(keys), np.uint32)
+        for block in _slices(len(keys), _COUNTED_AT_ONCE):
+            contexts = keys[block] & _CONTEXT_MASK
+            bounds = run_bounds(contexts)
+            slots = owners(bounds) << 4 | keys[block].view(np.int64) & 15
+            found[block] = _chosen_predictions(self.buckets_of(contexts.take(bounds[:-1])), slots)
+        return found
+
+
 @dataclass(frozen=True)
 class Predictions:
     """The ``bit_predictions`` of some contexts. Others are predicted from ``further``, or else have even odds."""
@@ -290,14 +362,10 @@ class Predictions:
     @classmethod
     def of(cls, counts: Counts) -> "Predictions":
         """Predict from all contexts of ``counts``."""
-        return cls.of_buckets(ContextIndex.of(counts), counts.buckets)
-
-    @classmethod
-    def of_buckets(cls, index: ContextIndex, buckets_of: Callable[[np.ndarray], np.ndarray]) -> "Predictions":
-        """Predict from all contexts of ``index``, whose counts are asked for a few contexts at a time."""
+        index = ContextIndex.of(counts)
         contexts, table = index.contexts[:-1], aligned_table(16 * len(index.contexts))
         for first in range(0, len(contexts), _COUNTED_AT_ONCE):
-            buckets = buckets_of(contexts[first : first + _COUNTED_AT_ONCE])
+            buckets = counts.buckets(contexts[first : first + _COUNTED_AT_ONCE])
             table[16 * first :][: buckets.size] = bit_predictions(buckets)
         return cls(index, table)
 
@@ -312,13 +380,14 @@ class Predictions:
 
     def take(self, keys: np.ndarray) -> np.ndarray:
         """The prediction for each key."""
-        slots, absent = self.index.find(keys.ravel())
+        runs = KeyRuns.of(keys.ravel())
+        slots, absent = self.index.find(runs.keys)
         slots <<= 4
-        slots |= keys.ravel().view(np.int64) & 15
+        slots |= runs.keys.view(np.int64) & 15
         found = self.table.take(slots, mode="clip")
         if self.further and len(absent):
-            found[absent] = self.further.predict(keys.take(absent))
-        return found.reshape(keys.shape)
+            found[absent] = self.further.predict(runs.keys.take(absent))
+        return runs.spread(found).reshape(keys.shape)
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
@@ -328,6 +397,15 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of each run of whole numbers. No run is empty."""
+    return np.diff(np.cumsum(values, dtype=np.int64).take(bounds[1:] - 1), prepend=0)
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, length)) for first in range(0, length, size))
+
+
 def _run_members(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of the runs with the given starts and sizes, and for each place the number of its run."""
     bounds = bounds_of(sizes)
@@ -402,16 +480,29 @@ def bit_predictions(counts: np.ndarray) -> np.ndarray:
     table = np.zeros(sums.shape, np.uint32)
     for bit in (3, 2, 1, 0):
         zeros, ones = sums[0::2], sums[1::2]
-        sums = zeros + ones
-        familiar = (sums >= _FAMILIAR_COUNT).astype(np.float32)
-        steps = (_STEPS_PER_LOGIT * np.log((zeros + _PSEUDO_COUNT) / (ones + _PSEUDO_COUNT))).clip(-126, 126)
-        steps = (2 * np.rint((steps - familiar) / 2) + familiar).astype(np.int8)
+        sums, steps = zeros + ones, _log_odds(zeros, ones)
         signed = np.stack([steps, -steps], axis=1).view(np.uint8).astype(np.uint32) << 8 * bit
         by_prefix = table.reshape(len(steps), 2, 8 >> bit, table.shape[1])
         by_prefix |= signed[:, :, None]
     return table.T.ravel()
 
 
+def _chosen_predictions(counts: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The ``bit_predictions`` at ``slots`` alone. Most contexts are asked about one or two of their nibbles."""
+    sums, found = counts.astype(np.float32).ravel(), np.empty((len(slots), 4), np.int8)
+    for bit in (3, 2, 1, 0):
+        steps = _log_odds(sums.take(slots & ~1), sums.take(slots | 1))
+        found[:, bit] = steps * (1 - 2 * (slots.astype(np.int8) & 1))
+        sums, slots = sums[0::2] + sums[1::2], slots >> 1
+    return found.view(np.uint32).ravel()
+
+
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    familiar = (zeros + ones >= _FAMILIAR_COUNT).astype(np.float32)
+    steps = (_STEPS_PER_LOGIT * np.log((zeros + _PSEUDO_COUNT) / (ones + _PSEUDO_COUNT))).clip(-126, 126)
+    return (2 * np.rint((steps - familiar) / 2) + familiar).astype(np.int8)
+
+
 @dataclass(frozen=True)
 class Mixer:
     """Weights by gate and predictor, and the gain that refines each level of confidence."""
@@ -425,32 +516,38 @@ class Mixer:
         weights = np.full((_GATES, PREDICTORS), 1 / PREDICTORS, np.float32)
         return cls(weights, np.ones(_CONFIDENCE_LEVELS, np.float32))
 
-    def trained(self, stream: Stream, predictions: Predictions, contexts: Contexts) -> "Mixer":
+    def trained(self, stream: Stream, predictions: Predictor, contexts: Contexts) -> "Mixer":
         """The mixer after one online pass over texts that ``predictions`` has not counted.
 
-        A long stream is cut into stretches that advance together, and each step is the average of theirs.
+        ``predictions`` is asked once for each predictor, about the keys of all nibbles in order. A long stream is cut
+        into stretches that advance together, and each step is the average of theirs.
         """
-        weights, gains, nibbles = self.weights, self.gains.copy(), contexts.nibbles(stream)
-        n_stretches = 1 + len(nibbles) // _STRETCH_NIBBLES
-        rest = len(nibbles) % n_stretches
-        stretches = nibbles[rest:].reshape(n_stretches, -1)
-        blocks = [nibbles[None, :rest]] if rest else []
-        blocks += np.split(stretches, range(_BLOCK_NIBBLES, stretches.shape[1], _BLOCK_NIBBLES), axis=1)
+        weights, gains = self.weights, self.gains.copy()
+        inputs = np.stack([predictions.take(keys) for keys in contexts.all_keys(stream, contexts.nibbles(stream))])
+        n_stretches = 1 + inputs.shape[1] // _STRETCH_NIBBLES
+        rest = inputs.shape[1] % n_stretches
+        stretches = np.ascontiguousarray(inputs[:, rest:].reshape(PREDICTORS, n_stretches, -1).swapaxes(0, 1))
+        blocks = [inputs[None, :, :rest]] if rest else []
+        blocks += np.split(stretches, range(_BLOCK_NIBBLES, stretches.shape[2], _BLOCK_NIBBLES), axis=2)
         for done, block in enumerate(blocks):
             # Learning slows to a halt, so that the last texts do not have the last word.
             pace, learned = 1 - done / len(blocks), np.repeat(weights[None], len(block), axis=0)
-            marks = _mix_and_learn(predictions.take(contexts.keys(stream, block)), learned, pace * _MIXER_RATE)
+            marks = _mix_and_learn(block, learned, pace * _MIXER_RATE)
             weights = learned.mean(axis=0)
             uses = np.bincount(marks.ravel().clip(0, len(_LOGITS) - 1), minlength=len(_LOGITS)) / len(block)
-            slopes = uses * _LOGITS / (1 + np.exp(_LOGITS * gains[_LEVELS]))
+            slopes = uses * _LOGITS / (1 + np.exp(_LOGITS * gains.take(_LEVELS)))
             gains += pace * _REFINER_RATE * np.bincount(_LEVELS, slopes, _CONFIDENCE_LEVELS)
         return Mixer(weights, gains)
 
-    def bits(self, stream: Stream, predictions: Predictions, contexts: Contexts) -> np.ndarray:
+    def bits(self, stream: Stream, predictions: Predictor, contexts: Contexts) -> np.ndarray:
         """The code length of each text and its end. Texts of similar length advance together, a block at a time."""
         nibbles = contexts.nibbles(stream)
         starts, ends = nibbles.searchsorted([4 * stream.starts, 4 * stream.ends])
-        lengths = ends - starts
+        predicted = np.zeros((PREDICTORS, len(nibbles) + _BLOCK_NIBBLES), np.uint32)
+        for some in _slices(len(nibbles), _SORTED_AT_ONCE):
+            for row, keys in zip(predicted, contexts.all_keys(stream, nibbles[some])):
+                row[some] = predictions.take(keys)
+        blocks, lengths = sliding_window_view(predicted, _BLOCK_NIBBLES, axis=1).swapaxes(0, 1), ends - starts
         order, nats = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
         costs = np.logaddexp(0, -_LOGITS * self.gains[_LEVELS]).astype(np.float32)
         for first in range(0, len(order), _TEXTS_AT_ONCE):
@@ -459,8 +556,7 @@ class Mixer:
             for done in range(0, lengths[texts[0]], _BLOCK_NIBBLES):
                 texts = texts[lengths[texts] > done]
                 # A text's last block runs on into the next text. That part costs nothing, and no later block follows.
-                block = nibbles.take(starts[texts, None] + np.arange(done, done + _BLOCK_NIBBLES), mode="clip")
-                inputs = predictions.take(contexts.keys(stream, block))
+                inputs = np.ascontiguousarray(blocks[starts[texts] + done])
                 marks = _mix_and_learn(inputs, weights[: len(texts)], _MIXER_RATE)
                 losses, bits_left = costs.take(marks, mode="clip"), 4 * (lengths[texts] - done)
                 for row in np.flatnonzero(bits_left < losses.shape[1]):

@@ -16,7 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.llm.context_mixing import CompactCounts, ContextIndex, Contexts, Counts, Mixer, Predictions, Stream
+from skyweave.llm.context_mixing import (
+    CompactCounts,
+    ContextIndex,
+    Contexts,
+    Counts,
+    FreshPredictions,
+    KeyRuns,
+    Mixer,
+    Predictions,
+    Stream,
+)
 from skyweave.llm.context_store import ContextStore, freeing_shuffles
 from skyweave.llm.tasks import Columns, chunk_slices, map_texts, release_memory, share, text_of, with_computed
 from skyweave.llm.texts import as_lists, buffers, owners, split_words
@@ -182,7 +192,7 @@ def _tuned_mixer(training: DataFrame, n_bytes: int, contexts: Contexts, store: C
     def tune(rare: Counts, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         part = pa.Table.from_batches(batches).sort_by([("lot", "ascending"), ("text", "ascending")])
         stream = Stream.of(split_words(part["text"].combine_chunks()).texts())
-        others = _predictions_without(_own_counts(part, stream, contexts), counts.value, rare)
+        others = _OtherTexts(counts.value, CompactCounts.of(rare), _copies_by_nibble(part, stream, contexts))
         del rare
         mixer = Mixer.untrained().trained(stream, others, contexts)
         values = np.append(mixer.weights, mixer.gains).astype(float)
@@ -208,20 +218,38 @@ def _tuned_mixer(training: DataFrame, n_bytes: int, contexts: Contexts, store: C
     return Mixer(weights.reshape(untrained.weights.shape), gains) if len(values) else untrained
 
 
-def _own_counts(part: pa.Table, stream: Stream, contexts: Contexts) -> Counts:
-    """What all ``copies`` of each ``text`` of a part add to the counts. ``stream`` holds each of the texts once."""
-    own, texts, further = contexts.count(stream), part["text"].combine_chunks(), part["copies"].to_numpy() - 1
-    for times in np.unique(further[further > 0]):
-        again = contexts.count(Stream.of(split_words(texts.filter(further == times)).texts()))
-        own.values[own.keys.searchsorted(again.keys)] += times * again.values
-    return own
+@dataclass(frozen=True)
+class _OtherTexts:
+    """Predicts a whole part from all counts but its own, to which each of its nibbles added ``copies``."""
+
+    frequent: CompactCounts
+    rare: CompactCounts
+    copies: np.ndarray
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The predictions for the keys that one predictor has for all nibbles of the part."""
+        runs = KeyRuns.of(keys)
+        return runs.spread(_predictions_without(runs.counts(self.copies), self.frequent, self.rare).take(runs.keys))
+
 
+def _copies_by_nibble(part: pa.Table, stream: Stream, contexts: Contexts) -> np.ndarray:
+    """For each nibble of ``stream``, which holds each text of a part once, the ``copies`` of its text."""
+    copies, ends = part["copies"].to_numpy(), contexts.nibbles(stream).searchsorted(4 * stream.ends)
+    return copies.astype(np.min_scalar_type(copies.max())).repeat(np.diff(ends, prepend=0))
 
-def _predictions_without(own: Counts, frequent: Counts | CompactCounts, rare: Counts) -> Predictions:
+
+def _predictions_without(
+    own: Counts, frequent: Counts | CompactCounts, rare: Counts | CompactCounts
+) -> FreshPredictions:
     """What other texts predict in the contexts of ``own``, each of which is either frequent or rare."""
-    index = ContextIndex.of(own)
-    release_memory()
-    return Predictions.of_buckets(index, lambda some: frequent.buckets(some) + rare.buckets(some) - own.buckets(some))
+
+    def buckets(contexts: np.ndarray) -> np.ndarray:
+        others = frequent.buckets(contexts)
+        others += rare.buckets(contexts)
+        others -= own.buckets(contexts)
+        return others
+
+    return FreshPredictions(buckets)
 
 
 def _count_words(chunks: Iterator[pa.Array]) -> Iterator[Columns]:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyweave.llm import context_store, lm_scoring
+from skyweave.llm import context_mixing, context_store, lm_scoring
 from skyweave.llm.context_mixing import CompactCounts, Contexts, Counts, Mixer, Predictions, Stream, bit_predictions
 from skyweave.llm.lm_scoring import fit_language_model, score_texts
 from tests.comparing import assert_same_rows
@@ -239,3 +239,39 @@ def test_compact_counts_are_exact_and_predict_like_a_table(largest):
     without_table = replace(Predictions.of(nothing), further=compact)
     assert np.array_equal(without_table.take(keys), Predictions.of(counts).take(keys))
     assert not CompactCounts.of(nothing).predict(keys).any()
+
+
+def test_scoring_looks_each_counter_up_once_however_often_it_is_used(model, monkeypatch):
+    stream, find, asked = Stream.of(pa.array(TRAINING[:50] * 3)), context_mixing.ContextIndex.find, []
+    monkeypatch.setattr(context_mixing.ContextIndex, "find", lambda *args: asked.extend(args[-1]) or find(*args))
+    bits_of(model, stream)
+    assert np.array_equal(np.sort(asked), model.scorer.contexts.count(stream).keys)
+
+
+def test_a_score_does_not_depend_on_how_many_keys_are_sorted_at_once(model, monkeypatch):
+    stream = Stream.of(pa.array(TRAINING[:9]))
+    whole = bits_of(model, stream)
+    monkeypatch.setattr("skyweave.llm.context_mixing._SORTED_AT_ONCE", 333)
+    assert np.array_equal(bits_of(model, stream), whole)
+
+
+@pytest.mark.parametrize("size", [0, 1, 4096])
+@pytest.mark.parametrize("highest", [300, 2**64 - 1], ids=["same leading bits", "any bits"])
+def test_uses_are_sorted_into_exact_runs(size, highest):
+    rng = np.random.default_rng(1009)
+    keys, weights = rng.choice(rng.integers(0, highest, 500, np.uint64), size), rng.integers(1, 4, size)
+    runs, (distinct, numbers) = context_mixing.KeyRuns.of(keys), np.unique(keys, return_inverse=True)
+    assert np.array_equal(runs.keys, distinct) and np.array_equal(runs.spread(distinct), keys)
+    assert np.array_equal(runs.counts(weights).values, np.bincount(numbers, weights))
+
+
+def test_a_part_is_predicted_exactly_as_if_none_of_its_copies_had_been_counted(model):
+    contexts, texts, copies = model.scorer.contexts, [*TRAINING[:3], ""], [1, 300, 2, 5]
+    others, own = TRAINING[3:40], np.repeat(texts, copies).tolist()
+    (keys, values), wanted = (contexts.count(Stream.of(pa.array(some))) for some in (others + own, others))
+    frequent, rare = (CompactCounts.of(Counts(keys[keys & 16 == bit], values[keys & 16 == bit])) for bit in (0, 16))
+    stream = Stream.of(pa.array(texts))
+    weights = lm_scoring._copies_by_nibble(pa.table({"copies": copies}), stream, contexts)
+    for row in contexts.all_keys(stream, contexts.nibbles(stream)):
+        found = lm_scoring._OtherTexts(frequent, rare, weights).take(row)
+        assert np.array_equal(found, Predictions.of(wanted).take(row))
