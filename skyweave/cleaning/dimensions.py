@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyweave.model import RAW_AIRLINES, RAW_AIRPORTS, RAW_COUNTRIES, RAW_PLANES, RawLayout
 from skyweave.operators.fields import to_table_columns
-from skyweave.operators.grouping import in_bounded_parts
+from skyweave.operators.grouping import BoundedHotKeys, in_bounded_parts
 from skyweave.operators.joins import lookup
 from skyweave.operators.rows import keep_first
 from skyweave.sources.datasets import Release
@@ -18,17 +18,20 @@ def first_lines(release: Release, layout: RawLayout, *fields: str) -> DataFrame:
     return keep_first(in_bounded_parts(lines, layout.key, written_keys), layout.key, ["line_no"])
 
 
-def with_iso_code(lines: DataFrame, release: Release) -> DataFrame:
+def with_iso_code(lines: DataFrame, release: Release, source: DataFrame | None = None) -> DataFrame:
     """Add the ``iso_code`` of the country whose name is exactly ``country_name``, or null.
 
-    Where cleaned countries share a name the earliest decides, so the join never multiplies lines.
+    Where cleaned countries share a name the earliest decides, so the join never multiplies lines. If it is shuffled, it
+    runs in bounded parts however many lines name one country. Costly ``lines`` should come with their raw ``source``,
+    which is cheaper to sample.
     """
     codes = (
         first_lines(release, RAW_COUNTRIES)
         .groupBy(F.col("name").alias("country_name"))
         .agg(F.min_by("iso_code", "line_no").alias("iso_code"))
     )
-    return lookup(lines, codes, "country_name", "left")
+    crowded = BoundedHotKeys(lines if source is None else source, "country_name")
+    return lookup(lines, codes, "country_name", "left", crowded)
 
 
 def clean_countries(release: Release) -> DataFrame:
@@ -43,12 +46,12 @@ def clean_planes(release: Release) -> DataFrame:
 
 def clean_airports(release: Release) -> DataFrame:
     """The airport table. An airport whose country does not resolve stays, with a null code."""
-    return to_table_columns(with_iso_code(first_lines(release, RAW_AIRPORTS), release), RAW_AIRPORTS)
+    return _clean_with_country(release, RAW_AIRPORTS)
 
 
 def clean_airlines(release: Release) -> DataFrame:
     """The airline table. An airline whose country does not resolve stays, with a null code."""
-    return to_table_columns(with_iso_code(first_lines(release, RAW_AIRLINES), release), RAW_AIRLINES)
+    return _clean_with_country(release, RAW_AIRLINES)
 
 
 def clean_dimensions(release: Release) -> dict[str, DataFrame]:
@@ -73,6 +76,12 @@ def unmatched_airline_countries(release: Release) -> DataFrame:
     return unmatched.withColumnRenamed("name", "airline_name")
 
 
+def _clean_with_country(release: Release, layout: RawLayout) -> DataFrame:
+    return to_table_columns(with_iso_code(first_lines(release, layout), release, release.lines(layout)), layout)
+
+
 def _without_country(release: Release, layout: RawLayout, *fields: str) -> DataFrame:
     """The distinct ``fields`` of every line whose country does not resolve, also those dropped for their id."""
-    return with_iso_code(release.parsed(layout, *fields), release).where("iso_code IS NULL").select(*fields).distinct()
+    written = release.lines(layout)
+    unmatched = with_iso_code(release.parsed(layout, *fields), release, written).where("iso_code IS NULL")
+    return in_bounded_parts(unmatched, fields, written.select(*fields)).select(*fields).distinct()

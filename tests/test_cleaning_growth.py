@@ -212,3 +212,30 @@ def test_no_task_holds_a_row_for_every_airport_or_airline(spark, tmp_path, monke
             held = [size for rows in frames for size in broadcast_sizes(rows._jdf.queryExecution().executedPlan())]
     assert max(held) <= 100
     assert_same_rows(result, as_tuples(run_sql(folder, sql)))
+
+
+def fullest_task(rows):
+    """The most rows that one task of the last step holds."""
+    return max(Counter(task for *_, task in as_tuples(rows.select("*", F.spark_partition_id()))).values())
+
+
+@pytest.mark.parametrize("owner", ["airport", "airline"])
+def test_lines_without_a_country_are_merged_in_bounded_parts(spark, tmp_path, monkeypatch, owner):
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    monkeypatch.setattr("skyweave.operators.grouping.is_small", lambda rows: False)
+    lines = [(n, str(n) if n < 39_000 else f"{n - 39_000}.0", "Name") for n in range(LINES)]
+    unmatched = QUERIES[f"unmatched_{owner}_countries"](spark, write_folder(tmp_path, **{f"raw_{owner}s": lines}))
+    assert_same_rows(unmatched.select(f"{owner}_id"), [(n,) for n in range(39_000)])
+    assert fullest_task(unmatched) < 2 * ROWS_PER_PART
+
+
+def test_countries_are_looked_up_in_bounded_parts_even_if_one_overfills_a_part(
+    spark, tmp_path, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    names = ["Largeland", "Nowhere", None]
+    lines = [{"line_no": n, "airport_id": str(n), "country_name": names[n % 3]} for n in range(LINES)]
+    folder = write_folder(tmp_path, raw_countries=[(1, "Largeland", "LL")], raw_airports=lines)
+    cleaned = dimensions.clean_airports(Release.from_parquet(spark, folder)).select("airport_id", "iso_code")
+    assert_same_rows(cleaned, [(n, None if n % 3 else "LL") for n in range(LINES)])
+    assert fullest_task(cleaned) < 3 * ROWS_PER_PART
