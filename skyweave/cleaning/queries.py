@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from skyweave.cleaning import audits, dimensions, repairs, routes
 from skyweave.model import DEFAULT_MISSING_TOKENS, RAW_AIRPORTS, STRICT_MISSING_TOKENS
 from skyweave.sources.datasets import Release, replace_export
-from skyweave.storage.scratch import materialize, new_output_folder
+from skyweave.storage.scratch import frees_scratch, new_output_folder
 
 
 def _set_aside(rows: DataFrame, name: str, review_dir: str | None) -> None:
     replace_export(rows.sparkSession, {name: rows}, review_dir or new_output_folder(rows.sparkSession, "review"))
 
 
+def _equipment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    release = Release.from_parquet(spark, data_dir)
+    return routes.equipment_codes(routes.kept_routes(release, store=True), release)
+
+
 def clean_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One country per upper-cased code, from the first line that has the code."""
     return dimensions.clean_countries(Release.from_parquet(spark, data_dir))
@@ -49,8 +54,7 @@ def route_equipment(spark: SparkSession, data_dir: str, review_dir: str | None =
 
     Unknown codes are set aside as CSV in ``review_dir``, by default a new shared folder.
     """
-    release = Release.from_parquet(spark, data_dir)
-    known, unknown = routes.split_codes(materialize(routes.equipment_codes(routes.kept_routes(release), release)))
+    known, unknown = routes.split_codes(frees_scratch(_equipment_codes)(spark, data_dir))
     _set_aside(unknown, "unmatched_equipment_codes", review_dir)
     return known
 
@@ -70,10 +74,10 @@ def rejected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.rejected_routes(Release.from_parquet(spark, data_dir))
 
 
+@frees_scratch
 def unmatched_equipment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes in the equipment lists of kept routes that name no known aircraft type."""
-    release = Release.from_parquet(spark, data_dir)
-    return routes.split_codes(routes.equipment_codes(routes.kept_routes(release), release)).rejected
+    return routes.split_codes(_equipment_codes(spark, data_dir)).rejected
 
 
 def equipment_preview(spark: SparkSession, data_dir: str, limit: int | None = 10) -> DataFrame:

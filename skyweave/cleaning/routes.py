@@ -95,9 +95,14 @@ def first_occurrences(release: Release) -> DataFrame:
     return drop_repeats(in_bounded_parts(valid_lines(release), REPEAT_KEY, written_keys))
 
 
-def kept_routes(release: Release) -> DataFrame:
-    """The numbered routes of the release, still with their ``equipment`` text."""
-    return number_routes(first_occurrences(release), release.lines(RAW_ROUTES))
+def kept_routes(release: Release, store: bool = False) -> DataFrame:
+    """The numbered routes of the release, still with their ``equipment`` text.
+
+    Numbering reads the distinct routes twice. With ``store`` they are computed now, so that their lines are grouped
+    only once, and no task holds its groups while it also counts them.
+    """
+    distinct = first_occurrences(release)
+    return number_routes(materialize(distinct) if store else distinct, release.lines(RAW_ROUTES))
 
 
 def equipment_codes(routes: DataFrame, release: Release, *columns: str) -> DataFrame:

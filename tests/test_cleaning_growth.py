@@ -239,3 +239,20 @@ def test_countries_are_looked_up_in_bounded_parts_even_if_one_overfills_a_part(
     cleaned = dimensions.clean_airports(Release.from_parquet(spark, folder)).select("airport_id", "iso_code")
     assert_same_rows(cleaned, [(n, None if n % 3 else "LL") for n in range(LINES)])
     assert fullest_task(cleaned) < 3 * ROWS_PER_PART
+
+
+@pytest.mark.parametrize(("name", "code"), [("unmatched_equipment_codes", "XXX"), ("route_equipment", "744")])
+def test_lines_are_grouped_apart_from_their_numbering_and_only_the_codes_stay_stored(
+    spark, tmp_path, monkeypatch, name, code
+):
+    owners, planes = [(n, str(n)) for n in range(3)], [(1, "Jumbo", "744")]
+    lines = [(n, "", "1", "", "1", "", str(n % 3), "", "0", "744 XXX") for n in range(6)]
+    folder = write_folder(tmp_path, raw_airlines=owners, raw_airports=owners, raw_routes=lines, raw_planes=planes)
+    frames, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows: store(frames.append(rows) or rows))
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    frames.append(result := QUERIES[name](spark, folder))
+    plans = [rows._jdf.queryExecution().optimizedPlan().toString() for rows in frames]
+    assert [plan.count("min(line_no") for plan in plans if "min(line_no" in plan] == [1]
+    assert len(list(tmp_path.glob("shared/*/snapshot-*"))) == 1
+    assert_same_rows(result, [(1, code), (2, code), (3, code)])
