@@ -108,14 +108,19 @@ def kept_routes(release: Release, store: bool = False) -> DataFrame:
 def equipment_codes(routes: DataFrame, release: Release, *columns: str) -> DataFrame:
     """``route_id``, ``columns`` and each distinct ``plane_iata_code`` of its list, and whether the type is ``known``.
 
-    A list of only white space is worth a look, so it gives one unknown null code.
+    A list of only white space is worth a look, so it gives one unknown null code. If the join to the types is
+    shuffled, it runs in bounded parts however many routes list one code.
     """
-    listed = routes.where("equipment IS NOT NULL")
-    codes = listed.withColumn("plane_iata_code", F.explode_outer(F.array_distinct(as_codes("equipment"))))
-    flagged = flag_known(codes, "plane_iata_code", release.keys(RAW_PLANES), "known")
+    common = BoundedHotKeys(_listed_codes(release.parsed(RAW_ROUTES, "equipment")), "plane_iata_code")
+    flagged = flag_known(_listed_codes(routes), "plane_iata_code", release.keys(RAW_PLANES), "known", common)
     return flagged.select("route_id", *columns, "plane_iata_code", "known")
 
 
+def _listed_codes(rows: DataFrame) -> DataFrame:
+    listed = rows.where("equipment IS NOT NULL")
+    return listed.withColumn("plane_iata_code", F.explode_outer(F.array_distinct(as_codes("equipment"))))
+
+
 def split_codes(codes: DataFrame) -> Split:
     """The bridge table between routes and aircraft types, and the review table of unknown codes."""
     known, unknown = split_rows(codes, F.col("known"))

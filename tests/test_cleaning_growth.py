@@ -256,3 +256,17 @@ def test_lines_are_grouped_apart_from_their_numbering_and_only_the_codes_stay_st
     assert [plan.count("min(line_no") for plan in plans if "min(line_no" in plan] == [1]
     assert len(list(tmp_path.glob("shared/*/snapshot-*"))) == 1
     assert_same_rows(result, [(1, code), (2, code), (3, code)])
+
+
+def test_aircraft_codes_are_checked_in_bounded_parts_even_if_one_overfills_a_part(
+    spark, tmp_path, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr("skyweave.operators.grouping._ROWS_PER_PART", ROWS_PER_PART)
+    codes_of = {"744 xxx 744": ["744", "XXX"], "744": ["744"], " ": [None], None: []}
+    lists = list(enumerate(list(codes_of) * (LINES // 4)))
+    lines = [{"line_no": n, "equipment": listed} for n, listed in lists]
+    release = Release.from_parquet(spark, write_folder(tmp_path, raw_routes=lines, raw_planes=[(1, "Jumbo", "744")]))
+    kept = release.parsed(RAW_ROUTES, "equipment").withColumnRenamed("line_no", "route_id")
+    flagged = routes.equipment_codes(kept, release)
+    assert_same_rows(flagged, [(n, code, code == "744") for n, listed in lists for code in codes_of[listed]])
+    assert fullest_task(flagged) < 3 * ROWS_PER_PART
